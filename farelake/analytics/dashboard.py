@@ -69,10 +69,10 @@ def rides_detail(star: Star, period: Period, slicers: Slicers = Slicers()) -> Da
         ("passenger_id", star.current(PASSENGER), ["passenger_name"]),
         ("vehicle_id", star.current(VEHICLE.tracked_only()), ["vehicle_model", "vehicle_color"]),
     ]
-    shown = slicers.apply(booked_in(rides, period).withColumns(_labels() | _bands()))
-    detail = shown
+    detail = slicers.apply(booked_in(rides, period).withColumns(_labels() | _bands()))
     for key, table, columns in joins:
-        detail = look_up(detail, table.select(key, *columns), [key], "ride_id", keys_like=shown)
+        looked_up = table.select(key, *columns)
+        detail = look_up(detail, looked_up, [key], "ride_id", find_hot=star.hot_keys)
 
     day_columns = ["day_name", "day_of_week", "is_weekend", "year_month", "week_start_date"]
     days = star.calendar().select(F.col("calendar_date").alias("booking_date"), *day_columns)

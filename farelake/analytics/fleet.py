@@ -7,12 +7,17 @@ from farelake.functions.numbers import exact_sum
 from farelake.functions.rides import was_driven
 from farelake.functions.time import MICROS, MINUTE, micros_between, seconds_between, slot
 from farelake.operators.intervals import daily_peaks, overlapping_pairs
-from farelake.operators.ordered import Fold, Ordering, with_preceding
+from farelake.operators.ordered import Fold, Ordering, with_preceding, with_previous
+from farelake.operators.proximity import metres_between
+from farelake.operators.skew import HotKeys
 
 PICKUP, DROPOFF = "pickup_timestamp", "dropoff_timestamp"
 
+METRES_PER_MILE = 1609.344
+TOP_SPEED_MPH = 100
 
-def driver_shifts(rides: DataFrame, break_minutes: int = 120) -> DataFrame:
+
+def driver_shifts(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int = 120) -> DataFrame:
     """Each driver's shifts, and how much of each was spent carrying riders.
 
     A trip starts a shift if it begins more than `break_minutes` after all earlier trips have ended.
@@ -20,7 +25,7 @@ def driver_shifts(rides: DataFrame, break_minutes: int = 120) -> DataFrame:
     """
     pause = break_minutes * MINUTE
     trips = rides.where(was_driven() & F.col("driver_id").isNotNull())
-    ordering = Ordering.by_time(["driver_id"], PICKUP, DROPOFF)
+    ordering = Ordering.by_time(busy_drivers, PICKUP, DROPOFF)
     trips = with_preceding(trips, ordering, "busy_until", Fold.maximum(F.col(DROPOFF)))
     continues = seconds_between("busy_until", PICKUP) <= pause
     newly_covered = F.greatest(micros_between(F.greatest(PICKUP, "busy_until"), DROPOFF), F.lit(0))
@@ -47,6 +52,29 @@ def driver_shifts(rides: DataFrame, break_minutes: int = 120) -> DataFrame:
     )
 
 
+def empty_legs(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int = 120) -> DataFrame:
+    """The idle time and straight-line miles from each dropoff to the driver's next pickup.
+
+    Breaks and overlapping trips are no legs. A leg `is_unreachable` if no car is that fast, which
+    points to a shared account or a faked position.
+    """
+    trips = rides.where(was_driven() & F.col("driver_id").isNotNull())
+    ending = F.struct("ride_id", DROPOFF, "dropoff_latitude", "dropoff_longitude")
+    legs = with_previous(trips, Ordering.by_time(busy_drivers, PICKUP, "ride_id"), {"last": ending})
+    minutes = seconds_between(f"last.{DROPOFF}", PICKUP) / MINUTE
+    metres = metres_between(
+        ("last.dropoff_latitude", "last.dropoff_longitude"), ("pickup_latitude", "pickup_longitude")
+    )
+    return legs.where(minutes.between(0, break_minutes)).select(
+        "driver_id",
+        "ride_id",
+        F.col("last.ride_id").alias("previous_ride_id"),
+        minutes.alias("idle_minutes"),
+        (metres / METRES_PER_MILE).alias("empty_miles"),
+        (metres / METRES_PER_MILE > TOP_SPEED_MPH * minutes / 60).alias("is_unreachable"),
+    )
+
+
 def overlapping_rides(rides: DataFrame) -> DataFrame:
     """Pairs of trips that one driver supposedly drove at the same time."""
     trips = rides.where(was_driven() & F.col("driver_id").isNotNull()).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.bands import or_unknown
 from farelake.functions.time import Period, utc_month
 from farelake.operators.ordered import as_of_join
-from farelake.operators.versions import END, START, with_successor
+from farelake.operators.versions import END, START, transitions
 from farelake.plans.dimensions import DRIVER, PASSENGER, PROFILES, VEHICLE, Profile
 from farelake.plans.star import Star
 
@@ -30,7 +30,8 @@ def rides_point_in_time(star: Star) -> DataFrame:
             F.col(END).isNull().alias(f"{profile.name}_is_current"),
             *shown,
         )
-        joined = as_of_join(rides, versions, profile.key, "booking_timestamp", since, "version")
+        hot = star.hot_keys(profile.key)
+        joined = as_of_join(rides, versions, hot, "booking_timestamp", since, "version")
         rides = joined.select(*rides.columns, *(f"version.{name}" for name in versions.columns[1:]))
     return rides
 
@@ -44,18 +45,18 @@ def _changes(star: Star, profile: Profile) -> DataFrame:
     comparisons = [
         F.struct(
             F.lit(name).alias("attribute"),
-            F.col(name).cast("string").alias("old_value"),
-            F.col(f"next_state.{name}").cast("string").alias("new_value"),
+            F.col(f"before.{name}").cast("string").alias("old_value"),
+            F.col(f"after.{name}").cast("string").alias("new_value"),
         )
         for name in profile.attributes
     ]
     return (
-        with_successor(star.versions(profile), profile.versioning)
-        .where(F.col("next_start").isNotNull())
+        transitions(star.versions(profile), profile.versioning)
+        .where("ended > 0 AND started > 0")
         .select(
             F.lit(profile.name).alias("dimension"),
             F.col(profile.key).alias("entity_id"),
-            F.col("next_start").alias("changed_at"),
+            F.col("at").alias("changed_at"),
             F.inline(F.array(*comparisons)),
         )
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -1,5 +1,7 @@
 """Where revenue comes from: payment methods, vehicles, drivers, city pairs and weeks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +108,24 @@ def city_flow_matrix(rides: DataFrame) -> DataFrame:
     )
 
 
+def restatement(reported: DataFrame, rides: DataFrame, closed_on: date) -> DataFrame:
+    """The booking days up to a close whose rides or revenue now differ from those reported."""
+
+    def daily(state: DataFrame, prefix: str) -> DataFrame:
+        closed = state.where(F.col("booking_date") <= closed_on).groupBy("booking_date")
+        return closed.agg(F.count("*").alias(f"{prefix}rides"), revenue().alias(f"{prefix}revenue"))
+
+    return (
+        daily(reported, "reported_")
+        .join(daily(rides, ""), "booking_date", "full")
+        .fillna(0)
+        .select("booking_date", "reported_rides", "rides", "reported_revenue", "revenue")
+        .withColumn("revenue_change", F.col("revenue") - F.col("reported_revenue"))
+        .where("rides != reported_rides OR revenue_change != 0")
+        .withColumns(as_doubles("reported_revenue", "revenue", "revenue_change"))
+    )
+
+
 def weekly_city_growth(rides: DataFrame, period: Period) -> DataFrame:
     """Each city's rides and revenue for every week touching the period, with growth and a total."""
     monday = F.trunc("booking_date", "week").alias("monday")

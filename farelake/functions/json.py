@@ -18,16 +18,16 @@ def with_parsed(rows: DataFrame, text: Column, data_type: str, name: str) -> Dat
     """Add `text` parsed as `data_type`; null unless it is exactly one well-formed JSON value.
 
     An ill-typed field of an object nulls only that field. On its own `from_json` ignores trailing
-    garbage and turns broken text into an object of nulls. Parsing the text as the first of two
-    array elements exposes both, in the same pass.
+    garbage and turns broken text into an object of nulls. Parsing the text inside an envelope
+    exposes both in the same pass, because the parser then never reaches the envelope's last field.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STANDARD_JSON
-    )
+    enveloped = F.concat(F.lit('{"items": ['), text, F.lit('], "whole": true}'))
+    envelope = F.from_json(enveloped, f"items array<{data_type}>, whole boolean", STANDARD_JSON)
     # Filters are not pushed through a generator, so each text is parsed once however often the
     # result is used.
-    parsed = rows.withColumn(name, F.explode(F.array(pair)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    parsed = rows.withColumn(name, F.explode(F.array(envelope)))
+    items, is_whole = F.col(name)["items"], F.col(name)["whole"]
+    return parsed.withColumn(name, F.when(is_whole & (F.size(items) == 1), F.get(items, 0)))
 
 
 def iso_instant(text: Column) -> Column:

@@ -54,7 +54,10 @@ def booking_features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class _BookingModel:
-    """A model stored at a new `path`. Until it is trained on some ride, it predicts a constant."""
+    """Each training adds a version under `path`, and the latest complete one does the scoring.
+
+    Until it is trained on some ride, a model predicts a constant.
+    """
 
     spark: SparkSession
     path: str
@@ -74,13 +77,16 @@ class _BookingModel:
             VectorAssembler(inputCols=[*_AMOUNTS, *vectors], outputCol="features"),
             learner,
         ]
-        Pipeline(stages=stages).fit(examples).save(self.path)
+        version = f"v{len(files.list_names(self.spark, f'{self.path}/versions')) + 1:06d}"
+        Pipeline(stages=stages).fit(examples).save(f"{self.path}/versions/{version}")
+        files.create_text(self.spark, f"{self.path}/complete/{version}")
 
     def _predict(self, rides: DataFrame, name: str, value: Column, untrained: float) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        versions = files.list_names(self.spark, f"{self.path}/complete")
+        if not versions:
             return rides.withColumn(name, F.lit(untrained))
-        scored = PipelineModel.load(self.path).transform(rides.withColumns(booking_features()))
-        return scored.withColumn(name, value)
+        model = PipelineModel.load(f"{self.path}/versions/{versions[-1]}")
+        return model.transform(rides.withColumns(booking_features())).withColumn(name, value)
 
 
 def _was_cancelled() -> Column:

@@ -22,7 +22,8 @@ def frequent_items(rows: DataFrame, item: Column, one_in: int) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Spark fails to combine no sketches at all. With a grouping key, no rows give no group.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

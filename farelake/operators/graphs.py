@@ -1,12 +1,16 @@
 """Connected components and PageRank, as repeated joins over tables in the shared folder."""
 
+from functools import partial, reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import SHARD, Salting, look_up
+from farelake.operators.joins import look_up
+from farelake.operators.skew import SHARD, HotKeys
 from farelake.storage.scratch import cached, materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamed = edges
         for end, other_end in (("a", "b"), ("b", "a")):
             names = leaders.toDF(end, f"new_{end}")
-            renamed = look_up(renamed, names, [end], other_end, "inner", keys_like=edges)
+            renamed = look_up(renamed, names, [end], other_end, "inner", partial(HotKeys.of, edges))
         edges = _without_loops(renamed.select("new_a", "new_b").toDF("a", "b"))
 
     labels = passes.pop()
@@ -63,52 +67,59 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         .groupBy("node")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("out_weight", "in_weight")))
     )
-    salting = Salting.for_hot_keys(edges, ["source"])
-    links = salting.deal(_links(edges, nodes, damping), "target").repartition("source", SHARD)
-
-    def step(scores: DataFrame, teleport: float) -> DataFrame:
-        senders = salting.copy(scores.select(F.col("node").alias("source"), "score"))
+    hubs, teleport = HotKeys.of(edges, ["source"]), 1 - damping
+    sender = ["source", SHARD] if hubs else ["source"]
+    links = hubs.deal(_links(edges, nodes, damping), "target").repartition(*sender)
+
+    def step(trail: DataFrame, number: int) -> DataFrame:
+        """Extend each node's trail of scores s0, s1, ... by the next."""
+        senders = trail.withColumnRenamed("node", "source")
+        so_far = (F.expr(f"max(if(is_loop, s{n}, NULL)) AS s{n}") for n in range(number + 1))
+        received = F.sum(F.col("share") * F.col(f"s{number}"))
         return (
-            links.join(senders.hint("shuffle_hash"), ["source", SHARD])
+            links.join((hubs.copy(senders) if hubs else senders).hint("shuffle_hash"), sender)
             .groupBy(F.col("target").alias("node"))
-            .agg(
-                (teleport + F.sum(F.col("share") * F.col("score"))).alias("score"),
-                F.max(F.when(F.col("leak").isNotNull(), F.col("score"))).alias("previous"),
-                F.max("leak").alias("leak"),
-            )
+            .agg(*so_far, (teleport + received).alias(f"s{number + 1}"))
         )
 
-    scores, teleport = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    scores, moved = nodes.select("node", F.lit(1.0).alias("s0")), np.inf
     with cached(links):
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                scores = step(scores, teleport)
-            scores = materialize(scores)
-            moved, leaked, total = scores.select(
-                F.max(F.abs(F.col("score") - F.col("previous"))),
-                F.avg(F.col("score") * F.col("leak")),
-                F.sum("score"),
-            ).first()
-            if moved is None or moved <= teleport * tolerance / (2 + tolerance):
-                break
-            teleport = leaked
-    return nodes.join(scores.select("node", (F.col("score") / total).alias("score")), "node")
+        while moved > teleport * tolerance / (2 + tolerance):
+            scores, moved = _extrapolated(materialize(reduce(step, range(_STEPS_PER_CHECK), scores)))
+    share = F.col("s0") / scores.select(F.sum("s0")).scalar()
+    return nodes.join(scores.select("node", share.alias("score")), "node")
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """Each edge with the share of its source's score that it carries, plus an empty loop per node.
 
-    The loop keeps a node without incoming edges in every step. It also holds the node's `leak`:
-    the part of its score that follows no edge and comes back to all nodes as the teleport share.
+    The loop takes a node's trail into the next step, also if the node has no incoming edge.
     """
     outgoing = nodes.select(F.col("node").alias("source"), "out_weight")
-    carrying = look_up(edges, outgoing, ["source"], "target", "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    loops = outgoing.select(
-        "source",
-        F.col("source").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("leak"),
-    )
-    return carrying.unionByName(loops, allowMissingColumns=True)
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    carrying = look_up(edges, outgoing, ["source"], "target", "inner")
+    loops = nodes.select("node", "node", F.lit(0.0), F.lit(True))
+    return carrying.select("source", "target", share, F.lit(False).alias("is_loop")).union(loops)
+
+
+def _extrapolated(trail: DataFrame) -> tuple[DataFrame, float]:
+    """The scores that a trail is heading for, as s0, and the most that the last step moved one.
+
+    Steps are linear, so a blend of them is a step too. This takes the blend that moves least
+    (reduced rank extrapolation), which about halves the passes over the edges. If it is no better
+    than the last plain step, that is taken instead, so convergence is never slower than without.
+    """
+    steps = range(_STEPS_PER_CHECK)
+    moves = [f"(s{n + 1} - s{n})" for n in steps]
+    sums = trail.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in moves for b in moves)).first()
+    products = np.reshape(sums, (len(steps), len(steps)))
+    steadied = products / (np.trace(products) or 1) + 1e-14 * np.eye(len(steps))
+    weights = np.linalg.solve(steadied, np.ones(len(steps)))
+
+    def blend(terms: list[str]) -> str:
+        return " + ".join(f"{w!r}D * {t}" for w, t in zip((weights / weights.sum()).tolist(), terms))
+
+    options = {f"s{len(steps)}": moves[-1], blend([f"s{n + 1}" for n in steps]): blend(moves)}
+    sizes = [f"(zeroifnull(sum(abs({m}))), zeroifnull(max(abs({m}))))" for m in options.values()]
+    (_, moved), score = min(zip(trail.selectExpr(*sizes).first(), options))
+    return trail.selectExpr("node", f"{score} AS s0"), moved

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.time import DAY, MICROS, MINUTE, micros_between, slot
-from farelake.operators.joins import SHARD, Salting
 from farelake.operators.ordered import CHUNK_SECONDS
+from farelake.operators.skew import SHARD, HotKeys
 from farelake.storage.scratch import materialize
 
 _FINEST_CELL = 15 * MINUTE
@@ -34,11 +34,11 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
     starts = intervals.withColumn("_width", F.explode(F.lit(grids_in_use).cast("array<bigint>")))
     starts = starts.withColumn("_cell", cell(start))
     place = [key, "_width", "_cell"]
-    salting = Salting.for_hot_keys(starts, place)
+    hot = HotKeys.of(starts, place)
     pairs = (
-        salting.deal(starts, row_id)
+        hot.deal(starts, row_id)
         .select(*place, SHARD, whole.alias("later"))
-        .join(salting.copy(covered.select(*place, whole.alias("earlier"))), [*place, SHARD])
+        .join(hot.copy(covered.select(*place, whole.alias("earlier"))), [*place, SHARD])
     )
     earlier, later = F.col("earlier"), F.col("later")
     in_order = (earlier[start] < later[start]) | (

@@ -1,31 +1,27 @@
 """Joins that check a side's size before broadcasting it and spread hot keys otherwise."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frequent import frequent_items
-from farelake.session import shuffle_partitions
+from farelake.operators.skew import SHARD, HotKeys
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-SHARD = "_shard"
 
-# A key is worth spreading if it holds at least one in this many rows.
-_HOT_ONE_IN = 200
-_SHARDS_PER_TASK = 4
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files or cached blocks behind the rows are within the broadcast limit.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the files or cached blocks behind the columns that the rows use.
 
     Filters and aggregates are not assumed to remove any row. Do not ask about exploded rows.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -39,44 +35,19 @@ def look_up(
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    find_hot: Callable[..., HotKeys] | None = None,
 ) -> DataFrame:
     """Join rows, among which one key or null may be very common, to a table of one row per key.
 
     A small table is broadcast. Beyond that, hot keys are spread by the column `spread_by`. They
-    are looked for in `keys_like`, if that is given as a cheaper source of the same keys.
+    are looked for in the rows, unless `find_hot(*keys)` is given as a cheaper way to learn them.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salting = Salting.for_hot_keys(rows if keys_like is None else keys_like, keys)
-    return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, SHARD], how).drop(SHARD)
-
-
-@dataclass(frozen=True)
-class Salting:
-    """Into how many shards each key of a join is split. Join the sides on the keys and `SHARD`."""
-
-    shards: Column
-
-    @classmethod
-    def for_hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Sketch the keys in one pass. Hot ones get shards in proportion to their rows."""
-        digest = F.xxhash64(*keys)
-        all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        frequent = frequent_items(rows, digest, _HOT_ONE_IN).collect()
-        shards = {key.item: all_shards * key.estimate // key.total + 1 for key in frequent}
-        hot = ", ".join(f"{item}L, {count}" for item, count in shards.items() if count > 1)
-        if not hot:
-            return cls(F.lit(1))
-        return cls(F.coalesce(F.try_element_at(F.expr(f"map({hot})"), digest), F.lit(1)))
-
-    def deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Put each row into one shard: by a hash and not at random, so a retry does the same."""
-        return rows.withColumn(SHARD, F.pmod(F.xxhash64(spread_by), self.shards).cast("int"))
-
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Put each row into every shard of its key. Key types must be the same on both sides."""
-        return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self.shards - 1)))
+    hot = find_hot(*keys) if find_hot else HotKeys.of(rows, keys)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    return hot.deal(rows, spread_by).join(hot.copy(table), [*keys, SHARD], how).drop(SHARD)
 
 
 def left_join_where(

@@ -13,7 +13,7 @@ from farelake.storage.tables import LoadLog, Table
 CHANGE_TYPE = "change_type"
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
 
     Spark plans this as a group limit that also runs before the shuffle, so a key sends at most one
@@ -90,7 +90,7 @@ def merge_latest(
             ousted = contested.where("_offered > _held")
             partitions = table.partitions_of(winners, ousted)
             touched = stored.where(table.within(partitions))
-            if change_feed and partitions:
+            if change_feed:
                 before = matching(touched, ousted, [key])
                 change_feed.append(load, row_changes(before, winners, key, [INGEST_ORDER]))
             merged = not_matching(touched, ousted, [key]).unionByName(winners)

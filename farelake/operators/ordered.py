@@ -1,7 +1,8 @@
-"""Order-dependent calculations per key that never put all rows of a key into one task.
+"""Order-dependent calculations per key that never put all rows of a hot key into one task.
 
-A plain window partitioned by key would. Here the rows of a key are cut into chunks of neighbouring
-rows. Chunks are worked on in parallel, and only the rows at their edges meet to pass values on.
+A plain window partitioned by key would. Here the rows of a hot key are cut into chunks of
+neighbouring rows. Chunks are worked on in parallel, and only the rows at their edges meet to pass
+values on. If no key is hot, that second step is left out and a plain window remains.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.functions.time import MINUTE, slot
+from farelake.operators.skew import HotKeys
 from farelake.session import shuffle_partitions
 
 _CHUNK = "_chunk"
+_STAYS_IN = "_stays_in"
 
 # A key that is active without pause has 35,000 chunks a year, whatever its number of rows.
 CHUNK_SECONDS = 15 * MINUTE
@@ -23,24 +26,34 @@ CHUNK_SECONDS = 15 * MINUTE
 class Ordering:
     """A total order of the rows of each key, and a chunk number that never falls along it."""
 
-    keys: Sequence[str]
+    hot: HotKeys
     order: Sequence[Column | str]
     chunk: Column
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], instant: str, *ties: Column | str) -> "Ordering":
-        return cls(keys, [instant, *ties], slot(instant, CHUNK_SECONDS))
+    def by_time(cls, hot: HotKeys, instant: str, *ties: Column | str) -> "Ordering":
+        return cls(hot, [instant, *ties], slot(instant, CHUNK_SECONDS))
+
+    @classmethod
+    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Ordering":
+        """Order by a numeric column of unknown spread, chunked at the hot rows' quantiles."""
+        hot = HotKeys.of(rows, keys)
+        chunk = _quantile_number(rows.where(hot.is_hot()), number) if hot else F.lit(0)
+        return cls(hot, [number], chunk)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_CHUNK, self.chunk)
+        return rows.withColumn(_CHUNK, F.when(self.hot.is_hot(), self.chunk).otherwise(0))
 
     def within_chunk(self) -> WindowSpec:
         """A window over one chunk of `chunked` rows."""
-        return Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order)
+        return Window.partitionBy(*self.hot.keys, _CHUNK).orderBy(*self.order)
 
-    def across_chunks(self, at_edge: Column) -> WindowSpec:
-        """A window in which the edge rows of a key meet, while all others stay in their chunks."""
-        return Window.partitionBy(*self.keys, F.when(~at_edge, F.col(_CHUNK))).orderBy(*self.order)
+    def with_edges(self, rows: DataFrame, at_edge: Column) -> DataFrame:
+        return rows.withColumn(_STAYS_IN, F.when(~at_edge, F.col(_CHUNK)))
+
+    def across_chunks(self) -> WindowSpec:
+        """A window in which a key's rows `with_edges` meet, while others stay in their chunks."""
+        return Window.partitionBy(*self.hot.keys, _STAYS_IN).orderBy(*self.order)
 
 
 @dataclass(frozen=True)
@@ -64,64 +77,69 @@ class Fold:
         )
 
 
-def with_next(rows: DataFrame, ordering: Ordering, values: Mapping[str, Column]) -> DataFrame:
-    """Add each named value as it is in the key's next row; null in its last row."""
+def with_previous(rows: DataFrame, ordering: Ordering, values: Mapping[str, Column]) -> DataFrame:
+    """Add each named value as it is in the key's previous row; null in its first row."""
     local = ordering.within_chunk()
-    marked = ordering.chunked(rows).withColumns(
-        {
-            "_first": F.lag(F.lit(1)).over(local).isNull(),
-            "_last": F.lead(F.lit(1)).over(local).isNull(),
-            **{name: F.lead(value).over(local) for name, value in values.items()},
+    lagged = {name: F.lag(value).over(local) for name, value in values.items()}
+    result = ordering.chunked(rows).withColumns(lagged | _edge_flags(local))
+    if ordering.hot:
+        edges, is_first = ordering.across_chunks(), F.col("_first")
+        mended = {
+            name: F.when(is_first, F.lag(value).over(edges)).otherwise(F.col(name))
+            for name, value in values.items()
         }
-    )
-    edges = ordering.across_chunks(F.col("_first") | F.col("_last"))
-    mended = {
-        name: F.when(F.col("_last"), F.lead(value).over(edges)).otherwise(F.col(name))
-        for name, value in values.items()
-    }
-    return marked.withColumns(mended).drop(_CHUNK, "_first", "_last")
+        result = ordering.with_edges(result, is_first | F.col("_last")).withColumns(mended)
+    return result.select(*rows.columns, *values)
 
 
 def with_preceding(rows: DataFrame, ordering: Ordering, name: str, fold: Fold) -> DataFrame:
     """Add the fold over all earlier rows of the key; null in its first row."""
     local = ordering.within_chunk()
-    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
-    whole_chunk = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_last = F.col("_last")
-    earlier_chunks = ordering.across_chunks(is_last).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_result = F.when(is_last, fold.join(F.col(name), fold.value))
-    carried_in = F.last("_carry", ignorenulls=True).over(whole_chunk)
-    return (
-        ordering.chunked(rows)
-        .withColumn(name, fold.aggregate(fold.value).over(earlier))
-        .withColumn("_last", F.lead(F.lit(1)).over(local).isNull())
-        .withColumn("_carry", fold.aggregate(chunk_result).over(earlier_chunks))
-        .withColumn(name, fold.join(carried_in, F.col(name)))
-        .drop(_CHUNK, "_last", "_carry")
-    )
+    folded = fold.aggregate(fold.value).over(local.rowsBetween(Window.unboundedPreceding, -1))
+    result = ordering.chunked(rows).withColumns({name: folded, **_edge_flags(local)})
+    if ordering.hot:
+        is_last = F.col("_last")
+        chunk_result = F.when(is_last, fold.join(F.col(name), fold.value))
+        earlier_chunks = ordering.across_chunks().rowsBetween(Window.unboundedPreceding, -1)
+        whole_chunk = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried_in = F.last("_carry", ignorenulls=True).over(whole_chunk)
+        result = (
+            ordering.with_edges(result, is_last)
+            .withColumn("_carry", fold.aggregate(chunk_result).over(earlier_chunks))
+            .withColumn(name, fold.join(carried_in, F.col(name)))
+        )
+    return result.select(*rows.columns, name)
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, key: str, at: str, since: str, name: str
+    rows: DataFrame, history: DataFrame, hot: HotKeys, at: str, since: str, name: str
 ) -> DataFrame:
     """Add, as the struct `name`, the key's last history row whose `since` is not after `at`.
 
     The two inputs are merged in time order and the history is carried forward. That takes time in
     proportion to their sum, where a range join on a key with a long history takes their product.
     """
-    dated = history.dropna(subset=[key, since])
-    entries = dated.select(key, F.col(since).alias(at), F.struct("*").alias("_entry"))
+    dated = history.dropna(subset=[*hot.keys, since])
+    entries = dated.select(*hot.keys, F.col(since).alias(at), F.struct("*").alias("_entry"))
     timeline = rows.unionByName(entries, allowMissingColumns=True)
     # Rows without a time match nothing. They are spread over chunks that lie before all others.
     untimed_chunk = F.pmod(F.xxhash64(*rows.columns), 1024) - 2**62
     chunk = F.coalesce(slot(at, CHUNK_SECONDS), untimed_chunk)
-    ordering = Ordering([key], [at, F.col("_entry").isNull()], chunk)
-    joined = with_preceding(timeline, ordering, name, Fold.last_known(F.col("_entry")))
-    return joined.where(F.col("_entry").isNull()).drop("_entry")
+    ordering = Ordering(hot, [at, "_is_probe"], chunk)
+    probed = timeline.withColumn("_is_probe", F.col("_entry").isNull())
+    joined = with_preceding(probed, ordering, name, Fold.last_known(F.col("_entry")))
+    return joined.where("_is_probe").select(*rows.columns, name)
+
+
+def _edge_flags(chunk: WindowSpec) -> dict[str, Column]:
+    return {
+        "_first": F.lag(F.lit(1)).over(chunk).isNull(),
+        "_last": F.lead(F.lit(1)).over(chunk).isNull(),
+    }
 
 
-def quantile_chunk(rows: DataFrame, column: str) -> Column:
-    """A chunk number for a numeric column of unknown spread, from one pass over that column."""
+def _quantile_number(rows: DataFrame, column: str) -> Column:
+    """Between which of the rows' quantiles a value lies, found by binary search."""
     levels = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     chunks = 2**levels
     cuts = rows.approxQuantile(column, [n / chunks for n in range(1, chunks)], 0.5 / chunks)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.time import MICROS, slot
-from farelake.operators.joins import SHARD, Salting, left_join_where
+from farelake.operators.joins import left_join_where
+from farelake.operators.skew import SHARD, HotKeys
 
 EARTH_RADIUS_METRES = 6_371_000
 
@@ -22,6 +23,15 @@ def on_earth(latitude: str, longitude: str) -> Column:
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
+def metres_between(start: tuple[str, str], end: tuple[str, str]) -> Column:
+    """The great-circle distance of two (latitude, longitude); null unless both are on earth."""
+    latitudes = [F.radians(position[0]) for position in (start, end)]
+    north, east = (F.sin(F.radians(F.col(b) - F.col(a)) / 2) for a, b in zip(start, end))
+    half_chord = F.sqrt(north**2 + F.cos(latitudes[0]) * F.cos(latitudes[1]) * east**2)
+    distance = 2 * EARTH_RADIUS_METRES * F.asin(F.least(half_chord, F.lit(1)))
+    return F.when(on_earth(*start) & on_earth(*end), distance)
+
+
 def join_recent_nearby(
     probes: DataFrame,
     sightings: DataFrame,
@@ -76,11 +86,11 @@ def join_recent_nearby(
     offsets = [F.col(f"_here_{axis}") - F.col(f"_seen_{axis}") for axis in "xyz"]
     chord = F.sqrt(sum(offset * offset for offset in offsets))
     recent = (F.col("_here_t") - F.col("_seen_t")).between(0, seconds * MICROS)
-    salting = Salting.for_hot_keys(placed, _CELL)
+    crowded = HotKeys.of(placed, _CELL)
     joined = left_join_where(
-        salting.deal(placed, spread_by),
+        crowded.deal(placed, spread_by),
         # Spark's size estimate does not see the copies, so it must not choose to broadcast them.
-        salting.copy(reachable).hint("merge"),
+        crowded.copy(reachable).hint("merge"),
         NEIGHBOURHOOD,
         recent & (chord <= 2 * math.sin(angle / 2)) & condition,
     )

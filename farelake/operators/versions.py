@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from farelake.functions.time import utc_month
 from farelake.operators.joins import look_up, not_matching
 from farelake.operators.latest import first_per_key
-from farelake.operators.ordered import Ordering, with_next
+from farelake.operators.ordered import Ordering
+from farelake.operators.skew import HotKeys
 from farelake.sources.order import INGEST_ORDER
 from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, Table
@@ -44,21 +45,12 @@ class Versioning:
         return [F.desc(INGEST_ORDER), *(F.asc_nulls_last(name) for name in self.untracked)]
 
 
-def build_versions(observations: DataFrame, spec: Versioning) -> DataFrame:
+def build_versions(observations: DataFrame, spec: Versioning, hot: HotKeys) -> DataFrame:
     """One row per version, with `effective_ts` and untracked values from its last observation.
 
-    Runs are first collapsed within short chunks of time. Only the first and last run of a chunk
-    can continue in another, so only those meet, and a very active key never fills one task.
+    The history of a hot key is worked out in short chunks of time, so it never fills one task.
     """
-    ordering = Ordering.by_time([spec.key], START)
-    instants = _one_per_instant(observations, spec).withColumns(
-        {START: F.col(EFFECTIVE), END: F.lit(None).cast("timestamp")}
-    )
-    runs = _collapse(ordering.chunked(instants), spec, ordering.within_chunk())
-    at_edge = F.lag(START).over(ordering.within_chunk()).isNull() | F.col(END).isNull()
-    edges = ordering.across_chunks(F.col("_edge"))
-    versions = _collapse(runs.withColumn("_edge", at_edge), spec, edges)
-    return versions.select(*spec.observed, START, END)
+    return _versions_of(_one_per_instant(observations, spec), spec, hot)
 
 
 def current_state(observations: DataFrame, spec: Versioning) -> DataFrame:
@@ -66,21 +58,34 @@ def current_state(observations: DataFrame, spec: Versioning) -> DataFrame:
     return first_per_key(observations, [spec.key], [F.desc(EFFECTIVE), *spec.precedence()])
 
 
-def with_successor(versions: DataFrame, spec: Versioning) -> DataFrame:
-    """Add `next_start` and `next_state`, the start and tracked values of the following version."""
-    following = {"next_start": F.col(START), "next_state": spec.state()}
-    return with_next(versions, Ordering.by_time([spec.key], START), following)
+def transitions(versions: DataFrame, spec: Versioning) -> DataFrame:
+    """Per key and instant `at`: how many versions `ended` and `started`, and their states.
+
+    The states are `before` and `after`, and current versions end at null. Neighbours meet on the
+    instant that they share, so nothing is ordered or gathered by key.
+    """
+    ends = F.col("_ends")
+    both_ends = F.stack(F.lit(2), START, F.lit(False), END, F.lit(True)).alias("at", "_ends")
+    return (
+        versions.select("*", both_ends)
+        .groupBy(spec.key, "at")
+        .agg(
+            F.count_if(ends).alias("ended"),
+            F.count_if(~ends).alias("started"),
+            F.max(F.when(ends, spec.state())).alias("before"),
+            F.max(F.when(~ends, spec.state())).alias("after"),
+            F.max(F.when(ends, F.col(START))).alias("before_since"),
+        )
+    )
 
 
-def broken_versions(versions: DataFrame, spec: Versioning) -> DataFrame:
-    """Versions that are empty, leave a gap, overlap, repeat their successor, or end the history.
+def broken_transitions(versions: DataFrame, spec: Versioning) -> DataFrame:
+    """Where versions leave a gap, overlap, last no time or repeat the one before.
 
-    If there is none, every key has exactly one current version.
+    If there is none, the versions of each key form one chain that ends in one current version.
     """
-    return with_successor(versions, spec).where(
-        ~F.col(END).eqNullSafe(F.col("next_start"))
-        | (F.col(END) <= F.col(START))
-        | (spec.state() == F.col("next_state"))
+    return transitions(versions, spec).where(
+        "ended > 1 OR started != int(at IS NOT NULL) OR before_since >= at OR before = after"
     )
 
 
@@ -107,12 +112,13 @@ class VersionedTable:
         self.log.append(load, _one_per_instant(observations, spec))
         fresh = self.log.read_load(load)
         if not table.exists():
-            table.replace(self._build(fresh), load)
+            table.replace(self._build(fresh, HotKeys.of(fresh, [spec.key])), load)
             return
 
         stored = table.read()
         with cached(self._spans(fresh)) as spans, cached(self._reached(stored, spans)) as reached:
-            rebuilt = self._build(fresh.unionByName(self._evidence(reached, load)))
+            known = fresh.unionByName(self._evidence(reached, load))
+            rebuilt = self._build(_one_per_instant(known, spec), HotKeys.of(known, [spec.key]))
             with cached(_differences(reached.select(stored.columns), rebuilt)) as differences:
                 partitions = table.partitions_of(differences)
                 kept = not_matching(
@@ -121,8 +127,8 @@ class VersionedTable:
                 added = differences.where("_sign > 0").drop("_sign")
                 table.rewrite(load, partitions, kept.unionByName(added))
 
-    def _build(self, observations: DataFrame) -> DataFrame:
-        return build_versions(observations, self.spec).withColumn(END_MONTH, utc_month(END))
+    def _build(self, instants: DataFrame, hot: HotKeys) -> DataFrame:
+        return _versions_of(instants, self.spec, hot).withColumn(END_MONTH, utc_month(END))
 
     def _spans(self, fresh: DataFrame) -> DataFrame:
         """Per key, the range of times and of states that the load has seen."""
@@ -172,6 +178,17 @@ def _one_per_instant(observations: DataFrame, spec: Versioning) -> DataFrame:
     return first_per_key(observed, [spec.key, EFFECTIVE], spec.precedence())
 
 
+def _versions_of(instants: DataFrame, spec: Versioning, hot: HotKeys) -> DataFrame:
+    """Collapse runs within chunks of time, and then the first and last runs of a key's chunks."""
+    ordering = Ordering.by_time(hot, START)
+    unended = instants.withColumns({START: F.col(EFFECTIVE), END: F.lit(None).cast("timestamp")})
+    runs = _collapse(ordering.chunked(unended), spec, ordering.within_chunk())
+    if hot:
+        at_edge = F.lag(START).over(ordering.within_chunk()).isNull() | F.col(END).isNull()
+        runs = _collapse(ordering.with_edges(runs, at_edge), spec, ordering.across_chunks())
+    return runs.select(*spec.observed, START, END)
+
+
 def _collapse(runs: DataFrame, spec: Versioning, window: WindowSpec) -> DataFrame:
     """Unite runs that follow each other with equal states. A run whose end is known is complete."""
     state = spec.state()

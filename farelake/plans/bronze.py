@@ -57,11 +57,13 @@ class Bronze:
     def load_maps(self, landing: str) -> dict[str, dict[str, str]]:
         """Replace one table per landed reference file, and return the fields found in each.
 
-        Columns and types come from the file alone. A malformed file gives an empty table.
+        Columns and types come from the file alone. A malformed file gives an empty table. A map
+        without a file stays as it is, and is empty until one has come.
         """
         landed = read_landing(self.spark, landing).where(F.col("file_name").endswith(".json"))
+        unloaded = {m.table: {} for m in REFERENCE_MAPS if not self.map_table(m.table).exists()}
         with cached(reference_objects(landed)) as objects:
-            found = _discover_fields(objects)
+            found = unloaded | _discover_fields(objects)
             stores = [partial(self._store_map, objects, *item) for item in found.items()]
             side_by_side(self.spark, stores)
         return found

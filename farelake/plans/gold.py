@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.time import Period
 from farelake.operators.latest import CHANGE_TYPE, merge_latest
+from farelake.operators.skew import HotKeys
 from farelake.operators.versions import END_MONTH, VersionedTable
 from farelake.plans.dimensions import (
     CALENDAR,
@@ -77,15 +78,19 @@ class Gold:
     def calendar(self) -> DataFrame:
         return self.table("dim_date").read()
 
+    def hot_keys(self, key: str) -> HotKeys:
+        return HotKeys.of(self.fact.read(), [key])
+
     def changes(self, load: str) -> DataFrame:
         """The inserts and the before and after images of the updates that a load made."""
         return self.fact_changes.read_load(load).select(CHANGE_TYPE, *FACT_COLUMNS)
 
-    def register_views(self) -> None:
-        """Make the stored tables available to `spark.sql` under their bare names."""
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL that names the stored tables plainly and its parameters as `:name`."""
         for table in self.tables():
-            if table.exists():
+            if table.name in statement.lower() and table.exists():
                 table.read().drop(INGEST_ORDER, END_MONTH).createOrReplaceTempView(table.name)
+        return self.spark.sql(statement, parameters)
 
     def rebuild_fact(self, enriched: DataFrame) -> None:
         """Replace the fact by that of the given events, in freshly clustered files."""

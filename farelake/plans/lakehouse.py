@@ -17,6 +17,7 @@ from farelake.session import side_by_side
 from farelake.sources.feed import Feed
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage import files
+from farelake.storage.tables import ParquetFolder
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,11 @@ class Lakehouse:
 
     @property
     def silver(self) -> Silver:
-        return self._silver(self._published())
+        return self._silver(self.generation())
 
     @property
     def gold(self) -> Gold:
-        return self._gold(self._published())
+        return self._gold(self.generation())
 
     def run(self, sources: Sources, full_refresh: bool = False) -> None:
         """Take all new input through every layer, then stop.
@@ -78,7 +79,7 @@ class Lakehouse:
         Ordinarily only new events get the names in `maps`. With `full_refresh` both layers start
         over with fresh flows, so that the names apply to the whole history.
         """
-        generation = self._unused() if full_refresh else self._published()
+        generation = self._unused() if full_refresh else self.generation()
         silver = self._silver(generation)
         silver.update(staged, maps)
         self._report("silver")
@@ -87,8 +88,12 @@ class Lakehouse:
         files.create_text(self.spark, f"{self.root}/_published/v{generation}")
         self._report("gold")
 
-    def inventory(self) -> DataFrame:
-        """One row per stored table: table_name, layer and row_count as read back."""
+    def generation(self) -> int:
+        """The number of the published generation of silver and gold."""
+        return max(self._generations("_published"), default=1)
+
+    def tables(self) -> dict[str, list[ParquetFolder]]:
+        """The tables that each layer has stored so far."""
         bronze = self.bronze
         maps = [bronze.map_table(source.table) for source in REFERENCE_MAPS]
         layers = {
@@ -96,15 +101,18 @@ class Lakehouse:
             "silver": [self.silver.rides],
             "gold": self.gold.tables(),
         }
+        return {layer: [t for t in tables if t.exists()] for layer, tables in layers.items()}
+
+    def inventory(self) -> DataFrame:
+        """One row per stored table: table_name, layer and row_count as read back."""
         counts = [
             table.read().select(
                 F.lit(table.name).alias("table_name"),
                 F.lit(layer).alias("layer"),
                 F.count("*").alias("row_count"),
             )
-            for layer, tables in layers.items()
+            for layer, tables in self.tables().items()
             for table in tables
-            if table.exists()
         ]
         return reduce(DataFrame.union, counts)
 
@@ -119,9 +127,6 @@ class Lakehouse:
     def _gold(self, generation: int) -> Gold:
         return Gold(self.spark, f"{self.root}/gold/v{generation}", self.change_feed)
 
-    def _published(self) -> int:
-        return max(self._generations("_published"), default=1)
-
     def _unused(self) -> int:
         return max(self._generations("silver"), default=0) + 1
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.quality.rules import RULES, counters, valid
 from farelake.sources.reference_data import ReferenceData
@@ -40,4 +41,12 @@ class Silver:
         """
         checked = maps.with_keys_known(staged).observe("quality", *counters(RULES))
         events = checked.select(staged.columns)
-        self.flows.append("silver_obt", enrich(events, maps), self.rides)
+        self.flows.append("silver_obt", self._in_stored_types(enrich(events, maps)), self.rides)
+
+    def _in_stored_types(self, enriched: DataFrame) -> DataFrame:
+        """A new delivery of the maps may add columns, but cannot change the type of stored ones."""
+        stored = self.rides.schema() if self.rides.exists() else []
+        offered = {field.name.lower(): field.dataType for field in enriched.schema}
+        retyped = (f for f in stored if offered.get(f.name.lower(), f.dataType) != f.dataType)
+        casts = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in retyped}
+        return enriched.withColumns(casts)

@@ -1,11 +1,14 @@
 """The star schema computed on the fly from an event log, for when nothing is to be stored."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from farelake.functions.time import utc_date
+from farelake.operators.skew import HotKeys
 from farelake.operators.versions import build_versions, current_state
 from farelake.plans.dimensions import Profile, calendar
 from farelake.plans.fact import latest_rides
@@ -30,6 +33,9 @@ class Star(Protocol):
     def calendar(self) -> DataFrame:
         """One row per day."""
 
+    def hot_keys(self, key: str) -> HotKeys:
+        """The values of an id column that very many rides share, from a scan of that column."""
+
 
 @dataclass(frozen=True)
 class DerivedStar:
@@ -38,13 +44,18 @@ class DerivedStar:
     events: DataFrame
     maps: ReferenceData
     lookups: Sequence[Lookup] = LOOKUPS
+    _hot: dict[str, HotKeys] = field(default_factory=dict, init=False, repr=False)
+
+    def as_known_on(self, day: date) -> "DerivedStar":
+        """The star as it stood when that day ended, before any later event had come in."""
+        return replace(self, events=self.events.where(utc_date("ingest_ts") <= day))
 
     def rides(self) -> DataFrame:
         return latest_rides(self.events, self.maps, self.lookups)
 
     def versions(self, profile: Profile) -> DataFrame:
-        versions = build_versions(self._observations(profile), profile.versioning)
-        return versions.select(profile.columns)
+        observations, hot = self._observations(profile), self.hot_keys(profile.key)
+        return build_versions(observations, profile.versioning, hot).select(profile.columns)
 
     def current(self, profile: Profile) -> DataFrame:
         latest = current_state(self._observations(profile), profile.versioning)
@@ -53,6 +64,11 @@ class DerivedStar:
     def calendar(self) -> DataFrame:
         return calendar(self.events.sparkSession)
 
+    def hot_keys(self, key: str) -> HotKeys:
+        if key not in self._hot:
+            self._hot[key] = HotKeys.of(self.events, [key])
+        return self._hot[key]
+
     def _observations(self, profile: Profile) -> DataFrame:
         events = valid(self.events).withColumnRenamed("ingest_seq", INGEST_ORDER)
         return profile.observations(self.maps.with_names(events, profile.lookups))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.rides import event_time, fingerprint, plain_status
 from farelake.functions.time import DAY, HOUR, MINUTE, seconds_between, utc_date
 from farelake.operators.latest import first_per_key
-from farelake.operators.ordered import Fold, Ordering, quantile_chunk, with_next, with_preceding
+from farelake.operators.ordered import Fold, Ordering, with_preceding, with_previous
 from farelake.schema import RIDE_TYPES, STATUS
 from farelake.sources.reference_data import ReferenceData
 
@@ -39,7 +39,7 @@ def sequence_tie_conflicts(events: DataFrame) -> DataFrame:
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per ingest day, how long events took to arrive, and how many came after a newer one."""
     timed = events.select("ride_id", "ingest_seq", "ingest_ts", event_time().alias("event_ts"))
-    arrival = Ordering(["ride_id"], ["ingest_seq"], quantile_chunk(events, "ingest_seq"))
+    arrival = Ordering.by_number(events, ["ride_id"], "ingest_seq")
     compared = with_preceding(timed, arrival, "newest_before", Fold.maximum(F.col("event_ts")))
     lag = seconds_between("event_ts", "ingest_ts")
     kinds = {
@@ -63,10 +63,10 @@ def status_transitions(events: DataFrame, maps: ReferenceData) -> DataFrame:
     steps = maps.with_names(events, [STATUS]).select(
         "ride_id", "ingest_seq", "ingest_ts", status.alias("to_status")
     )
-    backwards = Ordering(["ride_id"], [F.desc("ingest_seq")], -quantile_chunk(events, "ingest_seq"))
+    arrival = Ordering.by_number(events, ["ride_id"], "ingest_seq")
     before = {"from_status": F.col("to_status"), "from_ts": F.col("ingest_ts")}
     return (
-        with_next(steps, backwards, before)
+        with_previous(steps, arrival, before)
         .where(~F.col("from_status").eqNullSafe(F.col("to_status")))
         .fillna("(start)", "from_status")
         .groupBy("from_status", "to_status")

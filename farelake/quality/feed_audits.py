@@ -4,31 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.bands import first_match
-from farelake.functions.json import explode_fields
+from farelake.functions.json import explode_fields, with_parsed
 from farelake.functions.rides import event_time, fingerprint
-from farelake.operators.ordered import Ordering, with_next
+from farelake.operators.ordered import Ordering, with_previous
 from farelake.schema import RIDE_FIELDS
-from farelake.sources.decode import message_text
+from farelake.sources.decode import decode_messages, message_text
 
-# Offsets are unique, so a chunk of this many bits holds at most a million messages.
-_OFFSET_CHUNK_BITS = 20
 _BEFORE_ALL_TIMES = -(2**62)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a broker partition."""
-    ordering = Ordering(["partition"], ["offset"], F.shiftright("offset", _OFFSET_CHUNK_BITS))
-    following = {"next_offset": F.col("offset"), "seen_after": F.col("timestamp")}
+    ordering = Ordering.by_number(messages, ["partition"], "offset")
+    before = {"offset_before": F.col("offset"), "seen_before": F.col("timestamp")}
+    missing = F.col("offset") - 1 - F.col("offset_before")
     return (
-        with_next(messages, ordering, following)
-        .where(F.col("next_offset") - 1 > F.col("offset"))
+        with_previous(messages, ordering, before)
+        .where(missing > 0)
         .select(
             F.col("partition").alias("msg_partition"),
-            (F.col("offset") + 1).alias("first_missing"),
-            (F.col("next_offset") - 1).alias("last_missing"),
-            (F.col("next_offset") - 1 - F.col("offset")).alias("missing_offsets"),
-            F.col("timestamp").alias("seen_before"),
-            "seen_after",
+            (F.col("offset_before") + 1).alias("first_missing"),
+            (F.col("offset") - 1).alias("last_missing"),
+            missing.alias("missing_offsets"),
+            "seen_before",
+            F.col("timestamp").alias("seen_after"),
         )
     )
 
@@ -47,6 +46,27 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def rescued_values(messages: DataFrame) -> DataFrame:
+    """The non-null values that decoding loses, as text, each with its message and the `problem`.
+
+    That is an `unknown_field`, or a known one that is `ill_typed`. Rides can be repaired from them.
+    """
+    decoded = decode_messages(messages, keep_raw=True)
+    lost = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in RIDE_FIELDS)))
+    name = F.col("field_name")
+    problem = first_match(
+        {"unknown_field": ~name.isin(*RIDE_FIELDS), "ill_typed": F.array_contains("lost", name)}
+    )
+    position = [F.col(column).alias(f"msg_{column}") for column in ("partition", "offset")]
+    return (
+        with_parsed(decoded.withColumn("lost", lost), message_text(), "map<string, string>", "sent")
+        .select(*position, "ride_id", "lost", F.explode("sent").alias("field_name", "raw_value"))
+        .withColumn("problem", problem)
+        .dropna(subset=["raw_value", "problem"])
+        .drop("lost")
+    )
+
+
 def reconcile_sources(history: DataFrame, live: DataFrame) -> DataFrame:
     """Per ride, which of two sources of valid snapshots is ahead, or whether their latest agree.
 

@@ -128,6 +128,17 @@ def _dimension_keys(star: Star, maps: ReferenceData) -> dict[str, DataFrame]:
     return targets
 
 
+def calendar_usage(calendar: DataFrame, rides: DataFrame) -> DataFrame:
+    """Each calendar day with the rides that point to it as their booking and their pickup day."""
+    roles = {"bookings": "booking_date_key", "pickups": "pickup_date_key"}
+    usage = (
+        rides.unpivot([], list(roles.values()), "role", "date_key")
+        .groupBy("date_key")
+        .agg(*(F.count_if(F.col("role") == key).alias(name) for name, key in roles.items()))
+    )
+    return calendar.join(usage, "date_key", "left").fillna(0, list(roles))
+
+
 def ride_footprint(star: Star, staged: DataFrame) -> DataFrame:
     """Each fact row with the versions that its ids have and the staged rows that it came from.
 
@@ -138,5 +149,5 @@ def ride_footprint(star: Star, staged: DataFrame) -> DataFrame:
     rides = footprint = star.rides()
     for name, (key, rows) in counted.items():
         counts = rows.groupBy(key).agg(F.count("*").alias(name))
-        footprint = look_up(footprint, counts, [key], "ride_id", keys_like=rides)
+        footprint = look_up(footprint, counts, [key], "ride_id", find_hot=star.hot_keys)
     return footprint.select(*rides.columns, *counted).fillna(0, list(counted))

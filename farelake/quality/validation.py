@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from farelake.operators.versions import Versioning, broken_versions
+from farelake.operators.versions import Versioning, broken_transitions
 
 
 class ValidationError(RuntimeError):
@@ -16,6 +16,6 @@ def require_one_row_per_key(rows: DataFrame, key: str) -> None:
 
 
 def require_sound_history(versions: DataFrame, spec: Versioning) -> None:
-    offending = broken_versions(versions, spec).count()
+    offending = broken_transitions(versions, spec).count()
     if offending:
-        raise ValidationError(f"{offending} versions by {spec.key} do not join up with the next")
+        raise ValidationError(f"the versions by {spec.key} fail to join up in {offending} places")

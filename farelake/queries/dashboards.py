@@ -23,6 +23,23 @@ WINTER_COMMUTE = Slicers(
     time_of_day=("1 Morning peak (5-9)", "3 Evening peak (16-19)"),
 )
 
+CITY_WEEKEND_SCORECARD = """
+SELECT
+    coalesce(city.city_name, 'Unknown') AS pickup_city,
+    day.year_month,
+    day.is_weekend,
+    count(*) AS rides,
+    count_if(ride.is_cancelled) AS cancelled_rides,
+    double(sum(try_cast(ride.total_fare AS decimal(38, 10))) FILTER (WHERE ride.is_completed))
+        AS revenue,
+    avg(ride.surge_multiplier) AS avg_surge
+FROM fact_rides ride
+JOIN dim_date day ON day.date_key = ride.booking_date_key
+LEFT JOIN dim_city city ON city.city_id = ride.pickup_city_id
+WHERE ride.booking_date BETWEEN :start_date AND :end_date
+GROUP BY ALL
+"""
+
 
 def dashboard_refresh(
     spark: SparkSession,
@@ -39,6 +56,21 @@ def dashboard_refresh(
     return dashboard.publish(spark, gold.folder, Period(start_date, end_date), f"{folder}/datasets")
 
 
+def city_weekend_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    end_date: date = END_DATE,
+    folder: str | None = None,
+) -> DataFrame:
+    """Weekends against weekdays per city and month: a dataset in SQL over the stored star."""
+    data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
+    maps = data.maps()
+    enriched = maps.with_names(valid(in_log_order(data.event_stream())))
+    gold.update(enriched, maps, ["fact_rides", "dim_date", "dim_city"])
+    return gold.sql(CITY_WEEKEND_SCORECARD, start_date=start_date, end_date=end_date)
+
+
 def rides_detail(
     spark: SparkSession, data_dir: str, start_date: date = START_DATE, end_date: date = END_DATE
 ) -> DataFrame:

@@ -61,5 +61,5 @@ def rides_staging_fan_in(
 def silver_obt(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Enrich the stream of valid events with all reference names, and return the wide table."""
     data, silver = Dataset(spark, data_dir), Silver(spark, workspace(spark, folder))
-    silver.update(data.event_stream(), data.maps())
+    silver.update(data.event_stream(spread=True), data.maps())
     return silver.rides.read()

@@ -23,7 +23,7 @@ def lakehouse_full_refresh(
     """Build silver and the fact, load the new reference files, and restate all history by them."""
     data = Dataset(spark, data_dir)
     lakehouse = Lakehouse(spark, workspace(spark, folder), ["fact_rides"], change_feed=False)
-    staged = in_log_order(data.event_stream())
+    staged = in_log_order(data.event_stream(spread=True))
     lakehouse.refine(staged, data.maps())
     lakehouse.bronze.load_maps(data.map_landing())
     lakehouse.refine(staged, lakehouse.bronze.maps(), full_refresh=True)

@@ -1,13 +1,24 @@
 """Data quality rules, integrity checks and audits."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.functions.time import Period
 from farelake.plans.bronze import delivered_maps
 from farelake.plans.silver import enrich
 from farelake.quality import event_audits, feed_audits, integrity
 from farelake.quality.enforcement import QualityGate
 from farelake.quality.rules import valid
-from farelake.queries.inputs import rides_of, star_of, valid_events_of, workspace
+from farelake.quality.volume import volume_alerts
+from farelake.queries.inputs import (
+    END_DATE,
+    START_DATE,
+    rides_of,
+    star_of,
+    valid_events_of,
+    workspace,
+)
 from farelake.schema import STATUS
 from farelake.sources.dataset import Dataset
 from farelake.sources.decode import decode_files, decode_messages
@@ -18,7 +29,7 @@ def quality_drop_quarantine(
 ) -> DataFrame:
     """Pass valid events on, and return those set aside for a missing id or a negative fare."""
     gate = QualityGate(spark, workspace(spark, folder))
-    return gate.quarantine_invalid(Dataset(spark, data_dir).events()).drop("ingest_ts")
+    return gate.quarantine_invalid(Dataset(spark, data_dir).events(spread=True)).drop("ingest_ts")
 
 
 def quality_pickup_order_warnings(
@@ -26,7 +37,7 @@ def quality_pickup_order_warnings(
 ) -> DataFrame:
     """Pass all valid events on, and return those whose pickup precedes their booking."""
     gate = QualityGate(spark, workspace(spark, folder))
-    return gate.warn_of_early_pickups(Dataset(spark, data_dir).events())
+    return gate.warn_of_early_pickups(Dataset(spark, data_dir).events(spread=True))
 
 
 def quality_rule_metrics(
@@ -59,6 +70,13 @@ def quality_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.star_integrity(star, star.maps)
 
 
+def quality_volume_alerts(
+    spark: SparkSession, data_dir: str, start_date: date = START_DATE, end_date: date = END_DATE
+) -> DataFrame:
+    """Days on which a city has far fewer or more rides than usual, as after an outage."""
+    return volume_alerts(rides_of(spark, data_dir), Period(start_date, end_date))
+
+
 def reference_fan_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids in the maps, and the events that they would multiply in silver."""
     maps = Dataset(spark, data_dir).maps()
@@ -100,7 +118,7 @@ def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges of the live feed that never arrived."""
-    return feed_audits.offset_gaps(Dataset(spark, data_dir).messages())
+    return feed_audits.offset_gaps(Dataset(spark, data_dir).messages(spread=False))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +126,11 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.schema_drift(Dataset(spark, data_dir).messages())
 
 
+def message_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of unknown or ill-typed fields that decoding loses, message by message."""
+    return feed_audits.rescued_values(Dataset(spark, data_dir).messages())
+
+
 def history_live_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history files compared with the live feed, ride by ride."""
     data = Dataset(spark, data_dir)

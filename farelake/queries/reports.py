@@ -48,6 +48,14 @@ def weekly_city_growth(
     return revenue.weekly_city_growth(rides, Period(start_date, end_date))
 
 
+def revenue_restatement(
+    spark: SparkSession, data_dir: str, closed_on: date = date(2025, 3, 31)
+) -> DataFrame:
+    """How late events have changed the daily figures that were reported when the books closed."""
+    star = star_of(spark, data_dir, STATUS)
+    return revenue.restatement(star.as_known_on(closed_on).rides(), star.rides(), closed_on)
+
+
 def rider_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new riders ride again in later months."""
     return riders.monthly_retention(rides_of(spark, data_dir, STATUS))
@@ -77,7 +85,14 @@ def linked_rider_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's working shifts, and how much of each was spent carrying riders."""
-    return fleet.driver_shifts(rides_of(spark, data_dir))
+    star = star_of(spark, data_dir)
+    return fleet.driver_shifts(star.rides(), star.hot_keys("driver_id"))
+
+
+def driver_empty_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The idle minutes and empty miles between each driver's trips, impossible jumps flagged."""
+    star = star_of(spark, data_dir)
+    return fleet.empty_legs(star.rides(), star.hot_keys("driver_id"))
 
 
 def driver_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:

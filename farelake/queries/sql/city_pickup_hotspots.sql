@@ -10,8 +10,10 @@ WITH located AS (
 ), cells AS (
     SELECT
         *,
-        floor(14 * east / nullif(max(east) OVER city, 0))::BIGINT + 1 AS lon_bin,
-        -floor(10 * north / nullif(max(north) OVER city, 0))::BIGINT - 1 AS lat_bin,
+        nullif(max(east) OVER city, 0) AS width,
+        nullif(max(north) OVER city, 0) AS height,
+        if(east = width, 14, floor(14 * east / width))::BIGINT + 1 AS lon_bin,
+        -if(north = height, 10, floor(10 * north / height))::BIGINT - 1 AS lat_bin,
         count(*) OVER city AS city_rides
     FROM located
     WINDOW city AS (PARTITION BY pickup_city_id)

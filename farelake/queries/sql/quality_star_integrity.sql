@@ -1,7 +1,7 @@
 -- uses: latest_rides, dim_driver, dim_passenger, vehicle_versions, dim_city, dim_payment_method
 -- uses: dim_ride_status, dim_cancellation_reason
 WITH checks AS (
-    SELECT unnest([
+    SELECT ride_id, unnest([
         ('driver_id', driver_id, driver_id IN (SELECT driver_id FROM dim_driver)),
         ('passenger_id', passenger_id, passenger_id IN (SELECT passenger_id FROM dim_passenger)),
         ('vehicle_id', vehicle_id, vehicle_id IN (SELECT vehicle_id FROM vehicle_versions)),
@@ -18,11 +18,11 @@ WITH checks AS (
         ('pickup_date_key', pickup_timestamp::DATE::TEXT,
             year(pickup_timestamp) BETWEEN 2024 AND 2027)
     ]::STRUCT(key_column TEXT, key_value TEXT, found BOOLEAN)[], recursive := true)
-    FROM latest_rides
+    FROM (FROM latest_rides UNION ALL BY NAME SELECT NULL AS ride_id)
 )
 SELECT
     key_column,
-    count(*) FILTER (key_value IS NULL) AS null_rides,
+    count(ride_id) FILTER (key_value IS NULL) AS null_rides,
     count(*) FILTER (found) AS matched_rides,
     count(key_value) FILTER (found IS NOT TRUE) AS orphan_rides,
     count(DISTINCT key_value) FILTER (found IS NOT TRUE) AS orphan_keys

@@ -8,12 +8,14 @@ from farelake.analytics import history, operations
 from farelake.functions.time import Period
 from farelake.plans.dimensions import DRIVER, PASSENGER, VEHICLE, Profile
 from farelake.plans.gold import Gold
+from farelake.quality.integrity import calendar_usage
 from farelake.quality.rules import VALIDITY_FIELDS, valid
 from farelake.quality.validation import require_sound_history
-from farelake.queries.inputs import END_DATE, START_DATE, star_of, workspace
+from farelake.queries.inputs import END_DATE, START_DATE, rides_of, star_of, workspace
 from farelake.sources.dataset import Dataset
 from farelake.sources.decode import decode_files, decode_messages
 from farelake.sources.order import in_arrival_order, in_file_order, in_log_order
+from farelake.streaming.ride_state import ChangeFeedRevenue
 
 
 def fact_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -50,6 +52,16 @@ def fact_change_feed(spark: SparkSession, data_dir: str, folder: str | None = No
     return gold.changes("messages")
 
 
+def change_feed_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep daily revenue per city from the fact's change feed, as events and messages load."""
+    data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder), change_feed=True)
+    consumer = ChangeFeedRevenue(spark, f"{gold.folder}/revenue")
+    for load, enriched in {"events": _enriched_events, "messages": _enriched_messages}.items():
+        gold.merge_rides(load, enriched(data))
+        consumer.update(gold.fact_changes.stream())
+    return consumer.read()
+
+
 def dim_driver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every version of each driver's name, phone and licence. A new rating opens no version."""
     return _profile_history(spark, data_dir, folder, DRIVER)
@@ -104,6 +116,13 @@ def dim_cancellation_reason(
     return _lookup(spark, data_dir, folder, "dim_cancellation_reason")
 
 
+def dim_date_usage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the calendar, and list its days with the bookings and pickups that fall on each."""
+    gold = Gold(spark, workspace(spark, folder))
+    gold.update_calendar()
+    return calendar_usage(gold.calendar(), rides_of(spark, data_dir))
+
+
 def rides_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride with its driver, passenger and vehicle as they were when it was booked."""
     return history.rides_point_in_time(star_of(spark, data_dir))

@@ -1,7 +1,10 @@
 """Spark session set-up, and running independent jobs side by side in one session."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,12 +17,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +40,35 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def storage_defaults(spark: SparkSession) -> Iterator[None]:
+    """Better defaults for reading and writing tables, for the length of a block.
+
+    Timestamps get Parquet statistics, streaming state stays off the heap, and listing partitions
+    takes one task per core and not per folder. What the session sets itself is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    with _borrowing:
+        ours = [key for key in defaults if _borrowers[spark, key] or not spark.conf.get(key, None)]
+        for key in ours:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for key in ours:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

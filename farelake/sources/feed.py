@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schema import MESSAGE_TYPES, ddl
-from farelake.sources.parquet import stream_parquet
+from farelake.sources.parquet import spread_if_coarse, stream_parquet
 
 SETTING_PREFIX = "spark.farelake.broker."
 USERNAME_VARIABLE = "FARELAKE_BROKER_USERNAME"
@@ -28,7 +28,8 @@ class TableFeed:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return as_broker_records(stream_parquet(spark, self.path, ddl(MESSAGE_TYPES)))
+        messages = stream_parquet(spark, self.path, ddl(MESSAGE_TYPES))
+        return as_broker_records(spread_if_coarse(messages, self.path, "msg_offset"))
 
 
 @dataclass(frozen=True)

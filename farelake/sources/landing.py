@@ -1,35 +1,60 @@
 """Landing folders of multi-line JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import estimated_bytes
 from farelake.schema import FILE_TYPES, ddl
-from farelake.session import shuffle_partitions
+from farelake.session import shuffle_partitions, storage_defaults
 from farelake.storage import files
 
-_UNPACKED = "_unpacked"
+_NAMED_BY_SUBFOLDER = "_named_by_subfolder"
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.json\z"
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row of file_name and content per file in the folder.
 
     A multi-line JSON file cannot be split, so the work spreads over files: land history as many
-    files of up to about a hundred megabytes each.
+    files of up to about a hundred megabytes each. Small ones are packed into few tasks.
     """
-    if files.exists(spark, f"{folder}/{_UNPACKED}"):
-        return spark.read.schema(ddl(FILE_TYPES)).text(folder, wholetext=True)
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name"), F.col("value").alias("content")
-    )
+    with storage_defaults(spark):
+        if files.exists(spark, f"{folder}/{_NAMED_BY_SUBFOLDER}"):
+            landed = spark.read.schema(ddl(FILE_TYPES)).text(folder, wholetext=True)
+        else:
+            landed = spark.read.text(folder, wholetext=True)
+    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(landed) // _BYTES_PER_TASK
+    if "file_name" not in landed.columns:
+        landed = landed.select("_metadata.file_name", F.col("value").alias("content"))
+    return landed.coalesce(tasks)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Restore a table of file_name and content as a new landing folder, and return the folder.
 
-    Executors write the files. Spark names files itself, so each keeps its name on a subfolder.
+    Executors write the files, under their own names if the folder is on a mounted file system.
+    Elsewhere Spark has to write and name them, so each keeps its name on a subfolder.
     """
     spark = archive.sparkSession
-    spread = archive.repartition(shuffle_partitions(spark), "file_name")
-    spread.write.partitionBy("file_name").text(folder)
-    files.create_text(spark, f"{folder}/{_UNPACKED}")
+    mount = files.mounted_path(spark, folder)
+    if mount and archive.where(~F.col("file_name").rlike(_PLAIN_NAME)).isEmpty():
+        _write_to_mount(archive, Path(mount))
+    else:
+        spread = archive.repartition(shuffle_partitions(spark), "file_name")
+        spread.write.partitionBy("file_name").text(folder)
+        files.create_text(spark, f"{folder}/{_NAMED_BY_SUBFOLDER}")
     return folder
+
+
+def _write_to_mount(archive: DataFrame, folder: Path) -> None:
+    def write(landed: Iterable[Row]) -> None:
+        # Spark passes over files without any byte, so each gets a closing line end.
+        for file in landed:
+            (folder / file.file_name).write_bytes(f"{file.content}\n".encode())
+
+    folder.mkdir(parents=True)
+    archive.foreachPartition(write)

@@ -1,4 +1,4 @@
-"""Parquet tables as streams."""
+"""Parquet tables as streams, and single files that are too coarse to read in parallel."""
 
 import re
 
@@ -25,3 +25,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
         # The file source takes only folders and patterns, so a file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     return reader.parquet(path).to(schema)
+
+
+def spread_if_coarse(rows: DataFrame, path: str, unique_column: str) -> DataFrame:
+    """Spread the rows read from `path` if it is one file whose row groups leave most cores idle.
+
+    That pays before heavy work per row, such as parsing or copying. Folders are never shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.is_file(spark, path) and 2 * files.row_groups(spark, path) < cores:
+        return rows.hint("rebalance", unique_column)
+    return rows

@@ -6,11 +6,12 @@ and broadcasts the map after checking its size.
 
 from collections.abc import Callable, Iterable
 from functools import cache, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, is_small
 from farelake.schema import CITIES, LOOKUPS, Lookup, ReferenceMap
 
 KEYS_KNOWN = "map_keys_known"
@@ -23,8 +24,10 @@ class ReferenceData:
         self.entries = cache(read)
 
     def names(self, source: ReferenceMap) -> DataFrame:
-        """One row of id and name per id. Of several names the smallest is taken, to be repeatable."""
-        by_id = self.entries(source).groupBy(F.col(source.id_column).alias("id"))
+        """One row of id and name per id. Of several names the smallest is always taken."""
+        entries = self.entries(source)
+        unshuffled = entries.coalesce(1) if is_small(entries) else entries
+        by_id = unshuffled.groupBy(F.col(source.id_column).alias("id"))
         return by_id.agg(F.min(source.name_column).alias("name"))
 
     def with_names(self, rows: DataFrame, lookups: Iterable[Lookup] = LOOKUPS) -> DataFrame:
@@ -58,14 +61,12 @@ class ReferenceData:
 
     def with_keys_known(self, rows: DataFrame) -> DataFrame:
         """Add `map_keys_known`: whether every non-null id of the row is in its map."""
-        flags = {lookup: f"_has_{lookup.key}" for lookup in LOOKUPS}
-        for lookup, flag in flags.items():
-            ids = self.names(lookup.source).selectExpr(f"id AS {lookup.key}", f"true AS {flag}")
-            rows = rows.join(broadcast_if_small(ids), lookup.key, "left")
-        known = " AND ".join(
-            f"({lookup.key} IS NULL OR {flag} IS NOT NULL)" for lookup, flag in flags.items()
-        )
-        return rows.withColumn(KEYS_KNOWN, F.expr(known)).drop(*flags.values())
+
+        def is_known(lookup: Lookup) -> Column:
+            ids = self.entries(lookup.source).select(lookup.source.id_column).dropna()
+            return F.col(lookup.key).isNull() | F.col(lookup.key).isin(ids)
+
+        return rows.withColumn(KEYS_KNOWN, reduce(and_, map(is_known, LOOKUPS)))
 
     def by_key_column(self) -> DataFrame:
         """All entries that have an id, as key_column (the ride's column), key_value and name."""

@@ -1,4 +1,4 @@
-"""Small marker files, on whichever file system Spark itself reads the path from."""
+"""Looking at paths and writing small marker files, on the file system that Spark itself uses."""
 
 from uuid import uuid4
 
@@ -20,6 +20,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it is on HDFS or an object store."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of row groups, which is the most tasks that can share the file."""
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = readers.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, parquet_file)[1])
+    return footer.getBlocks().size()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, hidden ones left out; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

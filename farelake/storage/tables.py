@@ -5,6 +5,7 @@ a marker file, and takes none twice. Each table has one writer at a time. Any Pa
 read the folders; the bookkeeping lives under names that start with an underscore.
 """
 
+import hashlib
 import json
 from collections.abc import Sequence
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.session import shuffle_partitions
+from farelake.session import shuffle_partitions, storage_defaults
 from farelake.sources.parquet import stream_parquet
 from farelake.storage import files
 
@@ -34,16 +35,36 @@ class ParquetFolder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def folders(self) -> list[str]:
+        """The columns that the subfolders are named by."""
+        return [self.partition_by] if self.partition_by else []
+
     def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_schema.json")
+        return bool(files.list_names(self.spark, f"{self.path}/_schema"))
 
     def declare(self, schema: StructType) -> None:
-        files.create_text(self.spark, f"{self.path}/_schema.json", schema.json())
+        """Note the columns. Those that the table has keep their type, and new ones are added."""
+        known = self.schema() if self.exists() else StructType()
+        taken = {name.lower() for name in known.names}
+        grown = StructType([*known, *(field for field in schema if field.name.lower() not in taken)])
+        files.create_text(self.spark, f"{self.path}/_schema/{len(grown):05d}.json", grown.json())
 
     def schema(self) -> StructType:
-        text = files.read_text(self.spark, f"{self.path}/_schema.json")
+        versions = files.list_names(self.spark, f"{self.path}/_schema")
+        if not versions:
+            raise FileNotFoundError(f"no table has been written to {self.path} yet")
+        text = files.read_text(self.spark, f"{self.path}/_schema/{versions[-1]}")
         return StructType.fromJson(json.loads(text)).toNullable()
 
+    def stored_schema(self) -> StructType:
+        """The columns of the files and subfolders, which may be more than readers are shown."""
+        return self.schema()
+
+    def signature(self) -> str:
+        """A short name for the table's place and columns."""
+        return hashlib.sha256(f"{self.path}{self.schema().json()}".encode()).hexdigest()[:8]
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are not opened."""
         schema = self.schema()
@@ -66,7 +87,8 @@ class ParquetFolder:
         return listed | column.isNull() if None in partitions else listed
 
     def _scan(self, schema: StructType, partitions: Partitions | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path)
+        with storage_defaults(self.spark):
+            rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if partitions is None else rows.where(self.within(partitions))
 
     def _has_taken(self, load: str) -> bool:
@@ -79,6 +101,13 @@ class ParquetFolder:
 class LoadLog(ParquetFolder):
     """An append-only table with one partition per load. Several flows may append to it."""
 
+    @property
+    def folders(self) -> list[str]:
+        return [*super().folders, "load"]
+
+    def stored_schema(self) -> StructType:
+        return self.schema().add("load", "string")
+
     def needs(self, load: str) -> bool:
         return not self._has_taken(load)
 
@@ -90,12 +119,9 @@ class LoadLog(ParquetFolder):
         if not self.needs(load):
             return
         self.declare(rows.schema)
-        folders = ["load"]
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-            folders.insert(0, self.partition_by)
-        writer = rows.withColumn("load", F.lit(load)).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        _overwrite(rows.withColumn("load", F.lit(load)), self.path, self.folders, "dynamic")
         self._mark_taken(load)
 
     def read_load(self, load: str) -> DataFrame:
@@ -105,9 +131,7 @@ class LoadLog(ParquetFolder):
         return self._read_where(F.col("load") != load, partitions)
 
     def _read_where(self, loads: Column, partitions: Partitions | None) -> DataFrame:
-        schema = self.schema()
-        with_load = StructType(list(schema.fields)).add("load", "string")
-        return self._scan(with_load, partitions).where(loads).to(schema)
+        return self._scan(self.stored_schema(), partitions).where(loads).to(self.schema())
 
 
 class Table(ParquetFolder):
@@ -131,7 +155,8 @@ class Table(ParquetFolder):
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the table's only content, optionally as its first load."""
-        self._write(self._arranged(rows), self.path, "static")
+        self._claim_folder()
+        self._write(rows, "static")
         if load:
             self._mark_taken(load)
         self.declare(rows.schema)
@@ -152,11 +177,19 @@ class Table(ParquetFolder):
         if not partitions:
             self._mark_taken(load)
             return
-        self._write(self._arranged(rows.where(self.within(partitions))), self._staged, "static")
+        _overwrite(rows.where(self.within(partitions)), self._staged, [], "static")
         intent = json.dumps({"load": load, "partitions": partitions})
         files.create_text(self.spark, f"{self._staged}/_intent.json", intent)
         self._publish()
 
+    def _claim_folder(self) -> None:
+        """Refuse to write over anything that was there before the table."""
+        claim = f"{self.path.rpartition('/')[0]}/_tables/{self.name}"
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, self.path):
+                raise FileExistsError(f"{self.path} exists, but was not written as a table")
+            files.create_text(self.spark, claim)
+
     def _publish(self) -> None:
         if not files.exists(self.spark, f"{self._staged}/_intent.json"):
             return
@@ -164,22 +197,24 @@ class Table(ParquetFolder):
         if self._has_taken(intent["load"]):
             return
         rows = self.spark.read.schema(self.schema()).parquet(self._staged)
-        self._write(rows, self.path, "dynamic")
+        self._write(rows, "dynamic")
         # Dynamic overwrite passes over a partition that gets no rows, so those are set one by one.
-        folders = {f"{self.partition_by}={key or _NULL_PARTITION}" for key in intent["partitions"]}
-        for folder in folders.difference(files.list_names(self.spark, self._staged)):
-            no_rows = rows.drop(self.partition_by).limit(0)
-            no_rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        for emptied in set(intent["partitions"]).difference(self.partitions_of(rows)):
+            folder = f"{self.path}/{self.partition_by}={emptied or _NULL_PARTITION}"
+            _overwrite(rows.drop(self.partition_by).limit(0), folder, [], "static")
         self._mark_taken(intent["load"])
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.cluster_by:
-            tasks = shuffle_partitions(self.spark)
-            return rows.repartitionByRange(tasks, self.partition_by, *self.cluster_by)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+            order, tasks = [*self.folders, *self.cluster_by], shuffle_partitions(self.spark)
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        elif self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        _overwrite(rows, self.path, self.folders, overwrite_mode)
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, mode="overwrite", partitionBy=self.partition_by)
+
+def _overwrite(rows: DataFrame, path: str, folders: list[str], mode: str) -> None:
+    """Replace the whole folder ("static") or only the partitions that get rows ("dynamic")."""
+    with storage_defaults(rows.sparkSession):
+        writer = rows.write.partitionBy(folders).option("partitionOverwriteMode", mode)
+        writer.parquet(path, mode="overwrite")

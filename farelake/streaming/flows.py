@@ -1,21 +1,18 @@
 """Triggered flows: each takes what its source has, stops, and resumes from there next time."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from farelake.session import storage_defaults
 from farelake.storage import files
 from farelake.storage.tables import ParquetFolder
 from farelake.streaming.progress import ProgressLog
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 5
-_starting = threading.Lock()
 
 
 class FlowStopped(RuntimeError):
@@ -58,8 +55,8 @@ class Flows:
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self._checkpoint(name))
-        with self.progress.run(name) as run:
-            query = self._start(writer.trigger(availableNow=True))
+        with self.progress.run(name) as run, storage_defaults(self.spark):
+            query = writer.trigger(availableNow=True).start()
             try:
                 while not query.awaitTermination(_POLL_SECONDS):
                     run.record(query.recentProgress)
@@ -69,17 +66,6 @@ class Flows:
             if self._batches(name, "offsets") != self._batches(name, "commits"):
                 raise FlowStopped(f"flow {name} was stopped before it had caught up")
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query. Its state goes to RocksDB and not the heap, unless the session says so."""
-        with _starting:
-            if self.spark.conf.get(_STATE_STORE, None):
-                return writer.start()
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.unset(_STATE_STORE)
-
     def _checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import each
 from farelake.functions.time import DAY, MINUTE, seconds_between, shifted, slot, utc_date
-from farelake.operators.joins import SHARD, Salting, left_join_where, look_up, not_matching
+from farelake.operators.joins import left_join_where, look_up, not_matching
 from farelake.operators.sessions import with_session_start
+from farelake.operators.skew import SHARD, HotKeys
 from farelake.storage.scratch import cached
 from farelake.storage.tables import Partitions
 from farelake.streaming.intake import on_time_snapshots, valid_snapshots
@@ -150,10 +151,10 @@ class PickupMatches(LiveJob):
             "driver_id",
             F.explode(F.array(span - 1, span)).alias("span"),
         )
-        salting = Salting.for_hot_keys(requests, ["ride_id", "span"])
+        hot = HotKeys.of(requests, ["ride_id", "span"])
         return left_join_where(
-            salting.deal(requests, "request_offset"),
-            salting.copy(pickups),
+            hot.deal(requests, "request_offset"),
+            hot.copy(pickups),
             ["ride_id", "span", SHARD],
             seconds_between("requested_at", "picked_up_at").between(0, wait),
         ).drop("span", SHARD)

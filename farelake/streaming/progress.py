@@ -68,7 +68,8 @@ class ProgressLog:
         return counts.groupBy("flow", "counter").agg(F.sum("rows").alias("rows"))
 
     def _entries(self) -> DataFrame:
-        return self.spark.read.schema(_ENTRY_SCHEMA).json(self.folder)
+        written = [self.folder] if files.exists(self.spark, self.folder) else []
+        return self.spark.read.schema(_ENTRY_SCHEMA).json(written)
 
 
 @dataclass

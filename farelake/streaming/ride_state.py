@@ -9,6 +9,7 @@ from farelake.functions.numbers import as_doubles, each, exact
 from farelake.functions.rides import event_time, if_completed, is_cancelled, is_completed
 from farelake.functions.time import MICROS, MINUTE, utc_date
 from farelake.operators.joins import matching, not_matching
+from farelake.operators.latest import CHANGE_TYPE
 from farelake.quality.rules import VALIDITY_FIELDS, is_valid, valid
 from farelake.schema import STATUS
 from farelake.sources.decode import decode_messages
@@ -18,6 +19,7 @@ from farelake.streaming.intake import valid_snapshots
 from farelake.streaming.state import SIGN, LiveJob, accumulate, restate
 
 _ARRIVAL = ("kafka_timestamp", "partition", "offset")
+_TAKINGS = ("pickup_city_id", "is_completed", "is_cancelled", "total_fare", "tip_amount")
 _STAGES = ("assigned", "picked_up", "completed", "cancelled")
 
 
@@ -32,52 +34,60 @@ def _with_outcome(snapshots: DataFrame, maps: ReferenceData) -> DataFrame:
 
 
 def _signed(flag: str) -> Column:
-    return F.col(SIGN) * F.col(flag).cast("int")
+    return F.when(F.col(flag), F.col(SIGN)).otherwise(0)
 
 
-class DailyRevenue(LiveJob):
+class _RevenueTotals(LiveJob):
     """Rides and takings per booking day and city, each ride counted in its latest state.
 
     When a ride changes, what it added before is taken back. Decimals keep that exact to the cent.
     """
 
-    def update(self, events: DataFrame, maps: ReferenceData) -> None:
-        """Take what is new in a stream of staged events."""
-        state = F.struct(
-            event_time().alias("event_ts"),
-            "ingest_seq",
-            utc_date("booking_timestamp").alias("booking_date"),
-            *("pickup_city_id", "is_completed", "is_cancelled"),
-            F.zeroifnull(if_completed("total_fare")).alias("revenue"),
-            F.zeroifnull(if_completed("tip_amount")).alias("tips"),
-        )
-        states = _with_outcome(valid(events), maps).select("ride_id", state.alias("state"))
-        self.flows.apply("daily_revenue", states, self._adjust)
-
     def read(self) -> DataFrame:
         totals = self.table("daily_revenue", "month").read()
         return totals.drop("month").withColumns(as_doubles("revenue", "tips"))
 
-    def _adjust(self, load: str, states: DataFrame) -> None:
-        changes = restate(self.log("ride_states"), load, states, "ride_id", each(F.max, "state"))
-        rides = changes.select(SIGN, "state.*", F.trunc("state.booking_date", "MM").alias("month"))
+    def _book(self, load: str, signed_rides: DataFrame) -> None:
         increments = {
             "rides": F.col(SIGN),
             "completed_rides": _signed("is_completed"),
             "cancelled_rides": _signed("is_cancelled"),
-            "revenue": exact(F.col(SIGN) * F.col("revenue")),
-            "tips": exact(F.col(SIGN) * F.col("tips")),
+            "revenue": exact(F.col(SIGN) * F.zeroifnull(if_completed("total_fare"))),
+            "tips": exact(F.col(SIGN) * F.zeroifnull(if_completed("tip_amount"))),
         }
         accumulate(
             self.table("daily_revenue", "month"),
             load,
-            rides.withColumns(increments),
+            signed_rides.withColumns({"month": F.trunc("booking_date", "month"), **increments}),
             ["month", "booking_date", "pickup_city_id"],
             each(F.sum, *increments),
             keep="rides > 0",
         )
 
 
+class DailyRevenue(_RevenueTotals):
+    """Daily revenue straight from staged events. It keeps the state of each ride itself."""
+
+    def update(self, events: DataFrame, maps: ReferenceData) -> None:
+        recency = (event_time().alias("event_ts"), "ingest_seq")
+        state = F.struct(*recency, utc_date("booking_timestamp").alias("booking_date"), *_TAKINGS)
+        states = _with_outcome(valid(events), maps).select("ride_id", state.alias("state"))
+        self.flows.apply("daily_revenue", states, self._adjust)
+
+    def _adjust(self, load: str, states: DataFrame) -> None:
+        changes = restate(self.log("ride_states"), load, states, "ride_id", each(F.max, "state"))
+        self._book(load, changes.select(SIGN, "state.*"))
+
+
+class ChangeFeedRevenue(_RevenueTotals):
+    """Daily revenue from the fact's change feed, whose before images spare it any ride state."""
+
+    def update(self, changes: DataFrame) -> None:
+        sign = F.when(F.col(CHANGE_TYPE).isin("insert", "update_postimage"), 1).otherwise(-1)
+        signed_rides = changes.select(sign.alias(SIGN), "booking_date", *_TAKINGS)
+        self.flows.apply("change_feed_revenue", signed_rides, self._book)
+
+
 class LiveFunnel(LiveJob):
     """Per city, the rides that have ever reached each stage. The first message names the city."""
 

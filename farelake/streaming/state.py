@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import matching, not_matching
+from farelake.operators.latest import first_per_key
 from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, Table
 from farelake.streaming.flows import Flows
@@ -43,7 +44,8 @@ def append_unseen(log: LoadLog, load: str, rows: DataFrame, identity: Sequence[s
     """
     if not log.needs(load):
         return
-    distinct = rows.dropDuplicates(list(identity))
+    is_whole_row = {*identity, log.partition_by} >= set(rows.columns)
+    distinct = rows.distinct() if is_whole_row else first_per_key(rows, identity, identity)
     if not log.has_loads_besides(load):
         log.append(load, distinct)
         return
