@@ -1,12 +1,15 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and with plain Python values."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = pa.Table | DataFrame
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL with each table of the folder as a view under its name."""
@@ -18,10 +21,20 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame, ordered=False) -> None:
+def records(rows: Rows) -> list[dict]:
+    """The rows as dictionaries, with times as instants in UTC."""
+    return _in_utc(rows).to_pylist()
+
+
+def bag(rows: Rows, *columns: str) -> Counter[tuple]:
+    """How often each row, or each combination of the given columns, occurs."""
+    return Counter(tuple(row[name] for name in columns or row) for row in records(rows))
+
+
+def assert_same_table(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     """Equal column names, types and rows, with doubles equal to nine digits."""
-    got, wanted = _plain(actual), _plain(expected)
-    assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
+    got, wanted = _in_utc(actual), _in_utc(expected)
+    assert got.schema == wanted.schema, f"got\n{got.schema}\nbut wanted\n{wanted.schema}"
     got_rows, wanted_rows = _rows(got, ordered), _rows(wanted, ordered)
     assert len(got_rows) == len(wanted_rows), f"{len(got_rows)} rows, not {len(wanted_rows)}"
     for got_row, wanted_row in zip(got_rows, wanted_rows):
@@ -33,10 +46,10 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame, ordered
         assert not differing, f"got and wanted differ in {differing} of row {wanted_row[:4]}"
 
 
-def _plain(rows: pa.Table | DataFrame) -> pa.Table:
+def _in_utc(rows: Rows) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [
-        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))
