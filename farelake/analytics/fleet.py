@@ -24,9 +24,8 @@ def driver_shifts(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int =
     Time covered by several trips counts once.
     """
     pause = break_minutes * MINUTE
-    trips = rides.where(was_driven() & F.col("driver_id").isNotNull())
-    ordering = Ordering.by_time(busy_drivers, PICKUP, DROPOFF)
-    trips = with_preceding(trips, ordering, "busy_until", Fold.maximum(F.col(DROPOFF)))
+    ordering = Ordering.by_time(busy_drivers.without_null(), PICKUP, DROPOFF)
+    trips = with_preceding(_trips(rides), ordering, "busy_until", Fold.maximum(F.col(DROPOFF)))
     continues = seconds_between("busy_until", PICKUP) <= pause
     newly_covered = F.greatest(micros_between(F.greatest(PICKUP, "busy_until"), DROPOFF), F.lit(0))
     # Trips that start within one span as long as the break share a shift, so they are summed up
@@ -58,9 +57,9 @@ def empty_legs(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int = 120
     Breaks and overlapping trips are no legs. A leg `is_unreachable` if no car is that fast, which
     points to a shared account or a faked position.
     """
-    trips = rides.where(was_driven() & F.col("driver_id").isNotNull())
+    ordering = Ordering.by_time(busy_drivers.without_null(), PICKUP, "ride_id")
     ending = F.struct("ride_id", DROPOFF, "dropoff_latitude", "dropoff_longitude")
-    legs = with_previous(trips, Ordering.by_time(busy_drivers, PICKUP, "ride_id"), {"last": ending})
+    legs = with_previous(_trips(rides), ordering, {"last": ending})
     minutes = seconds_between(f"last.{DROPOFF}", PICKUP) / MINUTE
     metres = metres_between(
         ("last.dropoff_latitude", "last.dropoff_longitude"), ("pickup_latitude", "pickup_longitude")
@@ -77,9 +76,7 @@ def empty_legs(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int = 120
 
 def overlapping_rides(rides: DataFrame) -> DataFrame:
     """Pairs of trips that one driver supposedly drove at the same time."""
-    trips = rides.where(was_driven() & F.col("driver_id").isNotNull()).select(
-        "driver_id", "ride_id", "vehicle_id", PICKUP, DROPOFF
-    )
+    trips = _trips(rides).select("driver_id", "ride_id", "vehicle_id", PICKUP, DROPOFF)
     both_ids = ("earlier.ride_id", "later.ride_id")
     shared_until = F.least(f"earlier.{DROPOFF}", f"later.{DROPOFF}")
     return overlapping_pairs(trips, "driver_id", "ride_id", PICKUP, DROPOFF).select(
@@ -93,7 +90,11 @@ def overlapping_rides(rides: DataFrame) -> DataFrame:
 
 def peak_concurrent_rides(rides: DataFrame) -> DataFrame:
     """Per pickup city and day, the most trips under way at once and when that was first reached."""
-    trips = rides.where(was_driven() & F.col("pickup_city_id").isNotNull())
+    trips = _trips(rides, having="pickup_city_id")
     return daily_peaks(trips, "pickup_city_id", PICKUP, DROPOFF).withColumnsRenamed(
         {"day": "service_date", "intervals": "trips", "peak": "peak_trips"}
     )
+
+
+def _trips(rides: DataFrame, having: str = "driver_id") -> DataFrame:
+    return rides.where(was_driven() & F.col(having).isNotNull())

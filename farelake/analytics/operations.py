@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.measures import booked_in, is_tipped, outcome_counts, revenue, ride_count
@@ -129,7 +129,7 @@ def cancellation_reason_breakdown(rides: DataFrame) -> DataFrame:
         fees.cast("double").alias("fees"),
     )
 
-    def share_of_city(whole: str):
+    def share_of_city(whole: str) -> Column:
         return percent("cancelled_rides", F.sum(whole).over(Window.partitionBy("pickup_city")))
 
     shares = {

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,8 @@ from farelake.storage import files
 from farelake.storage.scratch import materialize
 
 _AMOUNTS = ("surge", "log_miles", "log_miles_squared", "intercity")
+# Values of a category share this many slots, so that stray ids cannot make a model grow.
+_SLOTS = {"city": 256, "vehicle": 32, "payment": 32, "hour": 24, "hour_and_day_type": 48}
 
 
 def split_at(rides: DataFrame, first_held_out_day: date) -> tuple[DataFrame, DataFrame]:
@@ -31,25 +33,35 @@ def _clamped(value: Column, low: float, high: float, missing: float) -> Column:
     return F.least(F.greatest(F.coalesce(value, F.lit(missing)), F.lit(low)), F.lit(high))
 
 
-def booking_features() -> dict[str, Column]:
+def _slot(name: str, value: Column) -> Column:
+    """The slot of a category's value, with one more for null, marked as such for Spark ML."""
+    slots = _SLOTS[name]
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
+    return F.nvl(F.pmod(value, slots), F.lit(slots)).alias(name, metadata=nominal)
+
+
+def booking_features() -> list[Column]:
     """Never null. Amounts are clamped, so that one absurd value cannot tilt a model."""
     log_miles = F.log(_clamped(F.col("distance_miles"), 0.2, 200, missing=4))
     on_weekend = (F.weekday("booking_date") >= 5).cast("int")
     intercity = F.col("pickup_city_id") != F.col("dropoff_city_id")
     categories = {
         "city": F.col("pickup_city_id"),
-        "vehicle_type": F.col("vehicle_type_id"),
-        "payment_method": F.col("payment_method_id"),
+        "vehicle": F.col("vehicle_type_id"),
+        "payment": F.col("payment_method_id"),
         "hour": F.col("booking_hour"),
         "hour_and_day_type": F.col("booking_hour") + 24 * on_weekend,
     }
-    return {
-        **{name: F.nvl(value.cast("string"), F.lit("none")) for name, value in categories.items()},
+    amounts = {
         "surge": _clamped(F.col("surge_multiplier"), 1, 10, missing=1),
         "log_miles": log_miles,
         "log_miles_squared": log_miles * log_miles,
         "intercity": F.zeroifnull(intercity.cast("double")),
     }
+    return [
+        *(_slot(name, value) for name, value in categories.items()),
+        *(value.alias(name) for name, value in amounts.items()),
+    ]
 
 
 @dataclass(frozen=True)
@@ -65,15 +77,12 @@ class _BookingModel:
     def _fit(
         self, rides: DataFrame, label: Column, categories: list[str], learner: Estimator
     ) -> None:
-        features = [value.alias(name) for name, value in booking_features().items()]
-        examples = materialize(rides.select(label.alias("label"), *features))
+        examples = materialize(rides.select(label.alias("label"), *booking_features()))
         if examples.isEmpty():
             return
-        indexes = [f"{name}_index" for name in categories]
         vectors = [f"{name}_vector" for name in categories]
         stages = [
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
+            OneHotEncoder(inputCols=categories, outputCols=vectors, dropLast=False),
             VectorAssembler(inputCols=[*_AMOUNTS, *vectors], outputCol="features"),
             learner,
         ]
@@ -86,7 +95,7 @@ class _BookingModel:
         if not versions:
             return rides.withColumn(name, F.lit(untrained))
         model = PipelineModel.load(f"{self.path}/versions/{versions[-1]}")
-        return model.transform(rides.withColumns(booking_features())).withColumn(name, value)
+        return model.transform(rides.select("*", *booking_features())).withColumn(name, value)
 
 
 def _was_cancelled() -> Column:
@@ -97,7 +106,7 @@ class CancellationRisk(_BookingModel):
     """Logistic regression of whether a ride ends up cancelled."""
 
     def train(self, rides: DataFrame) -> None:
-        categories = ["city", "vehicle_type", "payment_method", "hour"]
+        categories = ["city", "vehicle", "payment", "hour"]
         learner = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-5)
         self._fit(rides, _was_cancelled().cast("double"), categories, learner)
 
@@ -115,7 +124,7 @@ class RideDuration(_BookingModel):
         return rides.where("is_completed AND distance_miles > 0 AND duration_minutes > 0")
 
     def train(self, rides: DataFrame) -> None:
-        categories = ["city", "vehicle_type", "hour_and_day_type"]
+        categories = ["city", "vehicle", "hour_and_day_type"]
         learner = LinearRegression(regParam=0.001, solver="normal")
         self._fit(self.measurable(rides), F.log("duration_minutes"), categories, learner)
 

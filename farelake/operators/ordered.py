@@ -26,34 +26,35 @@ CHUNK_SECONDS = 15 * MINUTE
 class Ordering:
     """A total order of the rows of each key, and a chunk number that never falls along it."""
 
-    hot: HotKeys
+    keys: Sequence[str]
     order: Sequence[Column | str]
     chunk: Column
+    hot: HotKeys
 
     @classmethod
     def by_time(cls, hot: HotKeys, instant: str, *ties: Column | str) -> "Ordering":
-        return cls(hot, [instant, *ties], slot(instant, CHUNK_SECONDS))
+        return cls(hot.keys, [instant, *ties], slot(instant, CHUNK_SECONDS), hot)
 
     @classmethod
     def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Ordering":
         """Order by a numeric column of unknown spread, chunked at the hot rows' quantiles."""
         hot = HotKeys.of(rows, keys)
         chunk = _quantile_number(rows.where(hot.is_hot()), number) if hot else F.lit(0)
-        return cls(hot, [number], chunk)
+        return cls(keys, [number], chunk, hot)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CHUNK, F.when(self.hot.is_hot(), self.chunk).otherwise(0))
 
     def within_chunk(self) -> WindowSpec:
         """A window over one chunk of `chunked` rows."""
-        return Window.partitionBy(*self.hot.keys, _CHUNK).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order)
 
     def with_edges(self, rows: DataFrame, at_edge: Column) -> DataFrame:
         return rows.withColumn(_STAYS_IN, F.when(~at_edge, F.col(_CHUNK)))
 
     def across_chunks(self) -> WindowSpec:
         """A window in which a key's rows `with_edges` meet, while others stay in their chunks."""
-        return Window.partitionBy(*self.hot.keys, _STAYS_IN).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, _STAYS_IN).orderBy(*self.order)
 
 
 @dataclass(frozen=True)
@@ -119,15 +120,16 @@ def as_of_join(
     The two inputs are merged in time order and the history is carried forward. That takes time in
     proportion to their sum, where a range join on a key with a long history takes their product.
     """
-    dated = history.dropna(subset=[*hot.keys, since])
-    entries = dated.select(*hot.keys, F.col(since).alias(at), F.struct("*").alias("_entry"))
-    timeline = rows.unionByName(entries, allowMissingColumns=True)
-    # Rows without a time match nothing. They are spread over chunks that lie before all others.
-    untimed_chunk = F.pmod(F.xxhash64(*rows.columns), 1024) - 2**62
-    chunk = F.coalesce(slot(at, CHUNK_SECONDS), untimed_chunk)
-    ordering = Ordering(hot, [at, "_is_probe"], chunk)
-    probed = timeline.withColumn("_is_probe", F.col("_entry").isNull())
-    joined = with_preceding(probed, ordering, name, Fold.last_known(F.col("_entry")))
+    [key] = hot.keys
+    dated = history.dropna(subset=[key, since])
+    entries = dated.select(key, F.col(since).alias(at), F.struct("*").alias("_entry"))
+    # Rows without a key or a time match nothing, so each goes into a group of its own.
+    apart = F.when(F.col(key).isNull() | F.col(at).isNull(), F.xxhash64(*rows.columns))
+    probes = rows.withColumns({"_apart": apart, "_is_probe": F.lit(True)})
+    timeline = probes.unionByName(entries, allowMissingColumns=True)
+    entries_first = [at, F.asc_nulls_first("_is_probe")]
+    ordering = Ordering([key, "_apart"], entries_first, slot(at, CHUNK_SECONDS), hot.without_null())
+    joined = with_preceding(timeline, ordering, name, Fold.last_known(F.col("_entry")))
     return joined.where("_is_probe").select(*rows.columns, name)
 
 

@@ -14,6 +14,8 @@ SHARD = "_shard"
 _SHARDS_PER_TASK = 4
 # Bounds the sketch and the list of hot keys. A rarer key is a few tasks' work at most.
 _RAREST_HOT_KEY = 2000
+# xxhash64 passes over nulls, and so gives its seed for a null key.
+_NULL_DIGEST = 42
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
+    def without_null(self) -> "HotKeys":
+        """For work that leaves out the rows without a key, however many they are."""
+        named = {digest: n for digest, n in self.shards.items() if digest != _NULL_DIGEST}
+        return HotKeys(self.keys, named)
+
     def is_hot(self) -> Column:
         digests = (F.lit(digest).cast("bigint") for digest in self.shards)
         return F.xxhash64(*self.keys).isin(*digests) if self else F.lit(False)

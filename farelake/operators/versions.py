@@ -116,16 +116,19 @@ class VersionedTable:
             return
 
         stored = table.read()
-        with cached(self._spans(fresh)) as spans, cached(self._reached(stored, spans)) as reached:
-            known = fresh.unionByName(self._evidence(reached, load))
-            rebuilt = self._build(_one_per_instant(known, spec), HotKeys.of(known, [spec.key]))
-            with cached(_differences(reached.select(stored.columns), rebuilt)) as differences:
-                partitions = table.partitions_of(differences)
-                kept = not_matching(
-                    stored.where(table.within(partitions)), differences, [spec.key, START]
-                )
-                added = differences.where("_sign > 0").drop("_sign")
-                table.rewrite(load, partitions, kept.unionByName(added))
+        with (
+            cached(self._spans(fresh)) as spans,
+            cached(self._reached(stored, spans)) as reached,
+            cached(fresh.unionByName(self._evidence(reached, load))) as known,
+            cached(_differences(reached.select(stored.columns), self._rebuild(known))) as changed,
+        ):
+            partitions = table.partitions_of(changed)
+            kept = not_matching(stored.where(table.within(partitions)), changed, [spec.key, START])
+            added = changed.where("_sign > 0").drop("_sign")
+            table.rewrite(load, partitions, kept.unionByName(added))
+
+    def _rebuild(self, known: DataFrame) -> DataFrame:
+        return self._build(_one_per_instant(known, self.spec), HotKeys.of(known, [self.spec.key]))
 
     def _build(self, instants: DataFrame, hot: HotKeys) -> DataFrame:
         return _versions_of(instants, self.spec, hot).withColumn(END_MONTH, utc_month(END))

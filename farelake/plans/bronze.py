@@ -1,10 +1,11 @@
 """Bronze: landed files and live messages as typed tables, and the staging table they meet in."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.bands import first_match
@@ -94,12 +95,12 @@ class Bronze:
         side_by_side(self.spark, flows)
 
     def _store_map(self, objects: DataFrame, name: str, types: dict[str, str]) -> None:
+        usual = {source.table: source.types for source in REFERENCE_MAPS}.get(name, {"id": "bigint"})
         # Parquet needs a column, so a file without any field gets those that the map should have.
-        expected = {source.table: source.types for source in REFERENCE_MAPS}
-        schema = ddl(types or expected.get(name, {"id": "bigint"}))
+        types = types or usual
         own = objects.where((F.col("map") == name) & F.col("text").isNotNull())
-        entries = own.select(F.from_json("text", schema).alias("entry")).select("entry.*")
-        self.map_table(name).replace(entries)
+        entries = own.select(F.inline(F.array(F.from_json("text", ddl(types)))))
+        self.map_table(name).replace(entries.toDF(*_column_names(types, usual)))
 
 
 def reference_objects(landed: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def conform(entries: DataFrame, source: ReferenceMap) -> DataFrame:
 def _discover_fields(objects: DataFrame) -> dict[str, dict[str, str]]:
     """The narrowest type of each field of each map, judged on its non-null values, in one pass."""
 
-    def only(*json_types: str):
+    def only(*json_types: str) -> Column:
         return F.bool_and(F.col("json_type").isin("null", *json_types))
 
     narrowest = first_match(
@@ -155,5 +156,14 @@ def _discover_fields(objects: DataFrame) -> dict[str, dict[str, str]]:
     return {name: dict(sorted(types.items())) for name, types in sorted(found.items())}
 
 
+def _column_names(fields: Collection[str], usual: Collection[str]) -> list[str]:
+    """Spark takes names that differ only in case for one, so stray spellings get a number."""
+    spellings = Counter(field.lower() for field in {*fields, *usual})
+    return [
+        field if field in usual or spellings[field.lower()] == 1 else f"{field}_{number}"
+        for number, field in enumerate(fields, start=1)
+    ]
+
+
 def _staged(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*RIDE_FIELDS, INGEST_ORDER)

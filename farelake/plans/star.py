@@ -54,7 +54,7 @@ class DerivedStar:
         return latest_rides(self.events, self.maps, self.lookups)
 
     def versions(self, profile: Profile) -> DataFrame:
-        observations, hot = self._observations(profile), self.hot_keys(profile.key)
+        observations, hot = self._observations(profile), self.hot_keys(profile.key).without_null()
         return build_versions(observations, profile.versioning, hot).select(profile.columns)
 
     def current(self, profile: Profile) -> DataFrame:

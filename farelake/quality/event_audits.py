@@ -1,11 +1,11 @@
 """Audits of the staged event log: order, ties, field values and fares."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import each
 from farelake.functions.rides import event_time, fingerprint, plain_status
 from farelake.functions.time import DAY, HOUR, MINUTE, seconds_between, utc_date
-from farelake.operators.latest import first_per_key
 from farelake.operators.ordered import Fold, Ordering, with_preceding, with_previous
 from farelake.schema import RIDE_TYPES, STATUS
 from farelake.sources.reference_data import ReferenceData
@@ -25,15 +25,23 @@ def sequence_tie_conflicts(events: DataFrame) -> DataFrame:
         .groupBy(*instant, "ride_status_id", "state")
         .agg(F.count("*").alias("copies"), F.max("ingest_seq").alias("ingest_seq"))
     )
-    instants = states.groupBy(*instant).agg(
-        F.sum("copies").alias("tied_events"),
-        F.count("*").alias("distinct_states"),
-        F.count_distinct("ride_status_id").alias("distinct_statuses"),
-        F.max("ingest_seq").alias("winning_ingest_seq"),
-        F.max_by("ride_status_id", "ingest_seq").alias("winning_status_id"),
+    statuses = states.groupBy(*instant, "ride_status_id").agg(
+        F.count("*").alias("states"), *each(F.sum, "copies"), *each(F.max, "ingest_seq")
+    )
+    recency = F.rank().over(Window.partitionBy("ride_id").orderBy(F.desc("ride_event_ts")))
+    return (
+        statuses.withColumn("recency", recency)
+        .where("recency = 1")
+        .groupBy(*instant)
+        .agg(
+            F.sum("copies").alias("tied_events"),
+            F.sum("states").alias("distinct_states"),
+            F.count("ride_status_id").alias("distinct_statuses"),
+            F.max("ingest_seq").alias("winning_ingest_seq"),
+            F.max_by("ride_status_id", "ingest_seq").alias("winning_status_id"),
+        )
+        .where("distinct_states > 1")
     )
-    latest = first_per_key(instants, ["ride_id"], [F.desc("ride_event_ts")])
-    return latest.where("distinct_states > 1")
 
 
 def late_event_report(events: DataFrame) -> DataFrame:

@@ -44,13 +44,15 @@ def build_session(
 def storage_defaults(spark: SparkSession) -> Iterator[None]:
     """Better defaults for reading and writing tables, for the length of a block.
 
-    Timestamps get Parquet statistics, streaming state stays off the heap, and listing partitions
-    takes one task per core and not per folder. What the session sets itself is left alone.
+    Timestamps get Parquet statistics, streaming state stays off the heap, small cached results
+    take few tasks, and listing partitions takes one task per core and not per folder. What the
+    session sets itself is left alone.
     """
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     with _borrowing:

@@ -50,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
+    with storage_defaults(rows.sparkSession):
+        rows.persist()
     try:
         rows.count()
         yield rows

@@ -21,6 +21,7 @@ from farelake.streaming.state import SIGN, LiveJob, accumulate, restate
 _ARRIVAL = ("kafka_timestamp", "partition", "offset")
 _TAKINGS = ("pickup_city_id", "is_completed", "is_cancelled", "total_fare", "tip_amount")
 _STAGES = ("assigned", "picked_up", "completed", "cancelled")
+_FUNNEL_BUCKETS = 4
 
 
 def _with_outcome(snapshots: DataFrame, maps: ReferenceData) -> DataFrame:
@@ -104,19 +105,20 @@ class LiveFunnel(LiveJob):
         self.flows.apply("live_funnel", stages, self._adjust)
 
     def read(self) -> DataFrame:
-        return self.table("live_funnel", "pickup_city_id").read()
+        return self.table("live_funnel", "bucket").read().drop("bucket")
 
     def _adjust(self, load: str, stages: DataFrame) -> None:
         summary = [*each(F.min, "first"), *each(F.max, *_STAGES)]
         changes = restate(self.log("ride_stages"), load, stages, "ride_id", summary)
         increments = changes.select(
+            F.pmod("first.pickup_city_id", _FUNNEL_BUCKETS).alias("bucket"),
             "first.pickup_city_id",
             F.col(SIGN).alias("booked"),
             *(_signed(stage).alias(stage) for stage in _STAGES),
         )
-        funnel = self.table("live_funnel", "pickup_city_id")
+        funnel, city = self.table("live_funnel", "bucket"), ["bucket", "pickup_city_id"]
         totals = each(F.sum, "booked", *_STAGES)
-        accumulate(funnel, load, increments, ["pickup_city_id"], totals, keep="booked > 0")
+        accumulate(funnel, load, increments, city, totals, keep="booked > 0")
 
 
 @dataclass(frozen=True)

@@ -153,9 +153,8 @@ class FinalHourlyBookings(LiveJob):
 
     def _newest_admitted(self) -> Column:
         """The time that the watermark trails. The watermark moves only after the triage."""
-        admitted, micros = self.log("admitted_events"), None
-        if admitted.exists():
-            micros = admitted.read().select(F.max(F.unix_micros("booking_timestamp"))).first()[0]
+        marks = self.log("newest_admitted")
+        micros = marks.read().select(F.max("micros")).first()[0] if marks.exists() else None
         return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
     def _triage(self, newest_admitted: Column, load: str, events: DataFrame) -> None:
@@ -169,3 +168,5 @@ class FinalHourlyBookings(LiveJob):
             self.log("missed_events").append(load, judged.where("reason IS NOT NULL"))
             admitted = judged.where("reason IS NULL").select("ride_id", "booking_timestamp")
             self.log("admitted_events").append(load, admitted)
+            newest = admitted.select(F.max(F.unix_micros("booking_timestamp")).alias("micros"))
+            self.log("newest_admitted").append(load, newest)

@@ -23,7 +23,7 @@ def plan_of(rows) -> str:
 def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     entries = [
         {"city_id": 1, "tax": 1, "open": True, "zone": 1, "a.b c": None},
-        {"city_id": None, "tax": 0.5, "zone": "north"},
+        {"city_id": None, "tax": 0.5, "zone": "north", "City_ID": 2},
     ]
     files = {"map_cities.json": as_json(entries), "map_vehicle_makes.json": '[{"cut": 1}, {'}
     bronze = Bronze(spark, f"{tmp_path}/bronze")
@@ -31,7 +31,7 @@ def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     bronze.load_maps(land(tmp_path / "second", files))
     assert dict(bronze.map_table("map_cities").read().dtypes) == {
         **{"city_id": "bigint", "tax": "double", "open": "boolean"},
-        **{"zone": "string", "a.b c": "string"},
+        **{"zone": "string", "a.b c": "string", "City_ID_1": "bigint"},
     }
     assert bronze.map_table("map_vehicle_makes").read().isEmpty()
     assert bronze.map_table("map_vehicle_types").read().count() == 1
