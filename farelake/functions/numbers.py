@@ -55,6 +55,11 @@ def rounded_mean(value: Column | str, digits: int) -> Column:
     return rounded_ratio(exact_sum(value), F.count(value), digits)
 
 
+def signed_log(value: Column | str) -> Column:
+    """A logarithmic scale that also takes zero and negative values."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def as_doubles(*names: str) -> dict[str, Column]:
     """For `withColumns`: exact sums leave a report as doubles."""
     return {name: F.col(name).cast("double") for name in names}

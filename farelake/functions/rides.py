@@ -38,7 +38,7 @@ def was_driven() -> Column:
 
 
 def fingerprint() -> Column:
-    """A SHA-256 of all ride fields, so that comparing snapshots shuffles 32 bytes and not 43 fields.
+    """A SHA-256 of all ride fields, so that comparing snapshots shuffles only 32 bytes of each.
 
     Times count as instants, -0.0 equals 0.0, and null equals only null.
     """

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import signed_log
 from farelake.storage.scratch import materialize
 
 MEASURES = ("total_fare", "distance_miles", "duration_minutes", "wait_minutes", "tip_amount")
@@ -30,7 +31,7 @@ def anomaly_scores(rides: DataFrame) -> DataFrame:
 def _scored(rides: DataFrame, norm_from: DataFrame) -> DataFrame:
     means, covariance = _norm(norm_from)
     known = sum(2**i * F.col(name).isNotNull().cast("int") for i, name in enumerate(MEASURES))
-    offsets = [F.zeroifnull(F.asinh(name) - mean) for name, mean in zip(MEASURES, means)]
+    offsets = [F.zeroifnull(signed_log(name) - mean) for name, mean in zip(MEASURES, means)]
     precisions = np.array([_precision(covariance, subset) for subset in range(2**_SIZE)])
     located = rides.withColumns({"known": known, "offset": F.array(*offsets)}).withColumn(
         "precision", F.expr(_sql_array(precisions))[F.col("known")]
@@ -56,8 +57,8 @@ def _scored(rides: DataFrame, norm_from: DataFrame) -> DataFrame:
 
 
 def _norm(rides: DataFrame) -> tuple[list[float], np.ndarray]:
-    """Mean and covariance over the rides that have all measures. asinh is a log that takes 0."""
-    scaled = [F.asinh(name) for name in MEASURES]
+    """Mean and covariance over the rides that have all measures."""
+    scaled = [signed_log(name) for name in MEASURES]
     pairs = list(combinations_with_replacement(range(_SIZE), 2))
     means, products = (
         rides.dropna(subset=list(MEASURES))

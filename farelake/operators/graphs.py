@@ -85,7 +85,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     scores, moved = nodes.select("node", F.lit(1.0).alias("s0")), np.inf
     with cached(links):
         while moved > teleport * tolerance / (2 + tolerance):
-            scores, moved = _extrapolated(materialize(reduce(step, range(_STEPS_PER_CHECK), scores)))
+            trail = reduce(step, range(_STEPS_PER_CHECK), scores)
+            scores, moved = _extrapolated(materialize(trail))
     share = F.col("s0") / scores.select(F.sum("s0")).scalar()
     return nodes.join(scores.select("node", share.alias("score")), "node")
 
@@ -115,9 +116,10 @@ def _extrapolated(trail: DataFrame) -> tuple[DataFrame, float]:
     products = np.reshape(sums, (len(steps), len(steps)))
     steadied = products / (np.trace(products) or 1) + 1e-14 * np.eye(len(steps))
     weights = np.linalg.solve(steadied, np.ones(len(steps)))
+    weights /= weights.sum()
 
     def blend(terms: list[str]) -> str:
-        return " + ".join(f"{w!r}D * {t}" for w, t in zip((weights / weights.sum()).tolist(), terms))
+        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
 
     options = {f"s{len(steps)}": moves[-1], blend([f"s{n + 1}" for n in steps]): blend(moves)}
     sizes = [f"(zeroifnull(sum(abs({m}))), zeroifnull(max(abs({m}))))" for m in options.values()]

@@ -21,6 +21,7 @@ from farelake.storage.tables import LoadLog, ParquetFolder, Table
 from farelake.streaming.flows import Flows
 
 _BACKFILL = "history"
+_USUAL_TYPES = {source.table: source.types for source in REFERENCE_MAPS}
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Bronze:
         without a file stays as it is, and is empty until one has come.
         """
         landed = read_landing(self.spark, landing).where(F.col("file_name").endswith(".json"))
-        unloaded = {m.table: {} for m in REFERENCE_MAPS if not self.map_table(m.table).exists()}
+        unloaded = {name: {} for name in _USUAL_TYPES if not self.map_table(name).exists()}
         with cached(reference_objects(landed)) as objects:
             found = unloaded | _discover_fields(objects)
             stores = [partial(self._store_map, objects, *item) for item in found.items()]
@@ -95,7 +96,7 @@ class Bronze:
         side_by_side(self.spark, flows)
 
     def _store_map(self, objects: DataFrame, name: str, types: dict[str, str]) -> None:
-        usual = {source.table: source.types for source in REFERENCE_MAPS}.get(name, {"id": "bigint"})
+        usual = _USUAL_TYPES.get(name, {"id": "bigint"})
         # Parquet needs a column, so a file without any field gets those that the map should have.
         types = types or usual
         own = objects.where((F.col("map") == name) & F.col("text").isNotNull())

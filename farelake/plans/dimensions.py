@@ -91,7 +91,7 @@ PROFILES = (DRIVER, PASSENGER, VEHICLE)
 
 
 def lookup_dimension(maps: ReferenceData, source: ReferenceMap) -> DataFrame:
-    """One row per id of the map, with its smallest name. Ids that no ride could hold are left out."""
+    """One row per id with its smallest name. Ids that no ride could hold are left out."""
     narrow_id = F.col("id").try_cast("int")
     fitting = maps.names(source).where(F.col("id").isNull() | narrow_id.isNotNull())
     return fitting.select(

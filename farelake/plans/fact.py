@@ -89,7 +89,7 @@ def fact_candidates(enriched: DataFrame) -> DataFrame:
 
 
 def fact_inputs(enriched: DataFrame) -> DataFrame:
-    """Only the columns that `fact_candidates` needs; a stream is not pruned by what its sink uses."""
+    """Only the columns that `fact_candidates` needs, as a stream is not pruned by its sink."""
     needed = {*FACT_COLUMNS, INGEST_ORDER, *(lookup.silver_name for lookup in LOOKUPS)}
     return enriched.select([name for name in enriched.columns if name in needed])
 

@@ -106,5 +106,6 @@ def flow_progress_log(spark: SparkSession, data_dir: str, folder: str | None = N
     bronze = Bronze(spark, workspace(spark, folder))
     bronze.ingest(Dataset(spark, data_dir).message_stream())
     screened = valid(bronze.live_rides.stream().observe("quality", *counters(DROP_RULES)))
-    bronze.flows.append("valid_rides", screened, ParquetFolder(spark, f"{bronze.folder}/valid_rides"))
+    valid_rides = ParquetFolder(spark, f"{bronze.folder}/valid_rides")
+    bronze.flows.append(valid_rides.name, screened, valid_rides)
     return bronze.flows.progress.read()

@@ -1,7 +1,9 @@
 -- The ride fields of every message and every object of a history file. Ill-typed values are null.
 -- uses: message_objects, file_objects
 WITH objects AS (
-    SELECT *, [{name: k, kind: json_type(doc -> k), text: doc ->> k} FOR k IN json_keys(doc)] AS fields
+    SELECT
+        *,
+        [{name: k, kind: json_type(doc -> k), text: doc ->> k} FOR k IN json_keys(doc)] AS fields
     FROM (FROM message_objects UNION ALL BY NAME FROM file_objects)
 ), by_type AS (
     SELECT
@@ -15,7 +17,8 @@ WITH objects AS (
         ]) AS doubles,
         map_from_entries([
             (f.name, make_timestamp(epoch_us(try_cast(
-                if(regexp_matches(f.text, '(Z|[+-]\d\d:\d\d)$'), f.text, f.text || 'Z') AS TIMESTAMPTZ
+                if(regexp_matches(f.text, '(Z|[+-]\d\d:\d\d)$'), f.text, f.text || 'Z')
+                AS TIMESTAMPTZ
             ))))
             FOR f IN fields IF regexp_matches(f.text, '^\d{4}-\d\d-\d\dT')
         ]) AS times

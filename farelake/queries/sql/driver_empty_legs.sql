@@ -13,10 +13,12 @@ WITH legs AS (
 )
 SELECT
     driver_id, ride_id, previous_ride_id, idle_minutes,
-    CASE WHEN abs(from_lat) <= 90 AND abs(to_lat) <= 90 AND abs(from_lon) <= 180 AND abs(to_lon) <= 180
+    CASE WHEN abs(from_lat) <= 90 AND abs(from_lon) <= 180
+        AND abs(to_lat) <= 90 AND abs(to_lon) <= 180
         THEN 2 * 6371000 / 1609.344 * asin(least(1, sqrt(
             sin(radians(to_lat - from_lat) / 2) ** 2
-            + cos(radians(from_lat)) * cos(radians(to_lat)) * sin(radians(to_lon - from_lon) / 2) ** 2
+            + cos(radians(from_lat)) * cos(radians(to_lat))
+                * sin(radians(to_lon - from_lon) / 2) ** 2
         )))
     END AS empty_miles,
     empty_miles > 100 * idle_minutes / 60 AS is_unreachable

@@ -1,7 +1,8 @@
 -- uses: latest_rides
 WITH bookings AS (
     FROM latest_rides
-    WHERE booking_timestamp IS NOT NULL AND abs(pickup_latitude) <= 90 AND abs(pickup_longitude) <= 180
+    WHERE booking_timestamp IS NOT NULL
+        AND abs(pickup_latitude) <= 90 AND abs(pickup_longitude) <= 180
 ), supply AS (
     SELECT
         b.ride_id,

@@ -9,7 +9,8 @@ WITH counted AS (
     LEFT JOIN counted USING (city, day)
 ), compared AS (
     SELECT d.city, d.day, d.rides, median(earlier.rides)::DOUBLE AS usual_rides
-    FROM dense d JOIN dense earlier ON earlier.city = d.city AND d.day - earlier.day IN (7, 14, 21, 28)
+    FROM dense d
+    JOIN dense earlier ON earlier.city = d.city AND d.day - earlier.day IN (7, 14, 21, 28)
     GROUP BY ALL
     HAVING count(*) >= 2
 )

@@ -8,10 +8,10 @@ WITH known AS (
     ) = 1
 ), both_states AS (
     SELECT booking_date, false AS is_now, total_fare::DECIMAL(28, 8) * (
-        SELECT (lower(trim(min(ride_status), ' ')) IN ('completed', 'complete', 'finished'))::INTEGER
+        SELECT lower(trim(min(ride_status), ' ')) IN ('completed', 'complete', 'finished')
         FROM map_ride_statuses m
         WHERE m.ride_status_id = known.ride_status_id
-    ) AS earned
+    )::INTEGER AS earned
     FROM known
     UNION ALL
     SELECT booking_date, true, earned FROM ride_outcomes

@@ -9,8 +9,9 @@ SELECT
     count(*) AS passengers,
     sum(taken)::BIGINT AS rides,
     round(sum(spent), 2)::DOUBLE AS revenue,
-    round((100 * sum(spent) / (SELECT nullif(sum(spent), 0) FROM riders))::DECIMAL(28, 9), 2)::DOUBLE
-        AS revenue_share_pct,
+    round(
+        (100 * sum(spent) / (SELECT nullif(sum(spent), 0) FROM riders))::DECIMAL(28, 9), 2
+    )::DOUBLE AS revenue_share_pct,
     round(avg(spent)::DECIMAL(28, 9), 2)::DOUBLE AS avg_revenue_per_passenger
 FROM riders ASOF JOIN bands ON taken >= fewest
 GROUP BY ride_band, fewest

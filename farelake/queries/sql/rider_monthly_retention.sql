@@ -1,6 +1,8 @@
 -- uses: ride_outcomes
 WITH rides AS (
-    SELECT *, date_trunc('month', min(booking_date) OVER (PARTITION BY passenger_id))::DATE AS cohort
+    SELECT
+        *,
+        date_trunc('month', min(booking_date) OVER (PARTITION BY passenger_id))::DATE AS cohort
     FROM ride_outcomes
     WHERE is_completed AND passenger_id IS NOT NULL AND booking_date IS NOT NULL
 ), sizes AS (

@@ -1,7 +1,9 @@
 -- Versions of each vehicle, without the names of type and make.
 -- uses: valid_events
 WITH seen AS (
-    SELECT *, row(vehicle_type_id, vehicle_make_id, vehicle_model, vehicle_color, license_plate) AS state
+    SELECT
+        *,
+        row(vehicle_type_id, vehicle_make_id, vehicle_model, vehicle_color, license_plate) AS state
     FROM valid_events
     WHERE vehicle_id IS NOT NULL AND booking_timestamp IS NOT NULL
     QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY vehicle_id, booking_timestamp)

@@ -47,7 +47,8 @@ class ParquetFolder:
         """Note the columns. Those that the table has keep their type, and new ones are added."""
         known = self.schema() if self.exists() else StructType()
         taken = {name.lower() for name in known.names}
-        grown = StructType([*known, *(field for field in schema if field.name.lower() not in taken)])
+        added = [field for field in schema if field.name.lower() not in taken]
+        grown = StructType([*known, *added])
         files.create_text(self.spark, f"{self.path}/_schema/{len(grown):05d}.json", grown.json())
 
     def schema(self) -> StructType:

@@ -48,8 +48,11 @@ class Flows:
         rows only once, or cache them, so that the progress log counts them once. A flow whose
         source has nothing yet gets an empty load, so that its tables exist.
         """
-        writer = _writer(stream).outputMode(output_mode)
-        self._run(name, writer.foreachBatch(lambda rows, batch: handle(f"{name}-{batch:08d}", rows)))
+
+        def handle_batch(rows: DataFrame, batch: int) -> None:
+            handle(f"{name}-{batch:08d}", rows)
+
+        self._run(name, _writer(stream).outputMode(output_mode).foreachBatch(handle_batch))
         if not self._batches(name, "commits"):
             handle(f"{name}-empty", self.spark.createDataFrame([], stream.schema))
 

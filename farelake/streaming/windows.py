@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.bands import first_match
-from farelake.functions.numbers import each, exact, ratio
+from farelake.functions.numbers import each, ratio
 from farelake.functions.time import HOUR, MINUTE, seconds_between, shifted, slot, utc_date
 from farelake.storage.scratch import cached
 from farelake.storage.tables import ParquetFolder
@@ -83,7 +83,7 @@ class SurgeWatch(LiveJob):
         increments = _in_windows(counted.read_load(load), "60 minutes", "15 minutes").withColumns(
             {
                 "quotes": F.lit(1),
-                "surge_sum": exact(surge),
+                "surge_sum": surge,
                 "high_quotes": (surge > HIGH_SURGE).cast("int"),
                 "max_surge": surge,
             }

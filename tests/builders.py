@@ -59,7 +59,8 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 def ride(ride_id: str | None, booked: float | None = 0, **fields) -> dict:
     """A snapshot booked so many minutes after `ORIGIN`. Fields that are not given are null."""
-    return {"ride_id": ride_id, "booking_timestamp": None if booked is None else at(booked)} | fields
+    booked_at = None if booked is None else at(booked)
+    return {"ride_id": ride_id, "booking_timestamp": booked_at} | fields
 
 
 def logged(*rides: dict) -> list[dict]:
@@ -67,7 +68,9 @@ def logged(*rides: dict) -> list[dict]:
     return [{"ingest_seq": n, "ingest_ts": at(n)} | snapshot for n, snapshot in enumerate(rides)]
 
 
-def message(offset: int, value: dict | bytes | None, arrived: float = 0, partition: int = 0) -> dict:
+def message(
+    offset: int, value: dict | bytes | None, arrived: float = 0, partition: int = 0
+) -> dict:
     return {
         "msg_offset": offset,
         "msg_partition": partition,
@@ -80,7 +83,8 @@ def message(offset: int, value: dict | bytes | None, arrived: float = 0, partiti
 def map_files(maps: Mapping[str, list[tuple]], **extra_fields) -> dict[str, str]:
     return {
         f"{source.table}.json": as_json(
-            [dict(zip(source.types, entry)) | extra_fields for entry in maps[source.table]], indent=2
+            [dict(zip(source.types, entry)) | extra_fields for entry in maps[source.table]],
+            indent=2,
         )
         for source in REFERENCE_MAPS
     }

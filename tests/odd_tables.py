@@ -66,6 +66,7 @@ def _snapshot(chance: random.Random, rides: int) -> dict:
     day = chance.choices([-20155, -120, -60, -7, 0, 1, 30, 2200], [1, 3, 5, 10, 40, 20, 10, 1])[0]
     booked = at(15 * chance.randrange(96), day) + timedelta(microseconds=pick([0, 0, 0, 1, 999999]))
     picked_up = booked + timedelta(minutes=pick([-5, 0, 0, 10, 15, 30]))
+    driven = timedelta(minutes=pick([-1, 0, 15, 15, 30, 45] * 9 + [5000]))
     snapshot = {
         "ride_id": pick([key("r", rides)] * 50 + ["", " "]),
         "passenger_id": pick([key("p", 25)] * 30 + ["", "P-hot", "p-é"]),
@@ -85,7 +86,7 @@ def _snapshot(chance: random.Random, rides: int) -> dict:
         "duration_minutes": pick([0, 7, 30]),
         "booking_timestamp": booked,
         "pickup_timestamp": picked_up,
-        "dropoff_timestamp": picked_up + timedelta(minutes=pick([-1, 0, 15, 15, 30, 45] * 9 + [5000])),
+        "dropoff_timestamp": picked_up + driven,
         "surge_multiplier": pick([1.0, 1.5, 2.0, 2.35]),
         "tip_amount": pick([0.0, 0.1, 2.25]),
         "total_fare": pick([-3.5, 0.0, 0.1, 0.2, 1.01, 8.15, 8.15, 14.45, 250.99]),

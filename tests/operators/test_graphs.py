@@ -25,8 +25,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, request, b
     chance = random.Random(4)
     edges = [*pairwise(range(300)), *((leaf, 1000) for leaf in range(1001, 1200)), (5000, 5000)]
     edges += [(chance.randrange(2000, 2150), chance.randrange(2000, 2150)) for _ in range(80)] * 2
-    members = defaultdict(list)
-    for node, component in bag(connected_components(frame(spark, "a int, b int", edges))).elements():
+    labels, members = connected_components(frame(spark, "a int, b int", edges)), defaultdict(list)
+    for node, component in bag(labels).elements():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, merged_groups(edges)))
 
@@ -56,7 +56,8 @@ def test_page_rank_is_within_its_tolerance_of_the_linear_solution(spark, trips):
     exact = np.linalg.solve(np.eye(size) - 0.85 * passing.T, np.full(size, 0.15 / size))
 
     weighted = [(*route, count) for route, count in Counter(trips).items()]
-    got = records(page_rank(frame(spark, "source int, target int, weight int", weighted)).sort("node"))
+    edges = frame(spark, "source int, target int, weight int", weighted)
+    got = records(page_rank(edges).sort("node"))
     assert [row["score"] for row in got] == pytest.approx(exact, rel=0.001)
     assert sum(row["score"] for row in got) == pytest.approx(1)
     assert [row["out_weight"] for row in got] == list(flows.sum(axis=1))

@@ -22,7 +22,9 @@ from tests.comparison import bag
 from tests.interruptions import stopped_at_write
 
 SPEC = Versioning("key", tracked=("name", "phone"), untracked=("rating",))
-OBSERVED = "key string, name string, phone string, rating int, effective_ts timestamp, ingest_order int"
+OBSERVED = (
+    "key string, name string, phone string, rating int, effective_ts timestamp, ingest_order int"
+)
 SHOWN = ("key", "name", "phone", "rating", EFFECTIVE, START, END)
 
 

@@ -1,8 +1,7 @@
 """Models are judged on rides that they were not trained on."""
 
 import random
-from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -64,17 +63,19 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     days = predictions.city_demand_forecast(spark, sample_dir).toArrow().to_pandas()
     assert set(days.groupby("pickup_city_id").size()) == {14}
     error, naive_error = (
-        ((days[name] - days.actual_rides) ** 2).sum() for name in ("forecast_rides", "baseline_rides")
+        ((days[name] - days.actual_rides) ** 2).sum()
+        for name in ("forecast_rides", "baseline_rides")
     )
     assert error <= 0.8 * naive_error
 
 
 def test_the_forecast_follows_the_week_and_ignores_an_outage_and_the_future(spark):
     history = Period(date(2025, 1, 6), date(2025, 3, 2))
-    days = [date.fromordinal(history.start.toordinal() + n) for n in range(history.length) if n != 50]
+    days = [history.start + timedelta(days=n) for n in range(history.length) if n != 50]
     rides = [(1, day) for day in days for _ in range(60 if day.weekday() == 5 else 20)]
     rides += [(1, date(2025, 3, 4))] * 500 + [(2, date(2025, 3, 4)), (None, history.end), (1, None)]
-    got = forecast_city_demand(frame(spark, "pickup_city_id int, booking_date date", rides), history, 7)
+    booked = frame(spark, "pickup_city_id int, booking_date date", rides)
+    got = forecast_city_demand(booked, history, days_ahead=7)
     week = got.sort("forecast_date").toArrow().to_pydict()
     assert week["forecast_rides"] == pytest.approx([20, 20, 20, 20, 20, 60, 20], rel=0.02)
     assert week["baseline_rides"] == [20, 0, 20, 20, 20, 60, 20]
@@ -114,12 +115,15 @@ def test_planted_anomalies_score_highest_and_a_long_honest_trip_does_not(spark):
     rides = [honest(f"r{number}", chance.uniform(2, 20)) for number in range(500)]
     rides += [honest("long", 40), ("blank", True, *[None] * 5), ("open", False, *[1] * 5)]
     rides += [("overcharged", True, 45, 3, 9, 5, None), ("long wait", True, 25, 10, 30, 900, 1)]
+    rides += [("wrong clock", True, 25, 10, 30, -1e9, 1)]
     columns = (
         "ride_id string, is_completed boolean, total_fare double, distance_miles double, "
         "duration_minutes int, wait_minutes double, tip_amount double"
     )
     scored = anomaly_scores(frame(spark, columns, rides))
     assert scored.where("anomaly_score >= 0").count() == len(rides) - 1
-    assert bag(scored.where("is_suspicious"), "ride_id", "main_factor") == Counter(
-        [("overcharged", "total_fare"), ("long wait", "wait_minutes")]
-    )
+    assert bag(scored.where("is_suspicious"), "ride_id", "main_factor") == {
+        ("overcharged", "total_fare"): 1,
+        ("long wait", "wait_minutes"): 1,
+        ("wrong clock", "wait_minutes"): 1,
+    }

@@ -86,11 +86,19 @@ def test_files_give_a_row_per_object_and_one_null_row_if_malformed(spark):
 
 
 def test_drift_tells_json_types_apart_and_takes_the_last_of_a_repeated_name(spark):
-    value = rb'{"a": 1, "b": 1.0, "c": 1e2, "d": "1", "e": [], "f": {"g": 1}, "a": null, "\"": true}'
-    assert dict(bag(schema_drift(feed_of(spark, value, b"[1]")), "field_name", "json_type").keys()) == {
-        **{"a": "null", "b": "number", "c": "number", "d": "string"},
-        **{"e": "array", "f": "object", '"': "boolean"},
+    value = rb'{"a":1, "b":1.0, "c":1e2, "d":"1", "e":[], "f":{"g":1}, "a":null, "\"":true, "h":-0}'
+    found = bag(schema_drift(feed_of(spark, value, b"[1]")), "field_name", "json_type")
+    assert dict(found.elements()) == {
+        "a": "null",
+        "b": "number",
+        "c": "number",
+        "d": "string",
+        "e": "array",
+        "f": "object",
+        '"': "boolean",
+        "h": "integer",
     }
+    assert found.total() == 8
 
 
 def test_rescued_values_are_exactly_those_that_decoding_loses(spark):

@@ -1,5 +1,3 @@
-import pytest
-
 from farelake.sources.landing import read_landing, unpack_archive
 from tests.builders import frame
 from tests.comparison import records

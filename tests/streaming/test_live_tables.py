@@ -89,7 +89,8 @@ def test_an_alert_is_withdrawn_when_a_message_closes_or_revives_the_ride(after):
     assert after(live.stream_stalled_rides, messages=[*opened, message(3, None, 120)]).isEmpty()
     alerts = after(live.stream_stalled_rides, messages=[message(4, None, 121)])
     assert bag(alerts, "ride_id") == Counter(zip(rides))
-    late = [message(5, ride("closed", ride_status_id=CANCELLED), -5), message(6, ride("revived"), 9)]
+    cancellation = ride("closed", ride_status_id=CANCELLED)
+    late = [message(5, cancellation, -5), message(6, ride("revived"), 9)]
     assert bag(after(live.stream_stalled_rides, messages=late), "ride_id") == {("silent",): 1}
 
 

@@ -27,14 +27,15 @@ def test_run_then_status_publish_and_sql(spark, farelake, tmp_path):
     feed = deliver(tmp_path / "feed", MESSAGE_TYPES, [message(0, ride("b")), message(1, None)])
     root = f"--root {tmp_path}/lakehouse"
 
-    inventory = farelake(f"run {root} --maps {maps} --history {history} --messages {feed} --register")
+    sources = f"--maps {maps} --history {history} --messages {feed}"
+    inventory = farelake(f"run {root} {sources} --register")
     assert "|rides_staging|bronze|4|" in inventory and "|fact_rides|gold|3|" in inventory
     assert spark.table("gold.fact_rides").count() == 3
     assert "|silver_obt|dropped|1|" in farelake(f"status {root}")
     assert "|daily_trend|2|2|" in farelake(f"publish {root} {DATES}")
 
-    statement = "SELECT ride_id FROM fact_rides WHERE booking_date BETWEEN :start_date AND :end_date;"
-    land(tmp_path, {"rides.sql": statement})
+    in_period = "booking_date BETWEEN :start_date AND :end_date"
+    land(tmp_path, {"rides.sql": f"SELECT ride_id FROM fact_rides WHERE {in_period};"})
     farelake(f"sql {root} {DATES} --output {tmp_path}/rides {tmp_path}/rides.sql")
     assert set(bag(spark.read.parquet(f"{tmp_path}/rides"))) == {("a",), ("b",)}
 
