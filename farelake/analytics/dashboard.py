@@ -12,8 +12,9 @@ from farelake.functions import bands
 from farelake.functions.numbers import rounded, rounded_mean, rounded_ratio
 from farelake.functions.rides import if_completed
 from farelake.functions.time import Period
-from farelake.operators.joins import broadcast_if_small, look_up
+from farelake.operators.joins import look_up
 from farelake.operators.ranking import with_running_totals
+from farelake.operators.sizes import broadcast_if_small
 from farelake.plans.dimensions import DRIVER, PASSENGER, VEHICLE
 from farelake.plans.gold import Gold
 from farelake.plans.star import Star

@@ -34,7 +34,7 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
     starts = intervals.withColumn("_width", F.explode(F.lit(grids_in_use).cast("array<bigint>")))
     starts = starts.withColumn("_cell", cell(start))
     place = [key, "_width", "_cell"]
-    hot = HotKeys.of(starts, place)
+    hot = HotKeys.sketched(starts, place)
     pairs = (
         hot.deal(starts, row_id)
         .select(*place, SHARD, whole.alias("later"))

@@ -7,27 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.sizes import is_small
 from farelake.operators.skew import SHARD, HotKeys
 
-BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files or cached blocks behind the columns that the rows use.
-
-    Filters and aggregates are not assumed to remove any row. Do not ask about exploded rows.
-    """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= BROADCAST_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if they are small; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
 
 def look_up(
     rows: DataFrame,

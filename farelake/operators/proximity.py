@@ -86,7 +86,7 @@ def join_recent_nearby(
     offsets = [F.col(f"_here_{axis}") - F.col(f"_seen_{axis}") for axis in "xyz"]
     chord = F.sqrt(sum(offset * offset for offset in offsets))
     recent = (F.col("_here_t") - F.col("_seen_t")).between(0, seconds * MICROS)
-    crowded = HotKeys.of(placed, _CELL)
+    crowded = HotKeys.sketched(placed, _CELL)
     joined = left_join_where(
         crowded.deal(placed, spread_by),
         # Spark's size estimate does not see the copies, so it must not choose to broadcast them.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frequent import frequent_items
+from farelake.operators.sizes import is_small
 from farelake.session import shuffle_partitions
 
 SHARD = "_shard"
@@ -30,7 +31,12 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Sketch the keys in one pass. Hot ones get shards in proportion to their rows."""
+        """The keys that are hot for work in proportion to rows. Small inputs have none."""
+        return cls(keys, {}) if is_small(rows) else cls.sketched(rows, keys)
+
+    @classmethod
+    def sketched(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Sketch the keys in one pass. Joins that multiply rows do so however small the input."""
         all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
         frequent = frequent_items(rows, F.xxhash64(*keys), min(all_shards, _RAREST_HOT_KEY))
         shares = frequent.collect()

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small, look_up
+from farelake.operators.joins import look_up
+from farelake.operators.sizes import broadcast_if_small
 from farelake.plans.dimensions import LOOKUP_DIMENSIONS, PROFILES, lookup_dimension
 from farelake.plans.star import Star
 from farelake.schema import LOOKUPS

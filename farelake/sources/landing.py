@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import estimated_bytes
+from farelake.operators.sizes import estimated_bytes
 from farelake.schema import FILE_TYPES, ddl
 from farelake.session import shuffle_partitions, storage_defaults
 from farelake.storage import files

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small, is_small
+from farelake.operators.sizes import broadcast_if_small, is_small
 from farelake.schema import CITIES, LOOKUPS, Lookup, ReferenceMap
 
 KEYS_KNOWN = "map_keys_known"

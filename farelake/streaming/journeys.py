@@ -151,7 +151,7 @@ class PickupMatches(LiveJob):
             "driver_id",
             F.explode(F.array(span - 1, span)).alias("span"),
         )
-        hot = HotKeys.of(requests, ["ride_id", "span"])
+        hot = HotKeys.sketched(requests, ["ride_id", "span"])
         return left_join_where(
             hot.deal(requests, "request_offset"),
             hot.copy(pickups),

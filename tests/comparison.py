@@ -21,6 +21,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: Rows) -> list[dict]:
     """The rows as dictionaries, with times as instants in UTC."""
     return _in_utc(rows).to_pylist()

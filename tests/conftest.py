@@ -1,13 +1,39 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from farelake.operators import sizes
 from farelake.session import build_session
+from farelake.storage import files, tables
 from tests.builders import Tables
+from tests.interruptions import Interrupter
 from tests.odd_tables import odd_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a test marked `concurrent` a few at a time, as one leaves most cores idle.
+
+    They share the fixtures of the first case, but each has a `tmp_path` of its own.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        cases = [item for item in pyfuncitem.session.items if item.function is test]
+        with ThreadPoolExecutor(5) as pool:
+            for number, case in enumerate(cases):
+                own = {"tmp_path": shared["tmp_path"] / str(number)} if "tmp_path" in shared else {}
+                case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params | own)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -16,6 +42,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving and a half-hour offset exposes anything not computed in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
         # The inputs are too small to pay for the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -48,8 +76,16 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
-    """Make joins go the way they do when no side fits in memory."""
-    monkeypatch.setattr("farelake.operators.joins.BROADCAST_BYTES", -1)
+    """Make jobs go the way they do when no table fits in memory or in one task."""
+    monkeypatch.setattr(sizes, "SMALL_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def interrupter(monkeypatch) -> Interrupter:
+    made = Interrupter()
+    monkeypatch.setattr(files, "create_text", made.guarding(files.create_text))
+    monkeypatch.setattr(tables, "_overwrite", made.guarding(tables._overwrite))
+    return made

@@ -1,34 +1,36 @@
 """Stopping a job at a chosen point, as a lost machine would."""
 
 import itertools
-from collections.abc import Callable
-
-import pytest
-
-from farelake.storage import files, tables
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 REASON = "stopped by the test"
 
 
-def stopped_at_write(number: int, job: Callable[[], object]) -> bool:
-    """Run the job, but let its writes to tables fail from this one on. False if it had fewer."""
-    writes = itertools.count(1)
+class Interrupter:
+    """Makes the writes to tables under a folder fail, while those under other folders go on."""
+
+    def __init__(self) -> None:
+        self._writes_left: dict[Path, Iterator[int]] = {}
 
-    def failing(write: Callable) -> Callable:
+    def guarding(self, write: Callable) -> Callable:
         def attempt(subject, path: str, *rest):
-            if "/_flows/" not in path and next(writes) >= number:
-                raise OSError(REASON)
+            for folder, left in self._writes_left.copy().items():
+                if Path(path).is_relative_to(folder) and "/_flows/" not in path and next(left) <= 0:
+                    raise OSError(REASON)
             return write(subject, path, *rest)
 
         return attempt
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "create_text", failing(files.create_text))
-        patch.setattr(tables, "_overwrite", failing(tables._overwrite))
+    def stops(self, job: Callable[[], object], folder: Path, at_write: int) -> bool:
+        """Run the job, with this write and all later ones failing. False if it had fewer."""
+        self._writes_left[folder] = itertools.count(at_write - 1, step=-1)
         try:
             job()
         except Exception as error:
             if REASON not in str(error):
                 raise
             return True
-    return False
+        finally:
+            del self._writes_left[folder]
+        return False

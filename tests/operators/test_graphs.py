@@ -38,6 +38,7 @@ def clusters_with_hubs() -> list[tuple]:
     return [*trips, (3, 25), (25, 41), (7, 60), (61, 0)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "trips",
     [
@@ -47,7 +48,7 @@ def clusters_with_hubs() -> list[tuple]:
         pytest.param([(0, 0)], id="one place"),
     ],
 )
-def test_page_rank_is_within_its_tolerance_of_the_linear_solution(spark, trips):
+def test_page_rank_is_within_its_tolerance_of_the_linear_solution(spark, nothing_is_small, trips):
     size = 1 + max(map(max, trips))
     flows = np.zeros((size, size))
     np.add.at(flows, tuple(zip(*trips)), 1)

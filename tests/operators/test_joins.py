@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.frequent import frequent_items
-from farelake.operators.joins import is_small, look_up, matching, not_matching
+from farelake.operators.joins import look_up, matching, not_matching
+from farelake.operators.sizes import is_small
 from farelake.operators.skew import SHARD, HotKeys
 from farelake.storage.scratch import materialize
 from tests.builders import frame
-from tests.comparison import bag
+from tests.comparison import bag, plan_of
 
 SKEWED = [(["hot", None, f"k{number}"][number % 3], number) for number in range(900)]
 
@@ -18,17 +19,22 @@ def skewed(spark):
     return frame(spark, "key string, id int", SKEWED)
 
 
-def test_a_dominant_key_and_null_are_hot_and_dealt_into_small_shards(skewed):
+def test_a_dominant_key_and_null_are_hot_and_dealt_into_small_shards(skewed, nothing_is_small):
     hot = HotKeys.of(skewed, ["key"])
     assert set(bag(skewed.where(hot.is_hot()), "key")) == {("hot",), (None,)}
+    assert set(bag(skewed.where(hot.without_null().is_hot()), "key")) == {("hot",)}
     assert max(bag(hot.deal(skewed, "id"), "key", SHARD).values()) < len(SKEWED) / 16
 
 
-def test_nothing_is_hot_among_even_keys_or_no_rows(skewed):
+def test_nothing_is_hot_among_even_keys_or_no_rows(skewed, nothing_is_small):
     assert not HotKeys.of(skewed, ["id"])
     assert not HotKeys.of(skewed.where("id < 0"), ["key"])
 
 
+def test_nothing_is_hot_among_rows_that_one_task_can_take(skewed):
+    assert not HotKeys.of(materialize(skewed), ["key"])
+
+
 def test_frequent_items_survive_many_more_rare_ones_than_the_sketch_holds(spark):
     rows = spark.range(200_000, numPartitions=7)
     item = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
@@ -46,7 +52,7 @@ def test_look_up_beyond_the_broadcast_limit_loses_and_repeats_nothing(
     joined = look_up(skewed, table, ["key"], "id", how)
     wanted = [(key, n, names.get(key)) for key, n in SKEWED if how == "left" or key in names]
     assert bag(joined) == Counter(wanted)
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_a_filter_does_not_make_a_large_table_small(spark):

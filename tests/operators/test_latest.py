@@ -1,4 +1,3 @@
-import itertools
 import random
 from collections import Counter
 
@@ -9,9 +8,9 @@ from farelake.quality.validation import ValidationError, require_one_row_per_key
 from farelake.storage.tables import LoadLog, Table
 from tests.builders import frame
 from tests.comparison import bag
-from tests.interruptions import stopped_at_write
 
 COLUMNS = "key string, day int, value string, sequence int, ingest_order int"
+WRITES_OF_TWO_LOADS = 15
 
 
 class Upserted:
@@ -44,27 +43,25 @@ def test_the_latest_row_wins_and_the_feed_replays_to_the_table(spark, tmp_path):
         assert replica == Counter(row[:4] for row in latest)
 
 
-def test_a_row_moves_between_partitions_wherever_the_merge_is_stopped(spark, tmp_path):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("write", range(1, WRITES_OF_TWO_LOADS + 2))
+def test_a_row_changes_partition_wherever_the_merge_stops(spark, tmp_path, interrupter, write):
     first = [("moves", None, "old", 1, 1), ("stays", 2, "kept", 5, 2)]
     second = [("moves", 2, None, 2, 3), ("stays", 3, "stale", 4, 4)]
+    target = Upserted(spark, tmp_path)
 
-    for write in itertools.count(1):
-        target = Upserted(spark, tmp_path / str(write))
-
-        def both_loads() -> None:
-            target.merge("first", first)
-            target.merge("second", second)
-
-        stopped = stopped_at_write(write, both_loads)
-        both_loads()
-        assert bag(target.table.read()) == Counter([second[0], first[1]])
-        assert bag(target.feed.read(), "change_type") == {
-            ("insert",): 2,
-            ("update_preimage",): 1,
-            ("update_postimage",): 1,
-        }
-        if not stopped:
-            break
+    def both_loads() -> None:
+        target.merge("first", first)
+        target.merge("second", second)
+
+    assert interrupter.stops(both_loads, tmp_path, write) == (write <= WRITES_OF_TWO_LOADS)
+    both_loads()
+    assert bag(target.table.read()) == Counter([second[0], first[1]])
+    assert bag(target.feed.read(), "change_type") == {
+        ("insert",): 2,
+        ("update_preimage",): 1,
+        ("update_postimage",): 1,
+    }
 
 
 def test_a_load_leaves_the_files_of_other_partitions_alone(spark, tmp_path):

@@ -33,7 +33,7 @@ def values_before(rows: list[tuple], row: tuple, order) -> list:
 
 
 @pytest.fixture(params=["plain", "chunked by time", "chunked by number"])
-def ordered(request, spark):
+def ordered(request, spark, nothing_is_small):
     rows = frame(spark, COLUMNS, readings())
     if request.param == "chunked by number":
         return rows, Ordering.by_number(rows, ["key"], "id"), lambda row: row[2]
@@ -58,7 +58,7 @@ def test_running_maximum_crosses_chunks(ordered):
     assert bag(got, "id", "highest") == Counter(wanted)
 
 
-def test_a_hot_key_is_cut_into_small_chunks_even_if_its_numbers_are_crowded(spark):
+def test_a_hot_key_gets_small_chunks_even_if_its_numbers_are_crowded(spark, nothing_is_small):
     rows = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS key", "id * id * id AS number")
     ordering = Ordering.by_number(rows, ["key"], "number")
     place = F.row_number().over(ordering.within_chunk()).alias("place")
@@ -78,7 +78,7 @@ def test_as_of_join_takes_the_last_entry_not_after_each_row(spark, chunked):
     entries = frame(
         spark, "key string, since timestamp, entry int", [(*k, n) for k, n in history.items()]
     )
-    hot = HotKeys.of(rows, ["key"]) if chunked else HotKeys(["key"], {})
+    hot = HotKeys.sketched(rows, ["key"]) if chunked else HotKeys(["key"], {})
     got = as_of_join(rows, entries, hot, "at", "since", "found").select("id", "found.entry")
     assert bag(got) == Counter((number, in_force(key, t)) for key, t, number, _ in probes)
 

@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -19,13 +20,13 @@ from farelake.quality.validation import ValidationError, require_sound_history
 from farelake.storage.tables import LoadLog, Table
 from tests.builders import at, frame
 from tests.comparison import bag
-from tests.interruptions import stopped_at_write
 
 SPEC = Versioning("key", tracked=("name", "phone"), untracked=("rating",))
 OBSERVED = (
     "key string, name string, phone string, rating int, effective_ts timestamp, ingest_order int"
 )
 SHOWN = ("key", "name", "phone", "rating", EFFECTIVE, START, END)
+WRITES_PER_MERGE = 7
 
 
 def observations(seed: int, count: int = 240) -> list[tuple]:
@@ -67,7 +68,7 @@ def stored_at(spark, folder) -> VersionedTable:
 @pytest.mark.parametrize("chunked", [False, True])
 def test_versions_equal_a_walk_through_each_key(spark, chunked):
     rows = frame(spark, OBSERVED, observations(0))
-    hot = HotKeys.of(rows, ["key"]) if chunked else HotKeys(["key"], {})
+    hot = HotKeys.sketched(rows, ["key"]) if chunked else HotKeys(["key"], {})
     assert bag(build_versions(rows, SPEC, hot), *SHOWN) == by_hand(observations(0))
 
 
@@ -77,8 +78,9 @@ def test_current_state_is_that_of_the_open_version(spark):
     assert bag(got, *SHOWN[:5]) == Counter(wanted)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("arrival", ["in order", "backwards", "shuffled"])
-def test_any_split_into_loads_gives_the_same_history(spark, tmp_path, arrival):
+def test_any_split_into_loads_gives_the_same_history(spark, tmp_path, nothing_is_small, arrival):
     seen = sorted(observations(2), key=lambda row: row[4], reverse=arrival == "backwards")
     if arrival == "shuffled":
         random.Random(2).shuffle(seen)
@@ -88,18 +90,18 @@ def test_any_split_into_loads_gives_the_same_history(spark, tmp_path, arrival):
         assert bag(table.versions.read(), *SHOWN) == by_hand(seen[:last])
 
 
-def test_a_late_row_splits_a_version_wherever_the_merge_is_stopped(spark, tmp_path):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("write", range(1, WRITES_PER_MERGE + 2))
+def test_a_late_row_splits_a_version_wherever_the_merge_stops(spark, tmp_path, interrupter, write):
     early = [("k", "a", None, 4, at(minute), minute) for minute in (0, 20, 30)]
     late = [("k", "b", None, 5, at(10), 99)]
-    for write in itertools.count(1):
-        table = stored_at(spark, tmp_path / str(write))
-        table.merge("early", frame(spark, OBSERVED, early))
-        stopped = stopped_at_write(write, lambda: table.merge("late", frame(spark, OBSERVED, late)))
-        table.merge("late", frame(spark, OBSERVED, late))
-        wanted = [("a", at(0), at(10)), ("b", at(10), at(20)), ("a", at(20), None)]
-        assert bag(table.versions.read(), "name", START, END) == Counter(wanted)
-        if not stopped:
-            break
+    table = stored_at(spark, tmp_path)
+    table.merge("early", frame(spark, OBSERVED, early))
+    merge = partial(table.merge, "late", frame(spark, OBSERVED, late))
+    assert interrupter.stops(merge, tmp_path, write) == (write <= WRITES_PER_MERGE)
+    merge()
+    wanted = [("a", at(0), at(10)), ("b", at(10), at(20)), ("a", at(20), None)]
+    assert bag(table.versions.read(), "name", START, END) == Counter(wanted)
 
 
 def test_a_correction_of_one_instant_can_unite_three_versions(spark, tmp_path):

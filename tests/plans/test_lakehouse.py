@@ -10,7 +10,6 @@ from farelake.schema import MESSAGE_TYPES
 from farelake.sources.feed import TableFeed
 from tests.builders import MAPS, Tables, as_json, at, deliver, land, map_files, message, ride
 from tests.comparison import assert_same_table, bag, run_sql
-from tests.interruptions import stopped_at_write
 from tests.odd_tables import odd_tables
 
 
@@ -22,13 +21,13 @@ def sources_of(tables: Tables, folder) -> Sources:
     )
 
 
-def test_stopped_and_repeated_runs_equal_one_run(spark, tmp_path, odd_dir):
+def test_stopped_and_repeated_runs_equal_one_run(spark, tmp_path, odd_dir, interrupter):
     whole, lakehouse = odd_tables(), Lakehouse(spark, f"{tmp_path}/lakehouse")
     sources = sources_of(replace(whole, messages=whole.messages[0::2]), tmp_path)
-    assert stopped_at_write(20, lambda: lakehouse.run(sources))
+    assert interrupter.stops(lambda: lakehouse.run(sources), tmp_path, at_write=20)
     lakehouse.run(sources)
     deliver(tmp_path / "feed", MESSAGE_TYPES, whole.messages[1::2])
-    assert stopped_at_write(45, lambda: lakehouse.run(sources))
+    assert interrupter.stops(lambda: lakehouse.run(sources), tmp_path, at_write=45)
     lakehouse.run(sources)
     fact_files = set(lakehouse.gold.rides().inputFiles())
     lakehouse.run(sources)

@@ -13,11 +13,7 @@ from farelake.queries import dashboards, star
 from farelake.queries.expected import expected_sql
 from farelake.sources.dataset import Dataset
 from tests.builders import MAPS, Tables, as_json, at, land, logged, map_files, ride
-from tests.comparison import assert_same_table, bag, records, run_sql
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparison import assert_same_table, bag, plan_of, records, run_sql
 
 
 def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):

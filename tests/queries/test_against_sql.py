@@ -1,45 +1,59 @@
-"""Every query against its plain statement in SQL: on the sample, on odd tables and on none."""
-
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+"""Every query runs without a cross join, and returns what its plain statement in SQL does."""
 
 import pytest
 
 from farelake.queries.expected import expected_sql, has_expected_sql
 from farelake.queries.listing import all_queries
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, plan_of, run_sql
 
 QUERIES = all_queries()
-ORDERED = {"daily_trend", "ride_funnel", "rider_cohorts"}
+ORDERED = {"daily_trend", "ride_funnel", "rider_cohorts", "pickup_hotspots"}
+CHOOSING_BY_SIZE = [
+    "dashboard_refresh",
+    "dim_passenger_late_merge",
+    "fact_change_feed",
+    "linked_rider_accounts",
+    "pickup_dense_zones",
+    "silver_obt",
+    "rides_point_in_time",
+    "dimension_attribute_changes",
+    "driver_shifts",
+    "driver_empty_legs",
+    "city_pickup_hotspots",
+    "late_event_report",
+    "ride_status_transitions",
+    "stream_offset_gaps",
+    "quality_rule_metrics",
+    "quality_referential_integrity",
+    "fact_name_restatement",
+]
+
+pytestmark = pytest.mark.concurrent
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
+    got = result.toArrow()
+    if has_expected_sql(name):
+        assert_same_table(got, run_sql(expected_sql(name), data_dir), ordered=name in ORDERED)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases a few at a time, as each alone leaves most cores idle."""
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_sample(spark, sample_dir, name):
+    check(spark, name, sample_dir)
 
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        wanted = run_sql(expected_sql(name), data_dir) if has_expected_sql(name) else None
-        return result.toArrow(), wanted, plan
 
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
-        for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_tables(spark, odd_dir, name):
+    check(spark, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_query_returns_what_its_sql_states_without_a_cross_join(outcomes, name, tables):
-    got, wanted, plan = outcomes[name, tables].result()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    if wanted is not None:
-        assert_same_table(got, wanted, ordered=name in ORDERED)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", CHOOSING_BY_SIZE)
+def test_the_way_for_large_tables(spark, odd_dir, nothing_is_small, name):
+    check(spark, name, odd_dir)

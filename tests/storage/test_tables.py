@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,6 @@ from farelake.storage.scratch import materialize, shared_folder
 from farelake.storage.tables import LoadLog, Table
 from tests.builders import frame, land
 from tests.comparison import bag
-from tests.interruptions import stopped_at_write
 
 COLUMNS = "day int, value string"
 
@@ -41,9 +41,10 @@ def test_a_rewrite_can_empty_a_partition_and_leaves_the_others(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [1, 2, 3])
-def test_a_log_takes_a_load_once_wherever_it_was_stopped(spark, tmp_path, write):
+def test_a_log_takes_a_load_once_wherever_it_was_stopped(spark, tmp_path, interrupter, write):
     log, rows = LoadLog(spark, f"{tmp_path}/log", "day"), [(1, "a"), (1, "a"), (None, "b")]
-    assert stopped_at_write(write, lambda: log.append("007", frame(spark, COLUMNS, rows)))
+    append = partial(log.append, "007", frame(spark, COLUMNS, rows))
+    assert interrupter.stops(append, tmp_path, write)
     for load in ("007", "007", "other"):
         log.append(load, frame(spark, COLUMNS, rows))
     assert bag(log.read()) == Counter(rows * 2)

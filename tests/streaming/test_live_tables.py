@@ -14,7 +14,6 @@ from farelake.sources.dataset import Dataset
 from farelake.streaming.intake import DeadLetters
 from tests.builders import CANCELLED, COMPLETED, Tables, at, logged, message, ride
 from tests.comparison import assert_same_table, bag, run_sql
-from tests.interruptions import stopped_at_write
 from tests.odd_tables import odd_tables
 
 RESUMABLE = [
@@ -44,8 +43,9 @@ def after(spark, tmp_path):
     return run
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_late_portions_and_stops_give_the_result_of_one_run(spark, tmp_path, odd_dir, name):
+def test_late_portions_and_stops_equal_one_run(spark, tmp_path, odd_dir, interrupter, name):
     whole, chance = odd_tables(), random.Random(name)
 
     def portions(rows: list[dict], arrival: str) -> list[list[dict]]:
@@ -59,7 +59,7 @@ def test_late_portions_and_stops_give_the_result_of_one_run(spark, tmp_path, odd
     for (events, messages), write in zip(deliveries, [3, 7, 4]):
         data_dir = replace(whole, events=events, messages=messages).write(tmp_path / "input")
         run = partial(all_queries()[name], spark, data_dir, folder=f"{tmp_path}/tables")
-        stopped_at_write(write, run)
+        interrupter.stops(run, tmp_path, write)
     assert_same_table(run(), run_sql(expected_sql(name), odd_dir))
 
 
