@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from farelake.analytics.dashboard import publish
 from farelake.functions.time import Period
+from farelake.plans.bronze import FIRST_BACKFILL
 from farelake.plans.catalog import register_tables
 from farelake.plans.lakehouse import Lakehouse, Sources
 from farelake.queries.listing import all_queries
@@ -31,7 +32,8 @@ def _run(options: argparse.Namespace) -> None:
     feed = table_feed or BrokerFeed.from_session(lakehouse.spark)
     if not feed:
         raise SystemExit(f"give --messages, or name a broker in the settings {SETTING_PREFIX}*")
-    lakehouse.run(Sources(options.maps, options.history, feed), options.full_refresh)
+    sources = Sources(options.maps, options.history, feed, options.backfill)
+    lakehouse.run(sources, options.full_refresh)
     if options.register is not None:
         register_tables(lakehouse, options.register)
     _deliver(lakehouse.inventory())
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run.add_argument("--maps", required=True, help="the landing folder of reference files")
     run.add_argument("--history", required=True, help="the landing folder of history files")
+    run.add_argument("--backfill", default=FIRST_BACKFILL, help="history is staged once per name")
     run.add_argument("--messages", help="a Parquet table of messages, in place of a broker")
     run.add_argument("--full-refresh", action="store_true", help="rebuild silver and gold")
     run.add_argument(

@@ -86,17 +86,20 @@ class _BookingModel:
             VectorAssembler(inputCols=[*_AMOUNTS, *vectors], outputCol="features"),
             learner,
         ]
-        version = f"v{len(files.list_names(self.spark, f'{self.path}/versions')) + 1:06d}"
+        version = self._latest("versions") + 1
         Pipeline(stages=stages).fit(examples).save(f"{self.path}/versions/{version}")
         files.create_text(self.spark, f"{self.path}/complete/{version}")
 
     def _predict(self, rides: DataFrame, name: str, value: Column, untrained: float) -> DataFrame:
-        versions = files.list_names(self.spark, f"{self.path}/complete")
-        if not versions:
+        version = self._latest("complete")
+        if not version:
             return rides.withColumn(name, F.lit(untrained))
-        model = PipelineModel.load(f"{self.path}/versions/{versions[-1]}")
+        model = PipelineModel.load(f"{self.path}/versions/{version}")
         return model.transform(rides.select("*", *booking_features())).withColumn(name, value)
 
+    def _latest(self, folder: str) -> int:
+        return max(map(int, files.names_in(self.spark, f"{self.path}/{folder}")), default=0)
+
 
 def _was_cancelled() -> Column:
     return F.coalesce("is_cancelled", F.lit(False))

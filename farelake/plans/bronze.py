@@ -20,7 +20,8 @@ from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, ParquetFolder, Table
 from farelake.streaming.flows import Flows
 
-_BACKFILL = "history"
+FIRST_BACKFILL = "history"
+
 _USUAL_TYPES = {source.table: source.types for source in REFERENCE_MAPS}
 
 
@@ -78,11 +79,11 @@ class Bronze:
         """Append the broker records that no earlier run has taken, decoded."""
         self.flows.append("rides_streaming_bronze", decode_messages(messages), self.live_rides)
 
-    def stage_history(self, landing: str) -> None:
-        """Load and stage the history once in the life of the staging table."""
-        if self.staging.needs(_BACKFILL):
+    def stage_history(self, landing: str, backfill: str = FIRST_BACKFILL) -> None:
+        """Load and stage the history, once per `backfill` name in the life of the staging table."""
+        if self.staging.needs(backfill):
             self.load_history(landing)
-            self.staging.append(_BACKFILL, _staged(in_file_order(self.bulk_rides.read())))
+            self.staging.append(backfill, _staged(in_file_order(self.bulk_rides.read())))
 
     def stage_live(self, messages: DataFrame) -> None:
         """Ingest new messages and stage them."""
@@ -90,9 +91,9 @@ class Bronze:
         arrivals = _staged(in_arrival_order(self.live_rides.stream()))
         self.flows.apply("rides_staging", arrivals, self.staging.append)
 
-    def stage(self, history_landing: str, messages: DataFrame) -> None:
+    def stage(self, landing: str, messages: DataFrame, backfill: str = FIRST_BACKFILL) -> None:
         """Run both flows into the staging table."""
-        flows = [partial(self.stage_history, history_landing), partial(self.stage_live, messages)]
+        flows = [partial(self.stage_history, landing, backfill), partial(self.stage_live, messages)]
         side_by_side(self.spark, flows)
 
     def _store_map(self, objects: DataFrame, name: str, types: dict[str, str]) -> None:

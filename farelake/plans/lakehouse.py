@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.time import Period
-from farelake.plans.bronze import Bronze
+from farelake.plans.bronze import FIRST_BACKFILL, Bronze
 from farelake.plans.dimensions import CALENDAR
 from farelake.plans.gold import Gold
 from farelake.plans.silver import Silver
@@ -22,11 +22,12 @@ from farelake.storage.tables import ParquetFolder
 
 @dataclass(frozen=True)
 class Sources:
-    """Where a run finds its input."""
+    """Where a run finds its input. History is staged once; a further delivery needs a new name."""
 
     map_landing: str
     history_landing: str
     feed: Feed
+    backfill: str = FIRST_BACKFILL
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,10 @@ class Lakehouse:
 
         Run it again at any time, also after a failure: finished work is not repeated.
         """
-        bronze = self.bronze
+        bronze, messages = self.bronze, sources.feed.stream(self.spark)
         ingestion = [
             partial(bronze.load_maps, sources.map_landing),
-            partial(bronze.stage, sources.history_landing, sources.feed.stream(self.spark)),
+            partial(bronze.stage, sources.history_landing, messages, sources.backfill),
         ]
         side_by_side(self.spark, ingestion)
         self._report("bronze")
@@ -131,7 +132,7 @@ class Lakehouse:
         return max(self._generations("silver"), default=0) + 1
 
     def _generations(self, folder: str) -> list[int]:
-        names = files.list_names(self.spark, f"{self.root}/{folder}")
+        names = files.names_in(self.spark, f"{self.root}/{folder}")
         return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
 
     def _report(self, layer: str) -> None:

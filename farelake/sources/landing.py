@@ -17,20 +17,19 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of file_name and content per file in the folder.
+    """One row of file_name and content per file in a folder of uncompressed UTF-8 files.
 
     A multi-line JSON file cannot be split, so the work spreads over files: land history as many
     files of up to about a hundred megabytes each. Small ones are packed into few tasks.
     """
     with storage_defaults(spark):
         if files.exists(spark, f"{folder}/{_NAMED_BY_SUBFOLDER}"):
-            landed = spark.read.schema(ddl(FILE_TYPES)).text(folder, wholetext=True)
+            scan = landed = spark.read.schema(ddl(FILE_TYPES)).text(folder, wholetext=True)
         else:
-            landed = spark.read.text(folder, wholetext=True)
-    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(landed) // _BYTES_PER_TASK
-    if "file_name" not in landed.columns:
-        landed = landed.select("_metadata.file_name", F.col("value").alias("content"))
-    return landed.coalesce(tasks)
+            scan = spark.read.load(folder, format="binaryFile")
+            landed = scan.select("_metadata.file_name", F.col("content").cast("string"))
+    full_tasks = estimated_bytes(scan) // _BYTES_PER_TASK
+    return landed.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:

@@ -1,9 +1,14 @@
 """Looking at paths and writing small marker files, on the file system that Spark itself uses."""
 
+import threading
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A file and its checksum are renamed one after the other, so two flows must not race for a name.
+_naming = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -34,13 +39,12 @@ def row_groups(spark: SparkSession, parquet_file: str) -> int:
     return footer.getBlocks().size()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, hidden ones left out; none if there is no such folder."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in any order, hidden ones left out; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith("."))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -63,5 +67,6 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    with _naming:
+        if not file_system.exists(location) and not file_system.rename(draft, location):
+            raise OSError(f"could not create {path}")

@@ -41,7 +41,7 @@ class ParquetFolder:
         return [self.partition_by] if self.partition_by else []
 
     def exists(self) -> bool:
-        return bool(files.list_names(self.spark, f"{self.path}/_schema"))
+        return any(files.names_in(self.spark, f"{self.path}/_schema"))
 
     def declare(self, schema: StructType) -> None:
         """Note the columns. Those that the table has keep their type, and new ones are added."""
@@ -52,10 +52,10 @@ class ParquetFolder:
         files.create_text(self.spark, f"{self.path}/_schema/{len(grown):05d}.json", grown.json())
 
     def schema(self) -> StructType:
-        versions = files.list_names(self.spark, f"{self.path}/_schema")
-        if not versions:
+        latest = max(files.names_in(self.spark, f"{self.path}/_schema"), default=None)
+        if not latest:
             raise FileNotFoundError(f"no table has been written to {self.path} yet")
-        text = files.read_text(self.spark, f"{self.path}/_schema/{versions[-1]}")
+        text = files.read_text(self.spark, f"{self.path}/_schema/{latest}")
         return StructType.fromJson(json.loads(text)).toNullable()
 
     def stored_schema(self) -> StructType:
@@ -113,7 +113,7 @@ class LoadLog(ParquetFolder):
         return not self._has_taken(load)
 
     def has_loads_besides(self, load: str) -> bool:
-        return any(name != load for name in files.list_names(self.spark, f"{self.path}/_loads"))
+        return any(name != load for name in files.names_in(self.spark, f"{self.path}/_loads"))
 
     def append(self, load: str, rows: DataFrame) -> None:
         """Add the rows once. What an interrupted attempt left behind is written over."""
@@ -208,7 +208,9 @@ class Table(ParquetFolder):
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.cluster_by:
             order, tasks = [*self.folders, *self.cluster_by], shuffle_partitions(self.spark)
-            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            # In their natural order, the many tiny partitions of outliers would all go to one task.
+            mixed = F.xxhash64(self.partition_by)
+            rows = rows.repartitionByRange(tasks, mixed, *order).sortWithinPartitions(*order)
         elif self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
         _overwrite(rows, self.path, self.folders, overwrite_mode)

@@ -74,7 +74,7 @@ class Flows:
 
     def _batches(self, name: str, stage: str) -> int:
         """How many batches of the flow have been planned ("offsets") or finished ("commits")."""
-        names = files.list_names(self.spark, f"{self._checkpoint(name)}/{stage}")
+        names = files.names_in(self.spark, f"{self._checkpoint(name)}/{stage}")
         return max((int(batch) + 1 for batch in names if batch.isdigit()), default=0)
 
 

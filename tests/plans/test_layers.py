@@ -33,6 +33,13 @@ def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     assert bronze.map_table("map_vehicle_types").read().count() == 1
 
 
+def test_each_named_backfill_is_staged_once(spark, tmp_path):
+    bronze = Bronze(spark, f"{tmp_path}/bronze")
+    for name in ("spring", "autumn", "spring"):
+        bronze.stage_history(land(tmp_path / name, {"rides.json": as_json([ride(name)])}), name)
+    assert bag(bronze.staging.read(), "ride_id") == {("spring",): 1, ("autumn",): 1}
+
+
 def test_silver_gains_the_columns_of_later_maps_and_keeps_their_type(spark, tmp_path):
     bronze, silver = Bronze(spark, f"{tmp_path}/bronze"), Silver(spark, f"{tmp_path}/silver")
     for name, extra in {"before": {}, "number": {"tier": 1}, "text": {"tier": "2"}}.items():
