@@ -44,7 +44,7 @@ def _status(options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(options)
     runs = lakehouse.progress().where("entry = 'run'").drop("entry", "batch_id", "state_rows")
     _deliver(runs.orderBy("started_at", ascending=False))
-    _deliver(lakehouse.silver.flows.progress.counters().orderBy("counter"))
+    _deliver(lakehouse.silver.rule_outcomes())
 
 
 def _publish(options: argparse.Namespace) -> None:

@@ -1,8 +1,11 @@
 """Naming the stored tables in Spark's catalog, so that SQL clients can find and read them."""
 
+from hashlib import sha256
+
 from farelake.operators.versions import END_MONTH
 from farelake.plans.lakehouse import Lakehouse
 from farelake.sources.order import INGEST_ORDER
+from farelake.storage import files
 from farelake.storage.tables import ParquetFolder
 
 DESCRIPTIONS = {
@@ -33,12 +36,14 @@ def register_tables(lakehouse: Lakehouse, prefix: str = "") -> None:
 
 def _register(table: ParquetFolder, name: str, layer: str, generation: int) -> None:
     spark, schema = table.spark, table.schema()
-    stored = f"{name}_{table.signature()}"
+    path = files.qualified(spark, table.path)
+    # Another place or more columns make another external table, so none is ever altered.
+    stored = f"{name}_{sha256((path + schema.json()).encode()).hexdigest()[:8]}"
     layout = f"PARTITIONED BY ({', '.join(table.folders)})" if table.folders else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {stored} ({table.stored_schema().toDDL()}) USING parquet "
         f"{layout} LOCATION :path",
-        {"path": table.path},
+        {"path": path},
     )
     if table.folders:
         spark.sql(f"REPAIR TABLE {stored} SYNC PARTITIONS")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.quality.metrics import logged_rule_metrics
 from farelake.quality.rules import RULES, counters, valid
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage.tables import ParquetFolder
@@ -37,12 +38,16 @@ class Silver:
         """Append the staged events that are new since the last run.
 
         Events keep the names of the run that enriched them. The outcomes of all quality rules are
-        counted on the way and can be read from `flows.progress.counters()`.
+        counted on the way.
         """
         checked = maps.with_keys_known(staged).observe("quality", *counters(RULES))
         events = checked.select(staged.columns)
         self.flows.append("silver_obt", self._in_stored_types(enrich(events, maps)), self.rides)
 
+    def rule_outcomes(self) -> DataFrame:
+        """The outcomes of each quality rule over all runs so far."""
+        return logged_rule_metrics(self.flows.progress.counters())
+
     def _in_stored_types(self, enriched: DataFrame) -> DataFrame:
         """A new delivery of the maps may add columns, but cannot change the type of stored ones."""
         stored = self.rides.schema() if self.rides.exists() else []

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import percent
-from farelake.functions.time import seconds_between, utc_date
+from farelake.functions.time import seconds_between
+from farelake.quality.metrics import daily_rule_metrics
 from farelake.quality.rules import (
     DROP_RULES,
     FARE_NOT_NEGATIVE,
     PICKUP_AFTER_BOOKING,
     RIDE_ID_PRESENT,
-    RULES,
     Rule,
     counters,
     is_valid,
@@ -73,26 +72,3 @@ class QualityGate:
         self.table("clean_events").replace(valid(events.observe(counts, *counters(rules))))
         figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items()]
         self.table(counts_table).replace(self.spark.range(1, numPartitions=1).select(figures))
-
-
-def daily_rule_metrics(events: DataFrame, maps: ReferenceData) -> DataFrame:
-    """Passed, failed and unknown events per ingest day and rule, from one pass over the events."""
-    results = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.layer).alias("layer"),
-            F.lit(rule.action).alias("action"),
-            (rule.tally("passed") + rule.tally("failed") + rule.tally("unknown")).alias("checked"),
-            rule.tally("passed").alias("passed"),
-            rule.tally("failed").alias("failed"),
-            rule.tally("unknown").alias("unknown_count"),
-        )
-        for rule in RULES
-    ]
-    return (
-        maps.with_keys_known(events)
-        .groupBy(utc_date("ingest_ts").alias("ingest_date"))
-        .agg(F.array(*results).alias("results"))
-        .select("ingest_date", F.inline("results"))
-        .withColumn("failed_pct", percent("failed", "checked"))
-    )

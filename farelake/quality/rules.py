@@ -23,6 +23,10 @@ class Rule:
     def has(self, outcome: str) -> Column:
         return F.expr(f"({self.condition}) {OUTCOMES[outcome]}")
 
+    def counter(self, outcome: str) -> str:
+        """The name under which flows log the tally."""
+        return f"{self.name}_{outcome}"
+
     def tally(self, outcome: str) -> Column:
         """Aggregate: the rows with this outcome. Warnings see only rows that were not dropped."""
         return F.count_if(self.has(outcome) & (is_valid() if self.action == "warn" else True))
@@ -51,13 +55,13 @@ def valid(events: DataFrame) -> DataFrame:
 
 
 def counters(rules: Iterable[Rule]) -> list[Column]:
-    """Aggregates for `observe`: rows checked, kept and dropped, and `<rule>_<outcome>` per rule."""
+    """Aggregates for `observe`: rows checked, kept and dropped, and each rule's outcomes."""
     return [
         F.count("*").alias("checked"),
         F.count_if(is_valid()).alias("kept"),
         F.count_if(~is_valid()).alias("dropped"),
         *(
-            rule.tally(outcome).alias(f"{rule.name}_{outcome}")
+            rule.tally(outcome).alias(rule.counter(outcome))
             for rule in rules
             for outcome in OUTCOMES
         ),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.time import Period
 from farelake.plans.bronze import delivered_maps
-from farelake.plans.silver import enrich
+from farelake.plans.silver import Silver, enrich
 from farelake.quality import event_audits, feed_audits, integrity
 from farelake.quality.enforcement import QualityGate
 from farelake.quality.rules import valid
@@ -48,6 +48,15 @@ def quality_rule_metrics(
     return QualityGate(spark, workspace(spark, folder)).publish_metrics(data.events(), data.maps())
 
 
+def silver_rule_outcomes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Enrich the event stream, and report each rule's outcomes as counted in flight."""
+    data, silver = Dataset(spark, data_dir), Silver(spark, workspace(spark, folder))
+    silver.update(data.event_stream(spread=True), data.maps())
+    return silver.rule_outcomes()
+
+
 def quality_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in valid events that no map knows."""
     return integrity.orphan_keys(valid_events_of(spark, data_dir), Dataset(spark, data_dir).maps())

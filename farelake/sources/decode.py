@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.json import iso_instant, with_parsed
 from farelake.schema import RIDE_FIELDS, RIDE_TYPES, ddl
 
+_BYTE_ORDER_MARK = "\ufeff"
 _OBJECT = r"^[\s\uFEFF]*\{"
 _BLANK = r"^[\s\uFEFF]*$"
 
@@ -58,7 +59,8 @@ def decode_files(landed: DataFrame, fields: Iterable[str] = RIDE_FIELDS) -> Data
 
 def with_objects(landed: DataFrame, object_type: str) -> DataFrame:
     """Add `objects`: the array a file holds, or its single object; null if it is malformed."""
-    content = F.ltrim("content", F.lit("\ufeff"))
+    marked = F.col("content").startswith(_BYTE_ORDER_MARK)
+    content = F.when(marked, F.substr("content", F.lit(2))).otherwise(F.col("content"))
     single = F.col("content").rlike(_OBJECT)
     array = F.when(single, F.concat(F.lit("["), content, F.lit("]"))).otherwise(content)
     parsed = with_parsed(landed, array, f"array<{object_type}>", "objects")

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it; None if it is on HDFS or an object store."""
     file_system, location = _locate(spark, path)

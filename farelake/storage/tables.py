@@ -5,7 +5,6 @@ a marker file, and takes none twice. Each table has one writer at a time. Any Pa
 read the folders; the bookkeeping lives under names that start with an underscore.
 """
 
-import hashlib
 import json
 from collections.abc import Sequence
 from functools import reduce
@@ -62,10 +61,6 @@ class ParquetFolder:
         """The columns of the files and subfolders, which may be more than readers are shown."""
         return self.schema()
 
-    def signature(self) -> str:
-        """A short name for the table's place and columns."""
-        return hashlib.sha256(f"{self.path}{self.schema().json()}".encode()).hexdigest()[:8]
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are not opened."""
         schema = self.schema()
@@ -154,6 +149,14 @@ class Table(ParquetFolder):
         self.cluster_by = tuple(cluster_by)
         self._staged = f"{path}/_rewrite/rows"
 
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows after a whole number of loads, also while a rewrite is only half published."""
+        rows, pending = super().read(), self._pending()
+        if pending:
+            is_outdated = self.within(pending["partitions"]).eqNullSafe(True)
+            rows = rows.where(~is_outdated).unionByName(self._staged_rows())
+        return rows if partitions is None else rows.where(self.within(partitions))
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the table's only content, optionally as its first load."""
         self._claim_folder()
@@ -191,19 +194,27 @@ class Table(ParquetFolder):
                 raise FileExistsError(f"{self.path} exists, but was not written as a table")
             files.create_text(self.spark, claim)
 
-    def _publish(self) -> None:
+    def _pending(self) -> dict | None:
+        """The load and partitions of a rewrite that is staged in full but not yet published."""
         if not files.exists(self.spark, f"{self._staged}/_intent.json"):
-            return
+            return None
         intent = json.loads(files.read_text(self.spark, f"{self._staged}/_intent.json"))
-        if self._has_taken(intent["load"]):
+        return None if self._has_taken(intent["load"]) else intent
+
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema()).parquet(self._staged)
+
+    def _publish(self) -> None:
+        pending = self._pending()
+        if not pending:
             return
-        rows = self.spark.read.schema(self.schema()).parquet(self._staged)
+        rows = self._staged_rows()
         self._write(rows, "dynamic")
         # Dynamic overwrite passes over a partition that gets no rows, so those are set one by one.
-        for emptied in set(intent["partitions"]).difference(self.partitions_of(rows)):
+        for emptied in set(pending["partitions"]).difference(self.partitions_of(rows)):
             folder = f"{self.path}/{self.partition_by}={emptied or _NULL_PARTITION}"
             _overwrite(rows.drop(self.partition_by).limit(0), folder, [], "static")
-        self._mark_taken(intent["load"])
+        self._mark_taken(pending["load"])
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.cluster_by:

@@ -70,7 +70,7 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
 def test_files_give_a_row_per_object_and_one_null_row_if_malformed(spark):
     files = {
         "array": '[\r\n {"ride_id": "a"},\r\n {"ride_id": "a", "rating": "x"}, {}\r\n]',
-        "object": '﻿ {"ride_id": "b"}\n',
+        "object": '\ufeff {"ride_id": "b"}\n',
         "cut off": '[{"ride_id": "c"}, {"ride_id": "d"}',
         "two objects": '{"ride_id": "e"}, {"ride_id": "f"}',
         "empty": "[ ]",

@@ -40,6 +40,16 @@ def test_a_rewrite_can_empty_a_partition_and_leaves_the_others(spark, tmp_path):
     assert not table.needs("load")
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("write", [1, 2, 3, 4, 5])
+def test_a_reader_sees_a_stopped_rewrite_whole_or_not_at_all(spark, tmp_path, interrupter, write):
+    table = Table(spark, f"{tmp_path}/table", "day")
+    table.replace(frame(spark, COLUMNS, [(1, "moves"), (None, "stays")]))
+    move = partial(table.rewrite, "load", ["1", "2"], frame(spark, COLUMNS, [(2, "moves")]))
+    assert interrupter.stops(move, tmp_path, write)
+    assert bag(table.read()) == Counter([(1 if write <= 2 else 2, "moves"), (None, "stays")])
+
+
 @pytest.mark.parametrize("write", [1, 2, 3])
 def test_a_log_takes_a_load_once_wherever_it_was_stopped(spark, tmp_path, interrupter, write):
     log, rows = LoadLog(spark, f"{tmp_path}/log", "day"), [(1, "a"), (1, "a"), (None, "b")]

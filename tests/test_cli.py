@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from farelake import cli
@@ -25,13 +27,13 @@ def test_run_then_status_publish_and_sql(spark, farelake, tmp_path):
     maps = land(tmp_path / "maps", map_files(MAPS))
     history = land(tmp_path / "history", {"rides.json": as_json([ride("a"), ride("old", -9000)])})
     feed = deliver(tmp_path / "feed", MESSAGE_TYPES, [message(0, ride("b")), message(1, None)])
-    root = f"--root {tmp_path}/lakehouse"
+    root = f"--root {os.path.relpath(tmp_path)}/lakehouse"
 
     sources = f"--maps {maps} --history {history} --messages {feed}"
     inventory = farelake(f"run {root} {sources} --register")
     assert "|rides_staging|bronze|4|" in inventory and "|fact_rides|gold|3|" in inventory
     assert spark.table("gold.fact_rides").count() == 3
-    assert "|silver_obt|dropped|1|" in farelake(f"status {root}")
+    assert "|ride_id_not_null|bronze|drop|4|3|1|0|25.0|" in farelake(f"status {root}")
     assert "|daily_trend|2|2|" in farelake(f"publish {root} {DATES}")
 
     in_period = "booking_date BETWEEN :start_date AND :end_date"
