@@ -28,9 +28,9 @@ def first_match(conditions: dict[str, Column], otherwise: str | None = None) ->
 
 
 def time_of_day() -> Column:
-    hour = F.col("booking_hour")
-    conditions = {label: hour.between(*hours) for label, hours in TIME_OF_DAY.items()}
-    return first_match(conditions, OTHER_HOURS)
+    labels = {h: label for label, (a, b) in TIME_OF_DAY.items() for h in range(a, b + 1)}
+    by_hour = F.lit([labels.get(hour, OTHER_HOURS) for hour in range(24)])
+    return F.coalesce(F.get(by_hour, "booking_hour"), F.lit(OTHER_HOURS))
 
 
 def distance_band() -> Column:

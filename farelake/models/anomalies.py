@@ -1,7 +1,5 @@
 """How unusual a ride's mix of fare, distance, duration, wait and tip is."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +22,12 @@ def anomaly_scores(rides: DataFrame) -> DataFrame:
     fitted twice, the second time without the suspicious rides, so that fraud does not hide itself.
     """
     measured = materialize(rides.where("is_completed").select("ride_id", *MEASURES))
-    first_look = _scored(measured, norm_from=measured)
-    return _scored(measured, norm_from=first_look.where("NOT is_suspicious"))
+    complete = measured.dropna(subset=list(MEASURES))
+    first_look = _scored(complete, *_norm(complete, among="true"))
+    return _scored(measured, *_norm(first_look, among="NOT is_suspicious"))
 
 
-def _scored(rides: DataFrame, norm_from: DataFrame) -> DataFrame:
-    means, covariance = _norm(norm_from)
+def _scored(rides: DataFrame, means: list[float], covariance: np.ndarray) -> DataFrame:
     known = sum(2**i * F.col(name).isNotNull().cast("int") for i, name in enumerate(MEASURES))
     offsets = [F.zeroifnull(signed_log(name) - mean) for name, mean in zip(MEASURES, means)]
     precisions = np.array([_precision(covariance, subset) for subset in range(2**_SIZE)])
@@ -56,22 +54,14 @@ def _scored(rides: DataFrame, norm_from: DataFrame) -> DataFrame:
     )
 
 
-def _norm(rides: DataFrame) -> tuple[list[float], np.ndarray]:
-    """Mean and covariance over the rides that have all measures."""
-    scaled = [signed_log(name) for name in MEASURES]
-    pairs = list(combinations_with_replacement(range(_SIZE), 2))
-    means, products = (
-        rides.dropna(subset=list(MEASURES))
-        .select(
-            F.array(*(F.zeroifnull(F.avg(value)) for value in scaled)),
-            F.array(*(F.zeroifnull(F.covar_pop(scaled[i], scaled[j])) for i, j in pairs)),
-        )
-        .first()
-    )
-    covariance = np.zeros((_SIZE, _SIZE))
-    for (i, j), product in zip(pairs, products):
-        covariance[i, j] = covariance[j, i] = product
-    return means, covariance + _MIN_VARIANCE * np.eye(_SIZE)
+def _norm(rides: DataFrame, among: str) -> tuple[list[float], np.ndarray]:
+    """The means and the covariance of the measures `among` the rides that meet a condition."""
+    scaled = rides.withColumns({name: signed_log(name) for name in MEASURES})
+    terms = [*MEASURES, *(f"{one} * {other}" for one in MEASURES for other in MEASURES)]
+    averages = (f"zeroifnull(avg({term}) FILTER (WHERE {among}))" for term in terms)
+    moments = scaled.selectExpr(*averages).first()
+    means, products = list(moments[:_SIZE]), np.reshape(moments[_SIZE:], (_SIZE, _SIZE))
+    return means, products - np.outer(means, means) + _MIN_VARIANCE * np.eye(_SIZE)
 
 
 def _precision(covariance: np.ndarray, subset: int) -> np.ndarray:

@@ -19,12 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that link only to themselves are left out. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every node joins the neighbour that comes first in a hashed order, and the
     graph of these groups is contracted again. It shrinks by a constant factor per pass whatever its
-    shape, so a chain of any length takes a logarithmic number of ever smaller passes.
+    shape, so a chain of any length takes a logarithmic number of ever smaller passes. Each order
+    serves for two passes, in which a star of any size collapses.
     """
     edges = _without_loops(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")))
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = materialize(_leaders(edges, seed=len(passes) // 2))
         passes.append(leaders)
         renamed = edges
         for end, other_end in (("a", "b"), ("b", "a")):

@@ -35,11 +35,9 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
     starts = starts.withColumn("_cell", cell(start))
     place = [key, "_width", "_cell"]
     hot = HotKeys.sketched(starts, place)
-    pairs = (
-        hot.deal(starts, row_id)
-        .select(*place, SHARD, whole.alias("later"))
-        .join(hot.copy(covered.select(*place, whole.alias("earlier"))), [*place, SHARD])
-    )
+    dealt = hot.deal(starts, row_id).select(*place, SHARD, whole.alias("later"))
+    copied = hot.copy_for_shuffle(covered.select(*place, whole.alias("earlier")))
+    pairs = dealt.join(copied, [*place, SHARD])
     earlier, later = F.col("earlier"), F.col("later")
     in_order = (earlier[start] < later[start]) | (
         (earlier[start] == later[start]) & (earlier[row_id] < later[row_id])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import matching, not_matching
-from farelake.sources.order import INGEST_ORDER
+from farelake.schema import INGEST_ORDER
 from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, Table
 

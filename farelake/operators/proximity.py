@@ -89,8 +89,7 @@ def join_recent_nearby(
     crowded = HotKeys.sketched(placed, _CELL)
     joined = left_join_where(
         crowded.deal(placed, spread_by),
-        # Spark's size estimate does not see the copies, so it must not choose to broadcast them.
-        crowded.copy(reachable).hint("merge"),
+        crowded.copy_for_shuffle(reachable),
         NEIGHBOURHOOD,
         recent & (chord <= 2 * math.sin(angle / 2)) & condition,
     )

@@ -62,6 +62,10 @@ class HotKeys:
         """Put each row into every `SHARD` of its key. Key types must be those of the dealt rows."""
         return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
+    def copy_for_shuffle(self, rows: DataFrame) -> DataFrame:
+        """`copy` for rows that Spark must not broadcast, as its size estimate misses all copies."""
+        return self.copy(rows).hint("merge")
+
     def _count(self) -> Column:
         if not self:
             return F.lit(1)

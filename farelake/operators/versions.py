@@ -15,7 +15,7 @@ from farelake.operators.joins import look_up, not_matching
 from farelake.operators.latest import first_per_key
 from farelake.operators.ordered import Ordering
 from farelake.operators.skew import HotKeys
-from farelake.sources.order import INGEST_ORDER
+from farelake.schema import INGEST_ORDER
 from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, Table
 

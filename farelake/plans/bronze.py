@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from farelake.functions.bands import first_match
 from farelake.functions.json import explode_fields
-from farelake.schema import REFERENCE_MAPS, RIDE_FIELDS, ReferenceMap, ddl
+from farelake.schema import INGEST_ORDER, REFERENCE_MAPS, RIDE_FIELDS, ReferenceMap, ddl
 from farelake.session import side_by_side
 from farelake.sources.decode import decode_files, decode_messages, with_objects
 from farelake.sources.landing import read_landing
-from farelake.sources.order import INGEST_ORDER, in_arrival_order, in_file_order
+from farelake.sources.order import in_arrival_order, in_file_order
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage.scratch import cached
 from farelake.storage.tables import LoadLog, ParquetFolder, Table

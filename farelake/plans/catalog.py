@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from farelake.operators.versions import END_MONTH
 from farelake.plans.lakehouse import Lakehouse
-from farelake.sources.order import INGEST_ORDER
+from farelake.schema import INGEST_ORDER
 from farelake.storage import files
 from farelake.storage.tables import ParquetFolder
 

@@ -9,8 +9,7 @@ from farelake.functions.rides import event_time, is_cancelled, is_completed
 from farelake.functions.time import clock_minutes_between, date_key, utc_date, utc_hour
 from farelake.operators.latest import first_per_key
 from farelake.quality.rules import valid
-from farelake.schema import LOOKUPS, STATUS, Lookup
-from farelake.sources.order import INGEST_ORDER
+from farelake.schema import INGEST_ORDER, LOOKUPS, STATUS, Lookup
 from farelake.sources.reference_data import ReferenceData
 
 # The 47 columns of the fact table.

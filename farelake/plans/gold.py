@@ -20,8 +20,8 @@ from farelake.plans.dimensions import (
 )
 from farelake.plans.fact import FACT_COLUMNS, fact_candidates, fact_inputs
 from farelake.quality.validation import require_one_row_per_key, require_sound_history
+from farelake.schema import INGEST_ORDER
 from farelake.session import side_by_side
-from farelake.sources.order import INGEST_ORDER
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage.tables import LoadLog, Table
 from farelake.streaming.flows import Flows

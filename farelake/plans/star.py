@@ -13,8 +13,7 @@ from farelake.operators.versions import build_versions, current_state
 from farelake.plans.dimensions import Profile, calendar
 from farelake.plans.fact import latest_rides
 from farelake.quality.rules import valid
-from farelake.schema import LOOKUPS, Lookup
-from farelake.sources.order import INGEST_ORDER
+from farelake.schema import INGEST_ORDER, LOOKUPS, Lookup
 from farelake.sources.reference_data import ReferenceData
 
 

@@ -64,6 +64,9 @@ MESSAGE_TYPES = {
 
 FILE_TYPES = {"file_name": "string", "content": "string"}
 
+# The column that says which of two snapshots came in later, whatever their sources.
+INGEST_ORDER = "ingest_order"
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Render column names and types as a Spark schema string."""

@@ -42,16 +42,16 @@ def build_session(
 
 @contextmanager
 def storage_defaults(spark: SparkSession) -> Iterator[None]:
-    """Better defaults for reading and writing tables, for the length of a block.
-
-    Timestamps get Parquet statistics, streaming state stays off the heap, small cached results
-    take few tasks, and listing partitions takes one task per core and not per folder. What the
-    session sets itself is left alone.
-    """
+    """Better defaults while a block reads or writes tables. The session's own settings stand."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
+        # Gives timestamps Parquet statistics.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Keeps streaming state off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # Wide rows can make generated methods longer than the JVM will compile.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Small cached results and listings of many partitions take few tasks.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }

@@ -4,38 +4,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.schema import EVENT_TYPES, FILE_TYPES, MESSAGE_TYPES, ddl
-from farelake.sources.feed import BrokerFeed, Feed, TableFeed, as_broker_records
+from farelake.schema import EVENT_TYPES, FILE_TYPES, ddl
+from farelake.sources.feed import BrokerFeed, Feed, TableFeed
 from farelake.sources.landing import unpack_archive
-from farelake.sources.parquet import spread_if_coarse, stream_parquet
 from farelake.sources.reference_data import ReferenceData
+from farelake.storage.parquet import stream_parquet
 from farelake.storage.scratch import new_folder
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Opens the input tables under their declared schemas, as batches or as streams.
-
-    Jobs that parse or copy every row ask for `spread`, so that one coarse file occupies all cores.
-    """
+    """Opens the input tables under their declared schemas, as batches or as streams."""
 
     spark: SparkSession
     folder: str
 
-    def events(self, spread: bool = False) -> DataFrame:
+    def events(self) -> DataFrame:
         """The staged log of ride snapshots: typed, but not validated or deduplicated."""
-        events = self._read("ride_events", EVENT_TYPES)
-        return self._spread(events, "ride_events") if spread else events
+        return self._read("ride_events", EVENT_TYPES)
 
-    def event_stream(self, spread: bool = False) -> DataFrame:
+    def event_stream(self) -> DataFrame:
         """The log as a stream of ingest_seq and the ride fields."""
         events = stream_parquet(self.spark, self._path("ride_events"), ddl(EVENT_TYPES))
-        return (self._spread(events, "ride_events") if spread else events).drop("ingest_ts")
+        return events.drop("ingest_ts")
 
-    def messages(self, spread: bool = True) -> DataFrame:
+    def messages(self) -> DataFrame:
         """The live feed as broker records."""
-        messages = self._read("ride_messages", MESSAGE_TYPES)
-        return as_broker_records(self._spread(messages, "ride_messages") if spread else messages)
+        return TableFeed(self._path("ride_messages")).read(self.spark)
 
     def feed(self) -> Feed:
         """The broker that the session's settings name, or else the table of messages."""
@@ -67,8 +62,5 @@ class Dataset:
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        return spread_if_coarse(rows, self._path(table), rows.columns[0])
-
     def _read(self, table: str, types: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(types)).parquet(self._path(table))

@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schema import MESSAGE_TYPES, ddl
-from farelake.sources.parquet import spread_if_coarse, stream_parquet
+from farelake.storage.parquet import spread_if_coarse, stream_parquet
 
 SETTING_PREFIX = "spark.farelake.broker."
 USERNAME_VARIABLE = "FARELAKE_BROKER_USERNAME"
@@ -27,8 +27,13 @@ class TableFeed:
 
     path: str
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._records(spark.read.schema(ddl(MESSAGE_TYPES)).parquet(self.path))
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_parquet(spark, self.path, ddl(MESSAGE_TYPES))
+        return self._records(stream_parquet(spark, self.path, ddl(MESSAGE_TYPES)))
+
+    def _records(self, messages: DataFrame) -> DataFrame:
         return as_broker_records(spread_if_coarse(messages, self.path, "msg_offset"))
 
 

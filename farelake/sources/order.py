@@ -7,7 +7,7 @@ come first, then the staged event log, then live messages.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INGEST_ORDER = "ingest_order"
+from farelake.schema import INGEST_ORDER
 
 _ORDER_TYPE = "struct<source int, file string, arrived bigint, shard int, position bigint>"
 

@@ -1,7 +1,7 @@
 """Looking ride ids up in the reference maps.
 
-Maps may repeat ids and hold null ids or names. Every join here is a left join, works on streams,
-and broadcasts the map after checking its size.
+Maps may repeat ids and hold null ids or names. No lookup here loses a ride. All work on streams,
+and broadcast a map only if its size allows.
 """
 
 from collections.abc import Callable, Iterable

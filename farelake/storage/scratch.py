@@ -50,10 +50,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Lost parts are recomputed from their lineage."""
-    with storage_defaults(rows.sparkSession):
-        rows.persist()
     try:
-        rows.count()
+        with storage_defaults(rows.sparkSession):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.session import shuffle_partitions, storage_defaults
-from farelake.sources.parquet import stream_parquet
 from farelake.storage import files
+from farelake.storage.parquet import stream_parquet
 
 Partitions = list[str | None]
 

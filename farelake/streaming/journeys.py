@@ -154,7 +154,7 @@ class PickupMatches(LiveJob):
         hot = HotKeys.sketched(requests, ["ride_id", "span"])
         return left_join_where(
             hot.deal(requests, "request_offset"),
-            hot.copy(pickups),
+            hot.copy_for_shuffle(pickups),
             ["ride_id", "span", SHARD],
             seconds_between("requested_at", "picked_up_at").between(0, wait),
         ).drop("span", SHARD)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake.queries.live import flow_progress_log
-from farelake.sources.parquet import MAX_FILES_SETTING, stream_parquet
+from farelake.storage.parquet import MAX_FILES_SETTING, stream_parquet
 from farelake.streaming.flows import Flows
 from tests.builders import Tables, deliver, message, ride
 from tests.comparison import bag
