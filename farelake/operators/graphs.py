@@ -111,18 +111,29 @@ def _extrapolated(trail: DataFrame) -> tuple[DataFrame, float]:
     (reduced rank extrapolation), which about halves the passes over the edges. If it is no better
     than the last plain step, that is taken instead, so convergence is never slower than without.
     """
-    steps = range(_STEPS_PER_CHECK)
-    moves = [f"(s{n + 1} - s{n})" for n in steps]
-    sums = trail.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in moves for b in moves)).first()
-    products = np.reshape(sums, (len(steps), len(steps)))
-    steadied = products / (np.trace(products) or 1) + 1e-14 * np.eye(len(steps))
-    weights = np.linalg.solve(steadied, np.ones(len(steps)))
-    weights /= weights.sum()
-
-    def blend(terms: list[str]) -> str:
-        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
-
-    options = {f"s{len(steps)}": moves[-1], blend([f"s{n + 1}" for n in steps]): blend(moves)}
-    sizes = [f"(zeroifnull(sum(abs({m}))), zeroifnull(max(abs({m}))))" for m in options.values()]
-    (_, moved), score = min(zip(trail.selectExpr(*sizes).first(), options))
-    return trail.selectExpr("node", f"{score} AS s0"), moved
+    scores = [f"s{n + 1}" for n in range(_STEPS_PER_CHECK)]
+    moves = [f"(s{n + 1} - s{n})" for n in range(_STEPS_PER_CHECK)]
+    weights = _least_squares_weights(trail, moves)
+
+    def size(move: str) -> Column:
+        distance = F.abs(F.expr(move))
+        total, most = F.zeroifnull(F.sum(distance)), F.zeroifnull(F.max(distance))
+        return F.struct(total.alias("total"), most.alias("most"))
+
+    plain, blended = trail.select(size(moves[-1]), size(_blend(weights, moves))).first()
+    if blended.total < plain.total:
+        return trail.selectExpr("node", f"{_blend(weights, scores)} AS s0"), blended.most
+    return trail.selectExpr("node", f"{scores[-1]} AS s0"), plain.most
+
+
+def _least_squares_weights(rows: DataFrame, terms: list[str]) -> list[float]:
+    """The weights, adding up to 1, whose blend of the terms has the least sum of squares."""
+    sums = rows.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in terms for b in terms)).first()
+    products = np.reshape(sums, (len(terms), len(terms)))
+    invertible = products / (np.trace(products) or 1) + 1e-14 * np.eye(len(terms))
+    weights = np.linalg.solve(invertible, np.ones(len(terms)))
+    return (weights / weights.sum()).tolist()
+
+
+def _blend(weights: list[float], terms: list[str]) -> str:
+    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))

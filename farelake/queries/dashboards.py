@@ -9,11 +9,9 @@ from farelake.analytics.dashboard import Slicers
 from farelake.functions.time import Period
 from farelake.plans.dimensions import PROFILES
 from farelake.plans.gold import Gold
-from farelake.quality.rules import valid
-from farelake.queries.inputs import END_DATE, START_DATE, rides_of, star_of, workspace
+from farelake.queries.inputs import END_DATE, START_DATE, enriched, rides_of, star_of, workspace
 from farelake.schema import LOOKUPS, PAYMENT, PICKUP_CITY, REASON, STATUS, VEHICLE_TYPE
 from farelake.sources.dataset import Dataset
-from farelake.sources.order import in_log_order
 
 # The default filters: peak-hour rides on card, wallet or account in three cities.
 WINTER_COMMUTE = Slicers(
@@ -50,9 +48,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Bring the stored star up to date, publish all five datasets from it, and summarise them."""
     data, folder = Dataset(spark, data_dir), workspace(spark, folder)
-    gold, maps = Gold(spark, f"{folder}/gold"), data.maps()
+    gold = Gold(spark, f"{folder}/gold")
     needed = ["fact_rides", "dim_date", *(profile.table for profile in PROFILES)]
-    gold.update(maps.with_names(valid(in_log_order(data.event_stream()))), maps, needed)
+    gold.update(enriched(data, data.event_stream()), data.maps(), needed)
     return dashboard.publish(spark, gold.folder, Period(start_date, end_date), f"{folder}/datasets")
 
 
@@ -65,9 +63,8 @@ def city_weekend_scorecard(
 ) -> DataFrame:
     """Weekends against weekdays per city and month: a dataset in SQL over the stored star."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    maps = data.maps()
-    enriched = maps.with_names(valid(in_log_order(data.event_stream())))
-    gold.update(enriched, maps, ["fact_rides", "dim_date", "dim_city"])
+    needed = ["fact_rides", "dim_date", "dim_city"]
+    gold.update(enriched(data, data.event_stream()), data.maps(), needed)
     return gold.sql(CITY_WEEKEND_SCORECARD, start_date=start_date, end_date=end_date)
 
 

@@ -1,13 +1,15 @@
 """What the ready-made queries start from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.star import DerivedStar
 from farelake.quality.rules import valid
-from farelake.schema import Lookup
+from farelake.schema import LOOKUPS, Lookup
 from farelake.sources.dataset import Dataset
+from farelake.sources.order import in_log_order
 from farelake.storage.scratch import new_folder
 
 # The reporting period of queries that are not given one.
@@ -29,5 +31,10 @@ def valid_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid(Dataset(spark, data_dir).events())
 
 
+def enriched(data: Dataset, events: DataFrame, lookups: Sequence[Lookup] = LOOKUPS) -> DataFrame:
+    """The event log, as a batch or a stream, in the form that the gold tables are fed with."""
+    return data.maps().with_names(valid(in_log_order(events)), lookups)
+
+
 def workspace(spark: SparkSession, folder: str | None) -> str:
     return folder or new_folder(spark, "tables")

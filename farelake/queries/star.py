@@ -11,7 +11,7 @@ from farelake.plans.gold import Gold
 from farelake.quality.integrity import calendar_usage
 from farelake.quality.rules import VALIDITY_FIELDS, valid
 from farelake.quality.validation import require_sound_history
-from farelake.queries.inputs import END_DATE, START_DATE, rides_of, star_of, workspace
+from farelake.queries.inputs import END_DATE, START_DATE, enriched, rides_of, star_of, workspace
 from farelake.sources.dataset import Dataset
 from farelake.sources.decode import decode_files, decode_messages
 from farelake.sources.order import in_arrival_order, in_file_order, in_log_order
@@ -21,7 +21,7 @@ from farelake.streaming.ride_state import ChangeFeedRevenue
 def fact_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the event stream into the stored fact: one row per ride in its latest state."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    gold.update_fact(data.maps().with_names(valid(in_log_order(data.event_stream()))))
+    gold.update_fact(enriched(data, data.event_stream()))
     return gold.rides()
 
 
@@ -30,14 +30,14 @@ def fact_clustered_layout(
 ) -> DataFrame:
     """Write the fact anew, clustered by booking date and city, and summarise each cluster."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    gold.rebuild_fact(_enriched_events(data))
+    gold.rebuild_fact(enriched(data, data.events()))
     return operations.city_day_summary(gold.rides())
 
 
 def fact_rides_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the live messages into the stored fact of the event log. A redelivery does nothing."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    gold.merge_rides("events", _enriched_events(data))
+    gold.merge_rides("events", enriched(data, data.events()))
     delivery = _enriched_messages(data)
     for load in ("messages", "messages-redelivered"):
         gold.merge_rides(load, delivery)
@@ -47,7 +47,7 @@ def fact_rides_merge(spark: SparkSession, data_dir: str, folder: str | None = No
 def fact_change_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The inserts and updates that the live messages make to the stored fact of the event log."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder), change_feed=True)
-    Gold(spark, gold.folder).merge_rides("events", _enriched_events(data))
+    Gold(spark, gold.folder).merge_rides("events", enriched(data, data.events()))
     gold.merge_rides("messages", _enriched_messages(data))
     return gold.changes("messages")
 
@@ -56,8 +56,9 @@ def change_feed_revenue(spark: SparkSession, data_dir: str, folder: str | None =
     """Keep daily revenue per city from the fact's change feed, as events and messages load."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder), change_feed=True)
     consumer = ChangeFeedRevenue(spark, f"{gold.folder}/revenue")
-    for load, enriched in {"events": _enriched_events, "messages": _enriched_messages}.items():
-        gold.merge_rides(load, enriched(data))
+    loads = {"events": enriched(data, data.events()), "messages": _enriched_messages(data)}
+    for load, snapshots in loads.items():
+        gold.merge_rides(load, snapshots)
         consumer.update(gold.fact_changes.stream())
     return consumer.read()
 
@@ -141,10 +142,6 @@ def fleet_month_end_snapshot(
     return history.fleet_month_end_snapshot(vehicles, Period(start_date, end_date))
 
 
-def _enriched_events(data: Dataset) -> DataFrame:
-    return data.maps().with_names(valid(in_log_order(data.events())))
-
-
 def _enriched_messages(data: Dataset) -> DataFrame:
     return data.maps().with_names(valid(in_arrival_order(decode_messages(data.messages()))))
 
@@ -153,8 +150,7 @@ def _profile_history(
     spark: SparkSession, data_dir: str, folder: str | None, profile: Profile
 ) -> DataFrame:
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    events = valid(in_log_order(data.event_stream()))
-    gold.update_history(profile, data.maps().with_names(events, profile.lookups))
+    gold.update_history(profile, enriched(data, data.event_stream(), profile.lookups))
     return gold.versions(profile)
 
 
