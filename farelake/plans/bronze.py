@@ -49,8 +49,8 @@ class Bronze:
         return LoadLog(self.spark, f"{self.folder}/rides_staging")
 
     def map_table(self, name: str) -> Table:
-        if "/" in name:
-            raise ValueError(f"{name!r} cannot be the name of a table")
+        if "/" in name or f"{name}_bronze" in (self.bulk_rides.name, self.live_rides.name):
+            raise ValueError(f"{name!r} cannot be the name of a reference map")
         return Table(self.spark, f"{self.folder}/{name}_bronze")
 
     def maps(self) -> ReferenceData:

@@ -8,6 +8,7 @@ read the folders; the bookkeeping lives under names that start with an underscor
 import json
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,7 +213,7 @@ class Table(ParquetFolder):
         self._write(rows, "dynamic")
         # Dynamic overwrite passes over a partition that gets no rows, so those are set one by one.
         for emptied in set(pending["partitions"]).difference(self.partitions_of(rows)):
-            folder = f"{self.path}/{self.partition_by}={emptied or _NULL_PARTITION}"
+            folder = f"{self.path}/{self.partition_by}={quote(emptied or _NULL_PARTITION, '')}"
             _overwrite(rows.drop(self.partition_by).limit(0), folder, [], "static")
         self._mark_taken(pending["load"])
 

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from farelake.analytics.dashboard import Slicers, ride_funnel
 from farelake.functions.time import Period
@@ -33,6 +34,16 @@ def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     assert bronze.map_table("map_vehicle_types").read().count() == 1
 
 
+def test_patterns_tell_maps_and_history_in_one_folder_apart(spark, tmp_path):
+    landing = land(tmp_path / "in", map_files(MAPS) | {"bulk_rides.json": as_json([ride("r")])})
+    bronze = Bronze(spark, f"{tmp_path}/bronze")
+    bronze.load_history(f"{landing}/bulk_*.json")
+    assert bronze.load_maps(f"{landing}/map_*.json").keys() == MAPS.keys()
+    with pytest.raises(ValueError, match="bulk_rides"):
+        bronze.load_maps(landing)
+    assert bag(bronze.bulk_rides.read(), "ride_id", "file_name") == {("r", "bulk_rides.json"): 1}
+
+
 def test_each_named_backfill_is_staged_once(spark, tmp_path):
     bronze = Bronze(spark, f"{tmp_path}/bronze")
     for name in ("spring", "autumn", "spring"):
