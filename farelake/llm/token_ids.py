@@ -1,75 +1,111 @@
 """Token ids of many texts, asking the tokenizer about each distinct word only once."""
 
+import re
+import string
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from farelake.llm.batches import offsets_of
+from farelake.llm.batches import offsets_of, slices
 
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 160
+_REMEMBERED_BYTES = 24 << 20
+# The tokenizer needs about a hundred times the memory of the text that it is given.
+_BYTES_PER_CALL = 32 << 10
 # The first bytes, in UTF-8, of all white space characters.
-_WHITE_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_WHITE_SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_WORD_ENDS = b".,;:!?\n"
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary spells each unprintable byte as one of the characters from U+0100 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE)}
 
 
 class TokenIds:
     """Gives exactly the ids of a `tokenizers` file, without added special tokens.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a word, so texts are
-    cut there and words are remembered. Any other kind of tokenizer is given whole texts.
+    No token of a byte-level tokenizer reaches across the space before a word, or from a letter
+    into punctuation. Texts are cut there and the parts are remembered. Any other kind of tokenizer
+    is given whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._by_words = _splits_at_words(self._tokenizer)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._forget()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        joined = b"".join(texts)
-        data = np.frombuffer(joined, np.uint8)
-        text_starts = offsets_of([len(text) for text in texts])
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[text_starts] = True
+        joined, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[text_starts] = True
+        if self._by_words:
+            is_cut[_word_bounds(np.frombuffer(joined, np.uint8))] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        encoded = self._ids_of(words.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(encoded), self.id_type)
-        lengths = np.fromiter(map(len, encoded), np.int64) // self.id_type.itemsize
-        per_word = pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(words.indices)
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         bounds = per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         return np.split(per_word.values.to_numpy(), bounds[1:])[:-1]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        encodings = self._tokenizer.encode_batch_fast(
-            [word.decode(errors="replace") for word in new], add_special_tokens=False
-        )
-        for word, encoding in zip(new, encodings):
-            self._known[word] = np.array(encoding.ids, self.id_type).tobytes()
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 2 * sum(map(len, new))
-        return [self._known[word] for word in words]
-
-
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """Per byte, whether a text may be cut before a space that this byte follows."""
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        learnt = (self._tokenized(new[run].to_pylist()) for run in slices(new, _BYTES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *learnt])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _tokenized(self, words: list[bytes]) -> pa.Array:
+        merge = self._tokenizer.model.tokenize
+
+        def ids_of(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            # A plain word needs no splitting, which is most of the tokenizer's work.
+            if self._by_words and _LATIN_WORD.fullmatch(text):
+                spelt = word.decode("latin-1").translate(_BYTE_SPELLING)
+                return [token.id for token in merge(spelt)]
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        lists = [ids_of(word) for word in words]
+        ids = np.fromiter(chain.from_iterable(lists), self.id_type)
+        return pa.LargeListArray.from_arrays(offsets_of([len(own) for own in lists]), ids)
+
+
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether it is byte-level, with special tokens in angle brackets that no cut can touch."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_at_words = (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip for token in added)
     )
-    allowed = np.full(256, splits_at_words)
-    allowed[[*_WHITE_SPACE_STARTS, *(token.content.encode()[0] for token in added)]] = False
-    return allowed
+
+
+def _word_bounds(data: np.ndarray) -> np.ndarray:
+    """Where words start, with their space or after a lone line break, and where they end."""
+
+    def among(values: np.ndarray, members: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(members)).take(values)
+
+    places = np.flatnonzero(data[1:-1] <= max(_WORD_ENDS)) + 1
+    before, mark, after = (data[places + step] for step in (-1, 0, 1))
+    letters = string.ascii_letters.encode()
+    spaces = (mark == ord(" ")) & ~among(after, _WHITE_SPACE_STARTS + b"<")
+    ends = among(before, letters) & among(mark, _WORD_ENDS)
+    breaks = among(before, letters + b".!?") & (mark == ord("\n")) & among(after, letters)
+    return np.concatenate([places[spaces | ends], places[breaks] + 1])
