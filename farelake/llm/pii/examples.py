@@ -1,7 +1,7 @@
 """Labelled texts for the default tagger. All of them are invented at random; none is about anyone.
 
 They pair personal data in many spellings, most of which the fixed patterns miss, with things that
-look similar but are harmless: dates, prices, versions, addresses of web pages.
+look similar but are harmless: dates, prices, versions, web addresses and program code.
 """
 
 import string
@@ -30,9 +30,12 @@ _HARMLESS_FORMS = (
     "#", "##", "N", "####", "#####", "######", "19##", "20##", "#.#", "#.#", "#.##", "v#.#.#",
     "#.##.#", "20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "0#:##:##", "19##-20##", "$N.##",
     "€N", "##%", "N,###", "N,###,###", "(N)", "(20##)", "[##]", "N-N", "##th", "Nkg", "^#", "^^-^^",
-    "^^^", "W#", "@W", "W.T", "www.W.T", "https://W.T/W/N", "W-W", "W_W", "W.W", "W/W", "W's", "+##",
-    "-#", "# + #", "N N N", "=", "|", "-", "&", "@", "at", "dot", "W:", "W =", "—", "…", "🙂",
+    "^^^", "W#", "@W", "W.T", "www.W.T", "https://W.T/W/N", "W-W", "W_W", "W.W", "W/W", "W's",
+    "+##", "-#", "# + #", "N N N", "=", "|", "-", "&", "@", "at", "dot", "W:", "W =",
+    "—", "…", "🙂",
 )
+# What joins the words of file names and program code.
+_JOINTS = (*"....__-/(,=+:[", ").", "(W)", "[W]")
 _DOMAIN_ENDS = ("com", "org", "net", "de", "fr", "es", "io", "edu", "co.uk", "info")
 _LETTERS = "eeeeeaaaooiinnnttthhrrssdlucéèñü" + string.ascii_lowercase
 _WORD_LENGTHS = (1, 2, 2, 2, 3, 3, 3, 4, 4, 5, 5, 6, 6, 7, 8, 9, 10, 12, 15, 22)
@@ -70,7 +73,14 @@ def _token(random: Random) -> tuple[str | None, str]:
     if roll < 0.09:
         kind = random.choice(list(_FORMS))
         return kind, _filled(random.choice(_FORMS[kind]), random)
-    token = _filled(random.choice(_HARMLESS_FORMS) if roll < 0.3 else "W", random)
+    if roll < 0.1:
+        return None, random.choice(_LETTERS + "-=*._") * random.randint(4, 60)
+    if roll < 0.15:
+        parts = (
+            random.choice(_JOINTS) + random.choice("WWWN") for _ in range(random.randint(1, 4))
+        )
+        return None, _filled("W" + "".join(parts), random)
+    token = _filled(random.choice(_HARMLESS_FORMS) if roll < 0.35 else "W", random)
     return None, token.capitalize() if random.random() < 0.15 else token
 
 

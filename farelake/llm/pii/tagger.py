@@ -139,7 +139,7 @@ def _alphabet() -> np.ndarray:
 
 
 def _start_alike(embedding: np.ndarray, alphabet: np.ndarray) -> None:
-    """Put all digits close together, and all letters, so that shapes are learnt before spellings."""
+    """Put all digits close together, and all letters, so that shapes are learnt first."""
     latin = [chr(point) for point in range(256)]
     for is_member in (str.isdecimal, str.isalpha):
         members = np.unique(alphabet[[ord(letter) for letter in latin if is_member(letter)]])
