@@ -35,7 +35,7 @@ _CLOSES = {
 }
 _SCOPES = _names("dl menu ol table ul")
 
-# The cues that an element gives to all text inside it: by its tag, or a word of its class, id or role.
+# The cues that an element gives the text inside it: by its tag, or a word of its class, id or role.
 _CUE_TAGS = {
     "article": _names("article"),
     "main": _names("main"),

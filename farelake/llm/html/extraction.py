@@ -19,7 +19,7 @@ from farelake.llm.fitting import bounded_sample, logistic_weights
 from farelake.llm.html.blocks import Block, blocks_of
 from farelake.llm.html.min_cut import source_side
 
-# Log-odds of content per unit of each feature, set from what the markup means. `fitted` adapts them.
+# Log-odds of content per unit of each feature, as the markup suggests. Training starts from these.
 PRIOR_WEIGHTS = {
     "bias": -3.0,
     "log_words": 0.9,

@@ -40,7 +40,7 @@ def ngrams(words: Column, is_wanted: Callable[[Column], Column] = F.isnotnull) -
 
 @dataclass(frozen=True)
 class LicenceClassifier:
-    """Per n-gram, most frequent first, its calibrated weight for each family. `UNKNOWN` is first."""
+    """Per n-gram, most frequent first, its calibrated weight per family, `UNKNOWN` first."""
 
     families: Sequence[str]
     biases: Sequence[float]

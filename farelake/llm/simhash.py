@@ -40,7 +40,9 @@ def simhash_classes(
     printed = fingerprint(whole_text(text_column), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(*identity(id_column, text_column), printed))
     distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+        prints.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first"), F.count("*").alias("rows")
+        )
     )
     components = hamming_components(distinct, max_distance, bucket_rows)
     # Most documents are alone in their class, and are left out of the joins below.
