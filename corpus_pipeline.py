@@ -21,7 +21,7 @@ from farelake.storage.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all those of a source that mostly fails the rules."""
+    """Drop short and repetitive documents, and all of a source that mostly fails the rules."""
     return without(docs, judge_by_host(docs).where(~F.col("kept")))
 
 
