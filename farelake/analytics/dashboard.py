@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.measures import booked_in, is_tipped, outcome_counts, revenue, ride_count
 from farelake.functions import bands
-from farelake.functions.numbers import rounded, rounded_mean, rounded_ratio
+from farelake.functions.numbers import exact_sum, rounded_mean, rounded_ratio
 from farelake.functions.rides import if_completed
 from farelake.functions.time import Period
 from farelake.operators.joins import look_up
@@ -19,6 +19,7 @@ from farelake.plans.dimensions import DRIVER, PASSENGER, VEHICLE
 from farelake.plans.gold import Gold
 from farelake.plans.star import Star
 from farelake.session import side_by_side
+from farelake.storage.scratch import materialize
 from farelake.storage.tables import Table
 
 # The hotspot grid, and the rides that a cell needs to be shown.
@@ -27,6 +28,10 @@ GRID_ROWS = 10
 MIN_RIDES_PER_CELL = 5
 
 PICKUP_POSITION = ["pickup_latitude", "pickup_longitude"]
+HOTSPOT_INPUTS = [
+    *PICKUP_POSITION,
+    *("booking_date", "is_completed", "total_fare", "surge_multiplier", "wait_minutes"),
+]
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ def driver_revenue_rank(rides: DataFrame, period: Period) -> DataFrame:
     order = [F.desc_nulls_last("revenue"), F.asc_nulls_first("driver_id")]
     return with_running_totals(totals, order, {"driver_revenue_rank": F.lit(1)}).select(
         "driver_id",
-        F.col("revenue").cast("double").alias("driver_total_revenue"),
+        F.col("revenue").alias("driver_total_revenue"),
         "driver_revenue_rank",
     )
 
@@ -61,12 +66,12 @@ def rides_detail(star: Star, period: Period, slicers: Slicers = Slicers()) -> Da
 
     Slicers are applied before the joins. The driver rank covers the whole period regardless.
     """
-    rides = star.rides()
+    rides = star.rides_to_reuse(period)
     drivers = star.current(DRIVER).withColumnRenamed("driver_rating", "driver_rating_current")
     ranks = driver_revenue_rank(rides, period)
+    about_drivers = ["driver_name", "driver_rating_current", *ranks.columns[1:]]
     joins = [
-        ("driver_id", drivers, ["driver_name", "driver_rating_current"]),
-        ("driver_id", ranks, ["driver_total_revenue", "driver_revenue_rank"]),
+        ("driver_id", materialize(ranks.join(drivers, "driver_id", "left")), about_drivers),
         ("passenger_id", star.current(PASSENGER), ["passenger_name"]),
         ("vehicle_id", star.current(VEHICLE.tracked_only()), ["vehicle_model", "vehicle_color"]),
     ]
@@ -76,7 +81,7 @@ def rides_detail(star: Star, period: Period, slicers: Slicers = Slicers()) -> Da
         detail = look_up(detail, looked_up, [key], "ride_id", find_hot=star.hot_keys)
 
     day_columns = ["day_name", "day_of_week", "is_weekend", "year_month", "week_start_date"]
-    days = star.calendar().select(F.col("calendar_date").alias("booking_date"), *day_columns)
+    days = star.calendar(period).select(F.col("calendar_date").alias("booking_date"), *day_columns)
     return detail.join(broadcast_if_small(days), "booking_date", "left").select(
         *("ride_id", "driver_id", "passenger_id", "vehicle_id"),
         *(name for _, _, columns in joins for name in columns),
@@ -152,7 +157,7 @@ def daily_trend(rides: DataFrame, calendar: DataFrame, period: Period) -> DataFr
         "cancellation_rate_pct": rounded_ratio(100 * F.col("cancelled_rides"), "rides", 2),
         "revenue_7d_avg": weekly_mean("revenue", 2),
         "rides_7d_avg": weekly_mean("rides", 1),
-        "revenue": rounded("revenue", 2),
+        "revenue": F.round("revenue", 2),
     }
     totals = ["rides", "completed_rides", "cancelled_rides", "revenue"]
     return dense.fillna(0, totals).withColumns(finished).orderBy("booking_date")
@@ -201,7 +206,10 @@ def grid_cell() -> dict[str, Column]:
 
 
 def pickup_hotspots(rides: DataFrame, period: Period) -> DataFrame:
-    """The busy cells of a grid that spans all pickups of the period, busiest first."""
+    """The busy cells of a grid that spans all pickups of the period, busiest first.
+
+    The rides are read twice, so they should be stored ones.
+    """
     located = booked_in(rides, period).dropna(subset=PICKUP_POSITION)
     cell = grid_cell()
     return (
@@ -210,7 +218,7 @@ def pickup_hotspots(rides: DataFrame, period: Period) -> DataFrame:
         .groupBy(*cell)
         .agg(
             ride_count(),
-            rounded(revenue(), 2).alias("revenue"),
+            F.round(revenue(), 2).alias("revenue"),
             rounded_mean("surge_multiplier", 2).alias("avg_surge"),
             rounded_mean("wait_minutes", 1).alias("avg_wait_minutes"),
         )
@@ -229,15 +237,15 @@ def rider_cohorts(rides: DataFrame, period: Period) -> DataFrame:
         F.count("*").alias("passengers"),
         F.sum("rides").alias("rides"),
         F.min("rides").alias("fewest_rides"),
-        F.sum("spent").alias("spent"),
+        exact_sum("spent").alias("spent"),
         F.count("spent").alias("spenders"),
     )
-    spent_by_all = F.sum("spent").over(Window.partitionBy())
+    spent_by_all = exact_sum("spent", Window.partitionBy())
     return (
         cohorts.withColumns(
             {
-                "revenue": rounded("spent", 2),
-                "revenue_share_pct": rounded_ratio(100 * F.col("spent"), spent_by_all, 2),
+                "revenue": F.round("spent", 2),
+                "revenue_share_pct": rounded_ratio("spent", spent_by_all, 2, times=100),
                 "avg_revenue_per_passenger": rounded_ratio("spent", "spenders", 2),
             }
         )
@@ -258,7 +266,7 @@ def publish(spark: SparkSession, gold_folder: str, period: Period, folder: str)
     booked = F.max(F.when(F.col("stage_order") == 1, F.col("rides")))
     datasets = {
         "rides_detail": (partial(rides_detail, gold), F.count("*")),
-        "daily_trend": (partial(daily_trend, rides, gold.calendar()), summed),
+        "daily_trend": (partial(daily_trend, rides, gold.calendar(period)), summed),
         "ride_funnel": (partial(ride_funnel, rides), booked),
         "pickup_hotspots": (partial(pickup_hotspots, rides), summed),
         "rider_cohorts": (partial(rider_cohorts, rides), summed),

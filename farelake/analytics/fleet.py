@@ -24,7 +24,7 @@ def driver_shifts(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int =
     Time covered by several trips counts once.
     """
     pause = break_minutes * MINUTE
-    ordering = Ordering.by_time(busy_drivers.without_null(), PICKUP, DROPOFF)
+    ordering = Ordering.of(_trips(rides), busy_drivers.without_null(), PICKUP, DROPOFF, "ride_id")
     trips = with_preceding(_trips(rides), ordering, "busy_until", Fold.maximum(F.col(DROPOFF)))
     continues = seconds_between("busy_until", PICKUP) <= pause
     newly_covered = F.greatest(micros_between(F.greatest(PICKUP, "busy_until"), DROPOFF), F.lit(0))
@@ -44,7 +44,7 @@ def driver_shifts(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int =
         .agg(
             F.max("ended").alias("shift_end"),
             F.sum("trips").alias("trips"),
-            F.zeroifnull(F.sum("fares")).cast("double").alias("fares"),
+            F.zeroifnull(exact_sum("fares")).alias("fares"),
             (F.sum("busy") / (MINUTE * MICROS)).alias("busy_minutes"),
             (F.sum("busy") / micros_between("shift_start", F.max("ended"))).alias("utilization"),
         )
@@ -57,7 +57,7 @@ def empty_legs(rides: DataFrame, busy_drivers: HotKeys, break_minutes: int = 120
     Breaks and overlapping trips are no legs. A leg `is_unreachable` if no car is that fast, which
     points to a shared account or a faked position.
     """
-    ordering = Ordering.by_time(busy_drivers.without_null(), PICKUP, "ride_id")
+    ordering = Ordering.of(_trips(rides), busy_drivers.without_null(), PICKUP, "ride_id")
     ending = F.struct("ride_id", DROPOFF, "dropoff_latitude", "dropoff_longitude")
     legs = with_previous(_trips(rides), ordering, {"last": ending})
     minutes = seconds_between(f"last.{DROPOFF}", PICKUP) / MINUTE

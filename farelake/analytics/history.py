@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.bands import or_unknown
+from farelake.functions.bands import first_match, or_unknown
 from farelake.functions.time import Period, utc_month
 from farelake.operators.ordered import as_of_join
 from farelake.operators.versions import END, START, transitions
@@ -85,3 +85,14 @@ def fleet_month_end_snapshot(vehicle_versions: DataFrame, period: Period) -> Dat
         F.count_if(is_new).alias("new_vehicles"),
         F.count_if(has_changed & ~is_new).alias("changed_vehicles"),
     )
+
+
+def with_opening_reason(versions: DataFrame, profile: Profile) -> DataFrame:
+    """Add `opened_by`: first, rename if only names from the maps changed, or else attributes."""
+    own_state = F.struct(*profile.tracked_only().attributes)
+    ended = versions.where(F.col(END).isNotNull())
+    before = ended.select(profile.key, F.col(END).alias(START), own_state.alias("before"))
+    reasons = {"first": F.col("before").isNull(), "rename": F.col("before") == own_state}
+    return versions.join(before, [profile.key, START], "left").select(
+        *versions.columns, first_match(reasons, otherwise="attributes").alias("opened_by")
+    )

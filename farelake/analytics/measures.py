@@ -26,7 +26,7 @@ def outcome_counts() -> list[Column]:
 
 
 def revenue() -> Column:
-    """The fares of completed rides as an exact decimal; null if there is none."""
+    """The fares of completed rides summed exactly; null if there is none."""
     return exact_sum(if_completed("total_fare"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.measures import booked_in, is_tipped, outcome_counts, revenue, ride_count
 from farelake.functions.bands import distance_band, or_unknown, surge_band, time_of_day
-from farelake.functions.numbers import as_doubles, each, exact_sum, percent, ratio
+from farelake.functions.numbers import each, exact_sum, percent, ratio
 from farelake.functions.rides import if_completed
 from farelake.functions.time import Period
 from farelake.operators.percentiles import exact_percentiles
@@ -21,8 +21,8 @@ def overview_kpis(rides: DataFrame, period: Period) -> DataFrame:
         *outcome_counts(),
         F.count_distinct("passenger_id").alias("passengers"),
         F.count_distinct("driver_id").alias("drivers"),
-        revenue().cast("double").alias("revenue"),
-        exact_sum(if_completed("tip_amount")).cast("double").alias("tips"),
+        revenue().alias("revenue"),
+        exact_sum(if_completed("tip_amount")).alias("tips"),
         F.sum(if_completed("distance_miles")).alias("miles"),
         F.avg(if_completed("total_fare")).alias("avg_fare"),
         F.avg("surge_multiplier").alias("avg_surge"),
@@ -36,7 +36,7 @@ def city_day_summary(rides: DataFrame) -> DataFrame:
     """Rides, revenue and the span of booking times per booking date and pickup city."""
     return rides.groupBy("booking_date", "pickup_city_id").agg(
         ride_count(),
-        revenue().cast("double").alias("revenue"),
+        revenue().alias("revenue"),
         F.min("booking_timestamp").alias("first_booking"),
         F.max("booking_timestamp").alias("last_booking"),
     )
@@ -64,7 +64,7 @@ def slicer_cube(rides: DataFrame) -> DataFrame:
         for bit, name in enumerate(slicers)
     }
     counts = each(F.sum, "rides", "completed_rides", "cancelled_rides")
-    takings = F.sum("revenue").alias("revenue")
+    takings = exact_sum("revenue").alias("revenue")
     return (
         finest.repartition("passenger_id")
         .withColumn("subset", F.explode(F.lit(list(range(2 ** len(slicers))))))
@@ -73,7 +73,6 @@ def slicer_cube(rides: DataFrame) -> DataFrame:
         .agg(*counts, takings)
         .groupBy(*slicers)
         .agg(*counts, F.count("passenger_id").alias("passengers"), takings)
-        .withColumns(as_doubles("revenue"))
     )
 
 
@@ -86,7 +85,7 @@ def ride_band_mix(rides: DataFrame) -> DataFrame:
     ).agg(
         ride_count(),
         F.count_if("is_cancelled").alias("cancelled_rides"),
-        revenue().cast("double").alias("revenue"),
+        revenue().alias("revenue"),
         F.avg("wait_minutes").alias("avg_wait_minutes"),
     )
 
@@ -126,7 +125,7 @@ def cancellation_reason_breakdown(rides: DataFrame) -> DataFrame:
         F.count_if(cancelled).alias("cancelled_rides"),
         F.count_if(cancelled & F.col("driver_id").isNotNull()).alias("after_assignment"),
         F.count_if(cancelled & F.col("pickup_timestamp").isNotNull()).alias("after_pickup"),
-        fees.cast("double").alias("fees"),
+        fees.alias("fees"),
     )
 
     def share_of_city(whole: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.measures import booked_in, is_tipped, revenue, ride_count
 from farelake.functions.bands import or_unknown
-from farelake.functions.numbers import as_doubles, exact_sum, percent, ratio
+from farelake.functions.numbers import exact_difference, exact_sum, percent, ratio
 from farelake.functions.time import Period
 
 
@@ -27,8 +27,9 @@ def payment_tip_summary(rides: DataFrame) -> DataFrame:
     return methods.select(
         "payment_method",
         "completed_rides",
-        *as_doubles("revenue", "tips").values(),
-        percent("revenue", F.sum("revenue").over(Window.partitionBy())).alias("revenue_share_pct"),
+        "revenue",
+        "tips",
+        percent("revenue", exact_sum("revenue", Window.partitionBy())).alias("revenue_share_pct"),
         "tipped_pct",
         "avg_tip",
     )
@@ -45,7 +46,7 @@ def vehicle_economics(rides: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("completed_rides"),
             F.count_distinct("vehicle_id").alias("vehicles"),
-            revenue().cast("double").alias("revenue"),
+            revenue().alias("revenue"),
             per_mile.alias("revenue_per_mile"),
             F.avg("rating").alias("avg_rating"),
         )
@@ -62,7 +63,7 @@ def top_drivers_per_city(rides: DataFrame, drivers: DataFrame, top: int = 10) ->
     )
     # The city total is a separate aggregate: in the same window it would stop Spark from cutting
     # each task's rows to the top few before the shuffle.
-    cities = earnings.groupBy("pickup_city_id").agg(F.sum("revenue").alias("city_revenue"))
+    cities = earnings.groupBy("pickup_city_id").agg(exact_sum("revenue").alias("city_revenue"))
     ranking = Window.partitionBy("pickup_city_id").orderBy(F.desc("revenue"), "driver_id")
     return (
         earnings.withColumn("city_rank", F.row_number().over(ranking))
@@ -76,7 +77,7 @@ def top_drivers_per_city(rides: DataFrame, drivers: DataFrame, top: int = 10) ->
             "driver_name",
             F.col("driver_rating").alias("driver_rating_current"),
             "completed_rides",
-            F.col("revenue").cast("double"),
+            "revenue",
             percent("revenue", "city_revenue").alias("city_share_pct"),
         )
     )
@@ -94,7 +95,7 @@ def city_flow_matrix(rides: DataFrame) -> DataFrame:
         )
         .agg(
             ride_count(),
-            revenue().cast("double").alias("revenue"),
+            revenue().alias("revenue"),
             F.avg(F.when(miles > 0, miles)).alias("avg_miles"),
         )
     )
@@ -120,9 +121,8 @@ def restatement(reported: DataFrame, rides: DataFrame, closed_on: date) -> DataF
         .join(daily(rides, ""), "booking_date", "full")
         .fillna(0)
         .select("booking_date", "reported_rides", "rides", "reported_revenue", "revenue")
-        .withColumn("revenue_change", F.col("revenue") - F.col("reported_revenue"))
+        .withColumn("revenue_change", exact_difference("revenue", "reported_revenue"))
         .where("rides != reported_rides OR revenue_change != 0")
-        .withColumns(as_doubles("reported_revenue", "revenue", "revenue_change"))
     )
 
 
@@ -152,7 +152,7 @@ def weekly_city_growth(rides: DataFrame, period: Period) -> DataFrame:
     return weeks.withColumns(
         {
             "previous_revenue": previous,
-            "growth_pct": percent(F.col("revenue") - previous, previous),
-            "cumulative_revenue": F.sum("revenue").over(in_order),
+            "growth_pct": percent(exact_difference("revenue", previous), previous),
+            "cumulative_revenue": exact_sum("revenue", in_order),
         }
-    ).withColumns(as_doubles("revenue", "previous_revenue", "cumulative_revenue"))
+    )

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.measures import booked_in, revenue, ride_count
-from farelake.functions.numbers import percent, ratio
-from farelake.functions.time import MINUTE, Period, seconds_between, shifted, slot
+from farelake.functions.numbers import exact_sum, percent, ratio
+from farelake.functions.time import MINUTE, Period, seconds_between
 from farelake.operators.graphs import connected_components
 from farelake.operators.joins import look_up
+from farelake.operators.ordered import Fold, Ordering, with_preceding
 from farelake.operators.ranking import with_running_totals
+from farelake.operators.skew import HotKeys
 from farelake.storage.scratch import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -28,7 +30,7 @@ def monthly_retention(rides: DataFrame) -> DataFrame:
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cells = active.groupBy("cohort_month", months_since).agg(
-        F.count("*").alias("active_passengers"), F.sum("revenue").alias("revenue")
+        F.count("*").alias("active_passengers"), exact_sum("revenue").alias("revenue")
     )
     size = F.max("active_passengers").over(Window.partitionBy("cohort_month"))
     return cells.select(
@@ -37,7 +39,7 @@ def monthly_retention(rides: DataFrame) -> DataFrame:
         size.alias("cohort_size"),
         "active_passengers",
         percent("active_passengers", size).alias("retention_pct"),
-        F.zeroifnull("revenue").cast("double").alias("revenue"),
+        F.zeroifnull("revenue").alias("revenue"),
     )
 
 
@@ -60,8 +62,7 @@ def lifetime_value(rides: DataFrame) -> DataFrame:
         {"position": F.lit(1), "spent": F.col("revenue")},
     )
     return placed.select(
-        *passengers.drop("revenue").columns,
-        F.col("revenue").cast("double"),
+        *passengers.columns,
         F.expr("int(10 * (position - 1) div position_total + 1)").alias("revenue_decile"),
         percent("spent", "spent_total").alias("cumulative_share_pct"),
     )
@@ -99,26 +100,25 @@ def rolling_active_riders(rides: DataFrame, period: Period) -> DataFrame:
 def rebooking_after_cancellation(rides: DataFrame, within_minutes: int = 30) -> DataFrame:
     """For each cancellation, the rider's next booking if it came soon, and whether it completed.
 
-    Each rider's bookings are scanned in short chunks of time. A booking early in a chunk is also
-    lent to the chunk before, which is all that a bounded look ahead needs.
+    Each rider's timeline is scanned backwards. A cancellation stands in it twice: as a booking, and
+    as a question that is asked before any booking of its own instant has been seen.
     """
-    horizon = within_minutes * MINUTE
-    home = slot("booking_timestamp", 2 * horizon)
-    earliest = slot(shifted("booking_timestamp", -horizon), 2 * horizon)
-    bookings = rides.dropna(subset=["passenger_id", "booking_timestamp"]).withColumn(
-        "chunk", F.explode(F.sequence(earliest, home))
-    )
-    strictly_later = (
-        Window.partitionBy("passenger_id", "chunk")
-        .orderBy(F.unix_micros("booking_timestamp").desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
+    roles = F.when(F.col("is_cancelled"), F.lit([False, True])).otherwise(F.lit([True]))
+    timeline = materialize(
+        rides.dropna(subset=["passenger_id", "booking_timestamp"]).select(
+            *("passenger_id", "booking_timestamp", "ride_id", "is_completed"),
+            (-F.unix_micros("booking_timestamp")).alias("age"),
+            F.explode(roles).alias("is_booking"),
+        )
     )
-    following = F.min(F.struct("booking_timestamp", "ride_id", "is_completed")).over(strictly_later)
+    busy_riders = HotKeys.of(timeline, ["passenger_id"])
+    backwards = Ordering.of(timeline, busy_riders, "age", "is_booking", "ride_id")
+    booking = F.when(F.col("is_booking"), F.struct("booking_timestamp", "ride_id", "is_completed"))
     pause = seconds_between("booking_timestamp", "next.booking_timestamp")
     return (
-        bookings.withColumn("next", following)
-        .where(F.col("is_cancelled") & (F.col("chunk") == home))
-        .withColumn("next", F.when(pause <= horizon, F.col("next")))
+        with_preceding(timeline, backwards, "next", Fold.minimum(booking))
+        .where("NOT is_booking")
+        .withColumn("next", F.when(pause <= within_minutes * MINUTE, F.col("next")))
         .select(
             "ride_id",
             "passenger_id",

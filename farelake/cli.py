@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from farelake.plans.catalog import register_tables
 from farelake.plans.lakehouse import Lakehouse, Sources
 from farelake.queries.listing import all_queries
 from farelake.session import build_session
-from farelake.sources.feed import SETTING_PREFIX, BrokerFeed, TableFeed
+from farelake.sources.feed import SETTING_PREFIX, BrokerFeed, TableFeed, as_broker_records
+from farelake.storage.compaction import FILE_BYTES, superseded_folders
 
 _ROWS_SHOWN = 40
 
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Take all new input through bronze, silver and gold, then stop."""
-    lakehouse = _lakehouse(options)
+    lakehouse = replace(_lakehouse(options), keep_dead_letters=options.keep_dead_letters)
     table_feed = options.messages and TableFeed(options.messages)
     feed = table_feed or BrokerFeed.from_session(lakehouse.spark)
     if not feed:
@@ -42,15 +44,39 @@ def _run(options: argparse.Namespace) -> None:
 def _status(options: argparse.Namespace) -> None:
     """Show the latest runs of the flows and the outcomes of the quality rules."""
     lakehouse = _lakehouse(options)
-    runs = lakehouse.progress().where("entry = 'run'").drop("entry", "batch_id", "state_rows")
+    runs = lakehouse.progress().where("entry = 'run'").drop("entry", "batch_id")
     _deliver(runs.orderBy("started_at", ascending=False))
     _deliver(lakehouse.silver.rule_outcomes())
+    _deliver(lakehouse.ledger.read().orderBy("run_no", ascending=False))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of the growing tables, and list the folders that this supersedes."""
+    lakehouse = _lakehouse(options)
+    _deliver(lakehouse.compact(options.file_megabytes << 20))
+    for table in lakehouse.growing_tables():
+        for folder in superseded_folders(table):
+            print(folder)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Blank the personal fields of passengers in every stored table, now and in later runs."""
+    lakehouse = _lakehouse(options)
+    lakehouse.erasure().erase(lakehouse.spark.read.parquet(options.requests))
+
+
+def _replay(options: argparse.Namespace) -> None:
+    """Stage repaired dead letters, carry them into gold, and count the outcomes."""
+    lakehouse = _lakehouse(options)
+    lakehouse.replay.replay(as_broker_records(lakehouse.spark.read.parquet(options.repairs)))
+    _deliver(lakehouse.replay.outcomes.read().groupBy("outcome", "fact_change").count())
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Replace the five dashboard datasets from the gold tables."""
-    gold, period = _lakehouse(options).gold, Period(options.start_date, options.end_date)
-    _deliver(publish(gold.spark, gold.folder, period, options.output or f"{options.root}/datasets"))
+    lakehouse, period = _lakehouse(options), Period(options.start_date, options.end_date)
+    folder = options.output or lakehouse.datasets
+    _deliver(publish(lakehouse.spark, lakehouse.gold.folder, period, folder))
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -102,9 +128,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run, status, datasets = add("run", _run), add("status", _status), add("publish", _publish)
     sql, query = add("sql", _sql), add("query", _query)
+    compact, erase, replay = add("compact", _compact), add("erase", _erase), add("replay", _replay)
     add("list", _list)
 
-    for command in (run, status, datasets, sql):
+    for command in (run, status, datasets, sql, compact, erase, replay):
         command.add_argument("--root", required=True, help="the folder of the lakehouse")
     for command in (datasets, sql, query):
         for day in ("--start-date", "--end-date"):
@@ -120,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog"
     )
+    run.add_argument("--keep-dead-letters", action="store_true", help="store unusable messages")
+    compact.add_argument("--file-megabytes", type=int, default=FILE_BYTES >> 20)
+    erase.add_argument("--requests", required=True, help="a Parquet table of erasure requests")
+    replay.add_argument("--repairs", required=True, help="a Parquet table of repaired messages")
     datasets.add_argument("--output", help="the folder of the datasets; by default under --root")
     sql.add_argument("file", type=Path)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

@@ -1,5 +1,8 @@
 """Strict JSON parsing on top of `from_json`."""
 
+from collections.abc import Iterable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +15,36 @@ _ISO_TIME = _ISO_DATE + r"[T ]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# No sender can know this name, so no text can forge the end of its envelope.
+_SEAL = uuid4().hex
 
 
 def with_parsed(rows: DataFrame, text: Column, data_type: str, name: str) -> DataFrame:
     """Add `text` parsed as `data_type`; null unless it is exactly one well-formed JSON value.
 
     An ill-typed field of an object nulls only that field. On its own `from_json` ignores trailing
-    garbage and turns broken text into an object of nulls. Parsing the text inside an envelope
-    exposes both in the same pass, because the parser then never reaches the envelope's last field.
+    garbage and turns broken text into an object of nulls. Inside an envelope of one level, the
+    parser finds exactly the text and then the seal only if the text is one whole value.
     """
-    enveloped = F.concat(F.lit('{"items": ['), text, F.lit('], "whole": true}'))
-    envelope = F.from_json(enveloped, f"items array<{data_type}>, whole boolean", STANDARD_JSON)
+    enveloped = F.concat(F.lit('{"": '), text, F.lit(f', "{_SEAL}": null}}'))
+    envelope = F.from_json(enveloped, f"map<string, {data_type}>", STANDARD_JSON)
     # Filters are not pushed through a generator, so each text is parsed once however often the
     # result is used.
     parsed = rows.withColumn(name, F.explode(F.array(envelope)))
-    items, is_whole = F.col(name)["items"], F.col(name)["whole"]
-    return parsed.withColumn(name, F.when(is_whole & (F.size(items) == 1), F.get(items, 0)))
+    is_whole = F.map_keys(name) == F.lit(["", _SEAL])
+    return parsed.withColumn(name, F.when(is_whole, F.col(name)[""]))
+
+
+def with_strict_texts(text: Column, names: Iterable[str]) -> Column:
+    """JSON in which the named fields hold only text or null, and that is well-formed if it was.
+
+    Spark would print a number in a text field anew, as 12.5 for 12.50, and keep a boolean, array or
+    object as its JSON. So numbers are quoted as they stand, and the others go to a nameless field.
+    """
+    field = rf'("(?:{"|".join(names)})"\s*+:\s*+)'
+    quoted = F.regexp_replace(text, rf"{field}({_NUMBER})(?=[\s,}}])", '$1"$2"')
+    return F.regexp_replace(quoted, field + r"(?=[tf\[{])", '$1null, "": ')
 
 
 def iso_instant(text: Column) -> Column:

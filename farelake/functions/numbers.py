@@ -1,15 +1,20 @@
 """Exact sums, half-up rounding and guarded ratios.
 
 Money arrives as doubles, whose sum depends on the order in which tasks finish. Summing decimals
-gives the same cents, ranks and rounded figures on every run and any cluster.
+gives the same cents, ranks and rounded figures on every run and any cluster. Results are doubles
+again. Up to 15 digits they print as the exact decimal, so they can be summed and rounded in turn.
+
+No amount is too large. One that has no cents left to keep is calculated with as a double.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38, 10)"
+_EXACT = "decimal(28, 10)"
+# Ten million million amounts below this still fit the decimal that Spark sums them in.
+_EXACT_BELOW = 1e15
 
 
 def as_column(value: Column | str) -> Column:
@@ -17,12 +22,25 @@ def as_column(value: Column | str) -> Column:
 
 
 def exact(value: Column | str) -> Column:
-    """The decimal that a double prints as; null from 1e28 on, where no decimal can hold it."""
-    return as_column(value).try_cast(EXACT)
+    """The decimal that a number prints as, to ten places; null if the number is `outsized`."""
+    return F.when(F.abs(value) < _EXACT_BELOW, as_column(value).try_cast(_EXACT))
+
+
+def outsized(value: Column | str) -> Column:
+    """The number if it is too large to be `exact`, else null."""
+    return F.when(F.abs(value) >= _EXACT_BELOW, as_column(value))
 
 
-def exact_sum(value: Column | str) -> Column:
-    return F.sum(exact(value))
+def exact_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or with `over` window function: the sum of the non-null values."""
+    sums = F.sum(exact(value)), F.sum(outsized(value))
+    ordinary, large = (total.over(over) if over else total for total in sums)
+    return F.coalesce(ordinary.cast("double") + F.zeroifnull(large), large)
+
+
+def exact_difference(one: Column | str, other: Column | str) -> Column:
+    plain = as_column(one) - as_column(other)
+    return F.coalesce((exact(one) - exact(other)).cast("double"), plain)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -34,20 +52,23 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(as_column(part) * 100, whole)
 
 
-def rounded(value: Column | str, digits: int) -> Column:
-    """A decimal rounded half-up, as a double."""
-    return F.round(value, digits).cast("double")
-
-
-def rounded_ratio(part: Column | str, whole: Column | str, digits: int) -> Column:
-    """part / whole rounded half-up, for integers or decimals; null unless the whole is positive.
+def rounded_ratio(part: Column | str, whole: Column | str, digits: int, times: int = 1) -> Column:
+    """`times` part / whole, rounded half-up; null unless the whole is positive.
 
     Decimal division rounds its quotient, and rounding that again can be off by one in the last
-    digit. Integer division rounds only once.
+    digit. Taking off the remainder first leaves a division that needs no rounding.
     """
-    part, whole, scale = as_column(part), as_column(whole), 10**digits
-    units = F.call_function("div", F.abs(part) * (2 * scale) + whole, whole * 2)
-    return F.when(whole > 0, F.when(part < 0, -units).otherwise(units) / scale)
+    scale = 10**digits
+
+    def divided(part: Column, whole: Column) -> Column:
+        dividend = exact(F.abs(part)) * (2 * times * scale) + exact(whole)
+        divisor = exact(whole) * 2
+        units = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).cast("double")
+        exactly = F.signum(part) * units / scale + 0.0
+        return F.when(whole > 0, F.coalesce(exactly, F.round(times * ratio(part, whole), digits)))
+
+    # As arguments of a lambda, the inputs appear only once in the plan.
+    return F.zip_with(F.array(part), F.array(whole), divided)[0]
 
 
 def rounded_mean(value: Column | str, digits: int) -> Column:
@@ -60,11 +81,6 @@ def signed_log(value: Column | str) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def as_doubles(*names: str) -> dict[str, Column]:
-    """For `withColumns`: exact sums leave a report as doubles."""
-    return {name: F.col(name).cast("double") for name in names}
-
-
 def each(aggregate: Callable[[str], Column], *names: str) -> list[Column]:
     """The aggregate of each column, under that column's name."""
     return [aggregate(name).alias(name) for name in names]

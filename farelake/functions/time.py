@@ -27,6 +27,10 @@ class Period:
     def length(self) -> int:
         return (self.end - self.start).days + 1
 
+    def including(self, other: "Period") -> "Period":
+        """The shortest period that covers both."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def contains(self, day: str) -> Column:
         return F.col(day).between(self.start, self.end)
 

@@ -1,26 +1,27 @@
 """What can be predicted when a ride is booked: whether it is cancelled, and how long it takes.
 
 Both models are regularised linear ones over features known at booking. They train on every ride
-given, in passes that shuffle nothing, and are stored as Spark ML models.
+given, in passes that shuffle none of them, and are stored as Spark ML models.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import signed_log
 from farelake.storage import files
 from farelake.storage.scratch import materialize
 
 _AMOUNTS = ("surge", "log_miles", "log_miles_squared", "intercity")
-# Values of a category share this many slots, so that stray ids cannot make a model grow.
-_SLOTS = {"city": 256, "vehicle": 32, "payment": 32, "hour": 24, "hour_and_day_type": 48}
+_USUAL_MILES = 4.0
 
 
 def split_at(rides: DataFrame, first_held_out_day: date) -> tuple[DataFrame, DataFrame]:
@@ -29,20 +30,15 @@ def split_at(rides: DataFrame, first_held_out_day: date) -> tuple[DataFrame, Dat
     return rides.where(earlier), rides.where(~earlier)
 
 
-def _clamped(value: Column, low: float, high: float, missing: float) -> Column:
-    return F.least(F.greatest(F.coalesce(value, F.lit(missing)), F.lit(low)), F.lit(high))
-
-
-def _slot(name: str, value: Column) -> Column:
-    """The slot of a category's value, with one more for null, marked as such for Spark ML."""
-    slots = _SLOTS[name]
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
-    return F.nvl(F.pmod(value, slots), F.lit(slots)).alias(name, metadata=nominal)
+def _eased(value: Column) -> Column:
+    """Nearly the value itself up to about 4, and its logarithm far beyond. It never levels off."""
+    return 4 * F.asinh(value / 4)
 
 
 def booking_features() -> list[Column]:
-    """Never null. Amounts are clamped, so that one absurd value cannot tilt a model."""
-    log_miles = F.log(_clamped(F.col("distance_miles"), 0.2, 200, missing=4))
+    """Never null. Amounts keep their order, on scales where an absurd one cannot tilt a model."""
+    miles, surge = F.nvl("distance_miles", F.lit(_USUAL_MILES)), F.nvl("surge_multiplier", F.lit(1))
+    log_miles = _eased(signed_log(miles) - math.log1p(_USUAL_MILES))
     on_weekend = (F.weekday("booking_date") >= 5).cast("int")
     intercity = F.col("pickup_city_id") != F.col("dropoff_city_id")
     categories = {
@@ -53,13 +49,13 @@ def booking_features() -> list[Column]:
         "hour_and_day_type": F.col("booking_hour") + 24 * on_weekend,
     }
     amounts = {
-        "surge": _clamped(F.col("surge_multiplier"), 1, 10, missing=1),
+        "surge": _eased(4 * signed_log((surge - 1) / 4)),
         "log_miles": log_miles,
-        "log_miles_squared": log_miles * log_miles,
+        "log_miles_squared": _eased(log_miles * log_miles),
         "intercity": F.zeroifnull(intercity.cast("double")),
     }
     return [
-        *(_slot(name, value) for name, value in categories.items()),
+        *(F.nvl(x.cast("string"), F.lit("none")).alias(name) for name, x in categories.items()),
         *(value.alias(name) for name, value in amounts.items()),
     ]
 
@@ -80,9 +76,12 @@ class _BookingModel:
         examples = materialize(rides.select(label.alias("label"), *booking_features()))
         if examples.isEmpty():
             return
+        indexes = [f"{name}_index" for name in categories]
         vectors = [f"{name}_vector" for name in categories]
         stages = [
-            OneHotEncoder(inputCols=categories, outputCols=vectors, dropLast=False),
+            # A value that training never saw gets an index of its own, which has no weight.
+            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
             VectorAssembler(inputCols=[*_AMOUNTS, *vectors], outputCol="features"),
             learner,
         ]
@@ -133,6 +132,5 @@ class RideDuration(_BookingModel):
 
     def score(self, rides: DataFrame) -> DataFrame:
         """ride_id, its `duration_minutes` if known, and `predicted_minutes`."""
-        minutes = F.exp(_clamped(F.col("prediction"), 0, 10, missing=0))
-        scored = self._predict(rides, "predicted_minutes", minutes, 15.0)
+        scored = self._predict(rides, "predicted_minutes", F.exp("prediction"), 15.0)
         return scored.select("ride_id", "duration_minutes", "predicted_minutes")

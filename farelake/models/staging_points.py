@@ -1,111 +1,102 @@
-"""Where idle drivers should wait: k-means over each city's pickups."""
+"""Where idle drivers should wait: k-means over all of each city's pickups, as Spark jobs.
+
+Every step is one pass over the distinct pickup spots, weighted by their rides. It meets them with
+the current centres of their city and reduces them to a few sums per centre, so neither a city nor
+its spots ever come together in one task. Several differently seeded trials share each pass.
+"""
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import look_up
-from farelake.storage.scratch import materialize
+from farelake.storage.scratch import materialize, passing_results
 
 _CITY = "pickup_city_id"
+_TRIAL = [_CITY, "trial"]
 _AXES = ["latitude", "longitude"]
-_CELLS_PER_SPREAD = 16
-_RESTARTS = 6
-_LLOYD_STEPS = 25
+_TRIALS = 4
+# A trial has settled when a step lowers its error by less than this share.
+_TOLERANCE = 0.002
 
 
 def staging_points(rides: DataFrame, per_city: int = 5) -> DataFrame:
-    """Up to `per_city` real pickup spots per city, each with the pickups that are nearest to it.
-
-    Spark condenses each city to a weighted grid, the grids are clustered side by side, and Spark
-    then assigns every pickup. A grid's cells widen away from the city's mean, so it has a few
-    thousand of them however many pickups there are and however far outliers lie.
-    """
+    """Up to `per_city` real pickup spots per city, each with the pickups that are nearest to it."""
     pickups = rides.select(_CITY, "pickup_latitude", "pickup_longitude").toDF(_CITY, *_AXES)
     spots = materialize(pickups.dropna().groupBy(pickups.columns).agg(F.count("*").alias("weight")))
-    centres = (
-        _condensed(spots, per_city)
-        .groupBy(_CITY)
-        .applyInPandas(_clustering(per_city), pickups.schema)
-        .groupBy(_CITY)
-        .agg(F.sort_array(F.collect_list(F.struct(*_AXES))).alias("centres"))
+    with passing_results(rides.sparkSession) as keep:
+        trials = _seeded(spots, per_city, keep)
+        while not (moving := trials.where("moving")).isEmpty():
+            trials = keep(trials.where("NOT moving").unionByName(_stepped(spots, moving)))
+        best = F.sort_array(F.min_by("spots", F.struct("error", "trial"))).alias("centres")
+        chosen = materialize(trials.groupBy(_CITY).agg(best))
+    return (
+        _assigned(spots, chosen)
+        .groupBy(_CITY, "point_no", "centre.latitude", "centre.longitude")
+        .agg(F.sum("weight").alias("rides"), _weighted("distance").alias("squared_error"))
     )
 
-    def option(number: int) -> Column:
-        centre = F.get("centres", number)
-        error = sum(F.pow(F.col(axis) - centre[axis], 2) for axis in _AXES).alias("error")
-        numbered = F.struct(error, F.lit(number + 1).alias("point_no"), centre.alias("at"))
-        return F.when(centre.isNotNull(), numbered)
 
-    nearest = F.array_min(F.array(*map(option, range(per_city))))
-    return (
-        look_up(spots, materialize(centres), [_CITY], "latitude", "inner")
-        .select(_CITY, "weight", nearest.alias("nearest"))
-        .groupBy(_CITY, "nearest.point_no", "nearest.at.latitude", "nearest.at.longitude")
+def _seeded(spots: DataFrame, count: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """k-means++: draw each further centre with odds of weight times squared distance."""
+    spot = F.struct(*_AXES)
+
+    def drawn(odds: Column, turn: int) -> Column:
+        # Divided by an exponential variate, the largest odds are a weighted draw.
+        digest = F.shiftrightunsigned(F.xxhash64(F.lit(turn), "trial", *_AXES), 12)
+        return F.max_by(spot, odds / -F.log((digest + 0.5) / 2**52))
+
+    for_each_trial = spots.withColumn("trial", F.explode(F.lit(list(range(_TRIALS)))))
+    first = F.array(drawn(F.col("weight"), 0)).alias("centres")
+    trials = keep(for_each_trial.groupBy(_TRIAL).agg(first))
+    for turn in range(1, count):
+        odds = F.when(spot != F.col("centre"), F.col("weight") * F.col("distance"))
+        more = F.array_compact(F.array_append(F.first("centres"), drawn(odds, turn)))
+        trials = keep(_assigned(spots, trials).groupBy(_TRIAL).agg(more.alias("centres")))
+    return trials.selectExpr("*", "centres AS spots", "double('inf') AS error", "true AS moving")
+
+
+def _stepped(spots: DataFrame, trials: DataFrame) -> DataFrame:
+    """Lloyd's step: move each centre to the mean of its spots, and note the spot nearest to it."""
+    mean = F.struct(*((_weighted(axis) / F.sum("weight")).alias(axis) for axis in _AXES))
+    clusters = (
+        _assigned(spots, trials.select(*_TRIAL, "centres"))
+        .groupBy(*_TRIAL, "point_no")
         .agg(
-            F.sum("weight").alias("rides"),
-            F.sum(F.col("weight") * F.col("nearest.error")).alias("squared_error"),
+            mean.alias("mean"),
+            F.min_by(F.struct(*_AXES), F.struct("distance", *_AXES)).alias("spot"),
+            _weighted("distance").alias("error"),
         )
     )
+    moved = clusters.groupBy(_TRIAL).agg(
+        F.sort_array(F.collect_list("mean")).alias("means"),
+        F.collect_list("spot").alias("new_spots"),
+        F.sum("error").alias("new_error"),
+    )
+    # A trial in which a centre has lost all its spots ends with the step before.
+    is_whole = F.size("means") == F.size("centres")
+    return moved.join(trials, _TRIAL).select(
+        *_TRIAL,
+        F.col("means").alias("centres"),
+        F.when(is_whole, F.col("new_spots")).otherwise(F.col("spots")).alias("spots"),
+        F.when(is_whole, F.col("new_error")).otherwise(F.col("error")).alias("error"),
+        (is_whole & (F.col("new_error") < (1 - _TOLERANCE) * F.col("error"))).alias("moving"),
+    )
 
 
-def _condensed(spots: DataFrame, spares: int) -> DataFrame:
-    """One real spot per grid cell with the cell's weight, and a few spare spots of no weight.
+def _assigned(spots: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each spot, per trial of its city, with the nearest centre, point_no and squared distance."""
 
-    The spares serve a city whose spots are distinct but fall into too few cells.
-    """
-    spread = F.sqrt(F.var_pop("latitude") + F.var_pop("longitude"))
-    shapes = spots.groupBy(_CITY).agg(
-        *(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES), spread.alias("spread")
-    )
-    offsets = [F.try_divide(F.col(axis) - F.col(f"mean_{axis}"), "spread") for axis in _AXES]
-    any_spot = F.min_by(F.struct(*_AXES), F.xxhash64(*_AXES))
-    cells = (
-        look_up(spots, materialize(shapes), [_CITY], "latitude", "inner")
-        .groupBy(_CITY, *(F.floor(_CELLS_PER_SPREAD * F.asinh(offset)) for offset in offsets))
-        .agg(any_spot.alias("spot"), F.sum("weight").alias("weight"))
-        .select(_CITY, "spot.*", "weight")
-    )
-    place = F.row_number().over(Window.partitionBy(_CITY).orderBy(*_AXES))
-    first_spots = spots.withColumn("place", place).where(F.col("place") <= spares)
-    return cells.union(first_spots.select(_CITY, *_AXES, F.lit(0)))
-
-
-def _clustering(wanted: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function from one city's cells to its centres. Executors need no import to run it."""
-
-    def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def k_means(points: np.ndarray, weights: np.ndarray, seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < wanted:
-            pull = weights * squared_distances(points, centres).min(axis=1)
-            if not 0 < pull.sum() < np.inf:
-                break
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(_LLOYD_STEPS):
-            members = np.eye(len(centres))[squared_distances(points, centres).argmin(axis=1)]
-            mass = (weights @ members)[:, None]
-            moved = np.divide((members.T * weights) @ points, mass, centres.copy(), where=mass > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    def choose(cells: pd.DataFrame) -> pd.DataFrame:
-        spots = cells.groupby([_CITY, *_AXES], as_index=False)["weight"].sum()
-        points, weights = spots[_AXES].to_numpy(), spots["weight"].to_numpy(float)
-        trials = [
-            squared_distances(points, k_means(points, weights, seed)).argmin(axis=0)
-            for seed in range(_RESTARTS)
-        ]
-        errors = [weights @ squared_distances(points, points[at]).min(axis=1) for at in trials]
-        chosen = dict.fromkeys([*trials[np.argmin(errors)], *range(min(wanted, len(points)))])
-        return spots.iloc[list(chosen)[:wanted]][[_CITY, *_AXES]]
-
-    return choose
+    def option(centre: Column, place: Column) -> Column:
+        distance = sum(F.pow(F.col(axis) - centre[axis], 2) for axis in _AXES)
+        numbered = (place + 1).alias("point_no")
+        return F.struct(distance.alias("distance"), numbered, centre.alias("centre"))
+
+    nearest = F.array_min(F.transform("centres", option))
+    joined = look_up(spots, trials, [_CITY], "latitude", "inner")
+    return joined.select("*", F.inline(F.array(nearest)))
+
+
+def _weighted(value: str) -> Column:
+    return F.sum(F.col("weight") * F.col(value))

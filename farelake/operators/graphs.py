@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import look_up
+from farelake.operators.sizes import SMALL_BYTES, estimated_bytes
 from farelake.operators.skew import SHARD, HotKeys
-from farelake.storage.scratch import cached, materialize
+from farelake.session import shuffle_partitions
+from farelake.storage.scratch import cached, materialize, passing_results
 
 _STEPS_PER_CHECK = 8
 
@@ -22,27 +24,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape, so a chain of any length takes a logarithmic number of ever smaller passes. Each order
     serves for two passes, in which a star of any size collapses.
     """
-    edges = _without_loops(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")))
-    passes = []
-    while not passes or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes) // 2))
-        passes.append(leaders)
-        renamed = edges
-        for end, other_end in (("a", "b"), ("b", "a")):
-            names = leaders.toDF(end, f"new_{end}")
-            renamed = look_up(renamed, names, [end], other_end, "inner", partial(HotKeys.of, edges))
-        edges = _without_loops(renamed.select("new_a", "new_b").toDF("a", "b"))
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        joined = look_up(leaders, labels.toDF("component", "final"), ["component"], "node")
-        final = F.coalesce("final", "component").alias("component")
-        labels = materialize(joined.select("node", final))
-    return labels
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    with passing_results(edges.sparkSession) as keep:
+        edges, passes = keep(_without_loops(both_ways)), []
+        while not passes or not edges.isEmpty():
+            passes.append(keep(_leaders(edges, seed=len(passes) // 2)))
+            renamed, find_hot = edges, partial(HotKeys.of, edges)
+            for end, other_end in (("a", "b"), ("b", "a")):
+                names = passes[-1].toDF(end, f"new_{end}")
+                renamed = look_up(renamed, names, [end], other_end, "inner", find_hot)
+            edges = keep(_without_loops(renamed.select("new_a", "new_b").toDF("a", "b")))
+
+        labels = passes.pop()
+        while passes:
+            joined = look_up(passes.pop(), labels.toDF("component", "final"), ["component"], "node")
+            labels = joined.select("node", F.coalesce("final", "component").alias("component"))
+            if passes:
+                labels = keep(labels)
+        return materialize(labels)
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").distinct())
+    return edges.where("a != b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -71,6 +74,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     hubs, teleport = HotKeys.of(edges, ["source"]), 1 - damping
     sender = ["source", SHARD] if hubs else ["source"]
     links = hubs.deal(_links(edges, nodes, damping), "target").repartition(*sender)
+    # A hash join spares sorting the links, but each task has to hold its share of the nodes.
+    share_fits = estimated_bytes(nodes) <= SMALL_BYTES * shuffle_partitions(edges.sparkSession)
+    strategy = "shuffle_hash" if share_fits else "merge"
 
     def step(trail: DataFrame, number: int) -> DataFrame:
         """Extend each node's trail of scores s0, s1, ... by the next."""
@@ -78,16 +84,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         so_far = (F.expr(f"max(if(is_loop, s{n}, NULL)) AS s{n}") for n in range(number + 1))
         received = F.sum(F.col("share") * F.col(f"s{number}"))
         return (
-            links.join((hubs.copy(senders) if hubs else senders).hint("shuffle_hash"), sender)
+            links.join((hubs.copy(senders) if hubs else senders).hint(strategy), sender)
             .groupBy(F.col("target").alias("node"))
             .agg(*so_far, (teleport + received).alias(f"s{number + 1}"))
         )
 
     scores, moved = nodes.select("node", F.lit(1.0).alias("s0")), np.inf
-    with cached(links):
+    with cached(links), passing_results(edges.sparkSession) as keep:
         while moved > teleport * tolerance / (2 + tolerance):
             trail = reduce(step, range(_STEPS_PER_CHECK), scores)
-            scores, moved = _extrapolated(materialize(trail))
+            scores, moved = _extrapolated(keep(trail))
+        scores = materialize(scores)
     share = F.col("s0") / scores.select(F.sum("s0")).scalar()
     return nodes.join(scores.select("node", share.alias("score")), "node")
 

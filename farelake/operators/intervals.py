@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.time import DAY, MICROS, MINUTE, micros_between, slot
-from farelake.operators.ordered import CHUNK_SECONDS
 from farelake.operators.skew import SHARD, HotKeys
 from farelake.storage.scratch import materialize
 
 _FINEST_CELL = 15 * MINUTE
 _COARSER_BY = 64
+_CHUNK_SECONDS = 15 * MINUTE
 
 
 def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: str) -> DataFrame:
@@ -34,7 +34,7 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
     starts = intervals.withColumn("_width", F.explode(F.lit(grids_in_use).cast("array<bigint>")))
     starts = starts.withColumn("_cell", cell(start))
     place = [key, "_width", "_cell"]
-    hot = HotKeys.sketched(starts, place)
+    hot = HotKeys.of(starts, place)
     dealt = hot.deal(starts, row_id).select(*place, SHARD, whole.alias("later"))
     copied = hot.copy_for_shuffle(covered.select(*place, whole.alias("earlier")))
     pairs = dealt.join(copied, [*place, SHARD])
@@ -56,7 +56,7 @@ def daily_peaks(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
         rows.select(key, both_ends)
         .groupBy(key, "at")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
-        .withColumns({"chunk": slot("at", CHUNK_SECONDS), "day": slot("at", DAY)})
+        .withColumns({"chunk": slot("at", _CHUNK_SECONDS), "day": slot("at", DAY)})
     )
     at_midnight = F.unix_micros("at") == F.col("day") * (DAY * MICROS)
     chunks = (

@@ -1,16 +1,21 @@
 """Latest state per key (a type 1 slowly changing table), in one go or load by load."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import matching, not_matching
+from farelake.operators.revisions import RevisedTable
+from farelake.quality.validation import require_one_row_per_key
 from farelake.schema import INGEST_ORDER
+from farelake.session import side_by_side
+from farelake.storage.compaction import FILE_BYTES, compact
+from farelake.storage.loads import LOAD, Counts
 from farelake.storage.scratch import cached
-from farelake.storage.tables import LoadLog, Table
 
-CHANGE_TYPE = "change_type"
+LOAD_NUMBER = "load_no"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -24,74 +29,81 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def row_changes(
-    before: DataFrame, after: DataFrame, key: str, ignore: Sequence[str] = ()
-) -> DataFrame:
-    """What turns one snapshot of a keyed table into another, as rows with a change_type.
+class LatestTable(RevisedTable):
+    """One row per key: the latest by `sequence` (null lowest) and then by ingest order.
 
-    The types are insert, delete, and for a changed row update_preimage and update_postimage. A
-    difference in the columns `ignore` alone is no change.
+    A narrow `index` says how recent each key's row is and where it lies, so a load finds out what
+    it replaces without opening the table. The `feed` holds the changes of the loads that ask for
+    it, each with its `load_no` from 0.
     """
 
-    def images(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.struct(*after.columns).alias(name))
-
-    def compared(image: Column) -> Column:
-        return image.dropFields(*ignore) if ignore else image
-
-    old, new = F.col("_old"), F.col("_new")
-    pairs = images(before, "_old").join(images(after, "_new"), key, "full")
-    leaving = F.when(new.isNull(), "delete").otherwise("update_preimage")
-    arriving = F.when(old.isNull(), "insert").otherwise("update_postimage")
-    changes = [
-        F.struct(change_type.alias(CHANGE_TYPE), image.alias("_image"))
-        for change_type, image in ((leaving, old), (arriving, new))
-    ]
-    return (
-        pairs.where(~compared(old).eqNullSafe(compared(new)))
-        .select(F.inline(F.array(*changes)))
-        .where(F.col("_image").isNotNull())
-        .select(CHANGE_TYPE, "_image.*")
-    )
-
-
-def merge_latest(
-    table: Table,
-    load: str,
-    candidates: DataFrame,
-    key: str,
-    sequence: str,
-    change_feed: LoadLog | None = None,
-) -> None:
-    """Upsert candidates, one per key, into a partitioned table.
-
-    A candidate replaces the stored row whole if it is later by `sequence` (null lowest) and then
-    by ingest order. Only partitions that gain or lose a row are rewritten; a row may move from one
-    to another. The changes go to `change_feed` before they go to the table.
-    """
-    if not table.needs(load):
-        return
-    if not table.exists():
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        sequence: str,
+        partition_by: str,
+        cluster_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, [key], partition_by, cluster_by)
+        self.sequence = sequence
+        self.index = self.beside("index", key)
+        self.feed = self.beside("changes")
+
+    def merge(self, load: str, candidates: DataFrame, change_feed: bool = False) -> None:
+        """Upsert candidates, one per key. A later one replaces the stored row whole."""
+        if self.needs(load):
+            self.publish(load, self.stage_merge(load, candidates, change_feed))
+
+    def stage_merge(self, load: str, candidates: DataFrame, change_feed: bool = False) -> Counts:
+        """All of `merge` but the publishing. Counts the rows written, and rows and keys added."""
+        earlier_loads = len(self.loads())
+        with cached(candidates):
+            if earlier_loads:
+                counts = self._stage_revision(load, candidates)
+            else:
+                rows, keys = require_one_row_per_key(self._stage_rows(load, candidates), self.key)
+                counts = {"rows_written": rows, "rows_added": rows, "keys_added": keys}
         if change_feed:
-            inserts = candidates.select(F.lit("insert").alias(CHANGE_TYPE), "*")
-            change_feed.append(load, inserts)
-            candidates = change_feed.read_load(load).drop(CHANGE_TYPE)
-        table.replace(candidates, load)
-        return
-
-    recency = F.struct(sequence, INGEST_ORDER)
-    stored = table.read()
-    with cached(candidates):
-        contested = stored.select(key, table.partition_by, recency.alias("_held")).join(
-            candidates.select(key, recency.alias("_offered")), key
-        )
-        with cached(contested):
-            winners = not_matching(candidates, contested.where("_offered <= _held"), [key])
-            ousted = contested.where("_offered > _held")
-            partitions = table.partitions_of(winners, ousted)
-            touched = stored.where(table.within(partitions))
-            if change_feed:
-                before = matching(touched, ousted, [key])
-                change_feed.append(load, row_changes(before, winners, key, [INGEST_ORDER]))
-            merged = not_matching(touched, ousted, [key]).unionByName(winners)
-            table.rewrite(load, partitions, merged)
+            self.feed.stage(load, self.changes(load).withColumn(LOAD_NUMBER, F.lit(earlier_loads)))
+        return counts
+
+    def rows_of(self, sought: DataFrame) -> DataFrame:
+        """The rows of the keys in `sought`."""
+        return self.fetch(self._held(sought))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        super().compact(file_bytes)
+        compact(self.index, file_bytes, self._newest)
+
+    def _stage_revision(self, load: str, candidates: DataFrame) -> Counts:
+        key = [self.key]
+        offers = candidates.select(*key, self._recency().alias("_offered"))
+        is_ousted = F.col("_offered") > self._recency()
+        with cached(self._held(candidates).join(offers, key)) as held:
+            winners = not_matching(candidates, held.where(~is_ousted), key)
+            stagings = [
+                partial(self._stage_rows, load, winners),
+                partial(self.stage_removals, load, held.where(is_ousted)),
+            ]
+            written, removed = side_by_side(self.spark, stagings)
+            kept = not_matching(held, removed, [*key, LOAD]).select(key)
+            validate = partial(require_one_row_per_key, kept.union(written.select(key)), self.key)
+            checks = [validate, held.count, written.count]
+            (rows, keys), before, count = side_by_side(self.spark, checks)
+        return {"rows_written": count, "rows_added": rows - before, "keys_added": keys - before}
+
+    def _stage_rows(self, load: str, rows: DataFrame) -> DataFrame:
+        entries = rows.select(self.key, self.partition_by, self.sequence, INGEST_ORDER)
+        stagings = [partial(self.stage, load, rows), partial(self.index.stage, load, entries)]
+        return side_by_side(self.spark, stagings)[0]
+
+    def _held(self, sought: DataFrame) -> DataFrame:
+        return self._newest(matching(self.index.rows(self.index.near(sought)), sought, [self.key]))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return first_per_key(entries, [self.key], [self._recency().desc()])
+
+    def _recency(self) -> Column:
+        return F.struct(self.sequence, INGEST_ORDER)

@@ -1,8 +1,9 @@
 """Order-dependent calculations per key that never put all rows of a hot key into one task.
 
-A plain window partitioned by key would. Here the rows of a hot key are cut into chunks of
-neighbouring rows. Chunks are worked on in parallel, and only the rows at their edges meet to pass
-values on. If no key is hot, that second step is left out and a plain window remains.
+A plain window partitioned by key would. Here the rows of a hot key are cut into chunks at quantiles
+of their whole order, ties included, so a stuck clock crowds no task. Chunks are worked on in
+parallel, and only the rows at their edges meet to pass values on.
+If no key is hot, that second step is left out and a plain window remains.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,15 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.time import MINUTE, slot
 from farelake.operators.skew import HotKeys
 from farelake.session import shuffle_partitions
+from farelake.storage.scratch import materialize
 
 _CHUNK = "_chunk"
 _STAYS_IN = "_stays_in"
-
-# A key that is active without pause has 35,000 chunks a year, whatever its number of rows.
-CHUNK_SECONDS = 15 * MINUTE
+_SAMPLED_PER_CHUNK = 16
 
 
 @dataclass(frozen=True)
@@ -27,20 +26,15 @@ class Ordering:
     """A total order of the rows of each key, and a chunk number that never falls along it."""
 
     keys: Sequence[str]
-    order: Sequence[Column | str]
+    order: Sequence[str]
     chunk: Column
     hot: HotKeys
 
     @classmethod
-    def by_time(cls, hot: HotKeys, instant: str, *ties: Column | str) -> "Ordering":
-        return cls(hot.keys, [instant, *ties], slot(instant, CHUNK_SECONDS), hot)
-
-    @classmethod
-    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Ordering":
-        """Order by a numeric column of unknown spread, chunked at the hot rows' quantiles."""
-        hot = HotKeys.of(rows, keys)
-        chunk = _quantile_number(rows.where(hot.is_hot()), number) if hot else F.lit(0)
-        return cls(keys, [number], chunk, hot)
+    def of(cls, rows: DataFrame, hot: HotKeys, *order: str) -> "Ordering":
+        """Ascending by the columns `order`, nulls first. The rows are read only if a key is hot."""
+        chunk = _quantile_number(rows.where(hot.is_hot()), [*hot.keys, *order]) if hot else F.lit(0)
+        return cls(hot.keys, order, chunk, hot)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CHUNK, F.when(self.hot.is_hot(), self.chunk).otherwise(0))
@@ -69,6 +63,10 @@ class Fold:
     def maximum(cls, value: Column) -> "Fold":
         return cls(value, F.max, F.greatest)
 
+    @classmethod
+    def minimum(cls, value: Column) -> "Fold":
+        return cls(value, F.min, F.least)
+
     @classmethod
     def last_known(cls, value: Column) -> "Fold":
         return cls(
@@ -123,12 +121,12 @@ def as_of_join(
     [key] = hot.keys
     dated = history.dropna(subset=[key, since])
     entries = dated.select(key, F.col(since).alias(at), F.struct("*").alias("_entry"))
-    # Rows without a key or a time match nothing, so each goes into a group of its own.
-    apart = F.when(F.col(key).isNull() | F.col(at).isNull(), F.xxhash64(*rows.columns))
-    probes = rows.withColumns({"_apart": apart, "_is_probe": F.lit(True)})
+    # A row without a time comes before all entries, and so matches none.
+    probes = rows.withColumns({"_is_probe": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
     timeline = probes.unionByName(entries, allowMissingColumns=True)
-    entries_first = [at, F.asc_nulls_first("_is_probe")]
-    ordering = Ordering([key, "_apart"], entries_first, slot(at, CHUNK_SECONDS), hot.without_null())
+    if hot:
+        timeline = materialize(timeline)
+    ordering = Ordering.of(timeline, hot, at, "_is_probe", "_tie")
     joined = with_preceding(timeline, ordering, name, Fold.last_known(F.col("_entry")))
     return joined.where("_is_probe").select(*rows.columns, name)
 
@@ -140,17 +138,25 @@ def _edge_flags(chunk: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _quantile_number(rows: DataFrame, column: str) -> Column:
-    """Between which of the rows' quantiles a value lies, found by binary search."""
+def _quantile_number(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Between which quantiles of a sample of the rows a row lies, found by binary search."""
     levels = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    chunks = 2**levels
-    cuts = rows.approxQuantile(column, [n / chunks for n in range(1, chunks)], 0.5 / chunks)
-    if not cuts:
-        return F.lit(0)
-    bounds = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts)})")
+    instants = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    place = F.struct(*(F.unix_micros(x).alias(x) if x in instants else F.col(x) for x in columns))
+    sample = rows.select(place.alias("place")).orderBy(F.xxhash64("place"))
+    in_order = sample.limit(_SAMPLED_PER_CHUNK << levels).select(
+        F.sort_array(F.collect_list("place")).alias("places")
+    )
+
+    def quantile(number: Column) -> Column:
+        return F.get("places", (number / 2**levels * F.size("places")).cast("int"))
+
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(2**levels - 1)), quantile)
+    as_text = in_order.select(F.to_json(cuts)).first()[0]
+    bounds = F.from_json(F.lit(as_text), in_order.schema["places"].dataType)
 
     def descend(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.col(column) >= bounds[passed + step - 1], step).otherwise(0)
+        return passed + F.when(place >= bounds[passed + step - 1], step).otherwise(0)
 
     steps = F.lit([2**level for level in reversed(range(levels))])
     return F.aggregate(steps, F.lit(0), descend)

@@ -1,11 +1,12 @@
 """Joining points that are close in both space and time."""
 
 import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.time import MICROS, slot
+from farelake.functions.time import MICROS
 from farelake.operators.joins import left_join_where
 from farelake.operators.skew import SHARD, HotKeys
 
@@ -17,6 +18,9 @@ NEIGHBOURHOOD = (*_CELL, SHARD)
 
 # Cells are sought this much beyond the radius, so that rounding never loses a match.
 _MARGIN = 1.0001
+# Shuffling a copy of a sighting takes about as long as this many comparisons.
+_COMPARISONS_PER_COPY = 10
+_FINEST_DETAIL = 6
 
 
 def on_earth(latitude: str, longitude: str) -> Column:
@@ -32,6 +36,65 @@ def metres_between(start: tuple[str, str], end: tuple[str, str]) -> Column:
     return F.when(on_earth(*start) & on_earth(*end), distance)
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Cells of space and time, `detail` of them across what a point reaches in each direction.
+
+    The globe is cut into bands of latitude, and each band into as many columns as fit, which also
+    holds at the poles and the date line. A point reaches about (detail + 1)³ cells. They cover
+    10 times its true reach at detail 1, 4.3 times at 2 and 2.5 times at 4.
+    """
+
+    reach_degrees: float
+    seconds: int
+    detail: int = 1
+
+    def placed(self, points: DataFrame) -> DataFrame:
+        """Each point with its own cell."""
+        own = {"_band": self._band(F.col("latitude")), "_slot": self._slot(0)}
+        column = F.pmod(self._column(F.col("longitude")), self._columns())
+        return points.withColumns(own).withColumn("_column", column)
+
+    def reached(self, points: DataFrame) -> DataFrame:
+        """Each point once per cell that lies within reach, in the seconds after it."""
+        latitude, longitude, reach = F.col("latitude"), F.col("longitude"), self.reach_degrees
+        sideways = F.when(
+            F.abs(latitude) + reach < 90,
+            F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude)))),
+        ).otherwise(180)
+        west = self._column(longitude - sideways)
+        east = F.least(self._column(longitude + sideways), west + self._columns() - 1)
+        bands = F.sequence(self._band(latitude - reach), self._band(latitude + reach))
+        return (
+            points.withColumn("_band", F.explode(bands))
+            .withColumn("_column", F.explode(F.sequence(west, east)))
+            .withColumn("_column", F.pmod("_column", self._columns()))
+            .withColumn("_slot", F.explode(F.sequence(self._slot(0), self._slot(self.seconds))))
+        )
+
+    def detail_for(self, points: DataFrame) -> int:
+        """The detail at which copies and needless comparisons together cost least."""
+        counts = self.placed(points).groupBy(*_CELL).agg(F.count("*").cast("double").alias("n"))
+        cell_mates = counts.selectExpr("sum(n * n) / sum(n)").first()[0] or 1
+        return min(math.ceil((cell_mates / _COMPARISONS_PER_COPY) ** 0.25), _FINEST_DETAIL)
+
+    def _side(self) -> float:
+        return 2 * self.reach_degrees / self.detail
+
+    def _band(self, degrees: Column) -> Column:
+        return F.floor((degrees + 90) / self._side())
+
+    def _columns(self) -> Column:
+        middle = F.radians((F.col("_band") + 0.5) * self._side() - 90)
+        return F.greatest(F.floor(F.cos(middle) * (360 / self._side())), F.lit(1))
+
+    def _column(self, degrees: Column) -> Column:
+        return F.floor((degrees + 180) / 360 * self._columns())
+
+    def _slot(self, seconds_later: int) -> Column:
+        return F.floor((F.unix_seconds("at") + seconds_later) * self.detail / self.seconds)
+
+
 def join_recent_nearby(
     probes: DataFrame,
     sightings: DataFrame,
@@ -39,54 +102,26 @@ def join_recent_nearby(
     seconds: int,
     spread_by: str,
     condition: Column,
+    detail: int | None = None,
 ) -> DataFrame:
     """Left-join each probe to the sightings within `metres` of it in the `seconds` up to its time.
 
     Both inputs have latitude, longitude and `at`, and otherwise differently named columns. The
     result has those other columns, the great-circle distance `metres` and `NEIGHBOURHOOD`.
 
-    The globe is cut into bands of latitude, and each band into as many columns as fit, which also
-    holds at the poles and the date line. A sighting is copied to the few cells and two spans of
-    time that it can reach; a probe stays in its own. Crowded cells are split into shards.
+    A sighting is copied to the cells of a `Grid` that it can reach; a probe stays in its own.
+    Unless `detail` is given, denser sightings get a finer grid. Crowded cells are sharded.
     """
     angle = metres / EARTH_RADIUS_METRES
-    reach = math.degrees(angle) * _MARGIN
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-
-    def band(degrees: Column) -> Column:
-        return F.floor((degrees + 90) / (2 * reach))
-
-    band_middle = F.radians((F.col("_band") + 0.5) * (2 * reach) - 90)
-    columns = F.greatest(F.floor(F.cos(band_middle) * (180 / reach)), F.lit(1))
-
-    def column(degrees: Column) -> Column:
-        return F.floor((degrees + 180) / 360 * columns)
-
-    sideways = F.when(
-        F.abs(latitude) + reach < 90,
-        F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude)))),
-    ).otherwise(180)
-    west = column(longitude - sideways)
-    east = F.least(column(longitude + sideways), west + columns - 1)
-    reachable = (
-        _with_point(sightings, "_seen")
-        .withColumn("_band", F.explode(F.sequence(band(latitude - reach), band(latitude + reach))))
-        .withColumn("_column", F.explode(F.sequence(west, east)))
-        .withColumn("_column", F.pmod("_column", columns))
-        .withColumn("_slot", F.explode(F.array(slot("at", seconds), slot("at", seconds) + 1)))
-        .drop("latitude", "longitude", "at")
-    )
-    placed = (
-        _with_point(probes, "_here")
-        .withColumns({"_band": band(latitude), "_slot": slot("at", seconds)})
-        .withColumn("_column", F.pmod(column(longitude), columns))
-        .drop("latitude", "longitude", "at")
-    )
+    grid = Grid(math.degrees(angle) * _MARGIN, seconds)
+    grid = replace(grid, detail=detail or grid.detail_for(sightings))
+    reachable = grid.reached(_with_point(sightings, "_seen")).drop("latitude", "longitude", "at")
+    placed = grid.placed(_with_point(probes, "_here")).drop("latitude", "longitude", "at")
 
     offsets = [F.col(f"_here_{axis}") - F.col(f"_seen_{axis}") for axis in "xyz"]
     chord = F.sqrt(sum(offset * offset for offset in offsets))
     recent = (F.col("_here_t") - F.col("_seen_t")).between(0, seconds * MICROS)
-    crowded = HotKeys.sketched(placed, _CELL)
+    crowded = HotKeys.of(placed, _CELL)
     joined = left_join_where(
         crowded.deal(placed, spread_by),
         crowded.copy_for_shuffle(reachable),

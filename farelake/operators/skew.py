@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frequent import frequent_items
-from farelake.operators.sizes import is_small
 from farelake.session import shuffle_partitions
 
 SHARD = "_shard"
 
 _SHARDS_PER_TASK = 4
-# Bounds the sketch and the list of hot keys. A rarer key is a few tasks' work at most.
-_RAREST_HOT_KEY = 2000
+# The finest sketch that Spark offers. At 100 TB, a rarer key has at most a gigabyte of input.
+_RAREST_HOT_KEY = 100_000
 # xxhash64 passes over nulls, and so gives its seed for a null key.
 _NULL_DIGEST = 42
 
@@ -31,12 +30,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """The keys that are hot for work in proportion to rows. Small inputs have none."""
-        return cls(keys, {}) if is_small(rows) else cls.sketched(rows, keys)
-
-    @classmethod
-    def sketched(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Sketch the keys in one pass. Joins that multiply rows do so however small the input."""
+        """Sketch the keys in one pass."""
         all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
         frequent = frequent_items(rows, F.xxhash64(*keys), min(all_shards, _RAREST_HOT_KEY))
         shares = frequent.collect()
@@ -51,8 +45,8 @@ class HotKeys:
         return HotKeys(self.keys, named)
 
     def is_hot(self) -> Column:
-        digests = (F.lit(digest).cast("bigint") for digest in self.shards)
-        return F.xxhash64(*self.keys).isin(*digests) if self else F.lit(False)
+        digests = ", ".join(f"{digest}L" for digest in self.shards)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({digests})" if self else "false")
 
     def deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Put each row into one `SHARD`: by a hash and not at random, so a retry does the same."""

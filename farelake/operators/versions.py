@@ -6,23 +6,27 @@ A *version* is an unbroken run of observations whose tracked attributes are equa
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.time import utc_month
 from farelake.operators.joins import look_up, not_matching
 from farelake.operators.latest import first_per_key
 from farelake.operators.ordered import Ordering
+from farelake.operators.revisions import RevisedTable
 from farelake.operators.skew import HotKeys
+from farelake.quality.validation import require_none
 from farelake.schema import INGEST_ORDER
+from farelake.session import side_by_side
+from farelake.storage.compaction import FILE_BYTES, compact
+from farelake.storage.loads import LOAD
 from farelake.storage.scratch import cached
-from farelake.storage.tables import LoadLog, Table
 
 EFFECTIVE = "effective_ts"
 START = "__START_AT"
 END = "__END_AT"
-END_MONTH = "end_month"
+IS_CURRENT = "is_current"
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,14 @@ class Versioning:
         return F.struct(*self.tracked)
 
     def precedence(self) -> list[Column]:
-        """Among observations of one instant the last to arrive counts."""
-        return [F.desc(INGEST_ORDER), *(F.asc_nulls_last(name) for name in self.untracked)]
+        """Among observations of one instant the last to arrive counts; of its copies, the least."""
+        return [F.desc(INGEST_ORDER), *map(F.asc_nulls_last, (*self.tracked, *self.untracked))]
 
 
 def build_versions(observations: DataFrame, spec: Versioning, hot: HotKeys) -> DataFrame:
     """One row per version, with `effective_ts` and untracked values from its last observation.
 
-    The history of a hot key is worked out in short chunks of time, so it never fills one task.
+    The history of a hot key is worked out in chunks, so it never fills one task.
     """
     return _versions_of(_one_per_instant(observations, spec), spec, hot)
 
@@ -89,49 +93,71 @@ def broken_transitions(versions: DataFrame, spec: Versioning) -> DataFrame:
     )
 
 
-class VersionedTable:
+def require_sound_history(versions: DataFrame, spec: Versioning) -> None:
+    require_none(broken_transitions(versions, spec), f"the versions by {spec.key} fail to join up")
+
+
+class VersionedTable(RevisedTable):
     """Stored versions, and beside them the log of observations that late data may have to split.
 
-    Versions are partitioned by the month in which they ended. The current ones thus have a
-    partition of their own, and a load leaves old months alone unless it changes their history.
+    A load reads only the stored rows near its own keys, writes only the versions that it changes,
+    and checks the histories of those keys before anything is published.
     """
 
-    def __init__(self, versions: Table, log: LoadLog, spec: Versioning):
-        self.versions = versions
-        self.log = log
+    def __init__(self, spark: SparkSession, path: str, spec: Versioning):
+        super().__init__(spark, path, [spec.key, START], partition_by=IS_CURRENT)
         self.spec = spec
+        self.observations = self.beside("observations", spec.key)
 
     def current(self) -> DataFrame:
-        return self.versions.read([None])
+        return self.read(["true"])
 
     def merge(self, load: str, observations: DataFrame) -> None:
         """Bring the versions to what `build_versions` gives over this and all earlier loads."""
-        table, spec = self.versions, self.spec
-        if not table.needs(load):
-            return
-        self.log.append(load, _one_per_instant(observations, spec))
-        fresh = self.log.read_load(load)
-        if not table.exists():
-            table.replace(self._build(fresh, HotKeys.of(fresh, [spec.key])), load)
+        if not self.needs(load):
             return
-
-        stored = table.read()
+        fresh = self.observations.stage(load, _one_per_instant(observations, self.spec))
+        if self.loads():
+            near = self.near(fresh)
+            with (
+                cached(self._spans(fresh)) as spans,
+                cached(self._reached(self.rows(near), spans)) as reached,
+            ):
+                self._revise(load, reached, fresh.unionByName(self._evidence(reached, near)))
+        else:
+            require_sound_history(self.stage(load, self._build(fresh)), self.spec)
+        self.publish(load)
+
+    def reunite(self, load: str, keys: DataFrame) -> None:
+        """Unite the versions of some keys that have become alike because values were blanked."""
+        if self.needs(load):
+            own = keys.select(self.key).distinct()
+            with cached(look_up(self.rows(self.near(own)), own, [self.key], START, "inner")) as old:
+                self._revise(load, old, _ends_of(old, self.spec))
+            self.publish(load)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        super().compact(file_bytes)
+        compact(self.observations, file_bytes)
+
+    def _revise(self, load: str, old: DataFrame, evidence: DataFrame) -> None:
+        """Stage what differs between `old` versions and those that the evidence gives instead."""
+        columns = self.schema().names
         with (
-            cached(self._spans(fresh)) as spans,
-            cached(self._reached(stored, spans)) as reached,
-            cached(fresh.unionByName(self._evidence(reached, load))) as known,
-            cached(_differences(reached.select(stored.columns), self._rebuild(known))) as changed,
+            cached(_one_per_instant(evidence, self.spec)) as instants,
+            cached(self._build(instants)) as new,
         ):
-            partitions = table.partitions_of(changed)
-            kept = not_matching(stored.where(table.within(partitions)), changed, [spec.key, START])
-            added = changed.where("_sign > 0").drop("_sign")
-            table.rewrite(load, partitions, kept.unionByName(added))
-
-    def _rebuild(self, known: DataFrame) -> DataFrame:
-        return self._build(_one_per_instant(known, self.spec), HotKeys.of(known, [self.spec.key]))
-
-    def _build(self, instants: DataFrame, hot: HotKeys) -> DataFrame:
-        return _versions_of(instants, self.spec, hot).withColumn(END_MONTH, utc_month(END))
+            stagings = [
+                partial(self.stage, load, not_matching(new, old, columns)),
+                partial(self.stage_removals, load, not_matching(old, new, columns)),
+            ]
+            written, removed = side_by_side(self.spark, stagings)
+        kept = not_matching(old, removed, [*self.identity, LOAD]).select(columns)
+        require_sound_history(kept.union(written), self.spec)
+
+    def _build(self, instants: DataFrame) -> DataFrame:
+        versions = _versions_of(instants, self.spec, HotKeys.of(instants, [self.key]))
+        return versions.withColumn(IS_CURRENT, F.col(END).isNull())
 
     def _spans(self, fresh: DataFrame) -> DataFrame:
         """Per key, the range of times and of states that the load has seen."""
@@ -154,39 +180,42 @@ class VersionedTable:
             .select(*stored.columns, (overlaps & ~agrees).alias("_contested"))
         )
 
-    def _evidence(self, reached: DataFrame, load: str) -> DataFrame:
+    def _evidence(self, reached: DataFrame, near: Column) -> DataFrame:
         """Earlier observations that suffice to rebuild the reached versions.
 
         A version's first and last instant stand for all of it, unless it is contested. Only then
         is the log read, so an ordinary load does not replay the history of its keys.
         """
         spec = self.spec
-        ends = reached.where("NOT _contested").withColumn(
-            EFFECTIVE, F.explode(F.array(START, EFFECTIVE))
-        )
-        evidence = ends.select(spec.observed)
+        evidence = _ends_of(reached.where("NOT _contested"), spec)
         contested = reached.where("_contested")
         if contested.isEmpty():
             return evidence
         ranges = contested.groupBy(spec.key).agg(
             F.min(START).alias("_from"), F.max(EFFECTIVE).alias("_to")
         )
-        logged = look_up(self.log.read_besides(load), ranges, [spec.key], EFFECTIVE, "inner")
+        logged = look_up(self.observations.rows(near), ranges, [spec.key], EFFECTIVE, "inner")
         replayed = logged.where(F.col(EFFECTIVE).between(F.col("_from"), F.col("_to")))
         return evidence.unionByName(replayed.select(spec.observed))
 
 
+def _ends_of(versions: DataFrame, spec: Versioning) -> DataFrame:
+    """The first and last observation of each version."""
+    ends = versions.withColumn(EFFECTIVE, F.explode(F.array(START, EFFECTIVE)))
+    return ends.select(spec.observed)
+
+
 def _one_per_instant(observations: DataFrame, spec: Versioning) -> DataFrame:
     observed = observations.select(spec.observed)
     return first_per_key(observed, [spec.key, EFFECTIVE], spec.precedence())
 
 
 def _versions_of(instants: DataFrame, spec: Versioning, hot: HotKeys) -> DataFrame:
-    """Collapse runs within chunks of time, and then the first and last runs of a key's chunks."""
-    ordering = Ordering.by_time(hot, START)
+    """Collapse runs within chunks, and then the first and last runs of a key's chunks."""
     unended = instants.withColumns({START: F.col(EFFECTIVE), END: F.lit(None).cast("timestamp")})
+    ordering = Ordering.of(unended, hot, START)
     runs = _collapse(ordering.chunked(unended), spec, ordering.within_chunk())
-    if hot:
+    if ordering.hot:
         at_edge = F.lag(START).over(ordering.within_chunk()).isNull() | F.col(END).isNull()
         runs = _collapse(ordering.with_edges(runs, at_edge), spec, ordering.across_chunks())
     return runs.select(*spec.observed, START, END)
@@ -204,9 +233,3 @@ def _collapse(runs: DataFrame, spec: Versioning, window: WindowSpec) -> DataFram
         .withColumn(START, F.last("_opened", ignorenulls=True).over(so_far))
         .where("_closes")
     )
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that only one side has, with `_sign` -1 for old and 1 for new."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    return signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")

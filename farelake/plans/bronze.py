@@ -7,18 +7,22 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from farelake.functions.bands import first_match
 from farelake.functions.json import explode_fields
-from farelake.schema import INGEST_ORDER, REFERENCE_MAPS, RIDE_FIELDS, ReferenceMap, ddl
+from farelake.schema import INGEST_ORDER, REFERENCE_MAPS, RIDE_FIELDS, ReferenceMap
 from farelake.session import side_by_side
-from farelake.sources.decode import decode_files, decode_messages, with_objects
-from farelake.sources.landing import read_landing
+from farelake.sources.decode import decode_files, decode_messages, with_elements
+from farelake.sources.erasure_list import ErasureList
+from farelake.sources.landing import Landing, read_landing
 from farelake.sources.order import in_arrival_order, in_file_order
 from farelake.sources.reference_data import ReferenceData
+from farelake.storage.loads import LoadLog
 from farelake.storage.scratch import cached
-from farelake.storage.tables import LoadLog, ParquetFolder, Table
+from farelake.storage.tables import Table
 from farelake.streaming.flows import Flows
+from farelake.streaming.intake import judged_records
 
 FIRST_BACKFILL = "history"
 
@@ -27,7 +31,10 @@ _USUAL_TYPES = {source.table: source.types for source in REFERENCE_MAPS}
 
 @dataclass(frozen=True)
 class Bronze:
-    """The bronze tables in one folder. No rule is applied yet: every row stays as it came."""
+    """The bronze tables in one folder.
+
+    No rule is applied yet: every row stays as it came, but for the fields of erased passengers.
+    """
 
     spark: SparkSession
     folder: str
@@ -41,13 +48,21 @@ class Bronze:
         return Table(self.spark, f"{self.folder}/bulk_rides_bronze")
 
     @property
-    def live_rides(self) -> ParquetFolder:
-        return ParquetFolder(self.spark, f"{self.folder}/rides_streaming_bronze")
+    def live_rides(self) -> LoadLog:
+        return LoadLog(self.spark, f"{self.folder}/rides_streaming_bronze")
 
     @property
     def staging(self) -> LoadLog:
         return LoadLog(self.spark, f"{self.folder}/rides_staging")
 
+    @property
+    def dead_letters(self) -> LoadLog:
+        return LoadLog(self.spark, f"{self.folder}/dead_letters")
+
+    @property
+    def erased(self) -> ErasureList:
+        return ErasureList(LoadLog(self.spark, f"{self.folder}/erasure_requests"))
+
     def map_table(self, name: str) -> Table:
         if "/" in name or f"{name}_bronze" in (self.bulk_rides.name, self.live_rides.name):
             raise ValueError(f"{name!r} cannot be the name of a reference map")
@@ -57,29 +72,38 @@ class Bronze:
         """The reference data that was loaded last."""
         return ReferenceData(lambda source: conform(self.map_table(source.table).read(), source))
 
-    def load_maps(self, landing: str) -> dict[str, dict[str, str]]:
+    def load_maps(self, landing: Landing) -> dict[str, dict[str, str]]:
         """Replace one table per landed reference file, and return the fields found in each.
 
         Columns and types come from the file alone. A malformed file gives an empty table. A map
         without a file stays as it is, and is empty until one has come.
         """
-        landed = read_landing(self.spark, landing).where(F.col("file_name").endswith(".json"))
+        landed = read_landing(self.spark, landing)
         unloaded = {name: {} for name in _USUAL_TYPES if not self.map_table(name).exists()}
-        with cached(reference_objects(landed)) as objects:
+        with cached(_reference_objects(landed)) as objects:
             found = unloaded | _discover_fields(objects)
             stores = [partial(self._store_map, objects, *item) for item in found.items()]
             side_by_side(self.spark, stores)
         return found
 
-    def load_history(self, landing: str) -> None:
+    def load_history(self, landing: Landing) -> None:
         """Replace the bulk rides by those in the landed history files."""
-        self.bulk_rides.replace(decode_files(read_landing(self.spark, landing)))
+        snapshots = decode_files(read_landing(self.spark, landing))
+        self.bulk_rides.replace(self.erased.blanked(snapshots))
 
     def ingest(self, messages: DataFrame) -> None:
         """Append the broker records that no earlier run has taken, decoded."""
-        self.flows.append("rides_streaming_bronze", decode_messages(messages), self.live_rides)
+        table = self.live_rides
+        self.flows.append(table.name, decode_messages(messages), table, self.erased.blanked)
 
-    def stage_history(self, landing: str, backfill: str = FIRST_BACKFILL) -> None:
+    def divert(self, messages: DataFrame) -> None:
+        """Append the new broker records that are unusable to the dead letters, with the reason."""
+        table, is_rejected = self.dead_letters, F.col("reason").isNotNull()
+        self.flows.append(
+            table.name, judged_records(messages), table, self.erased.blanked, is_rejected
+        )
+
+    def stage_history(self, landing: Landing, backfill: str = FIRST_BACKFILL) -> None:
         """Load and stage the history, once per `backfill` name in the life of the staging table."""
         if self.staging.needs(backfill):
             self.load_history(landing)
@@ -88,10 +112,11 @@ class Bronze:
     def stage_live(self, messages: DataFrame) -> None:
         """Ingest new messages and stage them."""
         self.ingest(messages)
-        arrivals = _staged(in_arrival_order(self.live_rides.stream()))
-        self.flows.apply("rides_staging", arrivals, self.staging.append)
+        self.flows.append(
+            "rides_staging", self.live_rides, self.staging, lambda x: _staged(in_arrival_order(x))
+        )
 
-    def stage(self, landing: str, messages: DataFrame, backfill: str = FIRST_BACKFILL) -> None:
+    def stage(self, landing: Landing, messages: DataFrame, backfill: str = FIRST_BACKFILL) -> None:
         """Run both flows into the staging table."""
         flows = [partial(self.stage_history, landing, backfill), partial(self.stage_live, messages)]
         side_by_side(self.spark, flows)
@@ -101,37 +126,33 @@ class Bronze:
         # Parquet needs a column, so a file without any field gets those that the map should have.
         types = types or usual
         own = objects.where((F.col("map") == name) & F.col("text").isNotNull())
-        entries = own.select(F.inline(F.array(F.from_json("text", ddl(types)))))
+        fields = StructType([StructField(x, DataType.fromDDL(kind)) for x, kind in types.items()])
+        entries = own.select(F.inline(F.array(F.from_json("text", fields))))
         self.map_table(name).replace(entries.toDF(*_column_names(types, usual)))
 
 
-def reference_objects(landed: DataFrame) -> DataFrame:
-    """One row of map and text per JSON object of each file; a null text if the file has none."""
-    objects = F.filter("objects", lambda text: text.startswith("{"))
-    return with_objects(landed, "string").select(
-        F.regexp_replace("file_name", r"\.json$", "").alias("map"),
-        F.explode_outer(objects).alias("text"),
-    )
-
+def conform(entries: DataFrame, source: ReferenceMap) -> DataFrame:
+    """Give a loaded map its id and name column in their usual types, whatever the file held.
 
-def delivered_maps(landed: DataFrame) -> ReferenceData:
-    """The ids and names in reference files that have not been loaded."""
-    objects = reference_objects(landed).where(F.col("text").isNotNull())
+    An id is a whole number, also if it is written as 1.0. Any other value is no id.
+    """
 
-    def read(source: ReferenceMap) -> DataFrame:
-        own = objects.where(F.col("map") == source.table)
-        return conform(own.select(F.json_tuple("text", *source.types).alias(*source.types)), source)
+    def text_of(name: str) -> Column:
+        return (F.col(name) if name in entries.columns else F.lit(None)).cast("string")
 
-    return ReferenceData(read)
+    number = text_of(source.id_column).try_cast("decimal(38, 18)")
+    whole = F.when(number % 1 == 0, number.try_cast("bigint"))
+    return entries.withColumns(
+        {source.id_column: whole, source.name_column: text_of(source.name_column)}
+    )
 
 
-def conform(entries: DataFrame, source: ReferenceMap) -> DataFrame:
-    """Give a loaded map its id and name column in their usual types, whatever the file held."""
-    return entries.withColumns(
-        {
-            name: (F.col(name) if name in entries.columns else F.lit(None)).try_cast(kind)
-            for name, kind in source.types.items()
-        }
+def _reference_objects(landed: DataFrame) -> DataFrame:
+    """One row of map and text per JSON object of each file; a null text if the file has none."""
+    objects = F.filter("elements", lambda text: text.startswith("{"))
+    return with_elements(landed, F.col("content")).select(
+        F.regexp_replace("file_name", r"(?i)\.json$", "").alias("map"),
+        F.explode_outer(objects).alias("text"),
     )
 
 

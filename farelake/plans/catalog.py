@@ -2,10 +2,12 @@
 
 from hashlib import sha256
 
-from farelake.operators.versions import END_MONTH
+from farelake.operators.revisions import REMOVED_FROM, RevisedTable
+from farelake.operators.versions import IS_CURRENT
 from farelake.plans.lakehouse import Lakehouse
-from farelake.schema import INGEST_ORDER
+from farelake.schema import INGEST_ORDER, quoted
 from farelake.storage import files
+from farelake.storage.loads import LOAD, PART, LoadLog
 from farelake.storage.tables import ParquetFolder
 
 DESCRIPTIONS = {
@@ -25,8 +27,9 @@ OTHER_TABLES = "Reference data"
 def register_tables(lakehouse: Lakehouse, prefix: str = "") -> None:
     """Publish each stored table as `<prefix><layer>.<table>`, such as `gold.fact_rides`.
 
-    Call it after each run. Every name is a view over an external table of the current generation,
-    so a full refresh switches readers over in one step and dropping a name never touches data.
+    Call it after each run. Every name is a view of the loads published by then, over external
+    tables of the current generation. So readers switch over in one step, also after a full refresh
+    or a compaction, and dropping a name never touches data.
     """
     for layer, tables in lakehouse.tables().items():
         lakehouse.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [prefix + layer])
@@ -35,22 +38,37 @@ def register_tables(lakehouse: Lakehouse, prefix: str = "") -> None:
 
 
 def _register(table: ParquetFolder, name: str, layer: str, generation: int) -> None:
-    spark, schema = table.spark, table.schema()
+    rows = f"{_published(table, name)} stored"
+    if isinstance(table, RevisedTable) and table.removals.parts():
+        same = (f"stored.{column} = removed.{column}" for column in table.identity)
+        rows += (
+            f" ANTI JOIN {_published(table.removals, name)} removed"
+            f" ON stored.{LOAD} = removed.{REMOVED_FROM} AND {' AND '.join(same)}"
+        )
+    shown = (quoted(x) for x in table.schema().names if x not in (INGEST_ORDER, IS_CURRENT))
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {name} COMMENT '{DESCRIPTIONS.get(table.name, OTHER_TABLES)}' "
+        f"TBLPROPERTIES (layer = '{layer}', generation = {generation}) "
+        f"AS SELECT {', '.join(shown)} FROM {rows}"
+    )
+
+
+def _published(table: ParquetFolder, name: str) -> str:
+    """Declare the table's files to the catalog, and return SQL for the published ones."""
+    spark, schema = table.spark, table.stored_schema()
     path = files.qualified(spark, table.path)
     # Another place or more columns make another external table, so none is ever altered.
     stored = f"{name}_{sha256((path + schema.json()).encode()).hexdigest()[:8]}"
     layout = f"PARTITIONED BY ({', '.join(table.folders)})" if table.folders else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {stored} ({table.stored_schema().toDDL()}) USING parquet "
-        f"{layout} LOCATION :path",
+        f"CREATE TABLE IF NOT EXISTS {stored} ({schema.toDDL()}) USING parquet {layout} "
+        "LOCATION :path",
         {"path": path},
     )
     if table.folders:
         spark.sql(f"REPAIR TABLE {stored} SYNC PARTITIONS")
     spark.catalog.refreshTable(stored)
-    shown = (f"`{column}`" for column in schema.names if column not in (INGEST_ORDER, END_MONTH))
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} COMMENT '{DESCRIPTIONS.get(table.name, OTHER_TABLES)}' "
-        f"TBLPROPERTIES (layer = '{layer}', generation = {generation}) "
-        f"AS SELECT {', '.join(shown)} FROM {stored}"
-    )
+    if not isinstance(table, LoadLog):
+        return stored
+    parts = ", ".join(f"'{part}'" for part in table.parts()) or "NULL"
+    return f"(SELECT * FROM {stored} WHERE {PART} IN ({parts}))"

@@ -10,6 +10,7 @@ from farelake.functions.time import Period, date_key
 from farelake.operators.versions import EFFECTIVE, END, START, Versioning
 from farelake.schema import (
     CITIES,
+    INGEST_ORDER,
     PAYMENT_METHODS,
     REASONS,
     STATUSES,
@@ -51,14 +52,20 @@ class Profile:
     def columns(self) -> list[str]:
         return [self.key, *self.attributes, EFFECTIVE, START, END]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of enriched events that `observations` needs."""
+        return [self.key, *self.attributes, "booking_timestamp", INGEST_ORDER]
+
     @property
     def versioning(self) -> Versioning:
         tracked = tuple(name for name in self.attributes if name not in self.untracked)
         return Versioning(self.key, tracked, self.untracked)
 
     def tracked_only(self) -> "Profile":
-        """The same versions without the attributes that never open one. Needs no maps."""
-        return Profile(self.name, self.versioning.tracked)
+        """Only the attributes that open a version while the maps stay the same. Needs no maps."""
+        names = {lookup.silver_name for lookup in self.lookups}
+        return Profile(self.name, tuple(x for x in self.versioning.tracked if x not in names))
 
     def observations(self, enriched: DataFrame) -> DataFrame:
         """What valid events say about the profile. One without its key or a time says nothing."""
@@ -84,7 +91,6 @@ VEHICLE = Profile(
         "vehicle_color",
         "license_plate",
     ),
-    untracked=("vehicle_type", "vehicle_make"),
     lookups=(VEHICLE_TYPE, VEHICLE_MAKE),
 )
 PROFILES = (DRIVER, PASSENGER, VEHICLE)

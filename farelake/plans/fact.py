@@ -9,7 +9,7 @@ from farelake.functions.rides import event_time, is_cancelled, is_completed
 from farelake.functions.time import clock_minutes_between, date_key, utc_date, utc_hour
 from farelake.operators.latest import first_per_key
 from farelake.quality.rules import valid
-from farelake.schema import INGEST_ORDER, LOOKUPS, STATUS, Lookup
+from farelake.schema import INGEST_ORDER, LOOKUPS, RIDE_FIELDS, STATUS, Lookup
 from farelake.sources.reference_data import ReferenceData
 
 # The 47 columns of the fact table.
@@ -62,6 +62,12 @@ FACT_COLUMNS = (
     "is_cancelled",
     "ride_event_ts",
 )
+# The columns of enriched events that `fact_candidates` needs.
+FACT_INPUTS = (
+    *(name for name in RIDE_FIELDS if name in FACT_COLUMNS),
+    *(lookup.silver_name for lookup in LOOKUPS),
+    INGEST_ORDER,
+)
 
 
 def latest_rides(events: DataFrame, maps: ReferenceData, lookups: Sequence[Lookup]) -> DataFrame:
@@ -87,12 +93,6 @@ def fact_candidates(enriched: DataFrame) -> DataFrame:
     return _described(rides, LOOKUPS).select(*FACT_COLUMNS, INGEST_ORDER)
 
 
-def fact_inputs(enriched: DataFrame) -> DataFrame:
-    """Only the columns that `fact_candidates` needs, as a stream is not pruned by its sink."""
-    needed = {*FACT_COLUMNS, INGEST_ORDER, *(lookup.silver_name for lookup in LOOKUPS)}
-    return enriched.select([name for name in enriched.columns if name in needed])
-
-
 def _described(rides: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     miles = F.col("distance_miles")
     derived = {

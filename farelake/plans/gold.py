@@ -1,15 +1,17 @@
 """Gold: the stored star schema and the flows that keep it current."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.time import Period
-from farelake.operators.latest import CHANGE_TYPE, merge_latest
+from farelake.operators.latest import LatestTable
+from farelake.operators.revisions import CHANGE_TYPE, RevisedTable
 from farelake.operators.skew import HotKeys
-from farelake.operators.versions import END_MONTH, VersionedTable
+from farelake.operators.versions import IS_CURRENT, VersionedTable
 from farelake.plans.dimensions import (
     CALENDAR,
     LOOKUP_DIMENSIONS,
@@ -18,13 +20,14 @@ from farelake.plans.dimensions import (
     calendar,
     lookup_dimension,
 )
-from farelake.plans.fact import FACT_COLUMNS, fact_candidates, fact_inputs
-from farelake.quality.validation import require_one_row_per_key, require_sound_history
+from farelake.plans.fact import FACT_COLUMNS, FACT_INPUTS, fact_candidates
 from farelake.schema import INGEST_ORDER
 from farelake.session import side_by_side
 from farelake.sources.reference_data import ReferenceData
-from farelake.storage.tables import LoadLog, Table
-from farelake.streaming.flows import Flows
+from farelake.storage.loads import LoadLog
+from farelake.storage.scratch import cached
+from farelake.storage.tables import ParquetFolder, Table
+from farelake.streaming.flows import Flows, Source
 
 
 @dataclass(frozen=True)
@@ -44,76 +47,97 @@ class Gold:
         return Flows(self.spark, f"{self.folder}/_flows")
 
     @property
-    def fact(self) -> Table:
-        path = f"{self.folder}/fact_rides"
+    def fact(self) -> LatestTable:
+        path, layout = f"{self.folder}/fact_rides", ("booking_date", ["pickup_city_id"])
+        return LatestTable(self.spark, path, "ride_id", "ride_event_ts", *layout)
+
+    @property
+    def snapshot(self) -> Table:
+        """The fact as `write_snapshot` left it: plain clustered Parquet, for any reader."""
+        path = f"{self.folder}/fact_rides_snapshot"
         return Table(self.spark, path, "booking_date", cluster_by=["pickup_city_id", "ride_id"])
 
     @property
-    def fact_changes(self) -> LoadLog:
-        return LoadLog(self.spark, f"{self.folder}/fact_rides_changes")
+    def load_report(self) -> LoadLog:
+        """Per delivery and table, what `merge_delivery` changed and wrote."""
+        return LoadLog(self.spark, f"{self.folder}/load_report")
 
     def history(self, profile: Profile) -> VersionedTable:
-        path = f"{self.folder}/{profile.table}"
-        log = LoadLog(self.spark, f"{path}_observations")
-        return VersionedTable(Table(self.spark, path, END_MONTH), log, profile.versioning)
+        return VersionedTable(self.spark, f"{self.folder}/{profile.table}", profile.versioning)
 
     def table(self, name: str) -> Table:
         """The calendar or a lookup dimension."""
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[ParquetFolder]:
         """The fact and the eight dimensions."""
-        histories = (self.history(profile).versions for profile in PROFILES)
+        histories = map(self.history, PROFILES)
         return [self.fact, *histories, *map(self.table, ["dim_date", *LOOKUP_DIMENSIONS])]
 
     def rides(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
 
+    def rides_to_reuse(self, period: Period, columns: Sequence[str] = ("*",)) -> DataFrame:
+        return self.rides().where(period.contains("booking_date")).select(*columns)
+
     def versions(self, profile: Profile) -> DataFrame:
-        return self.history(profile).versions.read().select(profile.columns)
+        return self.history(profile).read().select(profile.columns)
 
     def current(self, profile: Profile) -> DataFrame:
         return self.history(profile).current().select(profile.key, *profile.attributes)
 
-    def calendar(self) -> DataFrame:
-        return self.table("dim_date").read()
+    def calendar(self, period: Period = CALENDAR) -> DataFrame:
+        """Every day of the period, also if the stored calendar does not reach that far."""
+        stored = self.table("dim_date").read().where(period.contains("calendar_date"))
+        return stored if stored.count() == period.length else calendar(self.spark, period)
 
     def hot_keys(self, key: str) -> HotKeys:
         return HotKeys.of(self.fact.read(), [key])
 
-    def changes(self, load: str) -> DataFrame:
-        """The inserts and the before and after images of the updates that a load made."""
-        return self.fact_changes.read_load(load).select(CHANGE_TYPE, *FACT_COLUMNS)
+    def changes(self, *loads: str) -> DataFrame:
+        """The inserts and the before and after images of the updates that some loads made."""
+        return self.fact.feed.read_load(*loads).select(CHANGE_TYPE, *FACT_COLUMNS)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL that names the stored tables plainly and its parameters as `:name`."""
         for table in self.tables():
             if table.name in statement.lower() and table.exists():
-                table.read().drop(INGEST_ORDER, END_MONTH).createOrReplaceTempView(table.name)
+                table.read().drop(INGEST_ORDER, IS_CURRENT).createOrReplaceTempView(table.name)
         return self.spark.sql(statement, parameters)
 
-    def rebuild_fact(self, enriched: DataFrame) -> None:
-        """Replace the fact by that of the given events, in freshly clustered files."""
-        self.fact.replace(fact_candidates(enriched))
+    def write_snapshot(self, rides: DataFrame) -> None:
+        """Replace the snapshot by these fact rows, in freshly clustered files."""
+        self.snapshot.replace(rides.select(*FACT_COLUMNS))
 
     def merge_rides(self, load: str, enriched: DataFrame) -> None:
         """Upsert one load into the fact. An older event never overwrites a newer state."""
-        feed = self.fact_changes if self.change_feed else None
-        merge_latest(self.fact, load, fact_candidates(enriched), "ride_id", "ride_event_ts", feed)
+        self.fact.merge(load, fact_candidates(enriched), self.change_feed)
 
     def merge_profiles(self, profile: Profile, load: str, enriched: DataFrame) -> None:
         """Merge one load into a versioned dimension. Late events repair past versions."""
         self.history(profile).merge(load, profile.observations(enriched))
 
-    def update_fact(self, enriched: DataFrame) -> None:
-        """Upsert what is new in a stream, then check that each ride has one row."""
-        self.flows.apply("fact_rides", fact_inputs(enriched), self.merge_rides)
-        require_one_row_per_key(self.fact.read(), "ride_id")
-
-    def update_history(self, profile: Profile, enriched: DataFrame) -> None:
-        """Merge what is new in a stream, then check that the versions of each key join up."""
-        self.flows.apply(profile.table, profile.observations(enriched), self.history(profile).merge)
-        require_sound_history(self.versions(profile), profile.versioning)
+    def merge_delivery(self, number: int, enriched: DataFrame) -> None:
+        """Merge a delivery into the fact and the three versioned dimensions, once per number."""
+        load = f"delivery-{number:08d}"
+        if not self.load_report.needs(load):
+            return
+        merges = [self.merge_rides, *(partial(self.merge_profiles, p) for p in PROFILES)]
+        with cached(enriched):
+            side_by_side(self.spark, (partial(merge, load, enriched) for merge in merges))
+        tables = [self.fact, *map(self.history, PROFILES)]
+        tallies = side_by_side(self.spark, (partial(_tally, table, load) for table in tables))
+        with cached(reduce(DataFrame.union, tallies)) as counted:
+            self.load_report.append(load, self._report(number, counted))
+
+    def update_fact(self, enriched: Source, flow: str = "fact_rides") -> None:
+        """Upsert what is new in a source. Each further source needs a `flow` name of its own."""
+        self.flows.apply(flow, enriched, self.merge_rides, columns=FACT_INPUTS)
+
+    def update_history(self, profile: Profile, enriched: Source, flow: str | None = None) -> None:
+        """Merge what is new in a source. Each further source needs a `flow` name of its own."""
+        merge = partial(self.merge_profiles, profile)
+        self.flows.apply(flow or profile.table, enriched, merge, columns=profile.inputs)
 
     def update_lookup(self, name: str, maps: ReferenceData) -> None:
         self.table(name).replace(lookup_dimension(maps, LOOKUP_DIMENSIONS[name]))
@@ -123,12 +147,12 @@ class Gold:
 
     def update(
         self,
-        enriched: DataFrame,
+        enriched: Source,
         maps: ReferenceData,
         only: Iterable[str] | None = None,
         period: Period = CALENDAR,
     ) -> None:
-        """Bring all nine tables, or `only` those named, up to date with a stream and the maps."""
+        """Bring all nine tables, or `only` those named, up to date with a source and the maps."""
         jobs: dict[str, Callable[[], None]] = {
             "fact_rides": partial(self.update_fact, enriched),
             **{p.table: partial(self.update_history, p, enriched) for p in PROFILES},
@@ -136,3 +160,25 @@ class Gold:
             **{name: partial(self.update_lookup, name, maps) for name in LOOKUP_DIMENSIONS},
         }
         side_by_side(self.spark, [jobs[name] for name in (jobs if only is None else only)])
+
+    def _report(self, number: int, tallies: DataFrame) -> DataFrame:
+        """Add load_no and row_count, which follows from the earlier reports without a scan."""
+        growth = tallies.selectExpr("table_name", "inserted - deleted AS rows")
+        if self.load_report.loads():
+            growth = growth.union(
+                self.load_report.read().selectExpr("table_name", "inserted - deleted")
+            )
+        sizes = growth.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+        return tallies.join(sizes, "table_name").select(
+            F.lit(number).alias("load_no"),
+            *("table_name", "inserted", "updated", "deleted", "row_count", "rows_written"),
+        )
+
+
+def _tally(table: RevisedTable, load: str) -> DataFrame:
+    kinds = {"inserted": "insert", "updated": "update_postimage", "deleted": "delete"}
+    return table.changes(load).select(
+        F.lit(table.name).alias("table_name"),
+        *(F.count_if(F.col(CHANGE_TYPE) == kind).alias(name) for name, kind in kinds.items()),
+        F.lit(table.read_load(load).count()).cast("bigint").alias("rows_written"),
+    )

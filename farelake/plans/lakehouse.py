@@ -8,24 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.time import Period
+from farelake.operators.revisions import RevisedTable
 from farelake.plans.bronze import FIRST_BACKFILL, Bronze
 from farelake.plans.dimensions import CALENDAR
+from farelake.plans.erasure import Erasure
 from farelake.plans.gold import Gold
+from farelake.plans.replay import DeadLetterReplay
 from farelake.plans.silver import Silver
+from farelake.quality.ledger import QualityLedger
 from farelake.schema import REFERENCE_MAPS
 from farelake.session import side_by_side
 from farelake.sources.feed import Feed
+from farelake.sources.landing import Landing
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage import files
-from farelake.storage.tables import ParquetFolder
+from farelake.storage.compaction import FILE_BYTES, compact, file_count
+from farelake.storage.loads import LoadLog
+from farelake.storage.tables import ParquetFolder, Table
+from farelake.streaming.flows import Source
 
 
 @dataclass(frozen=True)
 class Sources:
     """Where a run finds its input. History is staged once; a further delivery needs a new name."""
 
-    map_landing: str
-    history_landing: str
+    map_landing: Landing
+    history_landing: Landing
     feed: Feed
     backfill: str = FIRST_BACKFILL
 
@@ -38,7 +46,7 @@ class Lakehouse:
     the published one and switches over only when it is complete, so readers are served throughout.
 
     `gold_tables` limits which gold tables are kept, and `on_layer` is told the name of each layer
-    that has caught up.
+    that has caught up. With `keep_dead_letters`, unusable messages are also kept for `replay`.
     """
 
     spark: SparkSession
@@ -46,6 +54,7 @@ class Lakehouse:
     gold_tables: Sequence[str] | None = None
     calendar: Period = CALENDAR
     change_feed: bool = True
+    keep_dead_letters: bool = False
     on_layer: Callable[[str], None] | None = None
 
     @property
@@ -60,22 +69,48 @@ class Lakehouse:
     def gold(self) -> Gold:
         return self._gold(self.generation())
 
+    @property
+    def ledger(self) -> QualityLedger:
+        return QualityLedger(self.spark, f"{self.root}/quality_ledger")
+
+    @property
+    def replay(self) -> DeadLetterReplay:
+        bronze = self.bronze
+        refine = partial(self.refine, bronze.staging, bronze.maps())
+        return DeadLetterReplay(bronze, self.gold.fact, refine)
+
+    @property
+    def datasets(self) -> str:
+        """The usual folder of the published dashboard datasets."""
+        return f"{self.root}/datasets"
+
+    def erasure(self, *other_tables: ParquetFolder) -> Erasure:
+        """Erasure from all that lies under the root, and from any copies in `other_tables`."""
+        silvers = (self._silver(number).rides for number in self._generations("silver"))
+        golds = [self._gold(number) for number in self._generations("gold")]
+        copies = [self.replay.chosen, self.replay.facts_before, *other_tables]
+        detail = Table(self.spark, f"{self.datasets}/rides_detail")
+        return Erasure(self.bronze, golds, [*silvers, *copies, detail])
+
     def run(self, sources: Sources, full_refresh: bool = False) -> None:
         """Take all new input through every layer, then stop.
 
         Run it again at any time, also after a failure: finished work is not repeated.
         """
+        self.erasure().finish()
         bronze, messages = self.bronze, sources.feed.stream(self.spark)
         ingestion = [
             partial(bronze.load_maps, sources.map_landing),
             partial(bronze.stage, sources.history_landing, messages, sources.backfill),
         ]
+        if self.keep_dead_letters:
+            ingestion.append(partial(bronze.divert, messages))
         side_by_side(self.spark, ingestion)
         self._report("bronze")
-        self.refine(bronze.staging.stream(), bronze.maps(), full_refresh)
+        self.refine(bronze.staging, bronze.maps(), full_refresh)
 
-    def refine(self, staged: DataFrame, maps: ReferenceData, full_refresh: bool = False) -> None:
-        """Update silver from a stream of staged events, and gold from silver.
+    def refine(self, staged: Source, maps: ReferenceData, full_refresh: bool = False) -> None:
+        """Update silver from a source of staged events, and gold from silver.
 
         Ordinarily only new events get the names in `maps`. With `full_refresh` both layers start
         over with fresh flows, so that the names apply to the whole history.
@@ -84,10 +119,34 @@ class Lakehouse:
         silver = self._silver(generation)
         silver.update(staged, maps)
         self._report("silver")
-        enriched = silver.rides.stream()
-        self._gold(generation).update(enriched, maps, self.gold_tables, self.calendar)
+        gold = self._gold(generation)
+        gold.update(silver.rides, maps, self.gold_tables, self.calendar)
+        self.erasure().validate()
         files.create_text(self.spark, f"{self.root}/_published/v{generation}")
         self._report("gold")
+        self.ledger.record(silver.rides, gold.fact)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Merge the small files of the growing tables, between runs.
+
+        Returns per table_name its rows and data files before and after, as read from storage.
+        """
+
+        def compacted(table: LoadLog) -> tuple:
+            rows, count = table.read().count(), file_count(table)
+            if isinstance(table, RevisedTable):
+                table.compact(file_bytes)
+            else:
+                compact(table, file_bytes)
+            return table.name, rows, table.read().count(), count, file_count(table)
+
+        figures = side_by_side(self.spark, (partial(compacted, t) for t in self.growing_tables()))
+        counts = "rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"
+        return self.spark.createDataFrame(figures, f"table_name string, {counts}")
+
+    def growing_tables(self) -> list[LoadLog]:
+        """The stored tables that every run adds to."""
+        return [t for tables in self.tables().values() for t in tables if isinstance(t, LoadLog)]
 
     def generation(self) -> int:
         """The number of the published generation of silver and gold."""

@@ -1,22 +1,33 @@
 """Silver: one wide table of valid ride events with all their reference names."""
 
+from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.quality.metrics import logged_rule_metrics
-from farelake.quality.rules import RULES, counters, valid
-from farelake.sources.reference_data import ReferenceData
-from farelake.storage.tables import ParquetFolder
-from farelake.streaming.flows import Flows
+from farelake.quality.rules import RULES, counters, is_valid, valid
+from farelake.schema import quoted
+from farelake.sources.reference_data import FIRST_COPY, KEYS_KNOWN, ReferenceData
+from farelake.storage.loads import Counts, LoadLog
+from farelake.streaming.flows import Flows, Source
 
 
-def enrich(staged: DataFrame, maps: ReferenceData) -> DataFrame:
-    """The valid events, followed by the columns of their map entries."""
-    enriched = maps.with_entries(valid(staged))
-    added = [f"`{name}`" for name in enriched.columns if name not in staged.columns]
-    return enriched.select(*staged.columns, *added)
+def enrich(staged: DataFrame, maps: ReferenceData, counts: Observation | None = None) -> DataFrame:
+    """The valid events, followed by the columns of their map entries.
+
+    `counts` is given the outcomes of all quality rules, from the same seven joins.
+    """
+    joined = maps.with_entries(staged)
+    if counts:
+        written = F.count_if(is_valid()).alias("rows_written")
+        joined = joined.observe(counts, written, *counters(RULES, among=F.col(FIRST_COPY)))
+    added = (
+        name for name in joined.columns if name not in (*staged.columns, KEYS_KNOWN, FIRST_COPY)
+    )
+    return valid(joined).select(*staged.columns, *map(quoted, added))
 
 
 @dataclass(frozen=True)
@@ -31,27 +42,32 @@ class Silver:
         return Flows(self.spark, f"{self.folder}/_flows")
 
     @property
-    def rides(self) -> ParquetFolder:
-        return ParquetFolder(self.spark, f"{self.folder}/silver_obt")
+    def rides(self) -> LoadLog:
+        return LoadLog(self.spark, f"{self.folder}/silver_obt")
 
-    def update(self, staged: DataFrame, maps: ReferenceData) -> None:
+    def update(self, staged: Source, maps: ReferenceData) -> None:
         """Append the staged events that are new since the last run.
 
         Events keep the names of the run that enriched them. The outcomes of all quality rules are
-        counted on the way.
+        counted on the way, and published in one step with the rows that they are about.
         """
-        checked = maps.with_keys_known(staged).observe("quality", *counters(RULES))
-        events = checked.select(staged.columns)
-        self.flows.append("silver_obt", self._in_stored_types(enrich(events, maps)), self.rides)
+        self.flows.run("silver_obt", staged, partial(self._append, maps))
 
     def rule_outcomes(self) -> DataFrame:
-        """The outcomes of each quality rule over all runs so far."""
-        return logged_rule_metrics(self.flows.progress.counters())
+        """The outcomes of each quality rule over all runs so far. No event is read again."""
+        totals = sum((Counter(self.rides.counts(load)) for load in self.rides.loads()), Counter())
+        return logged_rule_metrics(self.spark, totals)
+
+    def _append(self, maps: ReferenceData, load: str, staged: DataFrame) -> Counts:
+        observed = Observation()
+        self.rides.append(load, self._in_stored_types(enrich(staged, maps, observed)), observed)
+        counts = self.rides.counts(load)
+        return counts | {"rows_read": counts["checked"], "rows_dropped": counts["dropped"]}
 
     def _in_stored_types(self, enriched: DataFrame) -> DataFrame:
         """A new delivery of the maps may add columns, but cannot change the type of stored ones."""
         stored = self.rides.schema() if self.rides.exists() else []
         offered = {field.name.lower(): field.dataType for field in enriched.schema}
         retyped = (f for f in stored if offered.get(f.name.lower(), f.dataType) != f.dataType)
-        casts = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in retyped}
+        casts = {f.name: F.col(quoted(f.name)).try_cast(f.dataType) for f in retyped}
         return enriched.withColumns(casts)

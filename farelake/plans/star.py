@@ -7,14 +7,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from farelake.functions.time import utc_date
+from farelake.functions.time import Period, utc_date
 from farelake.operators.skew import HotKeys
 from farelake.operators.versions import build_versions, current_state
-from farelake.plans.dimensions import Profile, calendar
+from farelake.plans.dimensions import CALENDAR, Profile, calendar
 from farelake.plans.fact import latest_rides
 from farelake.quality.rules import valid
 from farelake.schema import INGEST_ORDER, LOOKUPS, Lookup
 from farelake.sources.reference_data import ReferenceData
+from farelake.storage.scratch import materialize
 
 
 class Star(Protocol):
@@ -23,14 +24,17 @@ class Star(Protocol):
     def rides(self) -> DataFrame:
         """One row per ride."""
 
+    def rides_to_reuse(self, period: Period, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The rides booked in a period, stored, so that a report can read them more than once."""
+
     def versions(self, profile: Profile) -> DataFrame:
         """One row per version of each driver, passenger or vehicle."""
 
     def current(self, profile: Profile) -> DataFrame:
         """The key and attributes of the current versions."""
 
-    def calendar(self) -> DataFrame:
-        """One row per day."""
+    def calendar(self, period: Period = CALENDAR) -> DataFrame:
+        """One row per day of the period."""
 
     def hot_keys(self, key: str) -> HotKeys:
         """The values of an id column that very many rides share, from a scan of that column."""
@@ -52,6 +56,9 @@ class DerivedStar:
     def rides(self) -> DataFrame:
         return latest_rides(self.events, self.maps, self.lookups)
 
+    def rides_to_reuse(self, period: Period, columns: Sequence[str] = ("*",)) -> DataFrame:
+        return materialize(self.rides().where(period.contains("booking_date")).select(*columns))
+
     def versions(self, profile: Profile) -> DataFrame:
         observations, hot = self._observations(profile), self.hot_keys(profile.key).without_null()
         return build_versions(observations, profile.versioning, hot).select(profile.columns)
@@ -60,8 +67,8 @@ class DerivedStar:
         latest = current_state(self._observations(profile), profile.versioning)
         return latest.select(profile.key, *profile.attributes)
 
-    def calendar(self) -> DataFrame:
-        return calendar(self.events.sparkSession)
+    def calendar(self, period: Period = CALENDAR) -> DataFrame:
+        return calendar(self.events.sparkSession, period)
 
     def hot_keys(self, key: str) -> HotKeys:
         if key not in self._hot:

@@ -7,6 +7,7 @@ from farelake.functions.numbers import each
 from farelake.functions.rides import event_time, fingerprint, plain_status
 from farelake.functions.time import DAY, HOUR, MINUTE, seconds_between, utc_date
 from farelake.operators.ordered import Fold, Ordering, with_preceding, with_previous
+from farelake.operators.skew import HotKeys
 from farelake.schema import RIDE_TYPES, STATUS
 from farelake.sources.reference_data import ReferenceData
 
@@ -47,7 +48,7 @@ def sequence_tie_conflicts(events: DataFrame) -> DataFrame:
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per ingest day, how long events took to arrive, and how many came after a newer one."""
     timed = events.select("ride_id", "ingest_seq", "ingest_ts", event_time().alias("event_ts"))
-    arrival = Ordering.by_number(events, ["ride_id"], "ingest_seq")
+    arrival = Ordering.of(events, HotKeys.of(events, ["ride_id"]), "ingest_seq")
     compared = with_preceding(timed, arrival, "newest_before", Fold.maximum(F.col("event_ts")))
     lag = seconds_between("event_ts", "ingest_ts")
     kinds = {
@@ -71,7 +72,7 @@ def status_transitions(events: DataFrame, maps: ReferenceData) -> DataFrame:
     steps = maps.with_names(events, [STATUS]).select(
         "ride_id", "ingest_seq", "ingest_ts", status.alias("to_status")
     )
-    arrival = Ordering.by_number(events, ["ride_id"], "ingest_seq")
+    arrival = Ordering.of(events, HotKeys.of(events, ["ride_id"]), "ingest_seq")
     before = {"from_status": F.col("to_status"), "from_ts": F.col("ingest_ts")}
     return (
         with_previous(steps, arrival, before)

@@ -7,6 +7,7 @@ from farelake.functions.bands import first_match
 from farelake.functions.json import explode_fields, with_parsed
 from farelake.functions.rides import event_time, fingerprint
 from farelake.operators.ordered import Ordering, with_previous
+from farelake.operators.skew import HotKeys
 from farelake.schema import RIDE_FIELDS
 from farelake.sources.decode import decode_messages, message_text
 
@@ -15,7 +16,7 @@ _BEFORE_ALL_TIMES = -(2**62)
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a broker partition."""
-    ordering = Ordering.by_number(messages, ["partition"], "offset")
+    ordering = Ordering.of(messages, HotKeys.of(messages, ["partition"]), "offset")
     before = {"offset_before": F.col("offset"), "seen_before": F.col("timestamp")}
     missing = F.col("offset") - 1 - F.col("offset_before")
     return (

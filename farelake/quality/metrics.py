@@ -1,8 +1,8 @@
 """How often each quality rule passed, failed or could not tell."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import percent
@@ -17,13 +17,13 @@ def daily_rule_metrics(events: DataFrame, maps: ReferenceData) -> DataFrame:
     return _per_rule(days, Rule.tally)
 
 
-def logged_rule_metrics(counters: DataFrame) -> DataFrame:
-    """One row per rule, from the counters in a flow's progress log. No event is read again."""
+def logged_rule_metrics(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """One row per rule, from the totals of the counters that were published with the rows."""
 
     def logged(rule: Rule, outcome: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("counter") == rule.counter(outcome), F.col("rows"))))
+        return F.lit(counts.get(rule.counter(outcome), 0)).cast("bigint")
 
-    return _per_rule(counters.groupBy(), logged)
+    return _per_rule(spark.range(1, numPartitions=1).groupBy(), logged)
 
 
 def _per_rule(groups: GroupedData, tally: Callable[[Rule, str], Column]) -> DataFrame:

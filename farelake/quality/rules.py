@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.bands import first_match
 from farelake.sources.reference_data import KEYS_KNOWN
 
 OUTCOMES = {"passed": "IS TRUE", "failed": "IS FALSE", "unknown": "IS NULL"}
@@ -27,9 +28,10 @@ class Rule:
         """The name under which flows log the tally."""
         return f"{self.name}_{outcome}"
 
-    def tally(self, outcome: str) -> Column:
+    def tally(self, outcome: str, among: Column | bool = True) -> Column:
         """Aggregate: the rows with this outcome. Warnings see only rows that were not dropped."""
-        return F.count_if(self.has(outcome) & (is_valid() if self.action == "warn" else True))
+        seen = is_valid() & among if self.action == "warn" else among
+        return F.count_if(self.has(outcome) & seen)
 
 
 RIDE_ID_PRESENT = Rule("ride_id_not_null", "bronze", "drop", "ride_id IS NOT NULL")
@@ -39,6 +41,10 @@ PICKUP_AFTER_BOOKING = Rule(
     "pickup_not_before_booking", "silver", "warn", "pickup_timestamp >= booking_timestamp"
 )
 MAP_KEYS_KNOWN = Rule("map_keys_known", "silver", "warn", KEYS_KNOWN)
+# Checked on the fact's rows as a whole, before each load is published.
+ONE_ROW_PER_RIDE = Rule(
+    "one_row_per_ride", "gold", "validate", "count(*) = count(DISTINCT ride_id)"
+)
 
 DROP_RULES = (RIDE_ID_PRESENT, FARE_NOT_NEGATIVE)
 RULES = (*DROP_RULES, PICKUP_AFTER_BOOKING, MAP_KEYS_KNOWN)
@@ -54,14 +60,26 @@ def valid(events: DataFrame) -> DataFrame:
     return events.where(is_valid())
 
 
-def counters(rules: Iterable[Rule]) -> list[Column]:
+def rejection_reason() -> Column:
+    """Why a message decoded with its raw bytes is unusable; null if it is usable."""
+    return first_match(
+        {
+            "empty": F.zeroifnull(F.length("value")) == 0,
+            "malformed": ~F.col("well_formed"),
+            "missing_ride_id": RIDE_ID_PRESENT.has("failed"),
+            "negative_fare": FARE_NOT_NEGATIVE.has("failed"),
+        }
+    )
+
+
+def counters(rules: Iterable[Rule], among: Column | bool = True) -> list[Column]:
     """Aggregates for `observe`: rows checked, kept and dropped, and each rule's outcomes."""
     return [
-        F.count("*").alias("checked"),
-        F.count_if(is_valid()).alias("kept"),
-        F.count_if(~is_valid()).alias("dropped"),
+        F.count_if(F.lit(among)).alias("checked"),
+        F.count_if(is_valid() & among).alias("kept"),
+        F.count_if(~is_valid() & among).alias("dropped"),
         *(
-            rule.tally(outcome).alias(rule.counter(outcome))
+            rule.tally(outcome, among).alias(rule.counter(outcome))
             for rule in rules
             for outcome in OUTCOMES
         ),

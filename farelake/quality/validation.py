@@ -1,21 +1,31 @@
-"""Checks that stop a job rather than let it publish a broken table."""
+"""Checks that run on staged rows, and stop a job before it publishes a broken table."""
 
 from pyspark.sql import DataFrame
-
-from farelake.operators.versions import Versioning, broken_transitions
+from pyspark.sql import functions as F
 
 
 class ValidationError(RuntimeError):
     """A table breaks a promise that its readers rely on."""
 
 
-def require_one_row_per_key(rows: DataFrame, key: str) -> None:
-    offending = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").count()
-    if offending:
-        raise ValidationError(f"{offending} values of {key} are null or have more than one row")
+def require_none(offending: DataFrame, fault: str) -> None:
+    if count := offending.count():
+        raise ValidationError(f"{fault}: {count} cases")
+
+
+def require_one_row_per_key(rows: DataFrame, key: str) -> tuple[int, int]:
+    """Returns the rows and the distinct keys that were counted."""
+    count, keys = rows.select(F.count("*"), F.count_distinct(key)).first()
+    if count != keys:
+        raise ValidationError(f"{count - keys} rows have a {key} that is null or not their own")
+    return count, keys
 
 
-def require_sound_history(versions: DataFrame, spec: Versioning) -> None:
-    offending = broken_transitions(versions, spec).count()
-    if offending:
-        raise ValidationError(f"the versions by {spec.key} fail to join up in {offending} places")
+def require_same_rows(one: DataFrame, other: DataFrame, what: str) -> None:
+    """Compare by the number of rows and the sum of their hashes, which needs no shuffle of them."""
+    digest = F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(38, 0)"))
+    first, second = one.select(*digest).union(other.select(*digest)).collect()
+    if first != second:
+        raise ValidationError(
+            f"the {second[0]} rows of {what} are not the {first[0]} it should have"
+        )

@@ -17,9 +17,13 @@ def volume_alerts(rides: DataFrame, period: Period) -> DataFrame:
 
     Usual is the median of the same weekday in the weeks before. The change has to be large both in
     proportion and against counting noise, so that small cities do not raise an alert every day.
+    An outage that is lost in their noise still shows in all rides together, which have a null city.
     """
     city_day = ["pickup_city_id", "booking_date"]
-    counted = materialize(rides.dropna(subset="pickup_city_id").groupBy(*city_day).count())
+    own_and_all = F.array_distinct(F.array("pickup_city_id", F.lit(None)))
+    counted = materialize(rides.groupBy(*city_day).count()).withColumn(
+        "pickup_city_id", F.explode(own_and_all)
+    )
     every_day = F.explode(F.sequence(F.lit(period.start), F.lit(period.end)))
     zeros = counted.select("pickup_city_id").distinct().select("*", every_day, F.lit(0))
     dense = (

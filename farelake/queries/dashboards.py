@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.analytics import dashboard, operations
 from farelake.analytics.dashboard import Slicers
 from farelake.functions.time import Period
-from farelake.plans.dimensions import PROFILES
+from farelake.plans.dimensions import CALENDAR, PROFILES
 from farelake.plans.gold import Gold
 from farelake.queries.inputs import END_DATE, START_DATE, enriched, rides_of, star_of, workspace
 from farelake.schema import LOOKUPS, PAYMENT, PICKUP_CITY, REASON, STATUS, VEHICLE_TYPE
@@ -28,8 +28,7 @@ SELECT
     day.is_weekend,
     count(*) AS rides,
     count_if(ride.is_cancelled) AS cancelled_rides,
-    double(sum(try_cast(ride.total_fare AS decimal(38, 10))) FILTER (WHERE ride.is_completed))
-        AS revenue,
+    sum(ride.total_fare) FILTER (WHERE ride.is_completed) AS revenue,
     avg(ride.surge_multiplier) AS avg_surge
 FROM fact_rides ride
 JOIN dim_date day ON day.date_key = ride.booking_date_key
@@ -50,7 +49,8 @@ def dashboard_refresh(
     data, folder = Dataset(spark, data_dir), workspace(spark, folder)
     gold = Gold(spark, f"{folder}/gold")
     needed = ["fact_rides", "dim_date", *(profile.table for profile in PROFILES)]
-    gold.update(enriched(data, data.event_stream()), data.maps(), needed)
+    days = CALENDAR.including(Period(start_date, end_date))
+    gold.update(enriched(data, data.event_stream()), data.maps(), needed, days)
     return dashboard.publish(spark, gold.folder, Period(start_date, end_date), f"{folder}/datasets")
 
 
@@ -64,7 +64,8 @@ def city_weekend_scorecard(
     """Weekends against weekdays per city and month: a dataset in SQL over the stored star."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
     needed = ["fact_rides", "dim_date", "dim_city"]
-    gold.update(enriched(data, data.event_stream()), data.maps(), needed)
+    days = CALENDAR.including(Period(start_date, end_date))
+    gold.update(enriched(data, data.event_stream()), data.maps(), needed, days)
     return gold.sql(CITY_WEEKEND_SCORECARD, start_date=start_date, end_date=end_date)
 
 
@@ -91,8 +92,8 @@ def daily_trend(
     spark: SparkSession, data_dir: str, start_date: date = START_DATE, end_date: date = END_DATE
 ) -> DataFrame:
     """Rides, revenue and rates for every calendar day, with seven-day moving averages."""
-    star = star_of(spark, data_dir, STATUS)
-    return dashboard.daily_trend(star.rides(), star.calendar(), Period(start_date, end_date))
+    star, period = star_of(spark, data_dir, STATUS), Period(start_date, end_date)
+    return dashboard.daily_trend(star.rides(), star.calendar(period), period)
 
 
 def ride_funnel(
@@ -106,8 +107,8 @@ def pickup_hotspots(
     spark: SparkSession, data_dir: str, start_date: date = START_DATE, end_date: date = END_DATE
 ) -> DataFrame:
     """The busy cells of a 14 by 10 grid that spans all pickups."""
-    rides = rides_of(spark, data_dir, STATUS)
-    return dashboard.pickup_hotspots(rides, Period(start_date, end_date))
+    star, period = star_of(spark, data_dir, STATUS), Period(start_date, end_date)
+    return dashboard.pickup_hotspots(star.rides_to_reuse(period, dashboard.HOTSPOT_INPUTS), period)
 
 
 def rider_cohorts(

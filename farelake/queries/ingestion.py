@@ -52,9 +52,8 @@ def rides_staging_fan_in(
 ) -> DataFrame:
     """Stage the history and the live feed in one table. Later runs add only new messages."""
     data, bronze = Dataset(spark, data_dir), Bronze(spark, workspace(spark, folder))
-    landing = data.history_landing()
     for _ in range(runs):
-        bronze.stage(landing, data.message_stream())
+        bronze.stage(data.history_landing, data.message_stream())
     return bronze.staging.read().select(*RIDE_FIELDS)
 
 

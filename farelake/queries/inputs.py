@@ -9,7 +9,8 @@ from farelake.plans.star import DerivedStar
 from farelake.quality.rules import valid
 from farelake.schema import LOOKUPS, Lookup
 from farelake.sources.dataset import Dataset
-from farelake.sources.order import in_log_order
+from farelake.sources.decode import decode_messages
+from farelake.sources.order import in_arrival_order, in_log_order
 from farelake.storage.scratch import new_folder
 
 # The reporting period of queries that are not given one.
@@ -36,5 +37,10 @@ def enriched(data: Dataset, events: DataFrame, lookups: Sequence[Lookup] = LOOKU
     return data.maps().with_names(valid(in_log_order(events)), lookups)
 
 
+def enriched_messages(data: Dataset, messages: DataFrame) -> DataFrame:
+    """Broker records, as a batch or a stream, in the same form."""
+    return data.maps().with_names(valid(in_arrival_order(decode_messages(messages))))
+
+
 def workspace(spark: SparkSession, folder: str | None) -> str:
     return folder or new_folder(spark, "tables")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.lakehouse import Lakehouse, Sources
 from farelake.queries.inputs import workspace
-from farelake.session import side_by_side
 from farelake.sources.dataset import Dataset
 from farelake.sources.order import in_log_order
 
@@ -12,8 +11,7 @@ from farelake.sources.order import in_log_order
 def lakehouse_full_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run everything from the files and the feed to the star schema, and list the 19 tables."""
     data, lakehouse = Dataset(spark, data_dir), Lakehouse(spark, workspace(spark, folder))
-    landings = side_by_side(spark, [data.map_landing, data.history_landing])
-    lakehouse.run(Sources(*landings, data.feed()))
+    lakehouse.run(Sources(data.map_landing, data.history_landing, data.feed()))
     return lakehouse.inventory()
 
 
@@ -28,3 +26,16 @@ def lakehouse_full_refresh(
     lakehouse.bronze.load_maps(data.map_landing())
     lakehouse.refine(staged, lakehouse.bronze.maps(), full_refresh=True)
     return lakehouse.gold.rides()
+
+
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, folder: str | None = None, replays: int = 2
+) -> DataFrame:
+    """Run everything, replay the repaired dead letters, and list what each changed in the fact."""
+    data = Dataset(spark, data_dir)
+    lakehouse = Lakehouse(spark, workspace(spark, folder), keep_dead_letters=True)
+    lakehouse.run(Sources(data.map_landing, data.history_landing, data.feed()))
+    for _ in range(replays):
+        lakehouse.replay.replay(data.repairs())
+    position = {name: f"msg_{name}" for name in ("partition", "offset")}
+    return lakehouse.replay.outcomes.read().withColumnsRenamed(position)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.plans.bronze import Bronze
-from farelake.quality.rules import DROP_RULES, counters, valid
+from farelake.quality.rules import is_valid
 from farelake.queries.inputs import workspace
 from farelake.sources.dataset import Dataset
-from farelake.storage.tables import ParquetFolder
+from farelake.storage.loads import LoadLog
 from farelake.streaming.intake import DeadLetters, DistinctEvents
 from farelake.streaming.journeys import PickupMatches, RiderSessions
 from farelake.streaming.ride_state import DailyRevenue, LiveFunnel, StalledRides
@@ -105,7 +105,6 @@ def flow_progress_log(spark: SparkSession, data_dir: str, folder: str | None = N
     """Ingest the feed and screen it by the drop rules, and return the log of both flows."""
     bronze = Bronze(spark, workspace(spark, folder))
     bronze.ingest(Dataset(spark, data_dir).message_stream())
-    screened = valid(bronze.live_rides.stream().observe("quality", *counters(DROP_RULES)))
-    valid_rides = ParquetFolder(spark, f"{bronze.folder}/valid_rides")
-    bronze.flows.append(valid_rides.name, screened, valid_rides)
+    valid_rides = LoadLog(spark, f"{bronze.folder}/valid_rides")
+    bronze.flows.append(valid_rides.name, bronze.live_rides, valid_rides, keep=is_valid())
     return bronze.flows.progress.read()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.time import Period
-from farelake.plans.bronze import delivered_maps
+from farelake.plans.bronze import Bronze
 from farelake.plans.silver import Silver, enrich
 from farelake.quality import event_audits, feed_audits, integrity
 from farelake.quality.enforcement import QualityGate
@@ -82,7 +82,7 @@ def quality_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_volume_alerts(
     spark: SparkSession, data_dir: str, start_date: date = START_DATE, end_date: date = END_DATE
 ) -> DataFrame:
-    """Days on which a city has far fewer or more rides than usual, as after an outage."""
+    """Days on which a city, or all together, had far fewer or more rides than usual."""
     return volume_alerts(rides_of(spark, data_dir), Period(start_date, end_date))
 
 
@@ -94,9 +94,9 @@ def reference_fan_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_name_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in the fact that a full refresh with the new reference files would change."""
-    star = star_of(spark, data_dir)
-    delivery = delivered_maps(Dataset(spark, data_dir).map_files())
-    return integrity.name_restatements(star.rides(), star.maps, delivery)
+    star, trial = star_of(spark, data_dir), Bronze(spark, workspace(spark, None))
+    trial.load_maps(Dataset(spark, data_dir).map_landing)
+    return integrity.name_restatements(star.rides(), star.maps, trial.maps())
 
 
 def sequence_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ WITH objects AS (
 ), by_type AS (
     SELECT
         *,
-        map_from_entries([(f.name, f.text) FOR f IN fields]) AS texts,
+        map_from_entries([
+            (f.name, f.text) FOR f IN fields IF f.kind NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT')
+        ]) AS texts,
         map_from_entries([
             (f.name, try_cast(f.text AS INTEGER)) FOR f IN fields IF f.kind IN ('BIGINT', 'UBIGINT')
         ]) AS ints,

@@ -5,7 +5,8 @@ FROM (
         file_name,
         CASE
             WHEN NOT json_valid(content) THEN [NULL::JSON]
-            WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]')
+            WHEN json_type(content) = 'ARRAY'
+                THEN [x FOR x IN json_extract(content, '$[*]') IF json_type(x) = 'OBJECT']
             ELSE [content::JSON]
         END AS docs
     FROM ride_files

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.analytics import history, operations
 from farelake.functions.time import Period
@@ -10,8 +11,16 @@ from farelake.plans.dimensions import DRIVER, PASSENGER, VEHICLE, Profile
 from farelake.plans.gold import Gold
 from farelake.quality.integrity import calendar_usage
 from farelake.quality.rules import VALIDITY_FIELDS, valid
-from farelake.quality.validation import require_sound_history
-from farelake.queries.inputs import END_DATE, START_DATE, enriched, rides_of, star_of, workspace
+from farelake.queries.inputs import (
+    END_DATE,
+    START_DATE,
+    enriched,
+    enriched_messages,
+    rides_of,
+    star_of,
+    workspace,
+)
+from farelake.schema import LOOKUPS
 from farelake.sources.dataset import Dataset
 from farelake.sources.decode import decode_files, decode_messages
 from farelake.sources.order import in_arrival_order, in_file_order, in_log_order
@@ -29,37 +38,39 @@ def fact_clustered_layout(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write the fact anew, clustered by booking date and city, and summarise each cluster."""
-    data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    gold.rebuild_fact(enriched(data, data.events()))
-    return operations.city_day_summary(gold.rides())
+    gold = Gold(spark, workspace(spark, folder))
+    gold.write_snapshot(rides_of(spark, data_dir, *LOOKUPS))
+    return operations.city_day_summary(gold.snapshot.read())
 
 
 def fact_rides_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the live messages into the stored fact of the event log. A redelivery does nothing."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
-    gold.merge_rides("events", enriched(data, data.events()))
-    delivery = _enriched_messages(data)
-    for load in ("messages", "messages-redelivered"):
-        gold.merge_rides(load, delivery)
+    gold.update_fact(enriched(data, data.event_stream()))
+    for flow in ("messages", "redelivered_messages"):
+        gold.update_fact(enriched_messages(data, data.message_stream()), flow)
     return gold.rides()
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The inserts and updates that the live messages make to the stored fact of the event log."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder), change_feed=True)
-    Gold(spark, gold.folder).merge_rides("events", enriched(data, data.events()))
-    gold.merge_rides("messages", _enriched_messages(data))
-    return gold.changes("messages")
+    gold.update_fact(enriched(data, data.event_stream()))
+    gold.update_fact(enriched_messages(data, data.message_stream()), "messages")
+    return gold.changes(*(load for load in gold.fact.loads() if load.startswith("messages-")))
 
 
 def change_feed_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep daily revenue per city from the fact's change feed, as events and messages load."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder), change_feed=True)
     consumer = ChangeFeedRevenue(spark, f"{gold.folder}/revenue")
-    loads = {"events": enriched(data, data.events()), "messages": _enriched_messages(data)}
-    for load, snapshots in loads.items():
-        gold.merge_rides(load, snapshots)
-        consumer.update(gold.fact_changes.stream())
+    sources = {
+        "events": enriched(data, data.event_stream()),
+        "messages": enriched_messages(data, data.message_stream()),
+    }
+    for flow, snapshots in sources.items():
+        gold.update_fact(snapshots, flow)
+        consumer.update(gold.fact.feed)
     return consumer.read()
 
 
@@ -74,7 +85,7 @@ def dim_passenger(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every version of each vehicle's type, make, model, colour and plate."""
+    """Every version of each vehicle's type, make, model, colour and plate, renamings included."""
     return _profile_history(spark, data_dir, folder, VEHICLE)
 
 
@@ -84,14 +95,17 @@ def dim_passenger_late_merge(
     """Store the passenger history of the event log, then merge the messages and a late backfill."""
     data, gold = Dataset(spark, data_dir), Gold(spark, workspace(spark, folder))
     fields = [*VALIDITY_FIELDS, "booking_timestamp", PASSENGER.key, *PASSENGER.attributes]
-    loads = {
-        "events": in_log_order(data.events()),
-        "messages": in_arrival_order(decode_messages(data.messages(), fields)),
-        "backfill": in_file_order(decode_files(data.ride_files(), fields)),
+    streams = {
+        "events": in_log_order(data.event_stream()),
+        "messages": in_arrival_order(decode_messages(data.message_stream(), fields)),
     }
-    for load, snapshots in loads.items():
-        gold.merge_profiles(PASSENGER, load, valid(snapshots))
-    require_sound_history(gold.versions(PASSENGER), PASSENGER.versioning)
+    for flow, snapshots in streams.items():
+        gold.update_history(PASSENGER, valid(snapshots), flow)
+    # The load is named after its files, so other files are another load and the same ones are not.
+    archive = data.ride_files()
+    digest = archive.select(F.hex(F.bit_xor(F.xxhash64(*archive.columns)))).first()[0]
+    backfill = valid(in_file_order(decode_files(archive, fields)))
+    gold.merge_profiles(PASSENGER, f"backfill-{digest}", backfill)
     return gold.versions(PASSENGER)
 
 
@@ -142,10 +156,6 @@ def fleet_month_end_snapshot(
     return history.fleet_month_end_snapshot(vehicles, Period(start_date, end_date))
 
 
-def _enriched_messages(data: Dataset) -> DataFrame:
-    return data.maps().with_names(valid(in_arrival_order(decode_messages(data.messages()))))
-
-
 def _profile_history(
     spark: SparkSession, data_dir: str, folder: str | None, profile: Profile
 ) -> DataFrame:

@@ -64,13 +64,44 @@ MESSAGE_TYPES = {
 
 FILE_TYPES = {"file_name": "string", "content": "string"}
 
+REPAIR_TYPES = {
+    "repair_id": "bigint",
+    "msg_partition": "int",
+    "msg_offset": "bigint",
+    "repaired_at": "timestamp",
+    "msg_value": "binary",
+}
+
+ERASURE_REQUEST_TYPES = {
+    "request_id": "bigint",
+    "passenger_id": "string",
+    "requested_at": "timestamp",
+}
+
+# The ride fields that are blanked when a passenger is erased.
+PERSONAL_FIELDS = (
+    "passenger_name",
+    "passenger_email",
+    "passenger_phone",
+    *(
+        f"{end}_{detail}"
+        for end in ("pickup", "dropoff")
+        for detail in ("address", "location_id", "latitude", "longitude")
+    ),
+)
+
 # The column that says which of two snapshots came in later, whatever their sources.
 INGEST_ORDER = "ingest_order"
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark reads literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """Render column names and types as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,8 @@ def storage_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         # Gives timestamps Parquet statistics.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Lets a search for some keys skip pages, and not only row groups.
+        "spark.sql.parquet.pushdown.inFilterThreshold": "256",
         # Keeps streaming state off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         # Wide rows can make generated methods longer than the JVM will compile.

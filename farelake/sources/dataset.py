@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.schema import EVENT_TYPES, FILE_TYPES, ddl
-from farelake.sources.feed import BrokerFeed, Feed, TableFeed
+from farelake.schema import ERASURE_REQUEST_TYPES, EVENT_TYPES, FILE_TYPES, REPAIR_TYPES, ddl
+from farelake.sources.feed import BrokerFeed, Feed, TableFeed, as_broker_records
 from farelake.sources.landing import unpack_archive
 from farelake.sources.reference_data import ReferenceData
 from farelake.storage.parquet import stream_parquet
@@ -47,6 +47,13 @@ class Dataset:
         """The archive of the newest delivery of reference files."""
         return self._read("map_files", FILE_TYPES)
 
+    def repairs(self) -> DataFrame:
+        """New values for unusable messages, which they name by partition and offset."""
+        return as_broker_records(self._read("repaired_messages", REPAIR_TYPES))
+
+    def erasure_requests(self) -> DataFrame:
+        return self._read("erasure_requests", ERASURE_REQUEST_TYPES)
+
     def history_landing(self) -> str:
         """The history archive, unpacked into a new landing folder."""
         return unpack_archive(self.ride_files(), new_folder(self.spark, "history"))

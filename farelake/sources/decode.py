@@ -5,12 +5,13 @@ JSON at all gives a snapshot of nulls. Nothing is dropped here: the quality rule
 count it.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.json import iso_instant, with_parsed
+from farelake.functions.json import iso_instant, with_parsed, with_strict_texts
 from farelake.schema import RIDE_FIELDS, RIDE_TYPES, ddl
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -24,14 +25,18 @@ def message_text() -> Column:
 
 
 def decode_messages(
-    messages: DataFrame, fields: Iterable[str] = RIDE_FIELDS, keep_raw: bool = False
+    messages: DataFrame,
+    fields: Iterable[str] = RIDE_FIELDS,
+    keep_raw: bool = False,
+    carry: Iterable[str] = (),
 ) -> DataFrame:
     """One snapshot per broker record, with its key and position. Only `fields` are converted.
 
     `keep_raw` adds the record's `key` and `value` bytes and whether the value was `well_formed`.
+    The columns `carry` are passed on as they are.
     """
     fields = tuple(fields)
-    parsed = with_parsed(messages, message_text(), _wire_type(fields), "_ride")
+    parsed = with_parsed(messages, _strict(message_text(), fields), _wire_type(fields), "_ride")
     raw = ["key", "value", F.col("_ride").isNotNull().alias("well_formed")] if keep_raw else []
     snapshots = parsed.select(
         F.col("key").cast("string").alias("event_key"),
@@ -41,40 +46,52 @@ def decode_messages(
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         *raw,
+        *carry,
     )
-    return _with_instants(snapshots, fields)
+    return _converted(snapshots, fields)
 
 
 def decode_files(landed: DataFrame, fields: Iterable[str] = RIDE_FIELDS) -> DataFrame:
     """One snapshot per object of each file, with its file_name and file_position.
 
-    A blank file or empty array gives none, and a malformed file gives one snapshot of nulls.
+    A blank file or empty array gives none, and a malformed file gives one snapshot of nulls. An
+    element that is no object is passed over.
     """
     fields = tuple(fields)
-    parsed = with_objects(landed.where(~F.col("content").rlike(_BLANK)), _wire_type(fields))
-    objects = F.coalesce("objects", F.array(F.lit(None)))
-    snapshots = parsed.select("file_name", F.posexplode(objects).alias("file_position", "_ride"))
-    return _with_instants(snapshots.select("_ride.*", "file_name", "file_position"), fields)
+    filled = landed.where(~F.col("content").rlike(_BLANK))
+    split = with_elements(filled, _strict(F.col("content"), fields))
+    elements = F.posexplode(F.coalesce("elements", F.lit(["{}"]))).alias("file_position", "text")
+    objects = split.select("file_name", elements).where(F.col("text").startswith("{"))
+    parsed = with_parsed(objects, F.col("text"), _wire_type(fields), "_ride")
+    return _converted(parsed.select("_ride.*", "file_name", "file_position"), fields)
 
 
-def with_objects(landed: DataFrame, object_type: str) -> DataFrame:
-    """Add `objects`: the array a file holds, or its single object; null if it is malformed."""
-    marked = F.col("content").startswith(_BYTE_ORDER_MARK)
-    content = F.when(marked, F.substr("content", F.lit(2))).otherwise(F.col("content"))
+def with_elements(landed: DataFrame, text: Column) -> DataFrame:
+    """Add `elements`: the JSON of each value in a file's array, or of its single object.
+
+    `text` is the file's content, or what was made of it. A malformed file gives null.
+    """
+    unmarked = F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
     single = F.col("content").rlike(_OBJECT)
-    array = F.when(single, F.concat(F.lit("["), content, F.lit("]"))).otherwise(content)
-    parsed = with_parsed(landed, array, f"array<{object_type}>", "objects")
+    array = F.when(single, F.concat(F.lit("["), unmarked, F.lit("]"))).otherwise(unmarked)
+    parsed = with_parsed(landed, array, "array<string>", "elements")
     return parsed.withColumn(
-        "objects", F.when(~single | (F.size("objects") == 1), F.col("objects"))
+        "elements", F.when(~single | (F.size("elements") == 1), F.col("elements"))
     )
 
 
+def _strict(text: Column, fields: tuple[str, ...]) -> Column:
+    return with_strict_texts(text, (name for name in fields if RIDE_TYPES[name] == "string"))
+
+
 def _wire_type(fields: tuple[str, ...]) -> str:
     """Times are read as text, because Spark's JSON reader would take any number for a time."""
     types = {name: RIDE_TYPES[name].replace("timestamp", "string") for name in fields}
     return f"struct<{ddl(types)}>"
 
 
-def _with_instants(snapshots: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    times = [name for name in fields if RIDE_TYPES[name] == "timestamp"]
-    return snapshots.withColumns({name: iso_instant(F.col(name)) for name in times})
+def _converted(snapshots: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Read the times, and null the numbers that were too large for a double."""
+    converters = {"timestamp": iso_instant, "double": lambda x: F.when(F.abs(x) < math.inf, x)}
+    special = (name for name in fields if RIDE_TYPES[name] in converters)
+    return snapshots.withColumns({x: converters[RIDE_TYPES[x]](F.col(x)) for x in special})

@@ -1,59 +1,47 @@
 """Landing folders of multi-line JSON files."""
 
-from collections.abc import Iterable
-from pathlib import Path
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.sizes import estimated_bytes
-from farelake.schema import FILE_TYPES, ddl
 from farelake.session import shuffle_partitions, storage_defaults
 from farelake.storage import files
 
-_NAMED_BY_SUBFOLDER = "_named_by_subfolder"
-_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.json\z"
+# A folder or pattern, or a function that lands the files when they turn out to be needed.
+Landing = str | Callable[[], str]
+
+_NAMED_IN_FIRST_LINE = "_named_in_first_line"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     """One row of file_name and content per file in a folder of uncompressed UTF-8 files.
 
     A multi-line JSON file cannot be split, so the work spreads over files: land history as many
     files of up to about a hundred megabytes each. Small ones are packed into few tasks.
     """
+    folder = landing() if callable(landing) else landing
     with storage_defaults(spark):
-        if files.exists(spark, f"{folder}/{_NAMED_BY_SUBFOLDER}"):
-            scan = landed = spark.read.schema(ddl(FILE_TYPES)).text(folder, wholetext=True)
-        else:
-            scan = spark.read.load(folder, format="binaryFile")
-            landed = scan.select("_metadata.file_name", F.col("content").cast("string"))
+        scan = spark.read.load(folder, format="binaryFile")
+    name, content = F.col("_metadata.file_name"), F.col("content").cast("string")
+    if files.exists(spark, f"{folder}/{_NAMED_IN_FIRST_LINE}"):
+        first_line = F.substring_index(content, "\n", 1)
+        name, content = F.url_decode(first_line), F.substr(content, F.length(first_line) + 2)
     full_tasks = estimated_bytes(scan) // _BYTES_PER_TASK
+    landed = scan.select(name.alias("file_name"), content.alias("content"))
     return landed.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Restore a table of file_name and content as a new landing folder, and return the folder.
 
-    Executors write the files, under their own names if the folder is on a mounted file system.
-    Elsewhere Spark has to write and name them, so each keeps its name on a subfolder.
+    Executors write one file per row, on any file system that Spark can write to. Spark chooses
+    the files' names, so each carries its own in an added first line.
     """
-    spark = archive.sparkSession
-    mount = files.mounted_path(spark, folder)
-    if mount and archive.where(~F.col("file_name").rlike(_PLAIN_NAME)).isEmpty():
-        _write_to_mount(archive, Path(mount))
-    else:
-        spread = archive.repartition(shuffle_partitions(spark), "file_name")
-        spread.write.partitionBy("file_name").text(folder)
-        files.create_text(spark, f"{folder}/{_NAMED_BY_SUBFOLDER}")
+    spread = archive.repartition(shuffle_partitions(archive.sparkSession), "file_name")
+    named = spread.select(F.concat_ws("\n", F.url_encode("file_name"), "content"))
+    named.write.option("maxRecordsPerFile", 1).text(folder)
+    files.create_text(archive.sparkSession, f"{folder}/{_NAMED_IN_FIRST_LINE}")
     return folder
-
-
-def _write_to_mount(archive: DataFrame, folder: Path) -> None:
-    def write(landed: Iterable[Row]) -> None:
-        # Spark passes over files without any byte, so each gets a closing line end.
-        for file in landed:
-            (folder / file.file_name).write_bytes(f"{file.content}\n".encode())
-
-    folder.mkdir(parents=True)
-    archive.foreachPartition(write)

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterable
 from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.sizes import broadcast_if_small, is_small
 from farelake.schema import CITIES, LOOKUPS, Lookup, ReferenceMap
 
 KEYS_KNOWN = "map_keys_known"
+FIRST_COPY = "is_first_copy"
 
 
 class ReferenceData:
@@ -25,9 +26,7 @@ class ReferenceData:
 
     def names(self, source: ReferenceMap) -> DataFrame:
         """One row of id and name per id. Of several names the smallest is always taken."""
-        entries = self.entries(source)
-        unshuffled = entries.coalesce(1) if is_small(entries) else entries
-        by_id = unshuffled.groupBy(F.col(source.id_column).alias("id"))
+        by_id = self._gathered(source).groupBy(F.col(source.id_column).alias("id"))
         return by_id.agg(F.min(source.name_column).alias("name"))
 
     def with_names(self, rows: DataFrame, lookups: Iterable[Lookup] = LOOKUPS) -> DataFrame:
@@ -41,23 +40,32 @@ class ReferenceData:
         """Join the maps as they are, so that a row appears once per combination of matches.
 
         Further columns of a map come along unless their name is taken. Cities serve two roles and
-        give only their name.
+        give only their name. Also adds `KEYS_KNOWN`, and `FIRST_COPY`, which is true once per row.
         """
-        reserved = {lookup.silver_name for lookup in LOOKUPS}
-        for lookup in LOOKUPS:
+        reserved = {KEYS_KNOWN, FIRST_COPY, *(lookup.silver_name for lookup in LOOKUPS)}
+        # Per lookup, which of its id's entries a row has met; null if there is none.
+        places = {lookup: f"_{lookup.key}_entry" for lookup in LOOKUPS}
+        for lookup, place in places.items():
             source = lookup.source
-            entries = self.entries(source)
+            entries = self._gathered(source)
             taken = reserved.union(name.lower() for name in rows.columns)
             unwanted = [
                 name
                 for name in entries.columns
                 if name not in source.types and (source == CITIES or name.lower() in taken)
             ]
-            entries = entries.drop(*unwanted).withColumnsRenamed(
+            of_id = Window.partitionBy(source.id_column).orderBy(source.name_column)
+            entries = entries.drop(*unwanted).withColumn(place, F.row_number().over(of_id))
+            entries = entries.withColumnsRenamed(
                 {source.id_column: lookup.key, source.name_column: lookup.silver_name}
             )
             rows = rows.join(broadcast_if_small(entries), lookup.key, "left")
-        return rows
+        known = (
+            f"({lookup.key} IS NULL OR {place} IS NOT NULL)" for lookup, place in places.items()
+        )
+        first = F.greatest(F.lit(1), *places.values()) == 1
+        marked = rows.withColumns({KEYS_KNOWN: F.expr(" AND ".join(known)), FIRST_COPY: first})
+        return marked.drop(*places.values())
 
     def with_keys_known(self, rows: DataFrame) -> DataFrame:
         """Add `map_keys_known`: whether every non-null id of the row is in its map."""
@@ -80,6 +88,11 @@ class ReferenceData:
         ]
         return reduce(DataFrame.unionByName, stacked).where(F.col("key_value").isNotNull())
 
+    def _gathered(self, source: ReferenceMap) -> DataFrame:
+        """The entries, in one task if they are few, so that grouping them needs no shuffle."""
+        entries = self.entries(source)
+        return entries.coalesce(1) if is_small(entries) else entries
+
 
 def unpivot_keys(rows: DataFrame, *keep: str) -> DataFrame:
     """One row of `keep`, key_column and key_value per non-null map id of each row."""

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The path as the operating system knows it; None if it is on HDFS or an object store."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under a name of its own, which is removed again when the block ends."""
+    path = f"{parent}/scratch-{uuid4().hex}"
     file_system, location = _locate(spark, path)
-    address = file_system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def row_groups(spark: SparkSession, parquet_file: str) -> int:

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from farelake.storage import files
@@ -10,21 +11,25 @@ from farelake.storage import files
 MAX_FILES_SETTING = "spark.farelake.max_files_per_trigger"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream a Parquet folder or single file.
-
-    All new files form one micro-batch, unless `spark.farelake.max_files_per_trigger` limits it.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+def stream_files(
+    spark: SparkSession, schema: StructType | str, in_one_batch: bool = False
+) -> DataStreamReader:
+    """A reader of new files. They form one micro-batch unless `MAX_FILES_SETTING` limits it."""
     # By default Spark ignores a file that is copied in with a modification time over a week old.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if max_files := spark.conf.get(MAX_FILES_SETTING, None):
+    if not in_one_batch and (max_files := spark.conf.get(MAX_FILES_SETTING, None)):
         reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Stream a Parquet folder or single file."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so a file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path).to(schema)
+    return stream_files(spark, schema).parquet(path).to(schema)
 
 
 def spread_if_coarse(rows: DataFrame, path: str, unique_column: str) -> DataFrame:

@@ -3,13 +3,14 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import storage_defaults
+from farelake.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage, fixes any values that depend on partitioning, and tells later joins
     their true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    with storage_defaults(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of a loop. Their files are released when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
 
 
 @contextmanager
@@ -56,3 +60,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with storage_defaults(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,22 +1,21 @@
 """Plain Parquet folders, written so that repeating a write after a stop does no harm.
 
 A *load* is one named unit of input, such as a micro-batch. A table notes each load it has taken in
-a marker file, and takes none twice. Each table has one writer at a time. Any Parquet reader can
-read the folders; the bookkeeping lives under names that start with an underscore.
+a marker file, and takes none twice. Each table has one writer at a time. The bookkeeping lives
+under names that start with an underscore.
 """
 
 import json
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.session import shuffle_partitions, storage_defaults
+from farelake.session import shuffle_partitions, side_by_side, storage_defaults
 from farelake.storage import files
-from farelake.storage.parquet import stream_parquet
 
 Partitions = list[str | None]
 
@@ -24,12 +23,24 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ParquetFolder:
-    """A Parquet folder that remembers its schema, so that it can be read while it has no rows."""
+    """A Parquet folder that remembers its schema, so that it can be read while it has no rows.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    `cluster_by` orders the rows within a partition across its files, so that Parquet statistics
+    let filters on those columns skip most of it. Unless the table has a key, end it with a unique
+    column: a large partition or cluster is then cut into even files by many tasks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.cluster_by = tuple(cluster_by)
 
     @property
     def name(self) -> str:
@@ -64,12 +75,17 @@ class ParquetFolder:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are not opened."""
-        schema = self.schema()
-        return self._scan(schema, partitions).to(schema)
+        rows = self.stored_rows().to(self.schema())
+        return rows if partitions is None else rows.where(self.within(partitions))
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream. Only for tables that are appended to and never rewritten."""
-        return stream_parquet(self.spark, self.path, self.schema())
+    def stored_rows(self) -> DataFrame:
+        """All that the files hold, whether or not readers are shown it."""
+        with storage_defaults(self.spark):
+            return self.spark.read.schema(self.stored_schema()).parquet(self.path)
+
+    def restore(self, stored_rows: DataFrame) -> None:
+        """Make the rows the content of the subfolders that they belong to."""
+        overwrite(self.laid_out(stored_rows), self.path, self.folders, "dynamic")
 
     def partitions_of(self, *frames: DataFrame) -> Partitions:
         """The partitions that the rows belong to. Tables are partitioned by day or coarser."""
@@ -83,73 +99,31 @@ class ParquetFolder:
         listed = column.cast("string").isin([value for value in partitions if value is not None])
         return listed | column.isNull() if None in partitions else listed
 
-    def _scan(self, schema: StructType, partitions: Partitions | None) -> DataFrame:
-        with storage_defaults(self.spark):
-            rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if partitions is None else rows.where(self.within(partitions))
-
-    def _has_taken(self, load: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/_loads/{load}")
-
-    def _mark_taken(self, load: str) -> None:
-        files.create_text(self.spark, f"{self.path}/_loads/{load}")
-
-
-class LoadLog(ParquetFolder):
-    """An append-only table with one partition per load. Several flows may append to it."""
-
-    @property
-    def folders(self) -> list[str]:
-        return [*super().folders, "load"]
-
-    def stored_schema(self) -> StructType:
-        return self.schema().add("load", "string")
-
-    def needs(self, load: str) -> bool:
-        return not self._has_taken(load)
-
-    def has_loads_besides(self, load: str) -> bool:
-        return any(name != load for name in files.names_in(self.spark, f"{self.path}/_loads"))
-
-    def append(self, load: str, rows: DataFrame) -> None:
-        """Add the rows once. What an interrupted attempt left behind is written over."""
-        if not self.needs(load):
-            return
-        self.declare(rows.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
-        _overwrite(rows.withColumn("load", F.lit(load)), self.path, self.folders, "dynamic")
-        self._mark_taken(load)
-
-    def read_load(self, load: str) -> DataFrame:
-        return self._read_where(F.col("load") == load, None)
-
-    def read_besides(self, load: str, partitions: Partitions | None = None) -> DataFrame:
-        return self._read_where(F.col("load") != load, partitions)
+    def laid_out(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The rows dealt to writing tasks, `tasks` of them if given, and in the table's order."""
+        partition = [self.partition_by] if self.partition_by else []
+        order = [*partition, *self.cluster_by, *self._search_order()]
+        if not order:
+            return rows.repartition(tasks) if tasks else rows
+        if order == partition and not tasks:
+            return rows.hint("rebalance", *partition)
+        if self.cluster_by:
+            tasks = tasks or shuffle_partitions(self.spark)
+        # In their natural order, the many tiny partitions of outliers would all go to one task.
+        ranges = [*([tasks] if tasks else []), *map(F.xxhash64, partition), *order]
+        return rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
 
-    def _read_where(self, loads: Column, partitions: Partitions | None) -> DataFrame:
-        return self._scan(self.stored_schema(), partitions).where(loads).to(self.schema())
+    def _search_order(self) -> list[str]:
+        """Columns that order the rows last, so that they can be searched by key."""
+        return []
 
 
 class Table(ParquetFolder):
     """A table that is replaced whole or, if it is partitioned, changed partition by partition.
 
-    `cluster_by` orders the rows within a partition across its files, so that Parquet statistics
-    let filters on those columns skip most of it. End it with a unique column: a large partition or
-    cluster is then cut into even files by many tasks.
+    Any Parquet reader can read it. It suits reference data, results and totals.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, partition_by)
-        self.cluster_by = tuple(cluster_by)
-        self._staged = f"{path}/_rewrite/rows"
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows after a whole number of loads, also while a rewrite is only half published."""
         rows, pending = super().read(), self._pending()
@@ -161,11 +135,17 @@ class Table(ParquetFolder):
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the table's only content, optionally as its first load."""
         self._claim_folder()
-        self._write(rows, "static")
+        overwrite(self.laid_out(rows), self.path, self.folders, "static")
         if load:
             self._mark_taken(load)
         self.declare(rows.schema)
 
+    def restore(self, stored_rows: DataFrame) -> None:
+        if self.partition_by:
+            super().restore(stored_rows)
+        else:
+            self.replace(stored_rows)
+
     def needs(self, load: str) -> bool:
         """Whether the load is still to be applied. Completes an interrupted rewrite first."""
         if not self.exists():
@@ -182,11 +162,21 @@ class Table(ParquetFolder):
         if not partitions:
             self._mark_taken(load)
             return
-        _overwrite(rows.where(self.within(partitions)), self._staged, [], "static")
+        overwrite(rows.where(self.within(partitions)), self._staged, [], "static")
         intent = json.dumps({"load": load, "partitions": partitions})
         files.create_text(self.spark, f"{self._staged}/_intent.json", intent)
         self._publish()
 
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_rewrite/rows"
+
+    def _has_taken(self, load: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/_loads/{load}")
+
+    def _mark_taken(self, load: str) -> None:
+        files.create_text(self.spark, f"{self.path}/_loads/{load}")
+
     def _claim_folder(self) -> None:
         """Refuse to write over anything that was there before the table."""
         claim = f"{self.path.rpartition('/')[0]}/_tables/{self.name}"
@@ -210,26 +200,24 @@ class Table(ParquetFolder):
         if not pending:
             return
         rows = self._staged_rows()
-        self._write(rows, "dynamic")
-        # Dynamic overwrite passes over a partition that gets no rows, so those are set one by one.
-        for emptied in set(pending["partitions"]).difference(self.partitions_of(rows)):
-            folder = f"{self.path}/{self.partition_by}={quote(emptied or _NULL_PARTITION, '')}"
-            _overwrite(rows.drop(self.partition_by).limit(0), folder, [], "static")
+        self.restore(rows)
+        # Dynamic overwrite passes over a partition that gets no rows, so those are set apart.
+        emptied = set(pending["partitions"]).difference(self.partitions_of(rows))
+        names = (quote(value or _NULL_PARTITION, "") for value in emptied)
+        folders = (f"{self.path}/{self.partition_by}={name}" for name in names)
+        no_rows = rows.drop(self.partition_by).limit(0)
+        side_by_side(self.spark, (partial(overwrite, no_rows, x, [], "static") for x in folders))
         self._mark_taken(pending["load"])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.cluster_by:
-            order, tasks = [*self.folders, *self.cluster_by], shuffle_partitions(self.spark)
-            # In their natural order, the many tiny partitions of outliers would all go to one task.
-            mixed = F.xxhash64(self.partition_by)
-            rows = rows.repartitionByRange(tasks, mixed, *order).sortWithinPartitions(*order)
-        elif self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
-        _overwrite(rows, self.path, self.folders, overwrite_mode)
-
 
-def _overwrite(rows: DataFrame, path: str, folders: list[str], mode: str) -> None:
+def overwrite(
+    rows: DataFrame,
+    path: str,
+    folders: list[str],
+    mode: str,
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Replace the whole folder ("static") or only the partitions that get rows ("dynamic")."""
     with storage_defaults(rows.sparkSession):
         writer = rows.write.partitionBy(folders).option("partitionOverwriteMode", mode)
-        writer.parquet(path, mode="overwrite")
+        writer.options(**options or {}).parquet(path, mode="overwrite")

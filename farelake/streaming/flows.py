@@ -1,18 +1,20 @@
 """Triggered flows: each takes what its source has, stops, and resumes from there next time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.session import storage_defaults
 from farelake.storage import files
-from farelake.storage.tables import ParquetFolder
+from farelake.storage.loads import Counts, LoadLog
+from farelake.storage.scratch import cached
 from farelake.streaming.progress import ProgressLog
 
-_POLL_SECONDS = 5
+# A stream, or a table that is followed load by load.
+Source = DataFrame | LoadLog
 
 
 class FlowStopped(RuntimeError):
@@ -21,7 +23,11 @@ class FlowStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class Flows:
-    """Runs named flows, and keeps their checkpoints and their progress log in one folder."""
+    """Runs named flows, and keeps their checkpoints and their progress log in one folder.
+
+    Each micro-batch is a load. After a stop the last one comes again under the same name. A flow
+    whose source has nothing yet gets an empty load, so that its tables exist.
+    """
 
     spark: SparkSession
     folder: str
@@ -30,53 +36,88 @@ class Flows:
     def progress(self) -> ProgressLog:
         return ProgressLog(self.spark, f"{self.folder}/progress")
 
-    def append(self, name: str, stream: DataFrame, table: ParquetFolder) -> None:
-        """Append each row of the stream exactly once to a table that no other flow writes."""
-        table.declare(stream.schema)
-        self._run(name, _writer(stream).format("parquet").option("path", table.path))
+    def append(
+        self,
+        name: str,
+        source: Source,
+        table: LoadLog,
+        shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keep: Column | bool = True,
+    ) -> None:
+        """Append exactly once each row that, as `shape` leaves it, passes `keep`."""
+
+        def process(load: str, rows: DataFrame) -> Counts:
+            counts = Observation()
+            counted = shape(rows).observe(counts, *_row_counts(keep))
+            table.append(load, counted.where(F.lit(keep)), counts)
+            return table.counts(load)
+
+        self.run(name, source, process)
 
     def apply(
         self,
         name: str,
-        stream: DataFrame,
+        source: Source,
         handle: Callable[[str, DataFrame], None],
+        keep: Column | bool = True,
+        columns: Sequence[str] = ("*",),
+        output_mode: str = "append",
+    ) -> None:
+        """Call `handle(load, rows)` with the `columns` of each batch's rows that pass `keep`."""
+        is_stream = isinstance(source, DataFrame)
+
+        def process(load: str, batch: DataFrame) -> Counts:
+            with (cached if is_stream else nullcontext)(batch.select(*columns)) as rows:
+                handle(load, rows.where(F.lit(keep)))
+                return rows.select(*_row_counts(keep)).first().asDict()
+
+        # A stream is not pruned by what its sink uses.
+        self.run(name, source.select(*columns) if is_stream else source, process, output_mode)
+
+    def run(
+        self,
+        name: str,
+        source: Source,
+        process: Callable[[str, DataFrame], Counts],
         output_mode: str = "append",
     ) -> None:
-        """Call `handle(load, rows)` for each micro-batch.
+        """Call `process(load, rows)` for each batch, and log the counts that it returns.
 
-        After a stop the last batch comes again under the same load name. `handle` should scan its
-        rows only once, or cache them, so that the progress log counts them once. A flow whose
-        source has nothing yet gets an empty load, so that its tables exist.
+        They are logged before Spark commits the batch, so a stop can neither lose nor repeat them.
         """
+        is_stream = isinstance(source, DataFrame)
+        stream = source if is_stream else source.arrivals()
+
+        def rows_of(batch: DataFrame) -> DataFrame:
+            return batch if is_stream else source.read_load(*(row.load for row in batch.collect()))
 
-        def handle_batch(rows: DataFrame, batch: int) -> None:
-            handle(f"{name}-{batch:08d}", rows)
+        with self.progress.run(name) as record, storage_defaults(self.spark):
 
-        self._run(name, _writer(stream).outputMode(output_mode).foreachBatch(handle_batch))
-        if not self._batches(name, "commits"):
-            handle(f"{name}-empty", self.spark.createDataFrame([], stream.schema))
+            def take(batch: DataFrame, number: int) -> None:
+                record(number, lambda: process(f"{name}-{number:08d}", rows_of(batch)))
 
-    def _run(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self._checkpoint(name))
-        with self.progress.run(name) as run, storage_defaults(self.spark):
-            query = writer.trigger(availableNow=True).start()
+            writer = stream.writeStream.outputMode(output_mode).foreachBatch(take)
+            query = writer.trigger(availableNow=True).start(checkpointLocation=self._state(name))
             try:
-                while not query.awaitTermination(_POLL_SECONDS):
-                    run.record(query.recentProgress)
+                query.awaitTermination()
             finally:
                 query.stop()
-                run.record(query.recentProgress)
-            if self._batches(name, "offsets") != self._batches(name, "commits"):
+            if self._batches(name, "offsets") != (finished := self._batches(name, "commits")):
                 raise FlowStopped(f"flow {name} was stopped before it had caught up")
+            if not finished:
+                process(f"{name}-empty", rows_of(self.spark.read.schema(stream.schema).parquet()))
 
-    def _checkpoint(self, name: str) -> str:
+    def _state(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
     def _batches(self, name: str, stage: str) -> int:
         """How many batches of the flow have been planned ("offsets") or finished ("commits")."""
-        names = files.names_in(self.spark, f"{self._checkpoint(name)}/{stage}")
+        names = files.names_in(self.spark, f"{self._state(name)}/{stage}")
         return max((int(batch) + 1 for batch in names if batch.isdigit()), default=0)
 
 
-def _writer(stream: DataFrame) -> DataStreamWriter:
-    return stream.observe("delivery", F.count("*").alias("rows_written")).writeStream
+def _row_counts(keep: Column | bool) -> list[Column]:
+    read, kept = F.count("*"), F.count_if(F.lit(keep))
+    return [
+        read.alias("rows_read"), kept.alias("rows_written"), (read - kept).alias("rows_dropped")
+    ]

@@ -3,47 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.bands import first_match
 from farelake.functions.rides import fingerprint
 from farelake.functions.time import DAY, seconds_between, utc_date
-from farelake.quality.rules import (
-    DROP_RULES,
-    FARE_NOT_NEGATIVE,
-    RIDE_ID_PRESENT,
-    VALIDITY_FIELDS,
-    counters,
-    valid,
-)
+from farelake.quality.rules import VALIDITY_FIELDS, is_valid, rejection_reason
 from farelake.schema import RIDE_FIELDS
 from farelake.sources.decode import decode_messages
-from farelake.storage.scratch import cached
 from farelake.streaming.state import LiveJob, append_unseen
 
 ON_TIME_SECONDS = DAY
 
 
-def valid_snapshots(messages: DataFrame, *fields: str) -> DataFrame:
-    """Decode the given ride fields of a stream, and drop and count what fails the drop rules."""
-    snapshots = decode_messages(messages, dict.fromkeys([*fields, *VALIDITY_FIELDS]))
-    return valid(snapshots.observe("quality", *counters(DROP_RULES)))
+def snapshots_with(messages: DataFrame, *fields: str) -> DataFrame:
+    """Decode only the given ride fields, and those that the drop rules look at."""
+    return decode_messages(messages, dict.fromkeys([*fields, *VALIDITY_FIELDS]))
 
 
-def on_time_snapshots(messages: DataFrame, *fields: str) -> DataFrame:
-    """Valid snapshots that reached the broker within a day of their booking: live demand only."""
+def is_live_demand() -> Column:
+    """Whether a snapshot is valid and reached the broker within a day of its booking."""
     delay = seconds_between("booking_timestamp", "kafka_timestamp")
-    snapshots = valid_snapshots(messages, "booking_timestamp", *fields)
-    return snapshots.where(delay.between(0, ON_TIME_SECONDS))
-
-
-def rejection_reason() -> Column:
-    """Why a message decoded with its raw bytes is unusable; null if it is usable."""
-    return first_match(
-        {
-            "empty": F.zeroifnull(F.length("value")) == 0,
-            "malformed": ~F.col("well_formed"),
-            "missing_ride_id": RIDE_ID_PRESENT.has("failed"),
-            "negative_fare": FARE_NOT_NEGATIVE.has("failed"),
-        }
+    return is_valid() & delay.between(0, ON_TIME_SECONDS)
+
+
+def judged_records(messages: DataFrame) -> DataFrame:
+    """The broker records with the `reason` why each is unusable; null if it is usable."""
+    return _as_judged_records(decode_messages(messages, VALIDITY_FIELDS, keep_raw=True))
+
+
+def _as_judged_records(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        *("key", "value", "topic", "partition", "offset"),
+        F.col("kafka_timestamp").alias("timestamp"),
+        rejection_reason().alias("reason"),
     )
 
 
@@ -51,9 +41,7 @@ class DeadLetters(LiveJob):
     """Sends each message either to `accepted`, decoded, or to `dead_letters`, as raw bytes."""
 
     def update(self, messages: DataFrame) -> None:
-        judged = decode_messages(messages, keep_raw=True).withColumn("reason", rejection_reason())
-        counted = judged.observe("quality", F.count("reason").alias("dropped"))
-        self.flows.apply("dead_letters", counted, self._split)
+        self.flows.apply("dead_letters", decode_messages(messages, keep_raw=True), self._split)
 
     def accepted(self) -> DataFrame:
         return self.log("accepted").read()
@@ -62,15 +50,10 @@ class DeadLetters(LiveJob):
         """The rejected broker records with their reason, ready to be repaired and sent again."""
         return self.log("dead_letters").read()
 
-    def _split(self, load: str, judged: DataFrame) -> None:
-        record = ["key", "value", "topic", "partition", "offset"]
-        with cached(judged):
-            accepted = judged.where("reason IS NULL").drop("key", "value", "well_formed", "reason")
-            rejected = judged.where("reason IS NOT NULL").select(
-                *record, F.col("kafka_timestamp").alias("timestamp"), "reason"
-            )
-            self.log("accepted").append(load, accepted)
-            self.log("dead_letters").append(load, rejected)
+    def _split(self, load: str, decoded: DataFrame) -> None:
+        usable = rejection_reason().isNull()
+        self.log("accepted").append(load, decoded.where(usable).drop("key", "value", "well_formed"))
+        self.log("dead_letters").append(load, _as_judged_records(decoded.where(~usable)))
 
 
 class DistinctEvents(LiveJob):
@@ -80,12 +63,12 @@ class DistinctEvents(LiveJob):
     """
 
     def update(self, messages: DataFrame) -> None:
-        events = valid_snapshots(messages, *RIDE_FIELDS).select(
+        events = decode_messages(messages).select(
             *RIDE_FIELDS,
             fingerprint().alias("fingerprint"),
             utc_date("booking_timestamp").alias("day"),
         )
-        self.flows.apply("distinct_events", events, self._append)
+        self.flows.apply("distinct_events", events, self._append, keep=is_valid())
 
     def read(self) -> DataFrame:
         return self.log("distinct_events", "day").read().select(*RIDE_FIELDS)

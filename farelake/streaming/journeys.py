@@ -11,9 +11,10 @@ from farelake.functions.time import DAY, MINUTE, seconds_between, shifted, slot,
 from farelake.operators.joins import left_join_where, look_up, not_matching
 from farelake.operators.sessions import with_session_start
 from farelake.operators.skew import SHARD, HotKeys
+from farelake.quality.rules import is_valid
 from farelake.storage.scratch import cached
 from farelake.storage.tables import Partitions
-from farelake.streaming.intake import on_time_snapshots, valid_snapshots
+from farelake.streaming.intake import is_live_demand, snapshots_with
 from farelake.streaming.state import LiveJob
 
 
@@ -28,21 +29,24 @@ class RiderSessions(LiveJob):
     gap_minutes: int = 30
 
     def update(self, messages: DataFrame) -> None:
-        snapshots = on_time_snapshots(messages, "passenger_id", "pickup_timestamp")
-        bookings = snapshots.dropna(subset="passenger_id").select(
-            utc_date("booking_timestamp").alias("day"),
-            *("passenger_id", "booking_timestamp", "ride_id"),
-            F.col("pickup_timestamp").isNotNull().alias("picked_up"),
+        snapshots = snapshots_with(
+            messages, "booking_timestamp", "passenger_id", "pickup_timestamp"
         )
-        self.flows.apply("rider_sessions", bookings, self._merge)
+        is_booking = is_live_demand() & F.col("passenger_id").isNotNull()
+        self.flows.apply("rider_sessions", snapshots, self._merge, keep=is_booking)
 
     def read(self) -> DataFrame:
         return self.table("rider_sessions", "day").read().drop("day")
 
-    def _merge(self, load: str, bookings: DataFrame) -> None:
+    def _merge(self, load: str, snapshots: DataFrame) -> None:
         table, log = self.table("rider_sessions", "day"), self.log("bookings", "day")
         if not table.needs(load):
             return
+        bookings = snapshots.select(
+            utc_date("booking_timestamp").alias("day"),
+            *("passenger_id", "booking_timestamp", "ride_id"),
+            F.col("pickup_timestamp").isNotNull().alias("picked_up"),
+        )
         log.append(load, bookings.distinct())
         fresh = log.read_load(load)
         if not table.exists():
@@ -98,24 +102,22 @@ class PickupMatches(LiveJob):
         progress = ["driver_id", "pickup_timestamp", "dropoff_timestamp", "cancellation_reason_id"]
         is_request = F.expr(" AND ".join(f"{name} IS NULL" for name in progress))
         is_pickup = F.col("pickup_timestamp").isNotNull() & F.col("dropoff_timestamp").isNull()
-        milestones = (
-            valid_snapshots(messages, *progress)
-            .where(is_request | is_pickup)
-            .select(
-                utc_date("kafka_timestamp").alias("day"),
-                is_request.alias("is_request"),
-                *("ride_id", "partition", "offset", "kafka_timestamp", "driver_id"),
-            )
-        )
-        self.flows.apply("pickup_matches", milestones, self._merge)
+        is_milestone = is_valid() & (is_request | is_pickup)
+        snapshots = snapshots_with(messages, *progress)
+        self.flows.apply("pickup_matches", snapshots, self._merge, keep=is_milestone)
 
     def read(self) -> DataFrame:
         return self.table("pickup_matches", "day").read().drop("day")
 
-    def _merge(self, load: str, milestones: DataFrame) -> None:
+    def _merge(self, load: str, snapshots: DataFrame) -> None:
         table, log = self.table("pickup_matches", "day"), self.log("milestones", "day")
         if not table.needs(load):
             return
+        milestones = snapshots.select(
+            utc_date("kafka_timestamp").alias("day"),
+            F.col("pickup_timestamp").isNull().alias("is_request"),
+            *("ride_id", "partition", "offset", "kafka_timestamp", "driver_id"),
+        )
         log.append(load, milestones)
         fresh = log.read_load(load)
         if not table.exists():
@@ -151,7 +153,7 @@ class PickupMatches(LiveJob):
             "driver_id",
             F.explode(F.array(span - 1, span)).alias("span"),
         )
-        hot = HotKeys.sketched(requests, ["ride_id", "span"])
+        hot = HotKeys.of(requests, ["ride_id", "span"])
         return left_join_where(
             hot.deal(requests, "request_offset"),
             hot.copy_for_shuffle(pickups),

@@ -1,23 +1,22 @@
 """A queryable log of every run and micro-batch of every flow."""
 
 import json
-import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from farelake.storage import files
+from farelake.storage.loads import Counts
 
 _ENTRY_SCHEMA = (
     "flow string, run_id string, entry string, batch_id bigint, outcome string, "
     "started_at timestamp, duration_ms bigint, rows_read bigint, rows_written bigint, "
-    "rows_dropped bigint, state_rows bigint, counters map<string, bigint>"
+    "rows_dropped bigint"
 )
 _ROW_COUNTS = ("rows_read", "rows_written", "rows_dropped")
 
@@ -30,87 +29,61 @@ class ProgressLog:
     folder: str
 
     @contextmanager
-    def run(self, flow: str) -> Iterator["Run"]:
-        """Log a run of a flow when the block ends, whether it succeeds or fails."""
-        run = Run(self, flow)
-        started_at, clock = datetime.now(timezone.utc), time.monotonic()
-        outcome = "failed"
+    def run(self, flow: str) -> Iterator[Callable[[int, Callable[[], Counts]], None]]:
+        """Log the start and end of a run. Yields a function that works off a batch and logs it.
+
+        A batch that comes again after a stop keeps its first entry.
+        """
+        run_id, run_start, outcome = uuid4().hex, _now(), "failed"
+
+        def write(name: str, since: datetime, **figures: object) -> None:
+            took = (_now() - since) // timedelta(milliseconds=1)
+            times = {"started_at": since.isoformat(), "duration_ms": took}
+            entry = json.dumps({"flow": flow, "run_id": run_id, **times, **figures})
+            files.create_text(self.spark, f"{self.folder}/{flow}-{name}.json", entry)
+
+        def record(batch: int, work: Callable[[], Counts]) -> None:
+            started, counts = _now(), work()
+            write(str(batch), started, entry="batch", batch_id=batch, outcome="succeeded", **counts)
+
+        write(run_id, run_start, entry="run")
         try:
-            yield run
+            yield record
             outcome = "succeeded"
         finally:
-            run.write(
-                "run",
-                entry="run",
-                outcome=outcome,
-                started_at=started_at.isoformat(),
-                duration_ms=round(1000 * (time.monotonic() - clock)),
-                **run.totals,
-            )
+            write(f"{run_id}-end", run_start, entry="end", outcome=outcome)
 
     def read(self) -> DataFrame:
         """One row per run and one per batch, told apart by `entry`.
 
-        rows_written reached the flow's sink; rows_dropped failed a drop rule or a watermark. A run
-        fixes its work when it starts, so a batch's backlog_rows is what the later ones read. It is
-        null while the run has not succeeded.
+        rows_written were handed to the flow's tables; rows_dropped failed its filter. A run has the
+        totals of its batches, and is `unfinished` while it is going on or if it was cut off. It
+        fixes its work when it starts, so a batch's backlog_rows is what the later ones read. That
+        is null unless the run has succeeded.
         """
-        run = Window.partitionBy("run_id")
-        is_run = F.col("entry") == "run"
-        planned = F.max(F.when(is_run & (F.col("outcome") == "succeeded"), F.col("rows_read")))
-        done = F.sum(F.when(~is_run, F.col("rows_read")).otherwise(0))
-        backlog = planned.over(run) - done.over(run.orderBy(F.asc_nulls_last("batch_id")))
-        return self._entries().drop("counters").withColumn("backlog_rows", backlog)
-
-    def counters(self) -> DataFrame:
-        """The totals of the counters that flows observed, such as the outcomes of quality rules."""
-        counts = self._entries().select("flow", F.explode("counters").alias("counter", "rows"))
-        return counts.groupBy("flow", "counter").agg(F.sum("rows").alias("rows"))
-
-    def _entries(self) -> DataFrame:
         written = [self.folder] if files.exists(self.spark, self.folder) else []
-        return self.spark.read.schema(_ENTRY_SCHEMA).json(written)
-
-
-@dataclass
-class Run:
-    """The entries of one run of one flow."""
-
-    log: ProgressLog
-    flow: str
-    run_id: str = field(default_factory=lambda: uuid4().hex)
-    totals: dict[str, int] = field(default_factory=lambda: dict.fromkeys(_ROW_COUNTS, 0))
-    last_batch: int = -1
-
-    def record(self, reports: Iterable[StreamingQueryProgress]) -> None:
-        """Log the batches among Spark's progress reports that are not logged yet."""
-        for report in reports:
-            if report.batchId > self.last_batch and "addBatch" in report.durationMs:
-                self.last_batch = report.batchId
-                figures = _batch_figures(report)
-                self.write(str(report.batchId), **figures)
-                for name in _ROW_COUNTS:
-                    self.totals[name] += figures[name]
-
-    def write(self, name: str, **figures) -> None:
-        path = f"{self.log.folder}/{self.flow}-{self.run_id}-{name}.json"
-        entry = {"flow": self.flow, "run_id": self.run_id, **figures}
-        files.create_text(self.log.spark, path, json.dumps(entry))
-
-
-def _batch_figures(report: StreamingQueryProgress) -> dict:
-    observed = json.loads(report.json).get("observedMetrics", {})
-    counters = {name: count for group in observed.values() for name, count in group.items()}
-    too_late = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
-    return {
-        "entry": "batch",
-        "batch_id": report.batchId,
-        "outcome": "succeeded",
-        "started_at": report.timestamp,
-        "duration_ms": report.batchDuration,
-        "rows_read": report.numInputRows,
-        "rows_written": counters.pop("rows_written", 0),
-        "rows_dropped": counters.get("dropped", 0) + too_late,
-        "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
-        "counters": counters,
-    }
+        entries = self.spark.read.schema(_ENTRY_SCHEMA).json(written)
+        run = Window.partitionBy("run_id")
+
+        def at_end(name: str) -> Column:
+            return F.max(F.when(F.col("entry") == "end", F.col(name))).over(run)
+
+        of_run = {
+            "outcome": F.coalesce(at_end("outcome"), F.lit("unfinished")),
+            "duration_ms": at_end("duration_ms"),
+            **{name: F.zeroifnull(F.sum(name).over(run)) for name in _ROW_COUNTS},
+        }
+        later = run.orderBy(F.desc_nulls_first("batch_id")).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        backlog = F.zeroifnull(F.sum("rows_read").over(later))
+        figures = {
+            name: F.when(F.col("entry") == "run", value).otherwise(F.col(name))
+            for name, value in of_run.items()
+        }
+        figures["backlog_rows"] = F.when(at_end("outcome") == "succeeded", backlog)
+        return entries.withColumns(figures).where("entry != 'end'")
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)

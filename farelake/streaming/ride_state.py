@@ -5,22 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import as_doubles, each, exact
+from farelake.functions.numbers import each, exact, outsized
 from farelake.functions.rides import event_time, if_completed, is_cancelled, is_completed
 from farelake.functions.time import MICROS, MINUTE, utc_date
 from farelake.operators.joins import matching, not_matching
-from farelake.operators.latest import CHANGE_TYPE
-from farelake.quality.rules import VALIDITY_FIELDS, is_valid, valid
+from farelake.operators.revisions import CHANGE_TYPE
+from farelake.quality.rules import VALIDITY_FIELDS, is_valid
 from farelake.schema import STATUS
-from farelake.sources.decode import decode_messages
 from farelake.sources.reference_data import ReferenceData
+from farelake.storage.loads import LoadLog
 from farelake.storage.scratch import cached
-from farelake.streaming.intake import valid_snapshots
+from farelake.streaming.intake import snapshots_with
 from farelake.streaming.state import SIGN, LiveJob, accumulate, restate
 
 _ARRIVAL = ("kafka_timestamp", "partition", "offset")
 _TAKINGS = ("pickup_city_id", "is_completed", "is_cancelled", "total_fare", "tip_amount")
 _STAGES = ("assigned", "picked_up", "completed", "cancelled")
+_COUNTS = ("rides", "completed_rides", "cancelled_rides")
+_AMOUNTS = {"revenue": "total_fare", "tips": "tip_amount"}
 _FUNNEL_BUCKETS = 4
 
 
@@ -42,25 +44,34 @@ class _RevenueTotals(LiveJob):
     """Rides and takings per booking day and city, each ride counted in its latest state.
 
     When a ride changes, what it added before is taken back. Decimals keep that exact to the cent.
+    An amount too large for them is not added at all: the rides that have it are counted apart.
     """
 
     def read(self) -> DataFrame:
-        totals = self.table("daily_revenue", "month").read()
-        return totals.drop("month").withColumns(as_doubles("revenue", "tips"))
+        def total(name: str) -> Column:
+            counted_apart = F.zeroifnull(F.sum(F.col(f"outsized_{name}") * F.col("rides")))
+            return (F.sum(name).cast("double") + counted_apart).alias(name)
+
+        days = self.table("daily_revenue", "month").read().groupBy("booking_date", "pickup_city_id")
+        return days.agg(*each(F.sum, *_COUNTS), *map(total, _AMOUNTS))
 
     def _book(self, load: str, signed_rides: DataFrame) -> None:
         increments = {
             "rides": F.col(SIGN),
             "completed_rides": _signed("is_completed"),
             "cancelled_rides": _signed("is_cancelled"),
-            "revenue": exact(F.col(SIGN) * F.zeroifnull(if_completed("total_fare"))),
-            "tips": exact(F.col(SIGN) * F.zeroifnull(if_completed("tip_amount"))),
+            **{
+                name: F.zeroifnull(exact(F.col(SIGN) * if_completed(amount)))
+                for name, amount in _AMOUNTS.items()
+            },
         }
+        apart = {f"outsized_{name}": outsized(if_completed(x)) for name, x in _AMOUNTS.items()}
+        month = {"month": F.trunc("booking_date", "month")}
         accumulate(
             self.table("daily_revenue", "month"),
             load,
-            signed_rides.withColumns({"month": F.trunc("booking_date", "month"), **increments}),
-            ["month", "booking_date", "pickup_city_id"],
+            signed_rides.withColumns(month | apart | increments),
+            ["month", "booking_date", "pickup_city_id", *apart],
             each(F.sum, *increments),
             keep="rides > 0",
         )
@@ -72,21 +83,25 @@ class DailyRevenue(_RevenueTotals):
     def update(self, events: DataFrame, maps: ReferenceData) -> None:
         recency = (event_time().alias("event_ts"), "ingest_seq")
         state = F.struct(*recency, utc_date("booking_timestamp").alias("booking_date"), *_TAKINGS)
-        states = _with_outcome(valid(events), maps).select("ride_id", state.alias("state"))
-        self.flows.apply("daily_revenue", states, self._adjust)
+        states = _with_outcome(events, maps).select(*VALIDITY_FIELDS, state.alias("state"))
+        self.flows.apply("daily_revenue", states, self._adjust, keep=is_valid())
 
     def _adjust(self, load: str, states: DataFrame) -> None:
-        changes = restate(self.log("ride_states"), load, states, "ride_id", each(F.max, "state"))
+        changes = restate(
+            self.log("ride_states", key="ride_id"), load, states, each(F.max, "state")
+        )
         self._book(load, changes.select(SIGN, "state.*"))
 
 
 class ChangeFeedRevenue(_RevenueTotals):
     """Daily revenue from the fact's change feed, whose before images spare it any ride state."""
 
-    def update(self, changes: DataFrame) -> None:
+    def update(self, change_feed: LoadLog) -> None:
+        self.flows.apply("change_feed_revenue", change_feed, self._adjust)
+
+    def _adjust(self, load: str, changes: DataFrame) -> None:
         sign = F.when(F.col(CHANGE_TYPE).isin("insert", "update_postimage"), 1).otherwise(-1)
-        signed_rides = changes.select(sign.alias(SIGN), "booking_date", *_TAKINGS)
-        self.flows.apply("change_feed_revenue", signed_rides, self._book)
+        self._book(load, changes.select(sign.alias(SIGN), "booking_date", *_TAKINGS))
 
 
 class LiveFunnel(LiveJob):
@@ -94,22 +109,22 @@ class LiveFunnel(LiveJob):
 
     def update(self, messages: DataFrame, maps: ReferenceData) -> None:
         fields = ["pickup_city_id", "driver_id", "pickup_timestamp", STATUS.key]
-        stages = _with_outcome(valid_snapshots(messages, *fields), maps).select(
-            "ride_id",
+        stages = _with_outcome(snapshots_with(messages, *fields), maps).select(
+            *VALIDITY_FIELDS,
             F.struct(*_ARRIVAL, "pickup_city_id").alias("first"),
             F.col("driver_id").isNotNull().alias("assigned"),
             F.col("pickup_timestamp").isNotNull().alias("picked_up"),
             F.col("is_completed").alias("completed"),
             F.col("is_cancelled").alias("cancelled"),
         )
-        self.flows.apply("live_funnel", stages, self._adjust)
+        self.flows.apply("live_funnel", stages, self._adjust, keep=is_valid())
 
     def read(self) -> DataFrame:
         return self.table("live_funnel", "bucket").read().drop("bucket")
 
     def _adjust(self, load: str, stages: DataFrame) -> None:
         summary = [*each(F.min, "first"), *each(F.max, *_STAGES)]
-        changes = restate(self.log("ride_stages"), load, stages, "ride_id", summary)
+        changes = restate(self.log("ride_stages", key="ride_id"), load, stages, summary)
         increments = changes.select(
             F.pmod("first.pickup_city_id", _FUNNEL_BUCKETS).alias("bucket"),
             "first.pickup_city_id",
@@ -132,7 +147,7 @@ class StalledRides(LiveJob):
     silent_minutes: int = 120
 
     def update(self, messages: DataFrame, maps: ReferenceData) -> None:
-        snapshots = decode_messages(messages, [*VALIDITY_FIELDS, STATUS.key, "driver_id"])
+        snapshots = snapshots_with(messages, STATUS.key, "driver_id")
         # Every message, usable or not, also counts under the null ride, which thus keeps the time.
         counted_under = F.array_distinct(F.array(F.when(is_valid(), F.col("ride_id")), F.lit(None)))
         last = F.max(F.struct(*_ARRIVAL, STATUS.key, "driver_id"))

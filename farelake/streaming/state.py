@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import matching, not_matching
 from farelake.operators.latest import first_per_key
+from farelake.storage.compaction import compact
+from farelake.storage.loads import LOAD, LoadLog
 from farelake.storage.scratch import cached
-from farelake.storage.tables import LoadLog, Table
+from farelake.storage.tables import Table
 from farelake.streaming.flows import Flows
 
 SIGN = "sign"
 
+_LOADS_PER_COMPACTION = 16
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -33,8 +37,8 @@ class LiveJob:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
-    def log(self, name: str, partition_by: str | None = None) -> LoadLog:
-        return LoadLog(self.spark, f"{self.folder}/{name}", partition_by)
+    def log(self, name: str, partition_by: str | None = None, key: str | None = None) -> LoadLog:
+        return LoadLog(self.spark, f"{self.folder}/{name}", partition_by, key=key)
 
 
 def append_unseen(log: LoadLog, load: str, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -46,27 +50,30 @@ def append_unseen(log: LoadLog, load: str, rows: DataFrame, identity: Sequence[s
         return
     is_whole_row = {*identity, log.partition_by} >= set(rows.columns)
     distinct = rows.distinct() if is_whole_row else first_per_key(rows, identity, identity)
-    if not log.has_loads_besides(load):
+    if not log.loads():
         log.append(load, distinct)
         return
     with cached(distinct):
-        seen = matching(log.read_besides(load, log.partitions_of(distinct)), distinct, identity)
+        seen = matching(log.read(log.partitions_of(distinct)), distinct, identity)
         log.append(load, not_matching(distinct, seen, identity))
 
 
-def restate(
-    log: LoadLog, load: str, rows: DataFrame, key: str, summary: Sequence[Column]
-) -> DataFrame:
-    """For each key in the rows, its summary before (sign -1) and after (sign 1) this load.
+def restate(log: LoadLog, load: str, rows: DataFrame, summary: Sequence[Column]) -> DataFrame:
+    """For each of the log's keys in the rows, its summary before (sign -1) and after (sign 1).
 
     `summary` lists aggregates that keep their column names and can be applied to their own
-    results. The log gets one summary per key and load and is never rewritten.
+    results. The log gets one summary per key and load. Only those near the load's keys are read,
+    and every few loads the recent ones are folded into one per key.
     """
+    key, taken = log.key, len(log.loads())
+    if taken and taken % _LOADS_PER_COMPACTION == 0 and log.needs(load):
+        compact(log, thin=lambda old: old.groupBy(key).agg(*summary, F.max(LOAD).alias(LOAD)))
     log.append(load, rows.groupBy(key).agg(*summary))
     fresh = log.read_load(load).withColumn(SIGN, F.lit(1))
-    if not log.has_loads_besides(load):
+    if log.loads() == [load]:
         return fresh
-    earlier = matching(log.read_besides(load), fresh, [key])
+    nearby = log.rows(log.near(fresh) & (F.col(LOAD) != load)).to(log.schema())
+    earlier = matching(nearby, fresh, [key])
     both = earlier.withColumn(SIGN, F.explode(F.lit([-1, 1]))).unionByName(fresh)
     return both.groupBy(key, SIGN).agg(*summary)
 

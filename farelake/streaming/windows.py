@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from farelake.functions.bands import first_match
 from farelake.functions.numbers import each, ratio
 from farelake.functions.time import HOUR, MINUTE, seconds_between, shifted, slot, utc_date
+from farelake.quality.rules import is_valid
+from farelake.storage.parquet import stream_files
 from farelake.storage.scratch import cached
-from farelake.storage.tables import ParquetFolder
-from farelake.streaming.intake import on_time_snapshots, valid_snapshots
+from farelake.streaming.intake import is_live_demand, snapshots_with
 from farelake.streaming.state import LiveJob, accumulate, append_unseen
 
 HIGH_SURGE = 2.0
 
 _CITY_WINDOW = ["window_start", "window_end", "pickup_city_id"]
+_QUOTE = ("ride_id", "booking_timestamp", "pickup_city_id", "surge_multiplier")
 
 
 def _in_windows(rows: DataFrame, length: str, slide: str | None = None) -> DataFrame:
@@ -34,15 +36,15 @@ class CityDemand(LiveJob):
     """Distinct rides and messages per city and quarter hour."""
 
     def update(self, messages: DataFrame) -> None:
-        windowed = _in_windows(on_time_snapshots(messages, "pickup_city_id"), "15 minutes")
-        bookings = windowed.select("day", *_CITY_WINDOW, "ride_id")
-        self.flows.apply("city_demand", bookings, self._count)
+        snapshots = snapshots_with(messages, "booking_timestamp", "pickup_city_id")
+        self.flows.apply("city_demand", snapshots, self._count, keep=is_live_demand())
 
     def read(self) -> DataFrame:
         return self.table("city_demand", "day").read().drop("day")
 
-    def _count(self, load: str, bookings: DataFrame) -> None:
+    def _count(self, load: str, snapshots: DataFrame) -> None:
         counted = self.log("counted_rides", "day")
+        bookings = _in_windows(snapshots, "15 minutes").select("day", *_CITY_WINDOW, "ride_id")
         per_ride = bookings.groupBy(bookings.columns).agg(F.count("*").alias("messages"))
         with cached(per_ride):
             append_unseen(counted, load, per_ride.drop("messages"), [*_CITY_WINDOW, "ride_id"])
@@ -60,10 +62,8 @@ class SurgeWatch(LiveJob):
     """Each city's surge quotes over the past hour, every quarter hour. Resends count once."""
 
     def update(self, messages: DataFrame) -> None:
-        fields = ["pickup_city_id", "surge_multiplier"]
-        snapshots = on_time_snapshots(messages, *fields)
-        quotes = snapshots.select("ride_id", "booking_timestamp", *fields).dropna()
-        self.flows.apply("surge_watch", quotes, self._count)
+        is_quote = is_live_demand() & F.expr(" AND ".join(f"{x} IS NOT NULL" for x in _QUOTE))
+        self.flows.apply("surge_watch", snapshots_with(messages, *_QUOTE), self._count, is_quote)
 
     def read(self) -> DataFrame:
         totals = self.table("surge_windows", "day").read()
@@ -77,7 +77,7 @@ class SurgeWatch(LiveJob):
 
     def _count(self, load: str, quotes: DataFrame) -> None:
         counted = self.log("counted_quotes", "day")
-        dated = quotes.withColumn("day", utc_date("booking_timestamp"))
+        dated = quotes.select(*_QUOTE).withColumn("day", utc_date("booking_timestamp"))
         append_unseen(counted, load, dated, dated.columns)
         surge = F.col("surge_multiplier")
         increments = _in_windows(counted.read_load(load), "60 minutes", "15 minutes").withColumns(
@@ -97,42 +97,40 @@ class SurgeWatch(LiveJob):
 class FinalHourlyBookings(LiveJob):
     """Distinct rides per booking hour, published once and never revised, under bounded state.
 
-    An hour closes `grace_minutes` after it ends. Spark's watermark would drop later events without
-    saying which, and one clock set years ahead would close every hour at once. So a first flow sets
-    such events aside in `missed_events`, and the watermarked count sees only the rest.
+    There is one clock, the broker's. By that, an hour closes `grace_minutes` after it ends.
+    On its own, Spark's watermark would drop later events without saying which, and one booking time
+    set years ahead would close every hour at once. So a first flow sets such events aside in
+    `missed_events`, and adds ticks of the broker's clock, which alone move the watermark.
     """
 
     grace_minutes: int = 120
 
-    @property
-    def published(self) -> ParquetFolder:
-        return ParquetFolder(self.spark, f"{self.folder}/hourly_bookings")
-
     def update(self, messages: DataFrame) -> None:
-        events = valid_snapshots(messages, "booking_timestamp").dropna(subset="booking_timestamp")
-        placed = events.select(
-            F.timestamp_seconds(slot("booking_timestamp", HOUR) * HOUR).alias("hour_start"),
-            *("ride_id", "booking_timestamp", "kafka_timestamp", "partition", "offset"),
+        is_booking = is_valid() & F.col("booking_timestamp").isNotNull()
+        triage = partial(self._triage, self._clock())
+        self.flows.apply(
+            "triage", snapshots_with(messages, "booking_timestamp"), triage, is_booking
         )
-        self.flows.apply("triage", placed, partial(self._triage, self._newest_admitted()))
+        # The triage has finished, so no file here belongs to a load that may be written again.
+        admitted = self.log("admitted_events")
         counts = (
-            self.log("admitted_events")
-            .stream()
+            stream_files(self.spark, admitted.schema(), in_one_batch=True)
+            .parquet(admitted.path)
             .withWatermark("booking_timestamp", f"{self.grace_minutes} minutes")
             .groupBy(F.window("booking_timestamp", "1 hour"), "ride_id")
-            .count()
+            .agg(F.count("ride_id").alias("events"))
             .groupBy("window")
-            .agg(F.count("*").alias("bookings"), F.sum("count").alias("counted_events"))
+            .agg(F.count("ride_id").alias("bookings"), F.sum("events").alias("counted_events"))
             .select(F.col("window.start").alias("hour_start"), "bookings", "counted_events")
         )
-        self.flows.append("hourly_bookings", counts, self.published)
+        self.flows.apply("hourly_bookings", counts, self.log("hourly_bookings").append)
 
     def missed(self) -> DataFrame:
         """The events not counted: `late` ones, and `premature` ones booked after they came."""
         return self.log("missed_events").read()
 
     def read(self) -> DataFrame:
-        """One row per hour that is published or has missed events; null counts if unpublished."""
+        """One row per hour that has closed or has missed events. Open ones have null counts."""
         late = F.col("reason") == "late"
         overdue = seconds_between(self._closing_time(), "kafka_timestamp") / MINUTE
         missed = (
@@ -145,28 +143,44 @@ class FinalHourlyBookings(LiveJob):
                 F.max(F.when(late, F.greatest(overdue, F.lit(0)))).alias("max_minutes_late"),
             )
         )
-        hours = self.published.read().join(missed, "hour_start", "full")
-        return hours.fillna(0, ["late_events", "late_rides", "premature_events"])
+        hours = self.log("hourly_bookings").read().join(missed, "hour_start", "full")
+        # Hours that had closed before the first message came are known only by their late events.
+        if_closed = F.when(self._closing_time() <= self._clock(), 0)
+        counts = {name: F.coalesce(name, if_closed) for name in ("bookings", "counted_events")}
+        return hours.withColumns(counts).fillna(
+            0, ["late_events", "late_rides", "premature_events"]
+        )
 
     def _closing_time(self) -> Column:
         return shifted("hour_start", HOUR + self.grace_minutes * MINUTE)
 
-    def _newest_admitted(self) -> Column:
-        """The time that the watermark trails. The watermark moves only after the triage."""
-        marks = self.log("newest_admitted")
+    def _clock(self) -> Column:
+        """The latest broker time that the triage has seen; null before the first."""
+        marks = self.log("clock")
         micros = marks.read().select(F.max("micros")).first()[0] if marks.exists() else None
         return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
-    def _triage(self, newest_admitted: Column, load: str, events: DataFrame) -> None:
+    def _triage(self, published_until: Column, load: str, events: DataFrame) -> None:
         reason = first_match(
             {
                 "premature": F.col("booking_timestamp") > F.col("kafka_timestamp"),
-                "late": F.greatest("kafka_timestamp", newest_admitted) >= self._closing_time(),
+                "late": F.greatest("kafka_timestamp", published_until) >= self._closing_time(),
             }
         )
-        with cached(events.withColumn("reason", reason)) as judged:
-            self.log("missed_events").append(load, judged.where("reason IS NOT NULL"))
-            admitted = judged.where("reason IS NULL").select("ride_id", "booking_timestamp")
-            self.log("admitted_events").append(load, admitted)
-            newest = admitted.select(F.max(F.unix_micros("booking_timestamp")).alias("micros"))
-            self.log("newest_admitted").append(load, newest)
+        judged = events.select(
+            F.timestamp_seconds(slot("booking_timestamp", HOUR) * HOUR).alias("hour_start"),
+            *("ride_id", "booking_timestamp", "kafka_timestamp", "partition", "offset"),
+        ).withColumn("reason", reason)
+        self.log("missed_events").append(load, judged.where("reason IS NOT NULL"))
+        admitted = judged.where("reason IS NULL").select("ride_id", "booking_timestamp")
+        self.log("admitted_events").append(load, admitted.union(self._ticks(events)))
+        newest = F.unix_micros(F.max("kafka_timestamp")).alias("micros")
+        self.log("clock").append(load, events.select(newest))
+
+    def _ticks(self, events: DataFrame) -> DataFrame:
+        """Rows without a ride: one per hour that the clock has passed, and one where it is."""
+        first, last = F.least(F.min("kafka_timestamp"), self._clock()), F.max("kafka_timestamp")
+        hours = F.sequence(slot("first", HOUR), slot("last", HOUR))
+        starts = F.transform(hours, lambda hour: F.timestamp_seconds(hour * HOUR))
+        span = events.select(first.alias("first"), last.alias("last"))
+        return span.select(F.lit(None), F.explode(F.array_append(starts, F.col("last"))))

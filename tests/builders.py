@@ -11,7 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.schema import EVENT_TYPES, FILE_TYPES, MESSAGE_TYPES, REFERENCE_MAPS
+from farelake.schema import (
+    ERASURE_REQUEST_TYPES,
+    EVENT_TYPES,
+    FILE_TYPES,
+    MESSAGE_TYPES,
+    REFERENCE_MAPS,
+    REPAIR_TYPES,
+)
 
 ORIGIN = datetime(2025, 3, 8, tzinfo=timezone.utc)
 
@@ -113,6 +120,8 @@ class Tables:
     history: dict[str, str] = field(default_factory=dict)
     maps: dict[str, list[tuple]] = field(default_factory=MAPS.copy)
     new_maps: dict[str, str] = field(default_factory=lambda: map_files(MAPS))
+    repairs: list[tuple] = field(default_factory=list)
+    erasure_requests: list[tuple] = field(default_factory=list)
 
     def write(self, folder: Path) -> str:
         """Write the tables. Events and messages are added to those that the folder has."""
@@ -121,6 +130,8 @@ class Tables:
         fixed = {source.table: (source.types, self.maps[source.table]) for source in REFERENCE_MAPS}
         fixed["ride_files"] = (FILE_TYPES, self.history.items())
         fixed["map_files"] = (FILE_TYPES, self.new_maps.items())
+        fixed["repaired_messages"] = (REPAIR_TYPES, self.repairs)
+        fixed["erasure_requests"] = (ERASURE_REQUEST_TYPES, self.erasure_requests)
         for name, (types, rows) in fixed.items():
             table = arrow_table(types, (dict(zip(types, row)) for row in rows))
             pq.write_table(table, folder / f"{name}.parquet")

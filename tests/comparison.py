@@ -25,6 +25,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files give up to a query that is a scan and a filter."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def records(rows: Rows) -> list[dict]:
     """The rows as dictionaries, with times as instants in UTC."""
     return _in_utc(rows).to_pylist()

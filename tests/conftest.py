@@ -2,6 +2,7 @@ import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,24 +18,41 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Run the cases of a test marked `concurrent` a few at a time, as one leaves most cores idle.
+    """Run a module's tests marked `concurrent` a few at a time, as one leaves most cores idle.
 
-    They share the fixtures of the first case, but each has a `tmp_path` of its own.
+    They share the fixtures of the first, but each has a `tmp_path` of its own, also in fixtures
+    that are a `partial` with one. Tests that patch something run only beside their own cases.
     """
     if not pyfuncitem.get_closest_marker("concurrent"):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        cases = [item for item in pyfuncitem.session.items if item.function is test]
-        with ThreadPoolExecutor(5) as pool:
+        cases = [item for item in pyfuncitem.session.items if _team(item) is _team(pyfuncitem)]
+        with ThreadPoolExecutor(6) as pool:
             for number, case in enumerate(cases):
-                own = {"tmp_path": shared["tmp_path"] / str(number)} if "tmp_path" in shared else {}
-                case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params | own)
+                arguments = _arguments(case, pyfuncitem._request, str(number))
+                case.stash[_OUTCOME] = pool.submit(case.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
 
+def _team(item: pytest.Function) -> object:
+    if not item.get_closest_marker("concurrent"):
+        return item
+    return item.function if "monkeypatch" in item.fixturenames else item.module
+
+
+def _arguments(case: pytest.Function, request: pytest.FixtureRequest, folder: str) -> dict:
+    own = {"tmp_path": request.getfixturevalue("tmp_path") / folder}
+    given = own | (case.callspec.params if hasattr(case, "callspec") else {})
+
+    def fixture(name: str) -> object:
+        value = request.getfixturevalue(name)
+        return partial(value, **own) if isinstance(value, partial) else value
+
+    names = inspect.signature(case.function).parameters
+    return {name: given[name] if name in given else fixture(name) for name in names}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -89,5 +107,5 @@ def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
 def interrupter(monkeypatch) -> Interrupter:
     made = Interrupter()
     monkeypatch.setattr(files, "create_text", made.guarding(files.create_text))
-    monkeypatch.setattr(tables, "_overwrite", made.guarding(tables._overwrite))
+    monkeypatch.setattr(tables, "overwrite", made.guarding(tables.overwrite))
     return made

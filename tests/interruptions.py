@@ -16,7 +16,7 @@ class Interrupter:
     def guarding(self, write: Callable) -> Callable:
         def attempt(subject, path: str, *rest):
             for folder, left in self._writes_left.copy().items():
-                if Path(path).is_relative_to(folder) and "/_flows/" not in path and next(left) <= 0:
+                if Path(path).is_relative_to(folder) and next(left) <= 0:
                     raise OSError(REASON)
             return write(subject, path, *rest)
 

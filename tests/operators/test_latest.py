@@ -3,24 +3,25 @@ from collections import Counter
 
 import pytest
 
-from farelake.operators.latest import merge_latest, row_changes
+from farelake.operators.latest import LatestTable
+from farelake.operators.revisions import row_changes
 from farelake.quality.validation import ValidationError, require_one_row_per_key
-from farelake.storage.tables import LoadLog, Table
+from farelake.session import storage_defaults
 from tests.builders import frame
-from tests.comparison import bag
+from tests.comparison import bag, rows_scanned
 
 COLUMNS = "key string, day int, value string, sequence int, ingest_order int"
-WRITES_OF_TWO_LOADS = 15
+WRITES_OF_TWO_LOADS = 16
 
 
 class Upserted:
     def __init__(self, spark, folder):
-        self.table = Table(spark, f"{folder}/table", "day", cluster_by=["key"])
-        self.feed = LoadLog(spark, f"{folder}/feed")
+        self.table = LatestTable(spark, f"{folder}/table", "key", "sequence", "day")
+        self.feed = self.table.feed
 
     def merge(self, load: str, rows: list[tuple]) -> None:
         candidates = frame(self.table.spark, COLUMNS, rows)
-        merge_latest(self.table, load, candidates, "key", "sequence", self.feed)
+        self.table.merge(load, candidates, change_feed=True)
 
 
 def test_the_latest_row_wins_and_the_feed_replays_to_the_table(spark, tmp_path):
@@ -38,9 +39,11 @@ def test_the_latest_row_wins_and_the_feed_replays_to_the_table(spark, tmp_path):
         latest = {row[0]: row for row in offered}.values()
         assert bag(target.table.read()) == Counter(latest)
 
-        for change_type, *image, _ in bag(target.feed.read_load(load)).elements():
+        for change_type, *image, _, _ in bag(target.feed.read_load(load)).elements():
             replica[tuple(image)] += -1 if change_type == "update_preimage" else 1
         assert replica == Counter(row[:4] for row in latest)
+        if load == "second":
+            target.table.compact()
 
 
 @pytest.mark.concurrent
@@ -64,19 +67,49 @@ def test_a_row_changes_partition_wherever_the_merge_stops(spark, tmp_path, inter
     }
 
 
-def test_a_load_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
+def test_a_small_load_reads_and_writes_a_small_part_of_a_large_table(spark, tmp_path):
+    target, size = Upserted(spark, tmp_path), 200_000
+    stored = spark.range(size).selectExpr(
+        "concat('k', id) key", "int(id % 4) day", "'x' value", "1 sequence", "0 ingest_order"
+    )
+    target.table.merge("large", stored)
+    files = set(target.table.read().inputFiles())
+    small = [("k7", 1, "moved", 2, 1), ("k8", 0, "stale", 0, 2), ("new", 2, "x", 1, 3)]
+    sought = frame(spark, COLUMNS, small)
+    with storage_defaults(spark):
+        for table in (target.table, target.table.index):
+            assert 0 < rows_scanned(table.rows(table.near(sought))) < size / 6
+
+    target.merge("small", small)
+    assert files < set(target.table.read().inputFiles())
+    assert bag(target.table.read_load("small"), "key") == {("k7",): 1, ("new",): 1}
+    assert target.table.counts("small") == {"rows_written": 2, "rows_added": 1, "keys_added": 1}
+    assert target.table.read().count() == size + 1
+
+
+def test_an_empty_load_opens_no_stored_file(spark, tmp_path):
     target = Upserted(spark, tmp_path)
-    target.merge("first", [("a", 1, "x", 1, 1), ("b", 2, "x", 1, 2)])
-    before = set(target.table.read().inputFiles())
-    target.merge("second", [("a", 1, "stale", 0, 3), ("b", 2, "y", 2, 4)])
-    kept = before.intersection(target.table.read().inputFiles())
-    assert [name.split("/")[-2] for name in kept] == ["day=1"]
+    target.merge("first", [("a", 1, "x", 1, 1)])
+    for path in tmp_path.rglob("*.parquet"):
+        # Corrupted on purpose: the load below fails if it opens this file.
+        path.write_bytes(b"unreadable")
+    target.merge("empty", [])
+    assert target.table.counts("empty")["rows_written"] == 0
+
+
+def test_a_load_that_fails_validation_is_never_seen(spark, tmp_path):
+    target, sound = Upserted(spark, tmp_path), ("a", 1, "x", 1, 1)
+    target.merge("first", [sound])
+    with pytest.raises(ValidationError):
+        target.merge("twice", [("a", 1, "y", 2, 2), ("a", 2, "z", 3, 3)])
+    assert bag(target.table.read()) == {sound: 1}
+    assert bag(target.feed.read(), "change_type") == {("insert",): 1}
 
 
 def test_row_changes_tell_inserts_updates_and_deletes_apart(spark):
     before = frame(spark, "key int, value string", [(1, None), (2, None), (3, "gone")])
     after = frame(spark, "key int, value string", [(1, None), (2, "set"), (4, None)])
-    assert set(bag(row_changes(before, after, "key"))) == {
+    assert set(bag(row_changes(before, after, ["key"]))) == {
         ("update_preimage", 2, None),
         ("update_postimage", 2, "set"),
         ("delete", 3, "gone"),

@@ -36,9 +36,9 @@ def values_before(rows: list[tuple], row: tuple, order) -> list:
 def ordered(request, spark, nothing_is_small):
     rows = frame(spark, COLUMNS, readings())
     if request.param == "chunked by number":
-        return rows, Ordering.by_number(rows, ["key"], "id"), lambda row: row[2]
+        return rows, Ordering.of(rows, HotKeys.of(rows, ["key"]), "id"), lambda row: row[2]
     hot = HotKeys(["key"], {}) if request.param == "plain" else HotKeys.of(rows, ["key"])
-    return rows, Ordering.by_time(hot, "at", "id"), lambda row: row[1:3]
+    return rows, Ordering.of(rows, hot, "at", "id"), lambda row: row[1:3]
 
 
 def test_previous_value_crosses_chunks(ordered):
@@ -58,9 +58,10 @@ def test_running_maximum_crosses_chunks(ordered):
     assert bag(got, "id", "highest") == Counter(wanted)
 
 
-def test_a_hot_key_gets_small_chunks_even_if_its_numbers_are_crowded(spark, nothing_is_small):
+def test_a_hot_key_gets_small_chunks_even_if_its_clock_is_stuck(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS key", "id * id * id AS number")
-    ordering = Ordering.by_number(rows, ["key"], "number")
+    rows = rows.withColumn("at", F.lit(at()))
+    ordering = Ordering.of(rows, HotKeys.of(rows, ["key"]), "at", "number")
     place = F.row_number().over(ordering.within_chunk()).alias("place")
     assert ordering.chunked(rows).select(place).agg(F.max("place")).first()[0] < 50
 
@@ -78,7 +79,7 @@ def test_as_of_join_takes_the_last_entry_not_after_each_row(spark, chunked):
     entries = frame(
         spark, "key string, since timestamp, entry int", [(*k, n) for k, n in history.items()]
     )
-    hot = HotKeys.sketched(rows, ["key"]) if chunked else HotKeys(["key"], {})
+    hot = HotKeys.of(rows, ["key"]) if chunked else HotKeys(["key"], {})
     got = as_of_join(rows, entries, hot, "at", "since", "found").select("id", "found.entry")
     assert bag(got) == Counter((number, in_force(key, t)) for key, t, number, _ in probes)
 

@@ -1,18 +1,22 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.intervals import daily_peaks, overlapping_pairs
-from farelake.operators.proximity import EARTH_RADIUS_METRES, join_recent_nearby
+from farelake.operators.proximity import EARTH_RADIUS_METRES, Grid, join_recent_nearby
 from tests.builders import at, frame
 from tests.comparison import bag
 
 INTERVAL = "key string, id int, start timestamp, end timestamp"
 
+pytestmark = pytest.mark.concurrent
+
 
 def intervals(lengths: list[int]) -> list[tuple]:
     chance = random.Random(6)
@@ -68,7 +72,21 @@ def haversine(one: tuple, other: tuple) -> float:
     return 2 * EARTH_RADIUS_METRES * math.asin(min(1, half_chord))
 
 
-def test_nearby_join_finds_every_pair_anywhere_on_the_globe(spark):
+def test_dense_points_get_a_grid_that_compares_far_fewer_pairs(spark):
+    dense = spark.range(20_000).selectExpr(
+        "rand(1) * 0.2 latitude", "rand(2) * 0.2 longitude", "timestamp_seconds(id % 3600) at"
+    )
+    coarse = Grid(reach_degrees=0.018, seconds=1800)
+
+    def compared(grid: Grid) -> int:
+        probes = grid.placed(dense.where("unix_seconds(at) % 100 = 0")).drop(*dense.columns)
+        return grid.reached(dense).join(probes, probes.columns).count()
+
+    assert compared(replace(coarse, detail=coarse.detail_for(dense))) < compared(coarse) / 2.5
+
+
+@pytest.mark.parametrize("detail", [None, 3])
+def test_nearby_join_finds_every_pair_anywhere_on_the_globe(spark, detail):
     probes, sightings = points(7), points(8)
     wanted = Counter()
     for probe, *here, now in probes:
@@ -86,5 +104,6 @@ def test_nearby_join_finds_every_pair_anywhere_on_the_globe(spark):
         seconds=1800,
         spread_by="probe",
         condition=F.lit(True),
+        detail=detail,
     )
     assert bag(got, "probe", "sighting") == wanted

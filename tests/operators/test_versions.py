@@ -9,15 +9,14 @@ from farelake.operators.skew import HotKeys
 from farelake.operators.versions import (
     EFFECTIVE,
     END,
-    END_MONTH,
     START,
     VersionedTable,
     Versioning,
     build_versions,
     current_state,
+    require_sound_history,
 )
-from farelake.quality.validation import ValidationError, require_sound_history
-from farelake.storage.tables import LoadLog, Table
+from farelake.quality.validation import ValidationError
 from tests.builders import at, frame
 from tests.comparison import bag
 
@@ -28,6 +27,8 @@ OBSERVED = (
 SHOWN = ("key", "name", "phone", "rating", EFFECTIVE, START, END)
 WRITES_PER_MERGE = 7
 
+pytestmark = pytest.mark.concurrent
+
 
 def observations(seed: int, count: int = 240) -> list[tuple]:
     chance = random.Random(seed)
@@ -61,14 +62,13 @@ def by_hand(seen: list[tuple]) -> Counter:
 
 
 def stored_at(spark, folder) -> VersionedTable:
-    versions = Table(spark, f"{folder}/versions", END_MONTH)
-    return VersionedTable(versions, LoadLog(spark, f"{folder}/log"), SPEC)
+    return VersionedTable(spark, f"{folder}/versions", SPEC)
 
 
 @pytest.mark.parametrize("chunked", [False, True])
 def test_versions_equal_a_walk_through_each_key(spark, chunked):
     rows = frame(spark, OBSERVED, observations(0))
-    hot = HotKeys.sketched(rows, ["key"]) if chunked else HotKeys(["key"], {})
+    hot = HotKeys.of(rows, ["key"]) if chunked else HotKeys(["key"], {})
     assert bag(build_versions(rows, SPEC, hot), *SHOWN) == by_hand(observations(0))
 
 
@@ -78,7 +78,6 @@ def test_current_state_is_that_of_the_open_version(spark):
     assert bag(got, *SHOWN[:5]) == Counter(wanted)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("arrival", ["in order", "backwards", "shuffled"])
 def test_any_split_into_loads_gives_the_same_history(spark, tmp_path, nothing_is_small, arrival):
     seen = sorted(observations(2), key=lambda row: row[4], reverse=arrival == "backwards")
@@ -87,10 +86,24 @@ def test_any_split_into_loads_gives_the_same_history(spark, tmp_path, nothing_is
     table = stored_at(spark, tmp_path)
     for first, last in itertools.pairwise([0, 120, 200, 200, 232, 240]):
         table.merge(f"rows-{first}-{last}", frame(spark, OBSERVED, seen[first:last]))
-        assert bag(table.versions.read(), *SHOWN) == by_hand(seen[:last])
+        assert bag(table.read(), *SHOWN) == by_hand(seen[:last])
+        if first == 120:
+            table.compact()
+
+
+def test_a_load_of_one_key_writes_only_that_keys_changed_versions(spark, tmp_path):
+    table = stored_at(spark, tmp_path)
+    seen = [
+        (f"k{n}", name, None, 4, at(day), n) for n in range(500) for day, name in enumerate("ab")
+    ]
+    table.merge("all", frame(spark, OBSERVED, seen))
+    files = set(table.read().inputFiles())
+    table.merge("one", frame(spark, OBSERVED, [("k7", "c", None, 4, at(5), 999)]))
+    assert files < set(table.read().inputFiles())
+    assert bag(table.read_load("one"), "name", END) == Counter([("b", at(5)), ("c", None)])
+    assert table.current().count() == 500
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("write", range(1, WRITES_PER_MERGE + 2))
 def test_a_late_row_splits_a_version_wherever_the_merge_stops(spark, tmp_path, interrupter, write):
     early = [("k", "a", None, 4, at(minute), minute) for minute in (0, 20, 30)]
@@ -101,7 +114,7 @@ def test_a_late_row_splits_a_version_wherever_the_merge_stops(spark, tmp_path, i
     assert interrupter.stops(merge, tmp_path, write) == (write <= WRITES_PER_MERGE)
     merge()
     wanted = [("a", at(0), at(10)), ("b", at(10), at(20)), ("a", at(20), None)]
-    assert bag(table.versions.read(), "name", START, END) == Counter(wanted)
+    assert bag(table.read(), "name", START, END) == Counter(wanted)
 
 
 def test_a_correction_of_one_instant_can_unite_three_versions(spark, tmp_path):
@@ -110,7 +123,7 @@ def test_a_correction_of_one_instant_can_unite_three_versions(spark, tmp_path):
     table = stored_at(spark, tmp_path)
     for load, rows in {"first": first, "correction": correction, "first-again": first}.items():
         table.merge(load, frame(spark, OBSERVED, rows))
-    assert bag(table.versions.read(), "name", START, END) == Counter([("a", at(), None)])
+    assert bag(table.read(), "name", START, END) == Counter([("a", at(), None)])
 
 
 @pytest.mark.parametrize(

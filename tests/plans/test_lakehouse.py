@@ -12,6 +12,8 @@ from tests.builders import MAPS, Tables, as_json, at, deliver, land, map_files,
 from tests.comparison import assert_same_table, bag, run_sql
 from tests.odd_tables import odd_tables
 
+pytestmark = pytest.mark.concurrent
+
 
 def sources_of(tables: Tables, folder) -> Sources:
     return Sources(
@@ -85,9 +87,9 @@ def test_a_run_counts_what_it_drops_and_warns_about(spark, tmp_path):
     sources = sources_of(Tables(history={"rides.json": as_json(rides)}, new_maps=twice), tmp_path)
     lakehouse.run(sources)
     lakehouse.run(sources)
-    counters = lakehouse.silver.flows.progress.counters().where("counter NOT LIKE '%passed'")
-    assert dict(bag(counters.where("rows > 0"), "counter", "rows").elements()) == {
-        **{"checked": 4, "kept": 2, "dropped": 2, "ride_id_not_null_failed": 1},
+    [counts] = map(lakehouse.silver.rides.counts, lakehouse.silver.rides.loads())
+    assert {name: n for name, n in counts.items() if n and not name.endswith("passed")} == {
+        **{"rows_written": 3, "checked": 4, "kept": 2, "dropped": 2, "ride_id_not_null_failed": 1},
         **{"total_fare_not_negative_failed": 2, "total_fare_not_negative_unknown": 1},
         **{"pickup_not_before_booking_failed": 1, "pickup_not_before_booking_unknown": 1},
         "map_keys_known_failed": 1,

@@ -1,11 +1,12 @@
-import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from farelake.analytics.dashboard import Slicers, ride_funnel
 from farelake.functions.time import Period
+from farelake.plans import star as derived_star
 from farelake.plans.bronze import Bronze
 from farelake.plans.gold import Gold
 from farelake.plans.silver import Silver
@@ -16,6 +17,8 @@ from farelake.sources.dataset import Dataset
 from tests.builders import MAPS, Tables, as_json, at, land, logged, map_files, ride
 from tests.comparison import assert_same_table, bag, plan_of, records, run_sql
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     entries = [
@@ -34,6 +37,32 @@ def test_each_reference_file_gets_the_columns_found_in_it(spark, tmp_path):
     assert bronze.map_table("map_vehicle_types").read().count() == 1
 
 
+def test_any_field_or_file_name_loads_and_only_whole_numbers_are_ids(spark, tmp_path):
+    entries = [{"ride_status_id": id, "ride_status": "x", "odd`${name}": 7} for id in (1.0, 2.5)]
+    bronze, silver = Bronze(spark, f"{tmp_path}/bronze"), Silver(spark, f"{tmp_path}/silver")
+    bronze.load_maps(land(tmp_path / "maps", {"map_ride_statuses.JSON": as_json(entries)}))
+    rides = logged(*(ride("r", ride_status_id=status) for status in (1, 2)))
+    silver.update(
+        Dataset(spark, Tables(rides).write(tmp_path / "in")).event_stream(), bronze.maps()
+    )
+    got = bag(silver.rides.read(), "ride_status_id", "ride_status", "odd`${name}")
+    assert got == Counter([(1, "x", 7), (2, None, None)])
+
+
+def test_history_is_landed_only_while_its_backfill_is_needed(spark, tmp_path):
+    landings = iter([land(tmp_path / "history", {"rides.json": as_json([ride("r")])})])
+    for _ in range(2):
+        Bronze(spark, f"{tmp_path}/bronze").stage_history(lambda: next(landings))
+
+
+@pytest.mark.parametrize("query", [dashboards.rides_detail, dashboards.pickup_hotspots])
+def test_a_dashboard_derives_the_rides_once(spark, odd_dir, monkeypatch, query):
+    derivations = Mock(wraps=derived_star.latest_rides)
+    monkeypatch.setattr(derived_star, "latest_rides", derivations)
+    assert "hashpartitioning(ride_id" not in plan_of(query(spark, odd_dir))
+    assert derivations.call_count == 1
+
+
 def test_patterns_tell_maps_and_history_in_one_folder_apart(spark, tmp_path):
     landing = land(tmp_path / "in", map_files(MAPS) | {"bulk_rides.json": as_json([ride("r")])})
     bronze = Bronze(spark, f"{tmp_path}/bronze")
@@ -64,13 +93,13 @@ def test_silver_gains_the_columns_of_later_maps_and_keeps_their_type(spark, tmp_
 def test_the_fact_is_clustered_and_a_date_filter_opens_no_other_day(spark, tmp_path, odd_dir):
     star.fact_clustered_layout(spark, odd_dir, str(tmp_path))
     day = at().date()
-    for path in tmp_path.glob("fact_rides/*/*.parquet"):
+    for path in tmp_path.glob("fact_rides_snapshot/*/*.parquet"):
         cities = [city or 0 for city in pq.ParquetFile(path).read()["pickup_city_id"].to_pylist()]
         assert cities == sorted(cities)
         if path.parent.name != f"booking_date={day}":
             # Corrupted on purpose: the query below fails if it opens this file.
             path.write_bytes(b"unreadable")
-    funnel = ride_funnel(Gold(spark, str(tmp_path)).rides(), Period(day, day))
+    funnel = ride_funnel(Gold(spark, str(tmp_path)).snapshot.read(), Period(day, day))
     assert funnel.first().rides > 0
 
 
@@ -82,8 +111,7 @@ def test_a_report_reads_few_columns_and_thins_rides_before_the_shuffle(spark, od
 
 def test_ride_detail_is_the_same_when_no_table_can_be_broadcast(spark, odd_dir, nothing_is_small):
     detail = dashboards.rides_detail(spark, odd_dir)
-    # The offsets of the rank are one row per shuffle partition, whatever the size of the data.
-    assert re.findall(r"Broadcast\w+Join \[(\w+)", plan_of(detail)) == ["_range"]
+    assert "Broadcast" not in plan_of(detail)
     assert_same_table(detail, run_sql(expected_sql("rides_detail"), odd_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.time import Period
 from farelake.models.anomalies import anomaly_scores
-from farelake.models.booking import CancellationRisk, RideDuration, split_at
+from farelake.models.booking import CancellationRisk, RideDuration, booking_features, split_at
 from farelake.models.demand import forecast_city_demand
 from farelake.models.staging_points import staging_points
 from farelake.queries import predictions
@@ -18,6 +18,8 @@ from farelake.schema import STATUS
 from tests.builders import frame
 from tests.comparison import assert_same_table, bag, records
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_cancellation_risk_ranks_later_rides_and_matches_their_rate(spark, large_dir):
     scored = predictions.cancellation_risk_model(spark, large_dir).toArrow().to_pandas()
@@ -105,6 +107,31 @@ def test_staging_points_find_the_hubs_and_count_each_pickup_at_its_nearest(spark
     assert list(got.rides[got.pickup_city_id == 1]) == [60] * 5
 
 
+def test_one_far_outlier_leaves_the_other_staging_points_to_different_hubs(spark):
+    chance = random.Random(12)
+    hubs = np.array([(40, -38), (40.2, -38), (40, -38.3), (40.5, -37.5), (39.6, -38.4)])
+    rows = [(1, chance.gauss(lat, 0.01), chance.gauss(lon, 0.01)) for lat, lon in [*hubs] * 100]
+    columns = "pickup_city_id int, pickup_latitude double, pickup_longitude double"
+    centres = set(
+        bag(staging_points(frame(spark, columns, [*rows, (1, 0, 0)])), "latitude", "longitude")
+    )
+    served = {np.square(hubs - centre).sum(axis=1).argmin() for centre in centres - {(0, 0)}}
+    assert len(centres) == 5 and len(served) == 4
+
+
+def test_features_fold_no_ids_and_cut_no_amounts(spark):
+    columns = "pickup_city_id int, distance_miles double, surge_multiplier double"
+    rides = frame(
+        spark, columns, [(1, 0.01, 0.5), (257, 0.1, 11), (513, 300, 12), (-1, 1e300, 1e300)]
+    )
+    others = dict.fromkeys(["dropoff_city_id", "vehicle_type_id", "payment_method_id"], F.lit(1))
+    booked = rides.withColumns(
+        {**others, "booking_hour": F.lit(1), "booking_date": F.current_date()}
+    )
+    features = booked.select(booking_features()).toArrow()
+    assert [len(bag(features, name)) for name in ("city", "log_miles", "surge")] == [4, 4, 4]
+
+
 def test_planted_anomalies_score_highest_and_a_long_honest_trip_does_not(spark):
     chance = random.Random(11)
 

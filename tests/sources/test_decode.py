@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+
 from farelake.quality.feed_audits import rescued_values, schema_drift
 from farelake.schema import MESSAGE_TYPES, RIDE_FIELDS
 from farelake.sources.dataset import Dataset
@@ -11,6 +13,8 @@ from farelake.sources.feed import as_broker_records
 from tests.builders import arrow_table, at, frame, message
 from tests.comparison import assert_same_table, bag, records
 
+pytestmark = pytest.mark.concurrent
+
 
 def feed_of(spark, *values):
     rows = (message(offset, value) for offset, value in enumerate(values))
@@ -46,6 +50,27 @@ def test_numbers_become_text_and_other_names_are_ignored(spark):
     assert decoded(spark, value) == [{"ride_id": "17"}]
 
 
+def test_text_fields_keep_the_digits_of_numbers_and_take_no_other_type(spark):
+    numbers = ["12345678901.0", "12.50", "-1E+3", "9" * 30]
+    others = ["true", "false", '{"a": 1, "ride_id": 5}', "[1]"]
+    values = (b'{"ride_id" : %s, "rating": 5}' % text.encode() for text in numbers + others)
+    wanted = [{"ride_id": text, "rating": 5.0} for text in numbers] + [{"rating": 5.0}] * 4
+    assert decoded(spark, *values) == wanted
+
+
+def test_json_inside_a_text_stays_and_an_infinite_number_is_null(spark):
+    inner = {"pickup_address": '{"ride_id": 1.50, "driver_id": true}'}
+    assert decoded(
+        spark, inner, b'{"ride_id": "r", "total_fare": 1e999}'
+    ) == [inner, {"ride_id": "r"}]
+
+
+def test_a_stray_element_loses_no_object_of_its_file(spark):
+    content = '[{"ride_id": "a1"}, 5, null, "x", [{"ride_id": "y"}], {"ride_id": 2.50}]'
+    rows = decode_files(frame(spark, "file_name string, content string", [("f", content)]))
+    assert bag(rows, "file_position", "ride_id") == Counter([(0, "a1"), (5, "2.50")])
+
+
 def test_times_are_utc_unless_they_carry_an_offset(spark):
     times = {
         "2025-03-08T00:00:00": at(),
@@ -64,6 +89,7 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     values = [None, b"", b"r", b"7", b"null", b"{'ride_id': 'r'}", b'{"ride_id": "\xff"}']
     values += [whole[:-1], b"[" + whole + b"]", whole * 2, whole + b"," + whole, whole + b" x"]
     values += [whole + b"]", whole + b"," + whole + b"]", whole + b",null]"]
+    values += [whole + b'], "whole": true} junk', whole + b"} junk", whole + b', "more": null']
     assert decoded(spark, *values) == [{}] * len(values)
 
 

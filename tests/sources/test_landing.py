@@ -12,9 +12,11 @@ def unpacked(spark, files: dict[str, str], folder) -> dict[str, str]:
     return {file["file_name"]: file["content"].removesuffix("\n") for file in landed}
 
 
-def test_plain_names_become_files_of_that_name(spark, tmp_path):
+def test_each_row_becomes_one_file_and_no_subfolder(spark, tmp_path):
     assert unpacked(spark, PLAIN, tmp_path / "landing") == PLAIN
-    assert {path.name for path in (tmp_path / "landing").iterdir()} == set(PLAIN)
+    entries = list((tmp_path / "landing").iterdir())
+    assert all(path.is_file() for path in entries)
+    assert sum(path.name[0] not in "._" and path.stat().st_size > 0 for path in entries) == 2
 
 
 def test_awkward_names_survive_and_stay_inside_the_folder(spark, tmp_path):

@@ -1,16 +1,20 @@
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from farelake.storage.scratch import materialize, shared_folder
-from farelake.storage.tables import LoadLog, Table
+from farelake.storage.loads import LoadLog
+from farelake.storage.scratch import materialize, passing_results, shared_folder
+from farelake.storage.tables import Table
 from tests.builders import frame, land
 from tests.comparison import bag
 
 COLUMNS = "day int, value string"
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_replacing_leaves_no_stale_partition_or_column(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table", "day")
@@ -40,7 +44,6 @@ def test_a_rewrite_can_empty_a_partition_and_leaves_the_others(spark, tmp_path):
     assert not table.needs("load")
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("write", [1, 2, 3, 4, 5])
 def test_a_reader_sees_a_stopped_rewrite_whole_or_not_at_all(spark, tmp_path, interrupter, write):
     table = Table(spark, f"{tmp_path}/table", "day")
@@ -55,6 +58,7 @@ def test_a_log_takes_a_load_once_wherever_it_was_stopped(spark, tmp_path, interr
     log, rows = LoadLog(spark, f"{tmp_path}/log", "day"), [(1, "a"), (1, "a"), (None, "b")]
     append = partial(log.append, "007", frame(spark, COLUMNS, rows))
     assert interrupter.stops(append, tmp_path, write)
+    assert not log.exists() or log.read().isEmpty()
     for load in ("007", "007", "other"):
         log.append(load, frame(spark, COLUMNS, rows))
     assert bag(log.read()) == Counter(rows * 2)
@@ -66,6 +70,18 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in name for name in written)
 
 
+def test_the_results_of_a_loop_are_released_when_it_ends(spark):
+    with passing_results(spark) as keep:
+        written = [Path(name.removeprefix("file://")) for name in keep(spark.range(3)).inputFiles()]
+        assert written and all(path.exists() for path in written)
+    assert not any(path.exists() for path in written)
+
+
+def test_a_load_cannot_be_named_like_a_path(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot name a load"):
+        LoadLog(spark, f"{tmp_path}/log").append("a/../../b", spark.range(1))
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

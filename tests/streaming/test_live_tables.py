@@ -6,19 +6,27 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from farelake.functions.numbers import each
 from farelake.queries import live
 from farelake.queries.expected import expected_sql
 from farelake.queries.listing import all_queries
 from farelake.sources.dataset import Dataset
+from farelake.storage.loads import LoadLog
+from farelake.streaming import state
 from farelake.streaming.intake import DeadLetters
-from tests.builders import CANCELLED, COMPLETED, Tables, at, logged, message, ride
+from tests.builders import CANCELLED, COMPLETED, Tables, at, frame, logged, message, ride
 from tests.comparison import assert_same_table, bag, run_sql
 from tests.odd_tables import odd_tables
 
 RESUMABLE = [
     "rides_staging_fan_in",
     "fact_rides",
+    "fact_rides_merge",
+    "change_feed_revenue",
+    "dim_passenger_late_merge",
+    "silver_rule_outcomes",
     "dim_driver",
     "dim_vehicle",
     "stream_dead_letters",
@@ -32,18 +40,19 @@ RESUMABLE = [
     "stream_daily_revenue",
 ]
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.fixture
 def after(spark, tmp_path):
     """Delivers more input, runs a query on the same storage again, and returns its result."""
 
-    def run(query, **delivery):
+    def run(query, tmp_path, **delivery):
         return query(spark, Tables(**delivery).write(tmp_path / "input"), f"{tmp_path}/tables")
 
-    return run
+    return partial(run, tmp_path=tmp_path)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("name", RESUMABLE)
 def test_late_portions_and_stops_equal_one_run(spark, tmp_path, odd_dir, interrupter, name):
     whole, chance = odd_tables(), random.Random(name)
@@ -60,6 +69,8 @@ def test_late_portions_and_stops_equal_one_run(spark, tmp_path, odd_dir, interru
         data_dir = replace(whole, events=events, messages=messages).write(tmp_path / "input")
         run = partial(all_queries()[name], spark, data_dir, folder=f"{tmp_path}/tables")
         interrupter.stops(run, tmp_path, write)
+        if write == 3 and name.endswith(("_merge", "feed_revenue")):
+            run()
     assert_same_table(run(), run_sql(expected_sql(name), odd_dir))
 
 
@@ -126,4 +137,33 @@ def test_a_published_hour_is_final_and_later_events_are_reported(after):
 
     second = [message(5, ride("held up", 7), 8), message(6, ride("c", 190), 191)]
     hours = after(live.stream_watermark_drops, messages=[*second, message(7, ride("d", 400), 400)])
-    assert set(bag(hours, *shown)) == {(at(0), 1, 2, 2, 0), (at(180), 2, 2, 0, 0), premature}
+    quiet = {(at(60), 0, 0, 0, 0), (at(120), 0, 0, 0, 0)}
+    assert set(bag(hours, *shown)) == {
+        (at(0), 1, 2, 2, 0), (at(180), 2, 2, 0, 0), premature, *quiet
+    }
+
+
+def test_every_hour_that_the_brokers_clock_has_closed_is_published_with_a_number(after):
+    on_time = [message(0, ride("a", 5), 6), message(1, ride("b", 65), 66)]
+    resent = [message(2, ride("a", 5), 900), message(3, ride("old", -600), 900)]
+    hours = after(live.stream_watermark_drops, messages=on_time + resent)
+    quiet = [(at(60 * hour), 0, 0) for hour in range(2, 13)]
+    wanted = [(at(-600), 0, 1), (at(0), 1, 1), (at(60), 1, 0), *quiet]
+    assert bag(hours, "hour_start", "bookings", "late_events") == Counter(wanted)
+
+
+def test_an_outsized_fare_counts_and_leaves_no_trace_once_it_is_corrected(after):
+    paid = [("r", 1e30), ("other", 10.01), ("r", 0.02)]
+    events = logged(*(ride(name, ride_status_id=COMPLETED, total_fare=x) for name, x in paid))
+    assert bag(after(live.stream_daily_revenue, events=events[:2]), "revenue") == {(1e30,): 1}
+    assert bag(after(live.stream_daily_revenue, events=events[2:]), "revenue") == {(10.03,): 1}
+
+
+def test_ride_state_is_folded_so_that_batches_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "_LOADS_PER_COMPACTION", 2)
+    log = LoadLog(spark, f"{tmp_path}/states", key="key")
+    for number in range(5):
+        rows = frame(spark, "key string, value int", [("k", number)])
+        changes = state.restate(log, f"load-{number}", rows, each(F.max, "value"))
+    assert bag(changes, "sign", "value") == Counter([(-1, 3), (1, 4)])
+    assert bag(log.read(), "value") == Counter([(3,), (4,)])

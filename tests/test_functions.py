@@ -58,7 +58,16 @@ def test_ratios_round_half_up_as_decimals_do(spark):
 def test_money_is_summed_and_averaged_without_binary_error(spark):
     fares = frame(spark, "fare double", [(0.1,), (0.2,), (0.14,), (0.14,)])
     got = fares.select(exact_sum("fare"), rounded_mean("fare", 2)).first()
-    assert tuple(got) == (Decimal("0.58"), 0.15)
+    assert tuple(got) == (0.58, 0.15)
+
+
+@pytest.mark.parametrize(
+    "values, total, mean",
+    [([1e30, 10], 1e30, 5e29), ([1e17], 1e17, 1e17), ([1e300, -1e300, 0.3], 0.3, 0.1)],
+)
+def test_no_amount_is_too_large_to_count(spark, values, total, mean):
+    amounts = frame(spark, "x double", zip([*values, None]))
+    assert tuple(amounts.select(exact_sum("x"), rounded_mean("x", 3)).first()) == (total, mean)
 
 
 def test_days_and_hours_are_utc_also_before_1970(spark):

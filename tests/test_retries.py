@@ -6,9 +6,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.latest import merge_latest
+from farelake.operators.latest import LatestTable
 from farelake.operators.ranking import with_running_totals
-from farelake.storage.tables import LoadLog, Table
+from farelake.storage.loads import LoadLog
 from tests.comparison import bag
 
 ROWS = 300
@@ -35,9 +35,9 @@ def test_a_log_gets_each_row_once(spark, tmp_path):
 
 
 def test_an_upsert_keeps_one_row_per_key(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/table", "day", cluster_by=["id"])
+    table = LatestTable(spark, f"{tmp_path}/table", "id", "sequence", "day")
     for sequence in (1, 2):
-        merge_latest(table, f"load-{sequence}", failing_once(spark, sequence), "id", "sequence")
+        table.merge(f"load-{sequence}", failing_once(spark, sequence))
     assert bag(table.read(), "id", "sequence") == Counter((n, 2) for n in range(ROWS))
 
 
