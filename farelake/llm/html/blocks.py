@@ -128,10 +128,11 @@ class _BlockReader(HTMLParser):
             self.end_block()
             self._opened += 1
             number, container = self._opened, outer.number
+        # Whatever the wrappers around it are called, they say nothing against the main element.
+        if tag != "main" or "article" in outer.cues:
+            cues |= outer.cues
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(
-            _Element(tag, outer.cues | cues, outer.unseen or unseen, is_block, number, container)
-        )
+        self._open.append(_Element(tag, cues, outer.unseen or unseen, is_block, number, container))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":

@@ -6,8 +6,10 @@ amid menus goes with those. The labels that cost least overall are a minimum cut
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from farelake.llm.batches import map_slices
 from farelake.llm.columns import whole_text
 from farelake.llm.fitting import bounded_sample, logistic_weights
 from farelake.llm.html.blocks import Block, blocks_of
+from farelake.llm.html.examples import invented_pages
 from farelake.llm.html.min_cut import source_side
 
 # Log-odds of content per unit of each feature, as the markup suggests. Training starts from these.
@@ -39,6 +42,8 @@ PRIOR_WEIGHTS = {
 }
 # Costs are whole numbers of this share of a unit of log-odds, which keeps the flow exact.
 _COST_UNITS = 1000
+_INVENTED_PAGES = 300
+_PULL_TO_PRIOR = 0.3
 _COPYRIGHT_SIGNS = ("©", "Copyright ", "(c) ")
 
 
@@ -63,14 +68,18 @@ class ContentModel:
     def fitted(self, labelled: DataFrame, max_pages: int = 1000) -> "ContentModel":
         """Train the classifier further on up to `max_pages` rows of `html` and its main `text`."""
         pages = labelled.select(*(whole_text(name).alias(name) for name in ("html", "text")))
+        return self.trained_on(bounded_sample(pages, max_pages))
+
+    def trained_on(self, pages: Iterable[tuple[str, str]]) -> "ContentModel":
+        """Train the classifier further on pairs of a page and its main text."""
         examples = []
-        for html, text in bounded_sample(pages, max_pages):
+        for html, text in pages:
             blocks, content = blocks_of(html), f" {' '.join(text.split())} "
             for block, features in zip(blocks, _features(blocks)):
                 sign = 1 if f" {block.text} " in content else -1
                 examples.append([sign * features.get(name, 0.0) for name in self.weights])
         prior = np.array(list(self.weights.values()))
-        learnt = logistic_weights(np.reshape(examples, (-1, len(prior))), 0.05, prior)
+        learnt = logistic_weights(np.reshape(examples, (-1, len(prior))), _PULL_TO_PRIOR, prior)
         return replace(self, weights=dict(zip(self.weights, learnt.tolist())))
 
     def _ties(self, blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
@@ -83,8 +92,16 @@ class ContentModel:
             last_in[block.container] = place
 
 
+@cache
+def default_model() -> ContentModel:
+    """A model whose classifier is trained on invented pages in common layouts."""
+    pages = invented_pages(_INVENTED_PAGES)
+    labelled = ((page, " ".join(x.text for x in blocks_of(content))) for page, content in pages)
+    return ContentModel().trained_on(labelled)
+
+
 def extract_main_text(
-    pages: DataFrame, model: ContentModel = ContentModel(), html_column: str = "html"
+    pages: DataFrame, model: ContentModel | None = None, html_column: str = "html"
 ) -> DataFrame:
     """The rows with the main `text` of their whole pages; a column of that name is replaced.
 
@@ -95,6 +112,7 @@ def extract_main_text(
     as it goes. A block that costs the same either way is left out. Rows are independent of each
     other, so repeated rows get equal texts and no rows give no rows.
     """
+    model = model or default_model()
 
     def extract(column: pa.Array) -> list[str]:
         return [model.main_text(html) for html in column.to_pylist()]
@@ -107,13 +125,14 @@ def _features(blocks: list[Block]) -> Iterator[dict[str, float]]:
     plain = [block for block in blocks if "furniture" not in block.cues]
     marked = frozenset().union(*(block.cues for block in plain))
     landmark = next((cue for cue in ("article", "main") if cue in marked), None)
-    prose: dict[int, float] = {}
-    for block in plain:
-        unlinked = len(block.text) * (1 - block.link_share)
-        prose[block.container] = prose.get(block.container, 0) + unlinked
-    largest = max(prose, key=prose.__getitem__, default=None)
     # Some sites wrap the whole page in one form, which then says nothing about a block.
     forms_tell = any("form" not in block.cues for block in blocks) or "paragraph" not in marked
+    apart = ("header", "form") if forms_tell else ("header",)
+    prose = Counter()
+    for block in plain:
+        if block.cues.isdisjoint(apart) and (landmark is None or landmark in block.cues):
+            prose[block.container] += len(block.text) * (1 - block.link_share)
+    largest = max(prose, key=prose.get, default=None)
 
     for block in blocks:
         cues, text = block.cues, block.text

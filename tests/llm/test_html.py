@@ -4,10 +4,16 @@ import html
 import itertools
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
-from farelake.llm.html.extraction import ContentModel, extract_main_text
+from farelake.llm.html.extraction import (
+    PRIOR_WEIGHTS,
+    ContentModel,
+    default_model,
+    extract_main_text,
+)
 from farelake.llm.html.min_cut import source_side
 from farelake.llm.queries import page_texts
 from tests.builders import frame
@@ -50,36 +56,53 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
 def test_boilerplate_goes_before_inside_and_after_the_article(wrapper, junk):
     body = f"<h1>Title</h1><p>{FIRST}</p>{junk}<p>{SECOND}</p><p>Yes"
     page = f"<title>Site</title><body>{junk}<{wrapper}>{body}</{wrapper.split()[0]}>{junk}"
-    assert ContentModel().main_text(page) == f"Title {FIRST} {SECOND} Yes"
+    assert default_model().main_text(page) == f"Title {FIRST} {SECOND} Yes"
 
 
 def test_a_page_without_any_hints_is_told_apart_by_links_and_length():
     page = f"<div>{MENU}</div><div><div>{FIRST}</div><div>{SECOND}</div></div><div>© Site</div>"
-    assert ContentModel().main_text(page) == f"{FIRST} {SECOND}"
+    assert default_model().main_text(page) == f"{FIRST} {SECOND}"
+
+
+def test_the_main_element_counts_whatever_its_wrappers_are_called():
+    page = f'<form><div class="page sidebar-left">{MENU}<main><p>{FIRST}</main></div></form>'
+    assert default_model().main_text(page) == FIRST
+
+
+def test_lists_tables_and_linked_phrases_of_an_article_stay():
+    body = f"<p>{FIRST}<ul><li>one<li>two</ul><table><tr><td>1<td>2</table><p>See <a>this page</a>."
+    assert default_model().main_text(f"<article>{body}") == f"{FIRST} one two 1 2 See this page."
+
+
+def test_long_prose_beside_a_short_article_goes():
+    page = f"<article><p>Short.</article><div><p>{OTHER}.</p><p>{SECOND}.</p></div>"
+    assert default_model().main_text(page) == "Short."
 
 
 def test_only_the_headline_stays_of_an_articles_own_header():
     page = f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By Kim</header>{FIRST}"
-    assert ContentModel().main_text(page) == f"Title {FIRST}"
+    assert default_model().main_text(page) == f"Title {FIRST}"
 
 
 def test_ties_keep_a_block_that_its_own_costs_would_drop():
     page = f"<div><p>{FIRST}</p><div>ok</div><p>{SECOND}</p></div>"
-    assert ContentModel(adjacent_tie=0, container_tie=0).main_text(page) == f"{FIRST} {SECOND}"
-    assert ContentModel().main_text(page) == f"{FIRST} ok {SECOND}"
+    tied = ContentModel(dict.fromkeys(PRIOR_WEIGHTS, 0) | {"bias": -1, "paragraph": 5})
+    untied = replace(tied, adjacent_tie=0, container_tie=0)
+    assert untied.main_text(page) == f"{FIRST} {SECOND}"
+    assert tied.main_text(page) == f"{FIRST} ok {SECOND}"
 
 
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;b\n\t&lt;i&gt; un<b>brok</b>en<br>caf&eacute;&#x1F695; <p><i>x</p>y"
-    assert ContentModel().main_text(page) == "a&b <i> unbroken café🚕 x y"
+    assert default_model().main_text(page) == "a&b <i> unbroken café🚕 x y"
 
 
 def test_no_jumble_of_markup_raises():
     chance = random.Random(2)
     parts = [*"<>/&;\"'= x", "<p", "</", "<![", "<!--", "&#", "<li>", "<a>", "</a>", "<table>"]
     for _ in range(3000):
-        ContentModel().main_text("".join(chance.choices(parts, k=20)))
-    assert ContentModel().main_text("<article>&#" + "9" * 5000) == "\ufffd"
+        default_model().main_text("".join(chance.choices(parts, k=20)))
+    assert default_model().main_text("<article>&#" + "9" * 5000) == "\ufffd"
 
 
 def test_training_adapts_the_classifier_to_a_site(spark):
@@ -87,8 +110,8 @@ def test_training_adapts_the_classifier_to_a_site(spark):
         return f"<article><h2>Also read {seed}</h2><p>{FIRST}</p></article>", FIRST
 
     labelled = frame(spark, "html string, text string", [*map(page, range(30)), (None, None)])
-    assert ContentModel().main_text(page(99)[0]) != FIRST
-    assert ContentModel().fitted(labelled).main_text(page(99)[0]) == FIRST
+    assert default_model().main_text(page(99)[0]) != FIRST
+    assert default_model().fitted(labelled).main_text(page(99)[0]) == FIRST
 
 
 def test_odd_pages(spark):
