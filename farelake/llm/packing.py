@@ -6,11 +6,13 @@ groups follows the size of the corpus, so a group always fits a task, and each i
 
 import heapq
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +25,7 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 _CUT = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
+_SALTED = _CUT.append(pa.field("salt", pa.int64()))
 _PLACED = pa.schema(
     [*_CUT, ("length", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 )
@@ -45,7 +48,7 @@ def pack_documents(
     piece's as little-endian unsigned 32-bit integers. The pieces of a sequence follow each other
     from offset 0 and total at most `capacity`. A document that fits a sequence is cut only if its
     group would otherwise be padded by more than the share `max_padding`; with None, never. A group
-    has about `group_bytes` of text. The result does not depend on how the rows are stored.
+    has about `group_bytes` of text. Distinct rows are packed alike however they are stored.
 
     A null or empty text is `end_id` alone. Rows with a null or repeated id are each packed. Equal
     lengths are placed in order of id. Other columns are ignored, and no rows give no pieces.
@@ -59,14 +62,14 @@ def pack_documents(
     size = texts.select(F.zeroifnull(F.sum(F.length("text") + 64))).first()[0]
     groups = max(1, math.ceil(size / group_bytes))
     cut = partial(_cut_pieces, tokens, capacity, end_id)
-    id_type = tokens.id_type
+    lot, id_type = F.xxhash64(F.lit(seed), *_SALTED.names), tokens.id_type
 
     def pack(pieces: pa.Table) -> pa.Table:
         return _pack_group(pieces, id_type, capacity, max_padding)
 
     return (
-        texts.mapInArrow(cut, from_arrow_schema(_CUT))
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups)))
+        texts.mapInArrow(cut, from_arrow_schema(_SALTED))
+        .withColumn("group", F.pmod(lot, F.lit(groups)))
         .groupBy("group")
         .applyInArrow(pack, from_arrow_schema(_PLACED))
     )
@@ -140,16 +143,26 @@ def _cut_pieces(
     tokens: TokenIds, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], tokens.id_type)
+    seen, task = Counter(), TaskContext.get().partitionId()
+
+    def salt(doc_id: int | None, ids: np.ndarray) -> int:
+        """Sends the repeats of a row, which no hash can tell apart, to different groups."""
+        row = doc_id, hash(ids.tobytes())
+        seen[row] += 1
+        return 0 if seen[row] == 1 else task << 32 | seen[row]
+
     for batch in batches:
         for run in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
             encoded = tokens.encode(batch["text"][run].to_pylist())
             ended = (np.concatenate([ids, end]) for ids in encoded)
+            whole = zip(batch["doc_id"][run].to_pylist(), ended)
+            salted = ((doc_id, ids, salt(doc_id, ids)) for doc_id, ids in whole)
             pieces = [
-                (doc_id, start, len(ids), ids[start : start + capacity].tobytes())
-                for doc_id, ids in zip(batch["doc_id"][run].to_pylist(), ended)
+                (doc_id, start, len(ids), ids[start : start + capacity].tobytes(), own_salt)
+                for doc_id, ids, own_salt in salted
                 for start in range(0, len(ids), capacity)
             ]
-            yield pa.record_batch(list(zip(*pieces)), schema=_CUT)
+            yield pa.record_batch(list(zip(*pieces)), schema=_SALTED)
 
 
 def _pack_group(

@@ -86,6 +86,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_all_groups(spark, vocabulary):
+    docs = rows_of(spark, [(None, "same", None)] * 1500)
+    pieces = records(pack_documents(docs, vocabulary, group_bytes=20_400))
+    groups = Counter(piece["sequence_id"] >> 32 for piece in pieces)
+    assert len(groups) == 5 and max(groups.values()) < 360
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, vocabulary):
     docs = documents(spark, ["a b c", "a b c", ""])
     sequences = assemble_sequences(pack_documents(docs, vocabulary, 6), capacity=6, pad_id=9)
