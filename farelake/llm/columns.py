@@ -11,8 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str) -> Column:
-    """The text of a column, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text of a column, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

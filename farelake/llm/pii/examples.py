@@ -26,6 +26,8 @@ _FORMS = {
     "account": ("###-##-####", "^^" + "#" * 20, "^^## #### #### #### #### ##"),
     "secret": ("~" * 32, "~" * 40, "~" * 24, "?" * 32),
 }
+# What a span of each kind cannot do without.
+REQUIRED_MARKS = dict.fromkeys(_FORMS, "[0-9]") | {"email": r"(?i)@|[\[(]at[\])]"}
 _HARMLESS_FORMS = (
     "#", "##", "N", "####", "#####", "######", "19##", "20##", "#.#", "#.#", "#.##", "v#.#.#",
     "#.##.#", "20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "0#:##:##", "19##-20##", "$N.##",
@@ -47,7 +49,14 @@ _GAPS = (" ",) * 20 + ("\n", "\n", "\n\n", "  ", "\t", " ")
 def invented_examples(count: int, seed: int = 0) -> list[Example]:
     """`count` texts of a line or two, with the spans of the personal data in them."""
     random = Random(seed)
-    return [_example(random) for _ in range(count)]
+    return [_example(random) if n % 10 else (_plain_prose(random), []) for n in range(count)]
+
+
+def _plain_prose(random: Random) -> str:
+    """A long stretch of nothing but words, some of them repeated, as most real text is."""
+    words = (_filled("W", random) + random.choice(_CLOSINGS) + " " for _ in range(30))
+    cased = (word.capitalize() if random.random() < 0.15 else word for word in words)
+    return "".join(word * random.choice((1,) * 15 + (12,)) for word in cased)
 
 
 def _example(random: Random) -> Example:

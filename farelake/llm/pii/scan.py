@@ -1,6 +1,7 @@
 """Finding and masking personal data in documents, in one pass without a shuffle."""
 
 from bisect import bisect_right
+from dataclasses import replace
 from functools import cache, partial
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from farelake.llm.batches import map_slices
 from farelake.llm.columns import whole_text
 from farelake.llm.fitting import bounded_sample
-from farelake.llm.pii.examples import invented_examples
+from farelake.llm.pii.examples import REQUIRED_MARKS, invented_examples
 from farelake.llm.pii.patterns import Span, base_spans, in_order
 from farelake.llm.pii.tagger import Tagger
 
@@ -23,7 +24,8 @@ _BYTES_AT_ONCE = 2 << 20
 @cache
 def default_tagger() -> Tagger:
     """A tagger for email, ip, card, phone, account and secret. Training it takes some seconds."""
-    return Tagger.train(invented_examples(_INVENTED_EXAMPLES))
+    trained = Tagger.train(invented_examples(_INVENTED_EXAMPLES))
+    return replace(trained, required_marks=REQUIRED_MARKS)
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = 20_000, **settings: int) -> Tagger:
@@ -66,7 +68,7 @@ def mask_personal_data(
     changes.
     """
     mask = partial(_mask, tagger or default_tagger())
-    text = F.col(text_column).cast("string")
+    text = F.when(F.col(text_column).isNotNull(), whole_text(text_column))
     return docs.withColumn(text_column, map_slices(mask, "string", text, size=_BYTES_AT_ONCE))
 
 

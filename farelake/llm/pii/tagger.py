@@ -5,9 +5,10 @@ in which it has context on both sides, and one best path is then found through t
 span that crosses windows comes out whole and no two windows can disagree.
 """
 
+import re
 import unicodedata
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -34,12 +35,17 @@ _MAX_GRADIENT = 100.0
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained model. It reports the spans whose log-odds against no span reach `min_lead`."""
+    """A trained model. It reports the spans whose log-odds against no span reach `min_lead`.
+
+    Over billions of characters even a good network errs now and then. A pattern per kind in
+    `required_marks`, such as a digit, keeps it from ever taking plain words for that kind.
+    """
 
     kinds: tuple[str, ...]
     alphabet: np.ndarray
     weights: lstm.Weights
     min_lead: float = 6.0
+    required_marks: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def train(
@@ -82,7 +88,9 @@ class Tagger:
         ]
         found: list[list[Span]] = [[] for _ in texts]
         for number, kind, start, end in self._decode(windows, stretches):
-            found[number].append(Span(kind, int(start - starts[number]), int(end - starts[number])))
+            span = Span(kind, int(start - starts[number]), int(end - starts[number]))
+            if re.search(self.required_marks.get(kind, ""), texts[number][span.start : span.end]):
+                found[number].append(span)
         return found
 
     def _windows(self, text: str) -> np.ndarray:

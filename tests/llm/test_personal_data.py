@@ -146,6 +146,12 @@ def test_masking_covers_base_and_added_spans_in_repeated_rows(spark):
     assert mask_personal_data(documents(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT string(x'ff') || ' 10.0.0.1' AS text")
+    assert bag(mask_personal_data(docs)) == {("\ufffd [IP]",): 1}
+
+
 def test_a_tagger_learns_a_new_kind_from_a_table(spark):
     def example(number: int) -> tuple[str, list]:
         before = prose(number, 8)
