@@ -180,10 +180,11 @@ def _quantised(
     )
     # Null, NaN and infinity all carry through this sum and fail the comparison.
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(scale * x) + 1) ** 2)
-    return given.where(F.col("id").isNotNull() & (square < 2.0**63)).select(
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-        "id",
-        F.transform("vector", lambda x: F.floor(scale * x)).alias("vector"),
+    return (
+        given.where(F.col("id").isNotNull() & (square < 2.0**63))
+        .groupBy("id")
+        .agg(F.min(F.transform("vector", lambda x: F.floor(scale * x))).alias("vector"))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     )
 
 
@@ -192,13 +193,12 @@ def _each_of(count: int) -> Column:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and the smallest vector of each."""
+    """The ids in order, and their vectors filled up with zeros."""
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     values = np.zeros((len(rows), max(1, lengths.max())), np.int64)
     values[np.arange(values.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"])
-    order = np.lexsort(values.T[::-1])
-    ids, first = np.unique(rows["id"].to_numpy()[order], return_index=True)
-    return ids, values[order[first]]
+    ids, order = np.unique(rows["id"].to_numpy(), return_index=True)
+    return ids, values[order]
 
 
 def _index_block(rows: pa.Table) -> pa.Table:

@@ -21,6 +21,10 @@ _HASHES = 6
 MAX_LEVEL_BYTES = 32 << 20
 
 
+class TooManyKeys(ValueError):
+    """A filter would be larger than every executor may be asked to hold."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A bitmap in 64-bit words, in which each key has set `hashes` bits."""
@@ -36,7 +40,7 @@ class BloomFilter:
         """Encode `count` distinct values of `key`. Only the finished bitmap leaves the cluster."""
         size = math.ceil(count * hashes / math.log(2) / 64)
         if 8 * size > max_bytes:
-            raise ValueError(f"{count} keys need {8 * size} bytes; the limit is {max_bytes}")
+            raise TooManyKeys(f"{count} keys need {8 * size} bytes; the limit is {max_bytes}")
         level = cls(seed, hashes, [0] * size)
         bits = keys.select(F.explode(F.array(*level._bits(F.col("key")))).alias("bit"))
         word = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
@@ -74,7 +78,7 @@ class BloomCascade:
 
         Keys may repeat, and null is never listed. `universe_size` may be rough: it sets the first
         level's precision so that the cascade's size follows the list and not the universe. A list
-        too long for `max_level_bytes`, which every executor must hold, is refused.
+        too long for `max_level_bytes`, which every executor must hold, raises `TooManyKeys`.
         """
         listed = materialize(listed.select("key").dropna().distinct())
         count = listed.count()

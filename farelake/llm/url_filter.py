@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.bloom_cascade import MAX_LEVEL_BYTES, BloomCascade
+from farelake.llm.bloom_cascade import MAX_LEVEL_BYTES, BloomCascade, TooManyKeys
 from farelake.llm.columns import constant, whole_text
+from farelake.operators.joins import look_up
 from farelake.storage.scratch import materialize
 
 # Words in a host's name that mark gambling, adult, pill, advertising and spam sites.
@@ -38,7 +39,8 @@ def judge_urls(
 
     `rules` has host, path and verdict. A rule fits its host and all subdomains, if the URL's path
     starts with the rule's. The longest wins, and block on a tie. Where none fits, the rule is null
-    and the URL is blocked if its host or a parent is a `host` of `blocked_hosts`.
+    and the URL is blocked if its host or a parent is a `host` of `blocked_hosts`. Only lists whose
+    filter would exceed `max_level_bytes` are joined instead, with the same result.
 
     A null URL or one without `://` has an empty host and path, and is allowed. Entries without a
     host or with another verdict are ignored, and a null path fits every path. Repeated rows each
@@ -46,17 +48,19 @@ def judge_urls(
     """
     addresses = pages.select(F.col(id_column).alias("page_id"), *_host_and_path(url_column))
     entries = materialize(_entries(rules, blocked_hosts))
-    candidates = _candidates(entries)
-    cascade = BloomCascade.of(
-        entries.select(_key(F.col("list"), F.concat("host", "path")).alias("key")),
-        addresses.select(F.explode(candidates["key"]).alias("key")),
-        addresses.select(F.zeroifnull(F.sum(F.size(candidates)))).first()[0],
-        max_level_bytes,
-    )
-    fitting = F.filter(candidates, lambda candidate: cascade.contains(candidate["key"]))
+    shapes = _shapes(entries)
+    candidates = _candidates(shapes)
+    listed = entries.select(_key(F.col("list"), F.concat("host", "path")).alias("key"))
+    universe = addresses.select(F.explode(candidates["key"]).alias("key"))
+    try:
+        cascade = BloomCascade.of(listed, universe, pages.count() * len(shapes), max_level_bytes)
+        fitting = F.filter(candidates, lambda candidate: cascade.contains(candidate["key"]))
+        matched = addresses.withColumn("fitting", fitting)
+    except TooManyKeys:
+        matched = _joined(addresses, candidates, listed)
     rule = F.array_max(F.filter("fitting", lambda entry: entry["list"] != _HOST_LIST))
     by_host = F.when(F.size("fitting") > 0, "block").otherwise("allow")
-    return addresses.withColumn("fitting", fitting).select(
+    return matched.select(
         *addresses.columns,
         rule["entry"].alias("rule"),
         F.coalesce(rule["list"], by_host).alias("verdict"),
@@ -72,6 +76,16 @@ def hosts_named_with(
     return pages.select(host).where(F.col("host").rlike(named) & F.lit(bool(words))).distinct()
 
 
+def _joined(addresses: DataFrame, candidates: Column, listed: DataFrame) -> DataFrame:
+    """Add the `fitting` candidates by joins that spread hot hosts and repeated URLs."""
+    address = ["host", "path"]
+    tried = addresses.select(address).distinct().withColumn("candidate", F.explode(candidates))
+    keyed = tried.withColumn("key", F.col("candidate.key"))
+    found = look_up(keyed, listed.distinct(), ["key"], "path", "inner").groupBy(address)
+    fitting = materialize(found.agg(F.collect_list("candidate").alias("fitting")))
+    return look_up(addresses, fitting, address, "page_id")
+
+
 def _host_and_path(url_column: str) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(whole_text(url_column), _ADDRESS, part) for part in (1, 2))
     return _lower_ascii(host).alias("host"), path.alias("path")
@@ -93,10 +107,15 @@ def _entries(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame:
     return entries.where(F.col("host") != "").withColumn("path", rooted)
 
 
-def _candidates(entries: DataFrame) -> Column:
-    """Per shape of entry, the one that would fit a row's host and path. The greatest would win."""
+def _shapes(entries: DataFrame) -> list[dict]:
+    """The distinct combinations of list, labels in the host and length of the path."""
     labels = F.size(F.split("host", r"\.")).alias("labels")
     shapes = entries.select("list", labels, F.length("path").alias("path_length")).distinct()
+    return [row.asDict() for row in shapes.collect()]
+
+
+def _candidates(shapes: list[dict]) -> Column:
+    """Per shape, the entry that would fit a row's host and path. The greatest would win."""
 
     def candidate(shape: Column) -> Column:
         parent = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
@@ -108,7 +127,7 @@ def _candidates(entries: DataFrame) -> Column:
             _key(shape["list"], entry).alias("key"),
         )
 
-    return F.transform(constant([row.asDict() for row in shapes.collect()], _SHAPES), candidate)
+    return F.transform(constant(shapes, _SHAPES), candidate)
 
 
 def _key(list_name: Column, entry: Column) -> Column:

@@ -14,6 +14,8 @@ from tests.llm.corpus import assert_native, with_clashes
 PAGES = "page_id bigint, url string"
 RULES = "host string, path string, verdict string"
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_the_cascade_is_exact_where_one_filter_is_not(spark):
     universe = spark.range(60_000).selectExpr("id", "string(id) AS key")
@@ -30,7 +32,8 @@ def test_a_list_too_long_for_every_executor_is_refused(spark):
         BloomCascade.of(keys, keys, 1000, max_level_bytes=100)
 
 
-def test_the_longest_rule_wins_and_listed_hosts_are_blocked_otherwise(spark):
+@pytest.mark.parametrize("limit", [1 << 20, 1], ids=["by cascade", "by join"])
+def test_the_longest_rule_wins_and_listed_hosts_are_blocked_otherwise(spark, limit):
     cases = {
         "http://A.Example.NET/en/x?q=/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -53,7 +56,8 @@ def test_the_longest_rule_wins_and_listed_hosts_are_blocked_otherwise(spark):
     ]
     rules = frame(spark, RULES, [*URL_RULES, *URL_RULES, *odd])
     pages = with_clashes(frame(spark, PAGES, [(None, url) for url in cases] * 2))
-    judged = judge_urls(pages, rules, frame(spark, "host string", [("bad.org",), (None,)]))
+    hosts = frame(spark, "host string", [("bad.org",), (None,)])
+    judged = judge_urls(pages, rules, hosts, max_level_bytes=limit)
     assert bag(judged, "host", "path", "rule", "verdict") == Counter([*cases.values()] * 2)
 
 
