@@ -5,7 +5,7 @@ those out. No stored file is touched until the table is compacted.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,10 @@ class RevisedTable(LoadLog):
         self.removals = self.beside("removals", self.key)
 
     def rows(self, where: Column) -> DataFrame:
-        return self._unremoved(super().rows(where), where)
+        # Both follow one list of loads. Removals come first, as compaction drops them last.
+        loads = self.loads()
+        unremoved = self._without_removed(loads, where)
+        return unremoved(self.scan(self.parts(loads)).where(where))
 
     def stage_removals(self, load: str, outdated: DataFrame) -> DataFrame:
         """Note stored rows, given with their `LOAD`, as removed by this one, and read that back."""
@@ -54,9 +57,8 @@ class RevisedTable(LoadLog):
         if self.partition_by:
             rows = rows.where(self.within(self.partitions_of(places)))
         named = [*self.identity, LOAD]
-        return rows.join(broadcast_if_small(places.select(named)), named, "left_semi").to(
-            self.schema()
-        )
+        found = rows.join(broadcast_if_small(places.select(named)), named, "left_semi")
+        return found.to(self.schema())
 
     def changes(self, load: str) -> DataFrame:
         """The `row_changes` that a load makes. They can be asked for until it is compacted."""
@@ -68,17 +70,20 @@ class RevisedTable(LoadLog):
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Merge small files and drop removed rows, and then the notes of their removal."""
-        moved = compact(self, file_bytes, self._unremoved, self._worn_parts())
+        moved = compact(self, file_bytes, self._without_removed(self.loads()), self._worn_parts())
         settled = F.col(REMOVED_FROM).isin(moved)
         outdated = self.removals.parts() if moved else ()
         compact(self.removals, file_bytes, lambda notes: notes.where(~settled), outdated)
 
-    def _unremoved(self, rows: DataFrame, where: Column | str = "true") -> DataFrame:
-        if not (parts := self.removals.parts()):
-            return rows
+    def _without_removed(
+        self, loads: Sequence[str], where: Column | str = "true"
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A function that takes out of stored rows what these loads have removed."""
+        if not (parts := self.removals.parts(loads)):
+            return lambda rows: rows
         notes = self.removals.scan(parts).where(where)
         removed = notes.select(*self.identity, F.col(REMOVED_FROM).alias(LOAD))
-        return rows.join(broadcast_if_small(removed), removed.columns, "left_anti")
+        return lambda rows: rows.join(broadcast_if_small(removed), removed.columns, "left_anti")
 
     def _worn_parts(self) -> list[str]:
         if not self.removals.parts():

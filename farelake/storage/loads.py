@@ -75,6 +75,8 @@ class LoadLog(ParquetFolder):
 
     def stage(self, load: str, rows: DataFrame) -> DataFrame:
         """Write the rows over any earlier attempt at this unpublished load, and read them back."""
+        if not self.needs(load):
+            raise ValueError(f"{load} has been published in {self.name} and cannot be staged again")
         self.declare(rows.schema)
         self.write_part(load, rows.withColumn(LOAD, F.lit(load)))
         return self.read_load(load)
@@ -94,9 +96,8 @@ class LoadLog(ParquetFolder):
         return json.loads(files.read_text(self.spark, f"{self._markers}/{load}"))["counts"]
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        return self.rows(F.lit(True) if partitions is None else self.within(partitions)).to(
-            self.schema()
-        )
+        wanted = F.lit(True) if partitions is None else self.within(partitions)
+        return self.rows(wanted).to(self.schema())
 
     def read_load(self, *loads: str) -> DataFrame:
         """The rows that these loads wrote."""

@@ -26,7 +26,8 @@ class Flows:
     """Runs named flows, and keeps their checkpoints and their progress log in one folder.
 
     Each micro-batch is a load. After a stop the last one comes again under the same name. A flow
-    whose source has nothing yet gets an empty load, so that its tables exist.
+    whose source has nothing yet gets an empty load, so that its tables exist. The names of a
+    flow's loads sort by age.
     """
 
     spark: SparkSession
@@ -105,7 +106,7 @@ class Flows:
             if self._batches(name, "offsets") != (finished := self._batches(name, "commits")):
                 raise FlowStopped(f"flow {name} was stopped before it had caught up")
             if not finished:
-                process(f"{name}-empty", rows_of(self.spark.read.schema(stream.schema).parquet()))
+                process(f"{name}-0", rows_of(self.spark.read.schema(stream.schema).parquet()))
 
     def _state(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
