@@ -55,12 +55,13 @@ def test_history_is_landed_only_while_its_backfill_is_needed(spark, tmp_path):
         Bronze(spark, f"{tmp_path}/bronze").stage_history(lambda: next(landings))
 
 
-@pytest.mark.parametrize("query", [dashboards.rides_detail, dashboards.pickup_hotspots])
-def test_a_dashboard_derives_the_rides_once(spark, odd_dir, monkeypatch, query):
+def test_a_dashboard_derives_the_rides_once(spark, odd_dir, monkeypatch):
     derivations = Mock(wraps=derived_star.latest_rides)
     monkeypatch.setattr(derived_star, "latest_rides", derivations)
-    assert "hashpartitioning(ride_id" not in plan_of(query(spark, odd_dir))
-    assert derivations.call_count == 1
+    for query in (dashboards.rides_detail, dashboards.pickup_hotspots):
+        derivations.reset_mock()
+        assert "hashpartitioning(ride_id" not in plan_of(query(spark, odd_dir))
+        assert derivations.call_count == 1
 
 
 def test_patterns_tell_maps_and_history_in_one_folder_apart(spark, tmp_path):
