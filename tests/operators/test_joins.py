@@ -31,8 +31,8 @@ def test_nothing_is_hot_among_even_keys_or_no_rows(skewed, nothing_is_small):
     assert not HotKeys.of(skewed.where("id < 0"), ["key"])
 
 
-def test_nothing_is_hot_among_rows_that_one_task_can_take(skewed):
-    assert not HotKeys.of(materialize(skewed), ["key"])
+def test_hot_keys_are_found_however_small_the_input(skewed):
+    assert len(HotKeys.of(materialize(skewed), ["key"]).shards) == 2
 
 
 def test_frequent_items_survive_many_more_rare_ones_than_the_sketch_holds(spark):
