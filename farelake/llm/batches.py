@@ -5,22 +5,32 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_SIZE = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
-def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of texts or lists that hold about `size` bytes or elements, plus at most one value.
 
-    Spark sizes a batch by its rows, whereas working memory follows the length of the texts.
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held outside the JVM's heap and again in Python, and neither gives the memory back.
     """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Runs of texts or lists that hold about `size` bytes or elements, plus at most one value."""
     measure = pc.list_value_length if hasattr(values, "flatten") else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy().astype(np.int64) + 1
-    run = (np.cumsum(lengths) - lengths) // size
+    total = max(int(lengths.sum()), 1)
+    run = (np.cumsum(lengths) - lengths) * round(total / size) // total
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
@@ -29,6 +39,7 @@ def map_slices(
     function: Callable[..., pa.Array | list], returns: str, *inputs: Column, size: int = SLICE_SIZE
 ) -> Column:
     """The column that `function` computes from Arrow arrays, sliced by the size of the first."""
+    limit_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

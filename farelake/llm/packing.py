@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelake.llm.batches import slices
+from farelake.llm.batches import limit_batches, slices
 from farelake.llm.columns import whole_text
 from farelake.llm.token_ids import TokenIds
 
@@ -53,6 +53,7 @@ def pack_documents(
     A null or empty text is `end_id` alone. Rows with a null or repeated id are each packed. Equal
     lengths are placed in order of id. Other columns are ignored, and no rows give no pieces.
     """
+    limit_batches(docs.sparkSession)
     tokens = TokenIds(tokenizer_path)
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
@@ -163,6 +164,9 @@ def _cut_pieces(
                 for start in range(0, len(ids), capacity)
             ]
             yield pa.record_batch(list(zip(*pieces)), schema=_SALTED)
+    # The worker outlives the task, and should not go on holding the words that it remembered.
+    tokens.forget()
+    pa.default_memory_pool().release_unused()
 
 
 def _pack_group(

@@ -37,7 +37,7 @@ class TokenIds:
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(self._tokenizer)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._forget()
+        self.forget()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
@@ -53,13 +53,13 @@ class TokenIds:
         bounds = per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         return np.split(per_word.values.to_numpy(), bounds[1:])[:-1]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self.forget()
         places = np.array(pc.index_in(words, self._words).fill_null(-1))
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
