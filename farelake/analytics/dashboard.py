@@ -18,6 +18,7 @@ from farelake.operators.sizes import broadcast_if_small
 from farelake.plans.dimensions import DRIVER, PASSENGER, VEHICLE
 from farelake.plans.gold import Gold
 from farelake.plans.star import Star
+from farelake.schema import LOOKUPS
 from farelake.session import side_by_side
 from farelake.storage.scratch import materialize
 from farelake.storage.tables import Table
@@ -28,6 +29,12 @@ GRID_ROWS = 10
 MIN_RIDES_PER_CELL = 5
 
 PICKUP_POSITION = ["pickup_latitude", "pickup_longitude"]
+_DETAIL_IDS = ("ride_id", "driver_id", "passenger_id", "vehicle_id")
+_DETAIL_FIGURES = (
+    *("distance_miles", "duration_minutes", "wait_minutes", "actual_ride_minutes"),
+    *("base_fare", "subtotal", "tip_amount", "total_fare", "fare_per_mile"),
+    *("surge_multiplier", "rating", *PICKUP_POSITION, "is_completed", "is_cancelled"),
+)
 HOTSPOT_INPUTS = [
     *PICKUP_POSITION,
     *("booking_date", "is_completed", "total_fare", "surge_multiplier", "wait_minutes"),
@@ -66,8 +73,12 @@ def rides_detail(star: Star, period: Period, slicers: Slicers = Slicers()) -> Da
 
     Slicers are applied before the joins. The driver rank covers the whole period regardless.
     """
-    rides = star.rides_to_reuse(period)
-    drivers = star.current(DRIVER).withColumnRenamed("driver_rating", "driver_rating_current")
+    names = (lookup.fact_name for lookup in LOOKUPS)
+    inputs = [*_DETAIL_IDS, *names, "booking_date", "booking_hour", *_DETAIL_FIGURES]
+    rating = F.col("driver_rating").alias("driver_rating_current")
+    current = star.current(DRIVER).select("driver_id", "driver_name", rating)
+    jobs = [partial(star.rides_to_reuse, period, inputs), partial(materialize, current)]
+    rides, drivers = side_by_side(current.sparkSession, jobs)
     ranks = driver_revenue_rank(rides, period)
     about_drivers = ["driver_name", "driver_rating_current", *ranks.columns[1:]]
     joins = [
@@ -83,13 +94,11 @@ def rides_detail(star: Star, period: Period, slicers: Slicers = Slicers()) -> Da
     day_columns = ["day_name", "day_of_week", "is_weekend", "year_month", "week_start_date"]
     days = star.calendar(period).select(F.col("calendar_date").alias("booking_date"), *day_columns)
     return detail.join(broadcast_if_small(days), "booking_date", "left").select(
-        *("ride_id", "driver_id", "passenger_id", "vehicle_id"),
+        *_DETAIL_IDS,
         *(name for _, _, columns in joins for name in columns),
         *("ride_status_name", "payment_method_name", *_labels()),
         *("booking_date", "booking_hour", *day_columns, *_bands()),
-        *("distance_miles", "duration_minutes", "wait_minutes", "actual_ride_minutes"),
-        *("base_fare", "subtotal", "tip_amount", "total_fare", "fare_per_mile"),
-        *("surge_multiplier", "rating", *PICKUP_POSITION, "is_completed", "is_cancelled"),
+        *_DETAIL_FIGURES,
         *(value.alias(name) for name, value in _summable_measures().items()),
     )
 
