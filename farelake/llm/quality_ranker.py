@@ -8,6 +8,7 @@ then read from the distribution of merits over the whole corpus.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,9 @@ _PAIRS_PER_EXAMPLE = 4
 _PENALTY_PER_PAIR = 1e-5
 # Measures lie between 0 and 1, so merits fall into a bounded number of bins this wide.
 _BIN_WIDTH = 1 / 256
+_FINER_BINS = 4096
+# A cut that drops nothing lies in a gap this wide below the lowest merit.
+_GAP_BELOW_ALL = 2.0
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,8 @@ def rank_quality(
     Without both classes there is nothing to learn, and every document is kept with one score.
     Other columns are ignored, and no rows give no verdicts.
     """
+    if drop_share is not None and not 0 <= drop_share < 1:
+        raise ValueError("drop_share must be at least 0 and below 1")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min("quality").alias("quality"))
     measured = materialize(_measured(docs, text_column, *identity(id_column, text_column)))
@@ -97,7 +103,8 @@ def rank_quality(
         good, bad = (_sample(examples.where(F.col("quality") == n), max_examples) for n in (1, 0))
         ranker = Ranker.from_classes(good, bad)
     merit = ranker.merit(F.col("measures"))
-    cut = _cut(measured.unionByName(examples, allowMissingColumns=True), merit, drop_share)
+    both = measured.unionByName(examples, allowMissingColumns=True)
+    cut = _cut(both.select(merit.alias("merit"), "quality"), drop_share)
     score = 1 / (1 + F.exp(cut - merit) * (1 / cut_score - 1))
     return measured.select(
         *IDENTITY, merit.alias("merit"), score.alias("score"), (score >= cut_score).alias("kept")
@@ -136,22 +143,52 @@ def _sample(rows: DataFrame, most: int) -> np.ndarray:
     return np.reshape([row.measures for row in bounded_sample(rows, most)], (-1, _MEASURES))
 
 
-def _cut(rows: DataFrame, merit: Column, drop_share: float | None) -> float:
-    """The merit at the chosen quantile. `rows` has each document, and again if it has a label."""
-    quality = F.col("quality")
-    histogram = (
-        rows.groupBy(F.floor(merit / _BIN_WIDTH))
-        .agg(F.count_if(quality.isNull()), F.count_if(quality == 1), F.count_if(quality == 0))
-        .collect()
-    )
-    if not histogram:
+class _Histogram(NamedTuple):
+    """Per bin of merits, in order: its extremes, and how many documents and labels it has."""
+
+    lowest: np.ndarray
+    highest: np.ndarray
+    documents: np.ndarray
+    good: np.ndarray
+    bad: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, place: Column) -> "_Histogram":
+        quality = F.col("quality")
+        counts = map(F.count_if, (quality.isNull(), quality == 1, quality == 0))
+        bins = rows.groupBy(F.floor(place)).agg(F.min("merit"), F.max("merit"), *counts).collect()
+        return cls(*np.reshape(sorted(row[1:] for row in bins), (-1, len(cls._fields))).T)
+
+    def best_number_to_drop(self) -> int:
+        """How many documents lie below the widest gap at which the fewest labels are wrong."""
+        wrong = _before(self.good) - _before(self.bad)
+        gaps = np.append(_GAP_BELOW_ALL, self.lowest[1:] - self.highest[:-1])
+        return int(_before(self.documents)[np.lexsort((-gaps, wrong))[0]])
+
+
+def _cut(rows: DataFrame, drop_share: float | None) -> float:
+    """The exact quantile of `merit`: midway between the last document to go and the first to stay.
+
+    `rows` has each document, and again with its `quality` if it has a label. The bin in which the
+    quantile lies is split into finer ones until it is found, so nothing is sorted.
+    """
+    merit = F.col("merit")
+    bins = _Histogram.of(rows, merit / _BIN_WIDTH)
+    if not (total := bins.documents.sum()):
         return 0.0
-    bins, *counts = np.array(sorted(histogram)).T
-    documents, good, bad = (np.cumsum(count) - count for count in counts)
-    # A cut before each bin drops the counts above. It lies midway in the gap to the bin before.
-    gaps = np.diff(bins, prepend=bins[0] - 2 / _BIN_WIDTH) - 1
-    if drop_share is None:
-        chosen = np.lexsort((-gaps, good - bad))[0]
-    else:
-        chosen = np.flatnonzero(documents <= drop_share * counts[0].sum())[-1]
-    return float((bins[chosen] - gaps[chosen] / 2) * _BIN_WIDTH)
+    to_drop = bins.best_number_to_drop() if drop_share is None else math.floor(drop_share * total)
+    below = bins.lowest[0] - _GAP_BELOW_ALL
+    while True:
+        dropped = _before(bins.documents)
+        chosen = np.flatnonzero(dropped <= to_drop)[-1]
+        below = bins.highest[chosen - 1] if chosen else below
+        low, high = float(bins.lowest[chosen]), float(bins.highest[chosen])
+        to_drop -= dropped[chosen]
+        if not to_drop or low == high:
+            return float(below + low) / 2
+        place = (merit - low) / (high - low) * _FINER_BINS
+        bins = _Histogram.of(rows.where(merit.between(low, high)), place)
+
+
+def _before(counts: np.ndarray) -> np.ndarray:
+    return np.cumsum(counts) - counts

@@ -42,6 +42,15 @@ def test_preferences_rank_new_texts_and_the_quantile_cuts_them(spark, ranker, sh
     assert by_id(ranked, "kept") == {n: n >= dropped for n in range(40)}
 
 
+def test_the_quantile_is_exact_however_close_the_merits_are(spark, ranker):
+    faint = Ranker(tuple(weight / 1e6 for weight in ranker.weights))
+    docs = documents(spark, map(prose, range(200)))
+    ranked = records(rank_quality(docs, frame(spark, LABELS, []), faint, 0.375).sort("merit"))
+    assert [row["kept"] for row in ranked] == [False] * 75 + [True] * 125
+    with pytest.raises(ValueError, match="drop_share"):
+        rank_quality(docs, frame(spark, LABELS, []), faint, -0.1)
+
+
 def test_documents_that_tie_at_the_cut_all_stay(spark, ranker):
     docs = rows_of(spark, [(None, prose(1), None)] * 9 + [(1, shouted(prose(2)), "s")])
     ranked = rank_quality(docs, frame(spark, LABELS, []), ranker, drop_share=0.5)
