@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -70,23 +70,56 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
+@dataclass(slots=True, eq=False)
+class Region:
+    """A block-level element. It holds the blocks from `first` up to, but not including, `last`."""
+
+    tag: str
+    classes: str | None
+    parent: "Region | None" = field(repr=False)
+    first: int
+    last: int = 0
+
+    @property
+    def is_furniture_by_tag(self) -> bool:
+        return self.tag in _CUE_TAGS["furniture"]
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place < self.last
+
+    def continues(self, other: "Region") -> bool:
+        """Whether both are parts of one whole: sibling sections, or siblings of one class."""
+        alike = (self.parent, self.tag, self.classes) == (other.parent, other.tag, other.classes)
+        return alike and (self.tag == "section" or bool(self.classes))
+
+
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags. `container` numbers the element around its own."""
+    """Text between two block-level tags, in an element `tag` that is a child of `container`.
+
+    `article` and `furniture` are the innermost elements that give it those cues.
+    """
 
     text: str
     link_share: float
     cues: frozenset[str]
-    container: int
+    tag: str
+    container: Region
+    article: Region | None
+    furniture: Region | None
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
 
-def blocks_of(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
+
+def read_page(html: str) -> tuple[list[Block], list[Region]]:
+    """The blocks and elements in page order, with references decoded and white space reduced."""
     reader = _BlockReader()
     reader.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    return reader.blocks, reader.regions
 
 
 class _Element(NamedTuple):
@@ -94,8 +127,9 @@ class _Element(NamedTuple):
     cues: frozenset[str]
     unseen: bool
     is_block: bool
-    number: int
-    container: int
+    region: Region
+    article: Region | None
+    furniture: Region | None
 
 
 class _BlockReader(HTMLParser):
@@ -104,12 +138,18 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", _NO_CUES, False, True, 0, 0)]
+        self.regions = [Region("", None, None, 0)]
+        self._open = [_Element("", _NO_CUES, False, True, self.regions[0], None, None)]
         self._depths: dict[str, list[int]] = {}
-        self._opened = 0
         self._parts: list[str] = []
         self._lengths: Counter[bool] = Counter()
 
+    def close(self) -> None:
+        super().close()
+        self._close_from(1)
+        self._end_block()
+        self.regions[0].last = len(self.blocks)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._close_from(self._depth_of("p"))
@@ -122,17 +162,22 @@ class _BlockReader(HTMLParser):
         if attrs and tag not in ("html", "body"):
             cues, unseen = cues | _named_cues(tag, attrs), unseen or _is_hidden(attrs)
         outer = self._open[-1]
-        number, container = outer.number, outer.container
+        region, article, furniture = outer.region, outer.article, outer.furniture
         # An advert in the middle of a paragraph is a block too, so that it can be cut out.
         if is_block := (tag in _BLOCKS or "furniture" in cues) and not outer.unseen:
-            self.end_block()
-            self._opened += 1
-            number, container = self._opened, outer.number
+            self._end_block()
+            region = Region(tag, dict(attrs).get("class"), region, len(self.blocks))
+            self.regions.append(region)
+            article = region if "article" in cues else article
+            furniture = region if "furniture" in cues else furniture
         # Whatever the wrappers around it are called, they say nothing against the main element.
         if tag != "main" or "article" in outer.cues:
             cues |= outer.cues
+        else:
+            furniture = None
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Element(tag, cues, outer.unseen or unseen, is_block, number, container))
+        unseen = unseen or outer.unseen
+        self._open.append(_Element(tag, cues, unseen, is_block, region, article, furniture))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -148,11 +193,12 @@ class _BlockReader(HTMLParser):
         """Read `<![` as browsers do, as a comment. The base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if length := self._lengths.total():
             element, text = self._open[-1], " ".join("".join(self._parts).split())
-            link_share = self._lengths[True] / length
-            self.blocks.append(Block(text, link_share, element.cues, element.container))
+            link_share, own = self._lengths[True] / length, element.region
+            around = own.parent or own, element.article, element.furniture
+            self.blocks.append(Block(text, link_share, element.cues, own.tag, *around))
         self._parts.clear()
         self._lengths.clear()
 
@@ -163,7 +209,8 @@ class _BlockReader(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):
             if self._open[-1].is_block:
-                self.end_block()
+                self._end_block()
+                self._open[-1].region.last = len(self.blocks)
             self._depths[self._open.pop().tag].pop()
 
 

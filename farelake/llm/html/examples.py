@@ -6,6 +6,7 @@ from random import Random
 
 # The element around the article; several give no hint at all.
 _WRAPPERS = ("article", "article", "main", 'div class="post"', 'div id="content"', "div", "td")
+_TITLES = ("<h1>{short}</h1>", "<h1>{short} {short}</h1>", "<h2>{short}</h2>")
 _CONTENT = (
     *["<p>{long}</p>"] * 5,
     "<p>{short}</p>",
@@ -52,7 +53,7 @@ def invented_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
         )
 
     for _ in range(count):
-        opening, rest = f"<h1>{words(1, 8)}</h1>{some(_CONTENT, 1, 4)}", some(_CONTENT, 0, 4)
+        opening, rest = some(_TITLES, 1, 1) + some(_CONTENT, 1, 4), some(_CONTENT, 0, 4)
         wrapper = random.choice(_WRAPPERS)
         article = f"<{wrapper}>{opening}{some(_INSIDE, 0, 2)}{rest}</{wrapper.split()[0]}>"
         around = _AROUND if wrapper in ("div", "td") else (*_AROUND, *_AROUND_IF_MARKED)

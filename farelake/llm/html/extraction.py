@@ -6,7 +6,6 @@ amid menus goes with those. The labels that cost least overall are a minimum cut
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache
@@ -18,8 +17,9 @@ from pyspark.sql import DataFrame
 from farelake.llm.batches import map_slices
 from farelake.llm.columns import whole_text
 from farelake.llm.fitting import bounded_sample, logistic_weights
-from farelake.llm.html.blocks import Block, blocks_of
+from farelake.llm.html.blocks import Block, Region
 from farelake.llm.html.examples import invented_pages
+from farelake.llm.html.layout import blocks_of, largest_container
 from farelake.llm.html.min_cut import source_side
 
 # Log-odds of content per unit of each feature, as the markup suggests. Training starts from these.
@@ -34,6 +34,7 @@ PRIOR_WEIGHTS = {
     "headline": 2.0,
     "landmark": 4.0,
     "beside_landmark": -5.0,
+    "beside_story": -8.0,
     "largest_container": 1.5,
     "furniture": -20.0,
     "header": -10.0,
@@ -83,7 +84,7 @@ class ContentModel:
         return replace(self, weights=dict(zip(self.weights, learnt.tolist())))
 
     def _ties(self, blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-        last_in: dict[int, int] = {}
+        last_in: dict[Region, int] = {}
         for place, block in enumerate(blocks):
             if place:
                 yield place - 1, place, round(_COST_UNITS * self.adjacent_tie)
@@ -122,17 +123,17 @@ def extract_main_text(
 
 def _features(blocks: list[Block]) -> Iterator[dict[str, float]]:
     """What the classifier sees of each block, some of it relative to the rest of the page."""
-    plain = [block for block in blocks if "furniture" not in block.cues]
+    plain = [block for block in blocks if block.cues.isdisjoint(("furniture", "beside"))]
     marked = frozenset().union(*(block.cues for block in plain))
     landmark = next((cue for cue in ("article", "main") if cue in marked), None)
     # Some sites wrap the whole page in one form, which then says nothing about a block.
     forms_tell = any("form" not in block.cues for block in blocks) or "paragraph" not in marked
     apart = ("header", "form") if forms_tell else ("header",)
-    prose = Counter()
-    for block in plain:
-        if block.cues.isdisjoint(apart) and (landmark is None or landmark in block.cues):
-            prose[block.container] += len(block.text) * (1 - block.link_share)
-    largest = max(prose, key=prose.get, default=None)
+    largest = largest_container(
+        block
+        for block in plain
+        if block.cues.isdisjoint(apart) and (landmark is None or landmark in block.cues)
+    )
 
     for block in blocks:
         cues, text = block.cues, block.text
@@ -146,9 +147,10 @@ def _features(blocks: list[Block]) -> Iterator[dict[str, float]]:
             "paragraph": "paragraph" in cues,
             "heading": "heading" in cues,
             "headline": "headline" in cues,
-            "landmark": landmark in cues,
+            "landmark": landmark in cues and "beside" not in cues,
             "beside_landmark": landmark is not None and cues.isdisjoint((landmark, "headline")),
-            "largest_container": block.container == largest,
+            "beside_story": "beside" in cues,
+            "largest_container": block.container is largest,
             "furniture": "furniture" in cues,
             "header": "header" in cues,
             "article_headline": "headline" in cues and landmark in cues,

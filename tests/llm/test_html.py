@@ -79,11 +79,52 @@ def test_long_prose_beside_a_short_article_goes():
     assert default_model().main_text(page) == "Short."
 
 
+def test_a_sidebar_with_the_only_headline_does_not_oust_an_article():
+    page = f"<div class=sidebar><h1>Site</h1><p>{OTHER}<p>{SECOND}</div><article><p>{FIRST}"
+    assert default_model().main_text(page) == FIRST
+
+
 def test_only_the_headline_stays_of_an_articles_own_header():
     page = f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By Kim</header>{FIRST}"
     assert default_model().main_text(page) == f"Title {FIRST}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><p>{other}</div><div class=b>{story}</div><div class=c><p>{other}</div>",
+        "<table><tr><td><p>{other}<td>{story}</table>",
+        "<main><div>{story}</div><div><b>kim</b><p>{other}</div></main>",
+        "<div><h1>Site</h1></div><div>{story}</div>",
+        "<article>{story}</article><article><p>{other} {other} {other}</article>",
+        "<article>{story}<section><article><p>{other} {other} {other}</article></section></article>",
+        "<div>{story}</div><div><article><h3>More</h3><p>{other}</article></div>",
+        "<article>{story}<h3>12 Comments</h3><h4>kim</h4><p>{other}</article>",
+        "{story}<div><h2>Kommentare (3)</h2><p>{other}<p>{other}<p>{other}</div>",
+        "<div class='page sidebar-right'><div>{story}</div><div class=sidebar>{other}</div></div>",
+        "<article class='post comments-open'>{story}<div class=comments>{other}</div></article>",
+    ],
+)
+def test_the_layout_shows_the_article_where_names_say_nothing_or_mislead(layout):
+    page = layout.format(story=f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", other=OTHER)
+    assert default_model().main_text(page) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section><h1>Title</h1><p>{0}<p>{1}</section><section><p>{2}</section>",
+        "<div class=part><h1>Title</h1><p>{0}<p>{1}</div><div class=part><p>{2}</div>",
+        "<div><div class=a><h1>Title</h1><p>{0}</div><div class=b><p>{1}<p>{2}</div></div>",
+        "<article><div><h1>Title</h1><p>{0}<p>{1}</div><div><p>{2}</div></article>",
+        "<article><h1>Title</h1><p>{0}<h2>Related</h2><p>Other news<h2>{1}</h2><p>{2}</article>",
+    ],
+)
+def test_an_article_in_several_parts_stays_whole(layout):
+    page = layout.format(FIRST, SECOND, OTHER)
+    assert default_model().main_text(page) == f"Title {FIRST} {SECOND} {OTHER}"
+
+
 def test_ties_keep_a_block_that_its_own_costs_would_drop():
     page = f"<div><p>{FIRST}</p><div>ok</div><p>{SECOND}</p></div>"
     tied = ContentModel(dict.fromkeys(PRIOR_WEIGHTS, 0) | {"bias": -1, "paragraph": 5})
