@@ -13,12 +13,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.columns import constant
-from farelake.storage.scratch import materialize
+from farelake.storage.scratch import passing_results
 
 # Each hash function halves a level's mistakes. Six per level make the cascade short.
 _HASHES = 6
 MAX_LEVEL_BYTES = 32 << 20
+_FEWEST_BYTES = 8
+# The length of the bitmaps that Spark's `bitmap_construct_agg` builds.
+_PART_BITS = 32_768
 
 
 class TooManyKeys(ValueError):
@@ -27,39 +29,41 @@ class TooManyKeys(ValueError):
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A bitmap in 64-bit words, in which each key has set `hashes` bits."""
+    """A bitmap, lowest bit of each byte first, in which each key has set `hashes` bits."""
 
     seed: int
     hashes: int
-    words: list[int]
+    bitmap: bytearray
 
     @classmethod
     def of(
         cls, keys: DataFrame, count: int, seed: int, hashes: int, max_bytes: int
     ) -> "BloomFilter":
         """Encode `count` distinct values of `key`. Only the finished bitmap leaves the cluster."""
-        size = math.ceil(count * hashes / math.log(2) / 64)
-        if 8 * size > max_bytes:
-            raise TooManyKeys(f"{count} keys need {8 * size} bytes; the limit is {max_bytes}")
-        level = cls(seed, hashes, [0] * size)
+        size = max(_FEWEST_BYTES, math.ceil(count * hashes / math.log(2) / 8))
+        if size > max_bytes:
+            raise TooManyKeys(f"{count} keys need {size} bytes; the limit is {max_bytes}")
+        level = cls(seed, hashes, bytearray(size))
         bits = keys.select(F.explode(F.array(*level._bits(F.col("key")))).alias("bit"))
-        word = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
-        for place, value in bits.groupBy(F.shiftright("bit", 6)).agg(word).collect():
-            level.words[place] = value
+        within = F.col("bit") % _PART_BITS
+        parts = bits.groupBy(F.col("bit") - within).agg(F.bitmap_construct_agg(within))
+        for first_bit, part in parts.collect():
+            start = first_bit // 8
+            level.bitmap[start : start + len(part)] = part[: size - start]
         return level
 
     def passes(self, key: Column) -> Column:
-        bitmap = constant(self.words, "array<bigint>")
+        bitmap = F.lit(self.bitmap)
 
         def is_set(bit: Column) -> Column:
-            word = bitmap[F.shiftright(bit, 6).cast("int")]
-            return F.getbit(word, (bit % 64).cast("int")) == 1
+            byte = F.substring(bitmap, (F.shiftright(bit, 3) + 1).cast("int"), 1)
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
         return F.forall(F.array(*self._bits(key)), is_set)
 
     def _bits(self, key: Column) -> list[Column]:
         digests = (F.xxhash64(F.lit(self.seed), F.lit(n), key) for n in range(self.hashes))
-        return [F.pmod(digest, F.lit(64 * len(self.words))) for digest in digests]
+        return [F.pmod(digest, F.lit(8 * len(self.bitmap))) for digest in digests]
 
 
 @dataclass(frozen=True)
@@ -80,27 +84,27 @@ class BloomCascade:
         level's precision so that the cascade's size follows the list and not the universe. A list
         too long for `max_level_bytes`, which every executor must hold, raises `TooManyKeys`.
         """
-        listed = materialize(listed.select("key").dropna().distinct())
-        count = listed.count()
-        if not count:
-            return cls(())
-        hashes = max(_HASHES, math.ceil(math.log2(max(universe_size, 1) / count)))
-        levels = [BloomFilter.of(listed, count, 0, hashes, max_level_bytes)]
         key = F.col("key")
-        let_through = universe.where(key.isNotNull() & levels[0].passes(key))
-        contested = materialize(
-            let_through.select(key, F.lit(False).alias("listed"))
-            .union(listed.select(key, F.lit(True)))
-            .groupBy(key)
-            .agg(F.max("listed").alias("listed"))
-        )
-        while True:
-            wrong_side = F.col("listed") == (len(levels) % 2 == 0)
-            tests = (level.passes(key) for level in levels[1:])
-            mistakes = contested.where(reduce(and_, tests, wrong_side))
-            if not (count := mistakes.count()):
-                return cls(tuple(levels))
-            levels.append(BloomFilter.of(mistakes, count, len(levels), _HASHES, max_level_bytes))
+        with passing_results(listed.sparkSession) as keep:
+            encoded = keep(listed.select(key).dropna().distinct())
+            if not (count := encoded.count()):
+                return cls(())
+            hashes = max(_HASHES, math.ceil(math.log2(max(universe_size, 1) / count)))
+            levels = [BloomFilter.of(encoded, count, 0, hashes, max_level_bytes)]
+            mistakes = keep(
+                universe.where(key.isNotNull() & levels[0].passes(key))
+                .select(key, F.lit(False).alias("listed"))
+                .union(encoded.select(key, F.lit(True)))
+                .groupBy(key)
+                .agg(F.max("listed").alias("listed"))
+                .where(~F.col("listed"))
+            )
+            # A level can err only on the keys of the level before, so the sets shrink fast.
+            while count := mistakes.count():
+                level = BloomFilter.of(mistakes, count, len(levels), _HASHES, max_level_bytes)
+                levels.append(level)
+                encoded, mistakes = mistakes, keep(encoded.where(level.passes(key)))
+        return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
         """Whether the key is listed. For a key outside the universe, true may be wrong."""

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm.bloom_cascade import BloomCascade
+from farelake.llm.bloom_cascade import BloomCascade, BloomFilter
 from farelake.llm.expected import URL_VERDICTS_SQL
 from farelake.llm.queries import URL_RULES, url_verdicts
 from farelake.llm.url_filter import hosts_named_with, judge_urls
@@ -26,6 +26,14 @@ def test_the_cascade_is_exact_where_one_filter_is_not(spark):
     assert universe.where(cascade.contains(F.col("key")) != is_listed).isEmpty()
 
 
+def test_a_filter_that_is_built_in_several_parts_passes_all_its_keys(spark):
+    keys = spark.range(40_000).selectExpr("id", "string(id) AS key")
+    level = BloomFilter.of(keys.where("id < 20000"), 20_000, seed=1, hashes=6, max_bytes=1 << 20)
+    passed = bag(keys.where(level.passes(F.col("key"))).selectExpr("id < 20000 AS listed"))
+    assert len(level.bitmap) == 21_641
+    assert passed[(True,)] == 20_000 and passed[(False,)] == pytest.approx(20_000 / 64, rel=0.25)
+
+
 def test_a_list_too_long_for_every_executor_is_refused(spark):
     keys = spark.range(1000).selectExpr("string(id) AS key")
     with pytest.raises(ValueError, match="limit"):
