@@ -10,14 +10,17 @@ from collections.abc import Iterable
 
 from farelake.llm.html.blocks import Block, Region, read_page
 
-# Headings, in four languages, of what commonly follows an article without being part of it.
-_APPENDIX = re.compile(
-    r"\W*\d*\s*(?:(?:readers?'? |user )?comments?|responses|replies|leave a (?:reply|comment)"
-    r"|related(?: (?:articles|posts|stories|links))?|you m(?:ay|ight) also like|advertisement"
-    r"|kommentare|ähnliche artikel|commentaires|à lire aussi|comentarios|artículos relacionados)"
-    r"[\W\d]*",
-    re.IGNORECASE,
+# Headings, in four languages, of readers' comments and of inserts that are no part of an article.
+_COMMENTS = (
+    "(?:readers?'? |user )?comments?|responses|replies|leave a (?:reply|comment)"
+    "|kommentare|commentaires|comentarios"
 )
+_INSERTS = (
+    "related(?: (?:articles|posts|stories|links))?|you m(?:ay|ight) also like|advertisement"
+    "|ähnliche artikel|à lire aussi|artículos relacionados"
+)
+_APPENDIX = re.compile(rf"[\W\d]*(?:{_COMMENTS}|(?P<insert>{_INSERTS}))[\W\d]*", re.IGNORECASE)
+_LONGEST_INSERT_LINE = 100
 _LONGEST_APPENDIX_HEADING = 40
 _NOT_PROSE = ("furniture", "header", "heading")
 
@@ -57,24 +60,25 @@ def _misnamed(blocks: list[Block]) -> list[Block]:
 
 
 def _appendices(blocks: list[Block]) -> list[Block]:
-    """Each heading such as "3 Comments", and what follows it up to the next one of its rank."""
-    found, opening = [], None
+    """Each heading such as "3 Comments", and what belongs to it in its container."""
+    found, opening, interrupts = [], None, False
     for place, block in enumerate(blocks):
-        if opening and (
-            not opening.container.holds(place)
-            or (block.container is opening.container and "h1" <= block.tag <= opening.tag)
-        ):
+        if opening and block.container is opening.container:
+            # After an insert that has no element of its own, the article goes on unannounced.
+            resumes = interrupts and block.prose > _LONGEST_INSERT_LINE
+            opening = None if resumes or "h1" <= block.tag <= opening.tag else opening
+        elif opening and not opening.container.holds(place):
             opening = None
-        if not opening and _opens_appendix(block):
-            opening = block
+        if not opening and (heading := _appendix_heading(block)):
+            opening, interrupts = block, bool(heading["insert"]) and place > block.container.first
         if opening:
             found.append(block)
     return found
 
 
-def _opens_appendix(block: Block) -> bool:
+def _appendix_heading(block: Block) -> re.Match | None:
     is_short_heading = "h2" <= block.tag <= "h6" and len(block.text) <= _LONGEST_APPENDIX_HEADING
-    return is_short_heading and bool(_APPENDIX.fullmatch(block.text))
+    return _APPENDIX.fullmatch(block.text) if is_short_heading else None
 
 
 def _beside_the_story(blocks: list[Block], regions: list[Region]) -> list[Block]:

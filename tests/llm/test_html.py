@@ -118,6 +118,7 @@ def test_the_layout_shows_the_article_where_names_say_nothing_or_mislead(layout)
         "<div><div class=a><h1>Title</h1><p>{0}</div><div class=b><p>{1}<p>{2}</div></div>",
         "<article><div><h1>Title</h1><p>{0}<p>{1}</div><div><p>{2}</div></article>",
         "<article><h1>Title</h1><p>{0}<h2>Related</h2><p>Other news<h2>{1}</h2><p>{2}</article>",
+        "<article><h1>Title</h1><p>{0}<h4>Advertisement</h4><p>Buy now!<p>{1}<p>{2}</article>",
     ],
 )
 def test_an_article_in_several_parts_stays_whole(layout):
