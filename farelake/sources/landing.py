@@ -1,11 +1,12 @@
 """Landing folders of multi-line JSON files."""
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.sizes import estimated_bytes
 from farelake.session import shuffle_partitions, storage_defaults
 from farelake.storage import files
 
@@ -14,24 +15,24 @@ Landing = str | Callable[[], str]
 
 _NAMED_IN_FIRST_LINE = "_named_in_first_line"
 _BYTES_PER_TASK = 128 * 1024 * 1024
+# Opening a file counts as reading this much, so that tiny files are shared out too.
+_BYTES_PER_OPENING = 4 * 1024
 
 
 def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     """One row of file_name and content per file in a folder of uncompressed UTF-8 files.
 
     A multi-line JSON file cannot be split, so the work spreads over files: land history as many
-    files of up to about a hundred megabytes each. Small ones are packed into few tasks.
+    files of up to about a hundred megabytes each. They are dealt to tasks by their size.
     """
     folder = landing() if callable(landing) else landing
     with storage_defaults(spark):
         scan = spark.read.load(folder, format="binaryFile")
-    name, content = F.col("_metadata.file_name"), F.col("content").cast("string")
+    name, content = F.col("file_name"), F.col("content").cast("string")
     if files.exists(spark, f"{folder}/{_NAMED_IN_FIRST_LINE}"):
         first_line = F.substring_index(content, "\n", 1)
         name, content = F.url_decode(first_line), F.substr(content, F.length(first_line) + 2)
-    full_tasks = estimated_bytes(scan) // _BYTES_PER_TASK
-    landed = scan.select(name.alias("file_name"), content.alias("content"))
-    return landed.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
+    return _dealt_by_size(scan).select(name.alias("file_name"), content.alias("content"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
@@ -45,3 +46,32 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
     named.write.option("maxRecordsPerFile", 1).text(folder)
     files.create_text(archive.sparkSession, f"{folder}/{_NAMED_IN_FIRST_LINE}")
     return folder
+
+
+def _dealt_by_size(scan: DataFrame) -> DataFrame:
+    """The file_name and content of a scan's files, in tasks of bounded bytes and with no shuffle.
+
+    Spark lines files up from the largest down, and `coalesce` unites equally many neighbours, which
+    would leave all the large files to one task. So only files of like size are united.
+    """
+    size, cores = F.col("_metadata.file_size"), scan.sparkSession.sparkContext.defaultParallelism
+    classes = (
+        scan.select(size.alias("size"))
+        .coalesce(cores)
+        .groupBy(F.floor(F.log2(F.col("size") + _BYTES_PER_OPENING)))
+        .agg(
+            F.min("size").alias("least"),
+            F.max("size").alias("most"),
+            (F.count("*") * (F.max("size") + _BYTES_PER_OPENING)).alias("weight"),
+        )
+        .collect()
+    )
+    share = min(_BYTES_PER_TASK, sum(alike.weight for alike in classes) / cores)
+    columns = "_metadata.file_name", "content"
+    parts = [
+        scan.where(size.between(alike.least, alike.most))
+        .select(*columns)
+        .coalesce(math.ceil(alike.weight / share))
+        for alike in sorted(classes, key=lambda alike: -alike.most)
+    ]
+    return reduce(DataFrame.union, parts) if parts else scan.select(*columns)

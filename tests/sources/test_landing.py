@@ -1,5 +1,9 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from farelake.sources.landing import read_landing, unpack_archive
-from tests.builders import frame
+from tests.builders import frame, land
 from tests.comparison import records
 
 PLAIN = {"a.json": '[\r\n{"name": "Ærø 🚕"}]', "b-2.json": ""}
@@ -22,3 +26,20 @@ def test_each_row_becomes_one_file_and_no_subfolder(spark, tmp_path):
 def test_awkward_names_survive_and_stay_inside_the_folder(spark, tmp_path):
     assert unpacked(spark, PLAIN | AWKWARD, tmp_path / "landing") == PLAIN | AWKWARD
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
+def test_the_large_files_of_a_folder_do_not_meet_in_one_task(spark, tmp_path):
+    large = {f"large-{n}.json": "1" * (40_000 + n) for n in range(96)}
+    small = {f"small-{n}.json": "2" * (1 + n) for n in range(900)}
+    landed = read_landing(spark, land(tmp_path, large | small))
+    read = records(landed.withColumn("task", F.spark_partition_id()))
+    assert sorted((x["file_name"], x["content"]) for x in read) == sorted((large | small).items())
+    by_task = Counter()
+    for file in read:
+        by_task[file["task"]] += len(file["content"])
+    assert max(by_task.values()) < by_task.total() / 3
+    assert len(by_task) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_folder_without_files_gives_no_rows(spark, tmp_path):
+    assert records(read_landing(spark, str(tmp_path))) == []
