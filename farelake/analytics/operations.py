@@ -11,6 +11,7 @@ from farelake.functions.numbers import each, exact_sum, percent, ratio
 from farelake.functions.rides import if_completed
 from farelake.functions.time import Period
 from farelake.operators.percentiles import exact_percentiles
+from farelake.storage.scratch import materialize
 
 LONG_WAIT_MINUTES = 10
 
@@ -45,8 +46,8 @@ def city_day_summary(rides: DataFrame) -> DataFrame:
 def slicer_cube(rides: DataFrame) -> DataFrame:
     """The dashboard's measures for every combination of its four filters; null means all values.
 
-    `cube` with an exact distinct count would shuffle every passenger sixteen times. Here each
-    passenger's few totals are brought together once, and rolled up into the sixteen subsets there.
+    `cube` with an exact distinct count would shuffle every passenger sixteen times. So it gets
+    only the totals of the finest cells, and the passengers are counted apart.
     """
     slicers = {
         "pickup_city": or_unknown("pickup_city_name"),
@@ -54,25 +55,53 @@ def slicer_cube(rides: DataFrame) -> DataFrame:
         "vehicle_type": or_unknown("vehicle_type"),
         "time_of_day": time_of_day(),
     }
-    finest = (
+    finest = materialize(
         rides.withColumns(slicers)
         .groupBy("passenger_id", *slicers)
         .agg(*outcome_counts(), revenue().alias("revenue"))
     )
-    rolled_up = {
-        name: F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(slicers)
-    }
     counts = each(F.sum, "rides", "completed_rides", "cancelled_rides")
     takings = exact_sum("revenue").alias("revenue")
+    totals = finest.groupBy(*slicers).agg(*counts, takings).cube(*slicers).agg(*counts, takings)
+    passengers = _passengers_per_cell(finest, list(slicers))
+    return (
+        totals.unionByName(passengers, allowMissingColumns=True)
+        .groupBy(*slicers)
+        .agg(
+            *counts,
+            F.zeroifnull(F.max("passengers")).alias("passengers"),
+            F.max("revenue").alias("revenue"),
+        )
+    )
+
+
+def _passengers_per_cell(finest: DataFrame, slicers: list[str]) -> DataFrame:
+    """The exact number of passengers in each cell of the cube, from their finest cells.
+
+    A passenger's cells, which cannot outnumber the cube's, are brought together once and rolled up
+    there. Sorting them drops the repeats, so a task keeps one count per cell and nothing per
+    passenger. `array_distinct` would compare all pairs of structs.
+    """
+
+    def rolled_up(cell: Column) -> Column:
+        kept = (
+            F.when(F.bit_get("subset", F.lit(bit)) == 1, cell[name]).alias(name)
+            for bit, name in enumerate(slicers)
+        )
+        return F.struct(*kept)
+
+    def is_first(cell: Column, place: Column) -> Column:
+        return ~cell.eqNullSafe(F.get("cells", place - 1))
+
     return (
-        finest.repartition("passenger_id")
+        finest.where(F.col("passenger_id").isNotNull())
+        .groupBy("passenger_id")
+        .agg(F.collect_list(F.struct(*slicers)).alias("cells"))
         .withColumn("subset", F.explode(F.lit(list(range(2 ** len(slicers))))))
-        .withColumns(rolled_up)
-        .groupBy("passenger_id", *slicers)
-        .agg(*counts, takings)
+        .select(F.sort_array(F.transform("cells", rolled_up)).alias("cells"))
+        .select(F.inline(F.filter("cells", is_first)))
         .groupBy(*slicers)
-        .agg(*counts, F.count("passenger_id").alias("passengers"), takings)
+        .agg(F.count("*").alias("passengers"))
     )
 
 
