@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.session import shuffle_partitions, storage_defaults
 from farelake.storage import files
+from farelake.storage.texts import write_file_per_row
 
 # A folder or pattern, or a function that lands the files when they turn out to be needed.
 Landing = str | Callable[[], str]
@@ -38,12 +39,12 @@ def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Restore a table of file_name and content as a new landing folder, and return the folder.
 
-    Executors write one file per row, on any file system that Spark can write to. Spark chooses
-    the files' names, so each carries its own in an added first line.
+    Executors write one file per row, on any file system that Spark can write to. The writer
+    chooses the files' names, so each carries its own in an added first line.
     """
     spread = archive.repartition(shuffle_partitions(archive.sparkSession), "file_name")
     named = spread.select(F.concat_ws("\n", F.url_encode("file_name"), "content"))
-    named.write.option("maxRecordsPerFile", 1).text(folder)
+    write_file_per_row(named, folder)
     files.create_text(archive.sparkSession, f"{folder}/{_NAMED_IN_FIRST_LINE}")
     return folder
 

@@ -32,6 +32,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if only Spark's file systems reach it."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under a name of its own, which is removed again when the block ends."""

@@ -24,6 +24,8 @@ PART, LOAD, BUCKET = "log_part", "log_load", "log_bucket"
 Counts = dict[str, int]
 
 _BUCKETS = 1 << 16
+# More buckets than this touch nearly every page, and listing them slows each plan that has them.
+_MOST_LISTED_BUCKETS = 1024
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 # Short pages let a search for few keys skip most of a row group.
 _SEARCHABLE = {"parquet.page.row.count.limit": "2000"}
@@ -108,9 +110,13 @@ class LoadLog(ParquetFolder):
         return self.scan(self.parts()).where(where)
 
     def near(self, sought: DataFrame) -> Column:
-        """A filter that passes every row with a key of `sought`, and few others."""
-        buckets = [str(bucket) for (bucket,) in sought.select(self._bucket()).distinct().collect()]
-        if 2 * len(buckets) > _BUCKETS:
+        """A filter that passes every row with a key of `sought`, and few others if those are few.
+
+        For many keys it passes all rows, and leaves the search to the join that follows.
+        """
+        listed = sought.select(self._bucket()).distinct().take(_MOST_LISTED_BUCKETS + 1)
+        buckets = [str(bucket) for (bucket,) in listed]
+        if len(buckets) > _MOST_LISTED_BUCKETS:
             return F.lit(True)
         return F.expr(f"{BUCKET} IN ({', '.join(buckets)})") if buckets else F.lit(False)
 

@@ -1,10 +1,11 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelake.sources.landing import read_landing, unpack_archive
 from tests.builders import frame, land
-from tests.comparison import records
+from tests.comparison import bag, records
 
 PLAIN = {"a.json": '[\r\n{"name": "Ærø 🚕"}]', "b-2.json": ""}
 AWKWARD = {"../up.json": "1", "_hidden.json": "2", "a b+%20:c.json": "3", "x.gz": "4", "007": "5"}
@@ -43,3 +44,22 @@ def test_the_large_files_of_a_folder_do_not_meet_in_one_task(spark, tmp_path):
 
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path):
     assert records(read_landing(spark, str(tmp_path))) == []
+
+
+def test_a_mounted_folder_gets_no_further_file_per_row(spark, tmp_path):
+    archive = {f"{n}.json": "[]" for n in range(40)}
+    assert unpacked(spark, archive, tmp_path / "a b%20c") == archive
+    assert sum("_named" not in path.name for path in (tmp_path / "a b%20c").iterdir()) == 40
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_repeated_rows_are_all_landed_on_any_file_system(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr("farelake.storage.files.mounted_path", lambda spark, path: None)
+    rows = [("a", "Ærø"), ("a", "Ærø"), ("a", "2"), ("b", "2"), ("c", None)]
+    archive = frame(spark, "file_name string, content string", rows)
+    folder = unpack_archive(archive, f"{tmp_path}/landing")
+    wanted = {("a", "Ærø\n"): 2, ("a", "2\n"): 1, ("b", "2\n"): 1, ("c", ""): 1}
+    assert bag(read_landing(spark, folder)) == wanted
+    with pytest.raises(FileExistsError):
+        unpack_archive(archive, folder)
