@@ -67,12 +67,15 @@ def _dealt_by_size(scan: DataFrame) -> DataFrame:
         )
         .collect()
     )
+    classes.sort(key=lambda alike: -alike.most)
     share = min(_BYTES_PER_TASK, sum(alike.weight for alike in classes) / cores)
+    tasks = [math.ceil(alike.weight / share) for alike in classes]
+    if len(tasks) > 1 and max(tasks) == 1:
+        # Spark runs a union in a single task if each of its parts asks for just one.
+        tasks[0] = 2
     columns = "_metadata.file_name", "content"
     parts = [
-        scan.where(size.between(alike.least, alike.most))
-        .select(*columns)
-        .coalesce(math.ceil(alike.weight / share))
-        for alike in sorted(classes, key=lambda alike: -alike.most)
+        scan.where(size.between(alike.least, alike.most)).select(*columns).coalesce(count)
+        for alike, count in zip(classes, tasks)
     ]
     return reduce(DataFrame.union, parts) if parts else scan.select(*columns)

@@ -42,6 +42,19 @@ def test_the_large_files_of_a_folder_do_not_meet_in_one_task(spark, tmp_path):
     assert len(by_task) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_files_of_many_sizes_with_like_totals_do_not_meet_in_one_task(spark, tmp_path):
+    # Twice the size, half as many: the files of no one size fill a core's share.
+    sizes = [(6144 << step) - 4096 for step in range(10) for _ in range(512 >> step)]
+    files = {f"{n}.json": "1" * size for n, size in enumerate(sizes)}
+    landed = read_landing(spark, land(tmp_path, files))
+    read = records(landed.withColumn("task", F.spark_partition_id()))
+    assert sorted((x["file_name"], x["content"]) for x in read) == sorted(files.items())
+    by_task = Counter()
+    for file in read:
+        by_task[file["task"]] += len(file["content"])
+    assert max(by_task.values()) < by_task.total() / 6
+
+
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path):
     assert records(read_landing(spark, str(tmp_path))) == []
 
