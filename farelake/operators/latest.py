@@ -13,7 +13,7 @@ from farelake.schema import INGEST_ORDER
 from farelake.session import side_by_side
 from farelake.storage.compaction import FILE_BYTES, compact
 from farelake.storage.loads import LOAD, Counts
-from farelake.storage.scratch import cached
+from farelake.storage.scratch import cached, materialize
 
 LOAD_NUMBER = "load_no"
 
@@ -71,7 +71,8 @@ class LatestTable(RevisedTable):
 
     def rows_of(self, sought: DataFrame) -> DataFrame:
         """The rows of the keys in `sought`."""
-        return self.fetch(self._held(sought))
+        # Until written, even a few entries count as the whole index, and all rows are shuffled.
+        return self.fetch(materialize(self._held(sought)))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         super().compact(file_bytes)

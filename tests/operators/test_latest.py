@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from farelake.operators import sizes
 from farelake.operators.latest import LatestTable
 from farelake.operators.revisions import row_changes
 from farelake.quality.validation import ValidationError, require_one_row_per_key
@@ -87,6 +88,25 @@ def test_a_small_load_reads_and_writes_a_small_part_of_a_large_table(spark, tmp_
     assert target.table.read().count() == size + 1
 
 
+def test_a_few_keys_are_found_without_shuffling_a_table_with_a_large_index(
+    spark, tmp_path, nothing_is_small, monkeypatch, capsys
+):
+    table = Upserted(spark, tmp_path).table
+    stored = spark.range(50_000).selectExpr(
+        "concat('k', id) key", "int(id % 4) day", "'x' value", "1 sequence", "0 ingest_order"
+    )
+    moved, kept = ("k7", None, "moved", 2, 1), ("k8", 0, "x", 1, 0)
+    table.merge("large", stored)
+    table.merge("small", frame(spark, COLUMNS, [moved]))
+    monkeypatch.setattr(sizes, "SMALL_BYTES", sizes.estimated_bytes(table.index.read()) // 10)
+
+    found = table.rows_of(frame(spark, "key string", zip(["k7", "k8", "k8", "unknown", None])))
+    assert bag(found) == {moved: 1, kept: 1}
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert table.rows_of(frame(spark, "key string", [("unknown",)])).isEmpty()
+
+
 def test_an_empty_load_opens_no_stored_file(spark, tmp_path):
     target = Upserted(spark, tmp_path)
     target.merge("first", [("a", 1, "x", 1, 1)])
